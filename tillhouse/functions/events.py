@@ -1,0 +1,42 @@
+"""Strict parsing of JSON sales events.
+
+Spark's `from_json` stops after the first value and would accept `{...} junk`. Parsing `[text,null]`
+instead makes it read the text to its end, so one pass both validates and converts. A value of the
+wrong type nulls only its own field.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _whole_value(text: Column, kind: DataType) -> Column:
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), STRICT_JSON)
+    return _given(values, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing `value` once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_event(text: Column, fields: StructType) -> Column:
+    """A struct of `fields`; null unless the text is exactly one well-formed JSON object."""
+    return _whole_value(text, fields)
+
+
+def parse_events(text: Column, fields: StructType) -> Column:
+    """An array of such structs; null unless the text is one object, or one array of nothing else."""
+    bare = text.rlike(r"\A\s*\{")
+    listed = F.when(bare, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+    def if_only_objects(events: Column) -> Column:
+        return F.when(F.forall(events, F.isnotnull) & (~bare | (F.size(events) == 1)), events)
+
+    return _given(_whole_value(listed, ArrayType(fields)), if_only_objects)

@@ -1,0 +1,153 @@
+"""Audits that explain what happens to sales on their way from the topic to the reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.keys import date_key
+from tillhouse.functions.money import exact_sum, from_cents, sum_if, to_cents
+from tillhouse.functions.times import month_start
+from tillhouse.layers.dates import CALENDAR
+from tillhouse.layers.silver import ARRIVAL_ORDER, SALE_ORDER, lag_seconds, order_amount
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sequences import find_gaps
+
+# The values that an amendment of an order may change.
+AMENDABLE = ("quantity", "unit_price", "total_amount", "payment_method", "transaction_timestamp")
+
+
+def _ingestion_date() -> Column:
+    return F.col("ingestion_timestamp").cast("date").alias("ingestion_date")
+
+
+def ingested_by_partition(bronze: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Per topic partition, the rows and offsets that the ingest has stored, to hold against the broker's."""
+    both = bronze.withColumn("dead", F.lit(False)).unionByName(dead_letters.withColumn("dead", F.lit(True)))
+    return both.groupBy("kafka_partition").agg(
+        F.count_if(~F.col("dead")).alias("bronze_rows"),
+        F.count_if("dead").alias("dead_letter_rows"),
+        F.count_distinct("kafka_offset").alias("distinct_offsets"),
+        F.min("kafka_offset").alias("min_offset"),
+        F.max("kafka_offset").alias("max_offset"),
+    )
+
+
+def removed_duplicates(bronze: DataFrame) -> DataFrame:
+    """Per ingestion date, the Bronze rows that Silver keeps, and those it removes by cause.
+
+    A replay is the kept message written again, a flagged resend is marked so by the till, and any
+    other repeat is unexplained. Only the few repeated orders are joined back to Bronze.
+    """
+    orders = bronze.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("kept"), F.count("*").alias("copies"))
+    rows = lookup(bronze, orders.where("copies > 1").drop("copies"), "order_id")
+    same_message = F.expr("kafka_partition = kept.kafka_partition AND kafka_offset = kept.kafka_offset")
+    equals_kept = same_message & F.expr("ingestion_timestamp = kept.ingestion_timestamp")
+    flagged = F.col("_is_duplicate").eqNullSafe("true")
+    repeated_orders = F.count_distinct(F.when(equals_kept, F.col("order_id")))
+    return rows.groupBy(_ingestion_date()).agg(
+        F.count("*").alias("bronze_rows"),
+        (F.count_if(F.isnull("kept")) + repeated_orders).alias("kept_rows"),
+        (F.count_if(same_message) - repeated_orders).alias("replays"),
+        F.count_if(~same_message & flagged).alias("flagged_resends"),
+        F.count_if(~same_message & ~flagged).alias("other_repeats"),
+    )
+
+
+def amended_orders(bronze: DataFrame) -> DataFrame:
+    """Orders whose last Bronze row differs from their first, which is the one that Silver holds."""
+    version = F.struct(*ARRIVAL_ORDER, *AMENDABLE, order_amount().alias("amount"))
+    ends = bronze.groupBy("order_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    changed = (F.when(~ends["first"][name].eqNullSafe(ends["last"][name]), name) for name in AMENDABLE)
+    return ends.select(
+        "order_id",
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        F.col("first.ingestion_timestamp").alias("first_ingested"),
+        F.col("last.ingestion_timestamp").alias("last_ingested"),
+        F.col("first.amount").alias("first_amount"),
+        F.col("last.amount").alias("last_amount"),
+    ).where("changed_columns != ''")
+
+
+def offset_gaps(bronze: DataFrame) -> DataFrame:
+    """Runs of topic offsets that are missing from `bronze`, and when ingestion resumed after each."""
+    gaps = find_gaps(bronze, "kafka_partition", "kafka_offset", seen="ingestion_timestamp")
+    return gaps.withColumnRenamed("ingestion_timestamp", "resumed_at")
+
+
+def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per ingestion date: Bronze rows, Silver orders, and those that a full star join keeps or loses."""
+    fate = (
+        F.when(~F.coalesce(CALENDAR.holds("transaction_date"), F.lit(False)), "no_date")
+        .when(F.isnull("store_id"), "no_store")
+        .when(F.isnull("product_id"), "no_product")
+        .otherwise("star")
+    )
+    orders = silver.select(_ingestion_date(), fate.alias("fate"), to_cents(F.col("total_amount")).alias("cents"))
+    both = bronze.select(_ingestion_date()).unionByName(orders, allowMissingColumns=True)
+    fate, cents = F.col("fate"), F.col("cents")
+    return both.groupBy("ingestion_date").agg(
+        F.count_if(fate.isNull()).alias("bronze_rows"),
+        F.count(fate).alias("silver_orders"),
+        from_cents(sum_if(fate.isNotNull(), cents)).alias("silver_revenue"),
+        *(F.count_if(fate == name).alias(f"{name}_orders") for name in ("no_date", "no_store", "no_product", "star")),
+        from_cents(sum_if(fate == "star", cents)).alias("star_revenue"),
+    )
+
+
+def late_arrivals(silver: DataFrame) -> DataFrame:
+    """Per store and ingestion month: how many orders came late, how late, and with how much revenue."""
+    late = F.col("is_late_arrival")
+    return silver.groupBy("store_id", month_start(F.col("ingestion_timestamp")).alias("ingestion_month")).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(F.isnull("transaction_timestamp")).alias("untimed_orders"),
+        F.count_if(late).alias("late_orders"),
+        (F.count_if(late) / F.count("*")).alias("late_share"),
+        F.max(lag_seconds()).alias("max_lag_seconds"),
+        from_cents(sum_if(late, to_cents(F.col("total_amount")))).alias("late_revenue"),
+    )
+
+
+def orphans(silver: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The products, stores and dates that orders name but the lists and the calendar lack."""
+    stray_date = F.when(~CALENDAR.holds("transaction_date"), F.format_string("%08d", date_key("transaction_date")))
+    named = (
+        silver.select(F.col("product_id").alias("product"), F.col("store_id").alias("store"), stray_date.alias("date"))
+        .unpivot([], None, "dimension", "missing_value")
+        .where("missing_value IS NOT NULL")
+        .groupBy("dimension", "missing_value")
+        .agg(F.count("*").alias("orphan_orders"))
+    )
+    known = products.selectExpr("'product'", "product_id").union(stores.selectExpr("'store'", "store_id")).distinct()
+    return named.join(known.toDF("dimension", "missing_value"), ["dimension", "missing_value"], "left_anti")
+
+
+def catalog_drift(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's listed price against its latest sold price, and whether it is listed and sold."""
+    listed = catalog.groupBy("product_id").agg(F.min("unit_price").alias("listed_price"), F.lit(True).alias("listed"))
+    sold = silver.groupBy("product_id").agg(
+        F.max_by("unit_price", F.struct(*SALE_ORDER)).alias("sold_price"), F.count("*").alias("orders")
+    )
+    status = (
+        F.when(F.isnull("listed"), "unlisted")
+        .when(F.isnull("orders"), "unsold")
+        .when(F.col("listed_price") == F.col("sold_price"), "same")
+        .otherwise("price_differs")
+    )
+    return (
+        listed.dropna(subset="product_id")
+        .join(sold.dropna(subset="product_id"), "product_id", "full")
+        .select("product_id", "listed_price", "sold_price", F.zeroifnull("orders").alias("order_count"), status.alias("status"))
+    )
+
+
+def price_discrepancies(enriched: DataFrame) -> DataFrame:
+    """Per store and month, how often and by how much sales were priced off the latest price."""
+    gap = F.col("unit_price") - F.col("catalog_unit_price")
+    return enriched.groupBy("store_id", month_start(F.col("transaction_timestamp")).alias("sale_month")).agg(
+        F.count("*").alias("sale_count"),
+        F.count_if(gap < 0).alias("below_count"),
+        F.count_if(gap > 0).alias("above_count"),
+        F.round(exact_sum(F.col("quantity") * gap), 2).cast("double").alias("price_gap"),
+        (F.count_if("has_price_discrepancy") / F.count("*")).alias("discrepancy_share"),
+    )
