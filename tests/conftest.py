@@ -2,9 +2,25 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import local_session
+from tests.odd_snapshot import odd_tables
+from tests.support import local_session, shared_tables, write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark():
     return local_session()
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sf0.001", "awkward"])
+def small_or_awkward(request, awkward):
+    return awkward if request.param == "awkward" else shared_tables(request.param)
+
+
+@pytest.fixture(params=["sf0.1", "awkward"])
+def large_or_awkward(request, awkward):
+    return awkward if request.param == "awkward" else shared_tables(request.param)

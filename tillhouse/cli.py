@@ -1,0 +1,282 @@
+"""The command line: `python -m tillhouse --root FOLDER COMMAND`.
+
+A command exits with status 1 if it finds fault with the data, so that a scheduler can stop there.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import time_literal, utc_now
+from tillhouse.jobs import medallion, refresh
+from tillhouse.layers import bronze, compaction, gold, products, silver
+from tillhouse.layers.dates import Period
+from tillhouse.layers.lakehouse import Lakehouse
+from tillhouse.plans.catalog import all_plans
+from tillhouse.quality import checks, gate
+from tillhouse.quality.results import QualityStore
+from tillhouse.reports import dashboard, trends, views
+from tillhouse.reports.star import Star
+from tillhouse.session import build_session
+from tillhouse.sources import landing, topic
+from tillhouse.streaming import ingest, monitors, sales, stores
+from tillhouse.warehouse import files, marts, publish, stage
+from tillhouse.warehouse.tables import LISTS, Warehouse
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        views.daily_revenue,
+        views.top_products,
+        views.store_performance,
+        views.revenue_by_region_month,
+        views.payment_analysis,
+        views.recent_transactions,
+        trends.sales_calendar,
+        trends.revenue_moving_average,
+        trends.top_products_per_category,
+        trends.store_percentiles,
+        trends.region_monthly_growth,
+        trends.segment_quarterly,
+        trends.daily_count_flags,
+        trends.hourly_heatmap,
+        trends.geography_rollup,
+        dashboard.region_choices,
+        dashboard.kpis,
+        dashboard.revenue_line,
+        dashboard.best_products,
+        dashboard.best_stores,
+        dashboard.hourly_volume,
+    )
+}
+
+TOPIC_JOBS = {
+    "silver": lambda run: sales.LiveSilver(run.lake),
+    "hourly-revenue": lambda run: sales.HourlyRevenue(run.lake),
+    "hourly-close": lambda run: sales.HourlyClose(run.lake),
+    "trailing-volume": lambda run: sales.TrailingVolume(run.lake),
+    "health": lambda run: monitors.IngestHealth(run.lake),
+    "price-check": lambda run: monitors.PriceCheck(run.lake, run.lake.dim_product.read()),
+    "store-activity": lambda run: monitors.StoreActivity(run.lake),
+    "stores": lambda run: stores.LiveStores(run.lake, run.warehouse.listed("stores").read()),
+}
+
+
+class Commands:
+    """One method per command. Each returns rows to show, something to print, or False for failure."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark, self.options = spark, options
+        home = spark, options.root, dict(options.path)
+        self.lake, self.warehouse, self.quality = Lakehouse(*home), Warehouse(*home), QualityStore(*home)
+
+    def _messages(self) -> DataFrame:
+        given = self.options
+        if given.archive:
+            return topic.archived_messages(self.spark, given.archive, given.max_files)
+        settings = topic.kafka_options(given.kafka, given.topic, given.starting_offsets, given.max_messages)
+        return topic.kafka_messages(self.spark, settings)
+
+    def _trigger_interval(self) -> str | None:
+        return None if self.options.once else self.options.trigger
+
+    def _bronze(self) -> DataFrame:
+        stored, since = self.lake.bronze.read(), self.options.since
+        return bronze.ingested_since(stored, since) if since else stored
+
+    def ingest(self):
+        """Stream the topic into Bronze and its dead-letter table."""
+        interval, extra_fields = self._trigger_interval(), self.options.extra_field
+        ingest.start_bronze_ingest(self._messages(), self.lake, interval, extra_fields).awaitTermination()
+
+    def stream(self):
+        """Keep one of the live tables current from the topic."""
+        TOPIC_JOBS[self.options.job](self).start(self._messages(), self._trigger_interval()).awaitTermination()
+
+    def compact(self):
+        """Rewrite Bronze's small files. Stop the ingest first."""
+        return [str(month) for month in compaction.compact_bronze(self.lake.bronze)]
+
+    def silver(self):
+        """Merge new orders into Silver and update the product dimension."""
+        return medallion.build_silver(self._bronze(), self.lake, self.options.run_date)
+
+    def correct(self):
+        """Replace Silver's amended orders by their newest version."""
+        return silver.apply_corrections(self._bronze(), self.lake.silver).groupBy("change_kind").count()
+
+    def gold(self):
+        """Bring the fact, store and date tables up to Silver."""
+        return gold.build_gold(self.lake)
+
+    def product_history(self):
+        """Backfill the whole product history from Silver."""
+        return self.lake.product_history.replace(products.full_history(self.lake.silver.read()))
+
+    def daily_revenue(self):
+        """Refresh the stored daily revenue: all days, or those with orders processed --since a time."""
+        orders, since = self.lake.silver.read(), self.options.since
+        new_orders = orders.where(F.col("processed_timestamp") >= time_literal(since)) if since else None
+        return gold.refresh_daily_revenue(orders, self.lake.daily_revenue, new_orders)
+
+    def all_layers(self):
+        """Take the available messages through Bronze, Silver and Gold, and show the daily revenue."""
+        given = self.options
+        return views.daily_revenue(medallion.run_all_layers(self._messages(), self.lake, given.run_date, given.replay))
+
+    def refresh(self):
+        """Run Silver, products, Gold, marts and tests in order; repeat a --run-name to resume it."""
+        given, tables = self.options, (self.lake, self.warehouse, self.quality)
+        stages = refresh.refresh_stages(self._bronze(), self.warehouse.raw.read(), *tables, given.run_date)
+        return refresh.RefreshRun(self.lake, given.run_name, given.retry_delay).execute(stages, given.stop_after) != "failed"
+
+    def gate(self):
+        """Check Bronze, Silver, Gold and the daily volume; fail if anything is found."""
+        given, layers = self.options, (table.read() for table in (self.lake.bronze, self.lake.silver, self.lake.fact_sales))
+        overrides = checks.load_suite(given.suite) if given.suite else None
+        verdict = gate.run_gate(*layers, self.quality, given.run_name, given.run_date, overrides)
+        verdict.show()
+        return verdict.first().gate_passed
+
+    def quarantine(self):
+        """List the Silver orders that fail a check in the quarantine table."""
+        return self.quality.hold_back(self.lake.silver.read())
+
+    def load_stage(self):
+        """Load the staged Parquet files that are not yet in the raw table."""
+        return stage.load_stage(landing.read_stage(self.spark, self.options.folder), self.warehouse)
+
+    def follow_stage(self):
+        """Load staged Parquet files as they land."""
+        records = landing.stream_stage(self.spark, self.options.folder)
+        ingest.start_stage_ingest(records, self.warehouse, self._trigger_interval()).awaitTermination()
+        return stage.load_history(self.warehouse)
+
+    def load_exports(self):
+        """Load JSON files that each hold an array of sales."""
+        return files.load_exports(landing.read_exports(self.spark, self.options.folder), self.warehouse)
+
+    def load_list(self):
+        """Replace the product or the store list by CSV files."""
+        name = self.options.list
+        return files.load_list(landing.read_csv_records(self.spark, self.options.folder, LISTS[name]), name, self.warehouse)
+
+    def marts(self):
+        """Rebuild the marts from the raw table."""
+        return marts.build_marts(self.warehouse.raw.read(), self.warehouse, self.options.run_date)
+
+    def check_marts(self):
+        """Test the raw table, staging models and marts; fail if any test does."""
+        results, passed = marts.check_models(self.warehouse.raw.read(), self.warehouse, self.quality, self.options.run_name)
+        results.where("NOT success").show(truncate=False)
+        return passed
+
+    def publish(self):
+        """Publish the Gold star as tables of a database in Spark's catalog."""
+        publish.publish_star(Star.stored(self.lake), self.options.database, self.lake.path(self.options.database))
+
+    def report(self):
+        """Run a view, an analysis or a dashboard panel on the stored star."""
+        given, report = self.options, REPORTS[self.options.report]
+        period = Period(given.first_day or given.last_day - timedelta(30), given.last_day)
+        selection = {"period": period, "regions": given.region}
+        accepted = inspect.signature(report).parameters
+        return report(Star.stored(self.lake), **{name: value for name, value in selection.items() if name in accepted})
+
+    def sql(self):
+        """Run SQL on the stored star and its views."""
+        star = Star.stored(self.lake)
+        views.register_views(star)
+        return star.sql(self.options.statement, self.options.parameters)
+
+    def plan(self):
+        """Run a ready-made plan on the snapshot of tables in the root folder."""
+        return all_plans()[self.options.plan](self.spark, self.options.root)
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("topic", "trigger", "since", "run", "folder")}
+    origin = groups["topic"].add_mutually_exclusive_group(required=True)
+    origin.add_argument("--kafka", metavar="SERVERS", help="the brokers to read from")
+    origin.add_argument("--archive", metavar="PATH", help="Parquet files of messages to read instead")
+    groups["topic"].add_argument("--topic", default="till_events")
+    groups["topic"].add_argument("--starting-offsets", default="latest")
+    groups["topic"].add_argument("--max-messages", type=int, default=10_000, help="per batch from Kafka")
+    groups["topic"].add_argument("--max-files", type=int, help="per batch from an archive")
+    groups["trigger"].add_argument("--trigger", default="30 seconds", help="the time between batches")
+    groups["trigger"].add_argument("--once", action="store_true", help="stop after what is available now")
+    groups["since"].add_argument("--since", type=datetime.fromisoformat, help="read only rows from this UTC time on")
+    groups["run"].add_argument("--run-date", type=date.fromisoformat, default=utc_now().date())
+    groups["run"].add_argument("--run-name", default=f"{utc_now():%Y%m%d-%H%M%S}")
+    groups["folder"].add_argument("folder")
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillhouse", description="A retail sales lakehouse on Spark.")
+    parser.add_argument("--root", required=True, help="the folder that holds the tables")
+    parser.add_argument(
+        "--path", action="append", default=[], type=lambda text: text.split("=", 1), metavar="TABLE=PATH", help="move one table"
+    )
+    parser.add_argument("--output", help="write result rows to this new Parquet folder instead of showing some")
+    subparsers, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
+
+    def command(method: Callable, *groups: str) -> argparse.ArgumentParser:
+        name, parents = method.__name__.replace("_", "-"), [shared[group] for group in groups]
+        subparser = subparsers.add_parser(name, parents=parents, help=method.__doc__, description=method.__doc__)
+        subparser.set_defaults(method=method)
+        return subparser
+
+    command(Commands.ingest, "topic", "trigger").add_argument("--extra-field", action="append", default=[])
+    command(Commands.stream, "topic", "trigger").add_argument("job", choices=TOPIC_JOBS)
+    command(Commands.compact)
+    command(Commands.silver, "since", "run")
+    command(Commands.correct, "since")
+    command(Commands.gold)
+    command(Commands.product_history)
+    command(Commands.daily_revenue, "since")
+    command(Commands.all_layers, "topic", "run").add_argument("--replay", action="store_true")
+    refreshing = command(Commands.refresh, "since", "run")
+    refreshing.add_argument("--stop-after", metavar="STAGE")
+    refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    command(Commands.gate, "run").add_argument("--suite", help="a JSON file that replaces some layers' checks")
+    command(Commands.quarantine)
+    command(Commands.load_stage, "folder")
+    command(Commands.follow_stage, "folder", "trigger")
+    command(Commands.load_exports, "folder")
+    command(Commands.load_list, "folder").add_argument("--list", required=True, choices=LISTS)
+    command(Commands.marts, "run")
+    command(Commands.check_marts, "run")
+    command(Commands.publish).add_argument("--database", default="analytics")
+    reporting = command(Commands.report)
+    reporting.add_argument("report", choices=REPORTS)
+    reporting.add_argument("--first-day", type=date.fromisoformat)
+    reporting.add_argument("--last-day", type=date.fromisoformat, default=utc_now().date())
+    reporting.add_argument("--region", action="append", default=[])
+    querying = command(Commands.sql)
+    querying.add_argument("statement")
+    querying.add_argument("--parameters", type=json.loads, help="a JSON object with the values of the :name markers")
+    command(Commands.plan).add_argument("plan", choices=all_plans())
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    result = options.method(Commands(spark or build_session(), options))
+    if isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=60)
+    elif result is not None and not isinstance(result, bool):
+        print(result)
+    return 1 if result is False else 0

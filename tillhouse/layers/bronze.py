@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import parse_event
 from tillhouse.functions.keys import joined_key
-from tillhouse.functions.times import month_start
+from tillhouse.functions.times import month_start, time_literal
 from tillhouse.operators.columns import with_column_once
 from tillhouse.schemas import EVENT, TEXT, schema, types_of
 
@@ -50,6 +51,13 @@ def stamp(parsed: DataFrame, ingested_at: Column, batch_id: str | None = None) -
     )
 
 
+def ingested_since(bronze: DataFrame, moment: datetime) -> DataFrame:
+    """The stored Bronze rows from `moment` on. Earlier months are not even opened."""
+    since = time_literal(moment)
+    in_later_month = F.coalesce(F.col("ingestion_month") >= month_start(since), F.lit(True))
+    return bronze.where(in_later_month & (F.col("ingestion_timestamp") >= since))
+
+
 def is_valid() -> Column:
     """Whether a parsed message belongs in Bronze; the others are dead letters."""
     return F.col("order_id").isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key, id_key, joined_key
@@ -24,15 +24,21 @@ log = logging.getLogger(__name__)
 SALE_KEY_PARTS = ("order_id", "transaction_timestamp")
 
 
-def fact_rows(sales: DataFrame, sale_key: Column | None = None) -> DataFrame:
-    """One fact row per sale. A missing product, store or time gives a null key, not a lost row."""
-    keys = {
-        "sale_key": joined_key(*SALE_KEY_PARTS) if sale_key is None else sale_key,
-        "product_key": id_key("product_id"),
-        "store_key": id_key("store_id"),
-        "date_key": date_key("transaction_date"),
-    }
-    return sales.withColumns(keys).select(FACT_SALES.names)
+def with_fact_keys(sales: DataFrame) -> DataFrame:
+    """Add the fact's keys. A missing product, store or time gives a null key, not a lost row."""
+    return sales.withColumns(
+        {
+            "sale_key": joined_key(*SALE_KEY_PARTS),
+            "product_key": id_key("product_id"),
+            "store_key": id_key("store_id"),
+            "date_key": date_key("transaction_date"),
+        }
+    )
+
+
+def fact_rows(sales: DataFrame) -> DataFrame:
+    """One fact row per sale."""
+    return with_fact_keys(sales).select(FACT_SALES.names)
 
 
 def with_store_key(stores: DataFrame) -> DataFrame:

@@ -13,4 +13,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a date range on a parsed time would parse every row many times. It doesn't push a filter
     through a generator, and exploding one element costs next to nothing.
     """
-    return rows.select("*", F.explode(F.array(value)).alias("_once")).withColumn(name, F.col("_once")).drop("_once")
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -8,9 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.dates import Period
-from tillhouse.layers.silver import first_arrivals, with_clean_values
 from tillhouse.models import categories, forecast, outliers, peer_groups
-from tillhouse.plans.snapshot import RUN_DATE, bronze, read, silver, star
+from tillhouse.plans.snapshot import RUN_DATE, bronze, read, silver, star, untimed_silver
 from tillhouse.reports import estimates
 from tillhouse.sources.scratch import materialize
 
@@ -52,7 +51,7 @@ def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of stores, by the categories that they sell."""
-    return peer_groups.peer_groups(with_clean_values(first_arrivals(bronze(spark, data_dir))))
+    return peer_groups.peer_groups(untimed_silver(spark, data_dir))
 
 
 def category_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:

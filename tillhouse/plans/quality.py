@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
-from tillhouse.layers.gold import fact_rows
-from tillhouse.layers.silver import first_arrivals, with_clean_values
+from tillhouse.layers.gold import fact_rows, with_fact_keys
 from tillhouse.operators.history import check_versions
 from tillhouse.plans import snapshot
-from tillhouse.plans.snapshot import RUN_DATE, bronze, silver
+from tillhouse.plans.snapshot import RUN_DATE, bronze, silver, untimed_silver
 from tillhouse.quality import anomalies, checks, gate, profiles
 from tillhouse.reports import audits
 from tillhouse.schemas import EVENT, FACT_SALES, SILVER
@@ -38,7 +37,7 @@ def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the Silver checks."""
-    return _suite_results("silver", with_clean_values(first_arrivals(bronze(spark, data_dir))))
+    return _suite_results("silver", untimed_silver(spark, data_dir))
 
 
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in quarantine, once for each Silver check that they fail."""
-    quarantine = snapshot.new_quality_store(spark).hold_back(silver(spark, data_dir))
+    quarantine = snapshot.new_quality_store(spark).hold_back(untimed_silver(spark, data_dir))
     return quarantine.select("order_id", "expectation", "column_name", "store_id", "batch_id")
 
 
@@ -73,9 +72,8 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How Silver and the fact table hold to their declared schemas, column by column."""
-    orders = silver(spark, data_dir)
-    of_silver = profiles.schema_conformance(orders, SILVER).selectExpr("'silver' AS layer", "*")
-    return of_silver.union(profiles.schema_conformance(fact_rows(orders), FACT_SALES).selectExpr("'fact_sales'", "*"))
+    orders = with_fact_keys(silver(spark, data_dir))
+    return profiles.schema_conformance(orders, {"silver": SILVER, "fact_sales": FACT_SALES})
 
 
 def dim_product_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

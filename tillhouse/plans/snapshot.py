@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.silver import silver_orders
+from tillhouse.layers.silver import first_arrivals, silver_orders, with_clean_values
 from tillhouse.quality.results import QualityStore
 from tillhouse.reports.star import DerivedStar
 from tillhouse.sources.scratch import scratch_folder
@@ -57,6 +57,11 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_orders(bronze(spark, data_dir))
 
 
+def untimed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's orders and values without the cost of reading their times."""
+    return with_clean_values(first_arrivals(bronze(spark, data_dir))).drop("transaction_timestamp")
+
+
 def star(spark: SparkSession, data_dir: str) -> DerivedStar:
     return DerivedStar(silver(spark, data_dir), RUN_DATE)
 

@@ -1,7 +1,8 @@
 WITH as_text AS (
     SELECT date_trunc('month', ingestion_timestamp)::DATE AS ingestion_month,
-           COLUMNS(* EXCLUDE (kafka_key, source_topic, kafka_partition, kafka_offset, kafka_timestamp, _is_duplicate,
-                              ingestion_timestamp, batch_id, source_system, row_hash))::VARCHAR
+           COLUMNS(['order_id', 'product_id', 'product_name', 'category', 'quantity', 'unit_price', 'total_amount',
+                    'store_id', 'store_name', 'region', 'state', 'city', 'payment_method', 'customer_segment',
+                    'transaction_timestamp', 'event_type'])::VARCHAR
     FROM bronze_transactions
 ), cells AS (
     SELECT *, column_name NOT IN ('quantity', 'unit_price', 'total_amount') AS is_text

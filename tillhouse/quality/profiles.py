@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import sum_if
-from tillhouse.schemas import TEXT, conform, types_of
+from tillhouse.schemas import TEXT, conform, schema, types_of
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], per: str) -> DataFrame:
@@ -40,19 +40,21 @@ def column_profile(rows: DataFrame, columns: Sequence[str], per: str) -> DataFra
     )
 
 
-def schema_conformance(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Per declared column: its place, whether it is required, its nulls, and whether those are allowed.
+def schema_conformance(rows: DataFrame, layers: Mapping[str, StructType]) -> DataFrame:
+    """Per layer and declared column: its place, whether it is required, its nulls, and if those are allowed.
 
-    Raises `SchemaError` if `rows` lacks a declared column.
+    `rows` holds the columns of all `layers` side by side, so that one pass serves them all. Raises
+    `SchemaError` if it lacks one.
     """
-    findings = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(not field.nullable).alias("required"),
-            F.count_if(F.isnull(field.name)).alias("null_count"),
-        )
+    findings = ", ".join(
+        f"('{layer}', '{field.name}', {number}, {not field.nullable}, count(*) - count(`{field.name}`))"
+        for layer, declared in layers.items()
         for number, field in enumerate(declared, start=1)
     )
-    counted = conform(rows, declared).agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-    return counted.withColumn("conforms", F.expr("NOT required OR null_count = 0"))
+    all_columns = schema({field.name: field.dataType for declared in layers.values() for field in declared})
+    return (
+        conform(rows, all_columns)
+        .selectExpr(f"array({findings}) AS findings")
+        .select(F.inline("findings").alias("layer", "column_name", "column_no", "required", "null_count"))
+        .withColumn("conforms", F.expr("NOT required OR null_count = 0"))
+    )

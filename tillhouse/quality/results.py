@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.quality.checks import failed_rows, load_suite
-from tillhouse.schemas import FLAG, LONG, SILVER, TEXT, TIME, extended, schema, texts
+from tillhouse.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, schema, texts
 from tillhouse.sources.tables import TableSet
 
 CHECK_RESULT = schema(
@@ -23,12 +23,21 @@ CHECK_RESULT = schema(
     }
 )
 
+# A failed check, where the order came from, and the values that are checked.
+QUARANTINED_ORDER = schema(
+    {
+        **texts("order_id", "expectation", "column_name", "store_id", "batch_id", "product_id", "payment_method"),
+        "quantity": INT,
+        "unit_price": DOUBLE,
+    }
+)
+
 
 class QualityStore(TableSet):
     def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
         super().__init__(spark, root, paths)
         self.check_results = self.table("check_results", CHECK_RESULT, partition_by="run_name")
-        self.quarantine = self.table("quarantine", extended(SILVER, expectation=TEXT, column_name=TEXT))
+        self.quarantine = self.table("quarantine", QUARANTINED_ORDER)
 
     def record(self, run_name: str, results: DataFrame) -> DataFrame:
         """Store a run's results, in place of earlier ones under that name, and read them back."""
@@ -37,7 +46,7 @@ class QualityStore(TableSet):
         return self.check_results.read().where(F.col("run_name") == run_name)
 
     def hold_back(self, silver: DataFrame) -> DataFrame:
-        """Make the quarantine hold the whole of each order that fails a Silver check, and read it back."""
+        """Make the quarantine hold each order once per Silver check that it fails, and read it back."""
         self.quarantine.replace(failed_rows(silver, load_suite("silver")["silver"]))
         return self.quarantine.read()
 

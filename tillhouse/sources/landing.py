@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
-from tillhouse.schemas import STAGED_FIELDS, schema, texts
+from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, conform, schema, texts
 from tillhouse.sources.topic import parquet_stream
 
 # Holds the whole line if it has too few or too many fields.
@@ -21,17 +21,20 @@ def _delivery() -> list:
 
 
 def _as_stage_records(files: DataFrame) -> DataFrame:
-    return files.select(*_delivery(), (F.col("_metadata.row_index") + 1).alias("file_row"), *STAGED_FIELDS.names)
+    numbered = files.select(*_delivery(), (F.col("_metadata.row_index") + 1).alias("file_row"), "*")
+    return conform(numbered, STAGE_RECORD)
 
 
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of a stage as `STAGE_RECORD` rows."""
-    return _as_stage_records(spark.read.schema(STAGED_FIELDS).parquet(folder))
+def read_stage(spark: SparkSession, folder: str, stored_as: StructType = STAGED_FIELDS) -> DataFrame:
+    """The Parquet files of a stage as `STAGE_RECORD` rows; `stored_as` gives their types if not all text."""
+    return _as_stage_records(spark.read.schema(stored_as).parquet(folder))
 
 
-def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_stage(
+    spark: SparkSession, folder: str, max_files: int | None = None, stored_as: StructType = STAGED_FIELDS
+) -> DataFrame:
     """`read_stage` as a stream that picks up files as they land."""
-    return _as_stage_records(parquet_stream(spark, folder, STAGED_FIELDS, max_files))
+    return _as_stage_records(parquet_stream(spark, folder, stored_as, max_files))
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,9 +53,12 @@ class Table:
             return conform(nulls, self.schema).limit(0)
         if not self.partition_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self._stored_schema)
+        if partitions is not None:
+            reader = reader.option("basePath", self.path)
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            stored = self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths)
+            stored = reader.parquet(*paths)
         return stored.where(f"{VACANT} IS NULL").select(self.schema.names)
 
     def evolved(self) -> Table:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.functions.times import as_utc
 from tillhouse.layers.bronze import MESSAGE_FIELDS, is_valid, parse_messages, stamp
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.schemas import conform, extended, texts
+from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.warehouse.stage import load_records
@@ -21,6 +23,9 @@ from tillhouse.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A batch is cached only for its two writes, so compressing it would cost more than it saves.
+_BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclasses.dataclass(frozen=True)
 class IngestReport:
@@ -33,14 +38,13 @@ def _log_report(report: IngestReport) -> None:
     log.info("Bronze batch %s: %d valid, %d invalid", report.batch.label, report.valid, report.invalid)
 
 
-def _append_once(table: Table, rows: DataFrame, months: Sequence, batch: Batch) -> None:
+def _append_once(table: Table, rows: DataFrame, size: int, months: Sequence[date], batch: Batch) -> None:
     """Append what an interrupted attempt at this batch has not; true repeats are kept by their count."""
-    if batch.maybe_replayed and table.exists():
-        table.recover()
-        stored = table.read(months).where(F.col("batch_id") == batch.label)
-        if not stored.isEmpty():
-            rows = conform(rows, table.schema).exceptAll(stored)
-    table.append(rows, regroup=False)
+    table.recover()
+    stored = table.read(months).where(F.col("batch_id") == batch.label) if batch.maybe_replayed and table.exists() else None
+    written = 0 if stored is None else stored.count()
+    if written < size:
+        table.append(conform(rows, table.schema).exceptAll(stored) if written else rows, regroup=False)
 
 
 def start_bronze_ingest(
@@ -62,16 +66,17 @@ def start_bronze_ingest(
     widened = extended(lake.bronze.schema, **texts(*extra_fields))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        rows = rows.withColumn("batch_id", F.lit(batch.label)).persist()
+        with scoped_settings(rows.sparkSession, _BRIEF_CACHE):
+            rows = rows.withColumn("batch_id", F.lit(batch.label)).persist()
         try:
-            sizes = {True: 0, False: 0}
-            for valid, size, months in rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_month")).collect():
+            parts = rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_month")).collect()
+            for valid, size, months in parts:
                 table = dataclasses.replace(lake.bronze if valid else lake.dead_letter, schema=widened)
-                _append_once(table, rows.where(is_valid() == valid), months, batch)
-                sizes[valid] = size
+                _append_once(table, rows.where(is_valid() == valid), size, months, batch)
         finally:
             rows.unpersist()
-        report(IngestReport(batch, valid=sizes[True], invalid=sizes[False]))
+        sizes = {valid: size for valid, size, _ in parts}
+        report(IngestReport(batch, valid=sizes.get(True, 0), invalid=sizes.get(False, 0)))
 
     return start_stream(stamped, write, lake.checkpoint("bronze"), trigger_interval)
 

@@ -28,7 +28,7 @@ def staging_models(raw: DataFrame) -> dict[str, DataFrame]:
 
 def mart_facts(staged: DataFrame) -> DataFrame:
     """One fact row per staged sale, repeats included."""
-    return fact_rows(staged, sale_key=surrogate_key(*SALE_KEY_PARTS))
+    return fact_rows(staged).withColumn("sale_key", surrogate_key(*SALE_KEY_PARTS))
 
 
 def mart_products(products: DataFrame, run_date: date) -> DataFrame:
