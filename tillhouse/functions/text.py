@@ -17,6 +17,14 @@ def lower_cased(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def case_folded(text: Column) -> Column:
+    """The trimmed text in a form that is equal for all its spellings in case, such as ß, ẞ and SS.
+
+    The trim stands between the two conversions because Spark would drop the inner of two adjacent ones.
+    """
+    return F.upper(F.trim(F.lower(text)))
+
+
 def trimmed_or(text: Column, default: str) -> Column:
     """The trimmed text, or `default` if that is empty or null."""
     return F.when(F.trim(text) != "", F.trim(text)).otherwise(default)

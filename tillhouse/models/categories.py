@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_key
-from tillhouse.functions.text import title_cased
+from tillhouse.functions.text import case_folded, title_cased
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 PRODUCT = ["product_id", "product_name"]
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Products whose key starts with one of these digits, 3 in 16, are held out for testing.
 HELD_OUT_DIGITS = ("0", "1", "2")
 # Counter-examples that every word is assumed to have, so that a rare word cannot be very confident.
@@ -35,8 +36,8 @@ def labelled_products(catalog: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The distinct words of a name. Going through upper case first also folds letters such as ß."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The distinct words of a product's name, whatever their case."""
+    return F.array_distinct(F.regexp_extract_all(case_folded(F.col("product_name")), F.lit(WORD), 0))
 
 
 def word_rules(training: DataFrame) -> DataFrame:
