@@ -16,14 +16,22 @@ def _text(part: Column | str) -> Column:
     return (F.col(part) if isinstance(part, str) else part).cast("string")
 
 
+def _sha256(text: Column) -> Column:
+    """The hash of a text that is never null.
+
+    The coalesce tells Spark so. It then answers the null tests of joins and checks without hashing.
+    """
+    return F.coalesce(F.sha2(text, 256), F.lit(""))
+
+
 def id_key(natural_id: Column | str) -> Column:
     """The SHA-256 of one id; null for a null id."""
-    return F.sha2(natural_id, 256)
+    return F.when(F.isnotnull(natural_id), _sha256(_text(natural_id)))
 
 
 def joined_key(*parts: Column | str) -> Column:
     """The SHA-256 of the parts as text, skipping nulls."""
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, *map(_text, parts)), 256)
+    return _sha256(F.concat_ws(KEY_SEPARATOR, *map(_text, parts)))
 
 
 def surrogate_key(*parts: Column | str) -> Column:
@@ -36,5 +44,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def date_key_of(day: date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
+def date_key_of(day: date | None) -> int | None:
+    """`date_key` for a single date."""
+    return None if day is None else day.year * 10000 + day.month * 100 + day.day
+
+
+def date_of_key(key: int | None) -> date | None:
+    """The date that a `date_key` stands for."""
+    return None if key is None else date(key // 10000, key // 100 % 100, key % 100)

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.layers.gold import build_gold
+from tillhouse.layers.gold import build_gold, correct_facts
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.products import update_dimension
-from tillhouse.layers.silver import MergeReport, merge_new_orders
-from tillhouse.reports.star import Star
+from tillhouse.layers.silver import MergeReport, apply_corrections, merge_new_orders
+from tillhouse.reports.star import StoredStar
 from tillhouse.streaming.ingest import start_bronze_ingest
 
 
@@ -21,9 +21,22 @@ def build_silver(bronze: DataFrame, lake: Lakehouse, run_date: date) -> MergeRep
     return report
 
 
-def run_all_layers(messages: DataFrame, lake: Lakehouse, run_date: date, replay: bool = False) -> Star:
+def correct_layers(bronze: DataFrame, lake: Lakehouse) -> dict[str, int]:
+    """Bring Silver and then the fact table to the newest version of each order, and count the changes.
+
+    The fact is compared with Silver afresh, so a run that stopped between the two is completed by the next.
+    """
+    corrections = apply_corrections(bronze, lake.silver)
+    return {
+        "updated_orders": corrections.updated.count(),
+        "inserted_orders": corrections.inserted,
+        "rebuilt_fact_days": correct_facts(lake),
+    }
+
+
+def run_all_layers(messages: DataFrame, lake: Lakehouse, run_date: date, replay: bool = False) -> StoredStar:
     """Take what a stream of `messages` has available through all layers, and return the stored star."""
     start_bronze_ingest(messages, lake, replay=replay).awaitTermination()
     build_silver(lake.bronze.read(), lake, run_date)
     build_gold(lake)
-    return Star.stored(lake)
+    return StoredStar.of(lake)

@@ -23,13 +23,14 @@ from tillhouse.layers.products import update_dimension
 from tillhouse.layers.silver import merge_new_orders
 from tillhouse.quality.results import QualityStore
 from tillhouse.schemas import INT, TEXT, TIME, schema, texts
-from tillhouse.sources.tables import TableSet
+from tillhouse.sources.tables import Table, TableSet
 from tillhouse.warehouse.marts import build_marts, check_models
 from tillhouse.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 RETRIES = 2
+# The stage name under which the outcome of the run as a whole is logged.
 WHOLE_RUN = "run"
 RUN_EVENT = schema({**texts("run_id", "stage", "outcome"), "attempt": INT, "detail": TEXT, "recorded_at": TIME})
 
@@ -43,6 +44,8 @@ class ChecksFailed(Exception):
 def refresh_stages(
     bronze: DataFrame, raw: DataFrame, lake: Lakehouse, warehouse: Warehouse, quality: QualityStore, run_date: date
 ) -> Stages:
+    """The stages of a refresh from `bronze` and the warehouse's `raw` rows, in their order."""
+
     def test_models() -> None:
         _, passed = check_models(raw, warehouse, quality, run_name=f"models-{run_date}")
         if not passed:
@@ -61,14 +64,19 @@ class RefreshRun:
     """One run of some stages, with its entries in the run log under `home`."""
 
     def __init__(self, home: TableSet, run_id: str, retry_delay_seconds: float = 0):
-        self._log = home.table("run_log", RUN_EVENT)
-        self._run_id, self._retry_delay = run_id, retry_delay_seconds
+        self._run_log = home.table("run_log", RUN_EVENT)
+        self._run_id = run_id
+        self._retry_delay_seconds = retry_delay_seconds
 
     def events(self) -> DataFrame:
-        return self._log.read().where(F.col("run_id") == self._run_id)
+        """This run's entries in the run log."""
+        return self._run_log.read().where(F.col("run_id") == self._run_id)
 
     def execute(self, stages: Stages, stop_after: str | None = None) -> str:
-        """Run the stages that have not succeeded yet; return "succeeded", "failed" or "stopped"."""
+        """Run the stages that have not succeeded yet; return "succeeded", "failed" or "stopped".
+
+        A stage that still fails after `RETRIES` further attempts blocks the later ones. Nothing is undone.
+        """
         if stop_after and stop_after not in stages:
             raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
         done = {event.stage for event in self.events().where("outcome = 'succeeded'").select("stage").collect()}
@@ -88,11 +96,14 @@ class RefreshRun:
         for attempt in range(1, RETRIES + 2):
             try:
                 result = stage()
+            except ChecksFailed as finding:
+                self._record(name, "failed", attempt, str(finding))
+                return False
             except Exception as error:
-                self._record(name, "failed", attempt, repr(error))
-                if isinstance(error, ChecksFailed) or attempt > RETRIES:
-                    break
-                time.sleep(self._retry_delay)
+                log.exception("Refresh %s: attempt %d at %s failed", self._run_id, attempt, name)
+                self._record(name, "failed", attempt, f"{type(error).__name__}: {error}")
+                if attempt <= RETRIES:
+                    time.sleep(self._retry_delay_seconds)
             else:
                 self._record(name, "succeeded", attempt, None if result is None else str(result))
                 return True
@@ -101,24 +112,31 @@ class RefreshRun:
     def _record(self, stage: str, outcome: str, attempt: int | None = None, detail: str | None = None) -> None:
         log.info("Refresh %s: %s %s %s", self._run_id, stage, outcome, detail or "")
         values = [*map(F.lit, (self._run_id, stage, outcome, attempt, detail)), time_literal(utc_now())]
-        self._log.append(self._log.spark.range(1, numPartitions=1).select(*values).toDF(*RUN_EVENT.names))
+        one_row = self._run_log.spark.range(1, numPartitions=1)
+        self._run_log.append(one_row.select(*values).toDF(*RUN_EVENT.names))
+
+
+def _summary(name: str, table: Table, id_column: str) -> DataFrame:
+    amount = exact_sum(F.col("total_amount")) if "total_amount" in table.schema.names else F.lit(None)
+    return table.read().agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(id_column).alias("distinct_ids"),
+        amount.cast("double").alias("total_amount"),
+    )
 
 
 def table_summary(lake: Lakehouse, warehouse: Warehouse) -> DataFrame:
     """For each table that a refresh writes: its rows, its distinct ids and its total amount, if it has one."""
-    ids = {"dim_product": "product_id", "dim_store": "store_id", "dim_date": "date_key", "fact_sales": "sale_key"}
-    tables = [("silver", lake.silver, "order_id")]
-    tables += [(name, getattr(lake, name), id_column) for name, id_column in ids.items()]
-    tables += [(f"mart_{name}", warehouse.marts[name], id_column) for name, id_column in ids.items()]
-    summaries = (
-        table.read().agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(id_column).alias("distinct_ids"),
-            (exact_sum(F.col("total_amount")) if "total_amount" in table.schema.names else F.lit(None))
-            .cast("double")
-            .alias("total_amount"),
-        )
-        for name, table, id_column in tables
-    )
+    summaries = [
+        _summary("silver", lake.silver, "order_id"),
+        _summary("dim_product", lake.dim_product, "product_id"),
+        _summary("dim_store", lake.dim_store, "store_id"),
+        _summary("dim_date", lake.dim_date, "date_key"),
+        _summary("fact_sales", lake.fact_sales, "sale_key"),
+        _summary("mart_dim_product", warehouse.marts["dim_product"], "product_id"),
+        _summary("mart_dim_store", warehouse.marts["dim_store"], "store_id"),
+        _summary("mart_dim_date", warehouse.marts["dim_date"], "date_key"),
+        _summary("mart_fact_sales", warehouse.marts["fact_sales"], "sale_key"),
+    ]
     return reduce(DataFrame.union, summaries)

@@ -1,4 +1,7 @@
-"""Bronze: every message of the topic, parsed and stamped but not cleaned."""
+"""Bronze: every message of the topic, parsed and stamped but not cleaned.
+
+Nothing is ever dropped or corrected here, so the later layers can be rebuilt from it.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.events import parse_event
 from tillhouse.functions.keys import joined_key
-from tillhouse.functions.times import month_start, time_literal
-from tillhouse.operators.columns import with_column_once
-from tillhouse.schemas import EVENT, TEXT, schema, types_of
+from tillhouse.functions.times import month_start, time_literal, utc_now
+from tillhouse.schemas import EVENT, TEXT, schema, texts, types_of
+from tillhouse.sources.events import with_event
+from tillhouse.sources.tables import Table
 
 SOURCE_SYSTEM = "kafka"
 MESSAGE_FIELDS = (*EVENT.names, "_is_duplicate")
@@ -25,7 +28,6 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS)
     A field that the event schema doesn't know is read as text. If a message is not one well-formed
     JSON object, all its fields are null.
     """
-    known = types_of(EVENT)
     envelopes = messages.selectExpr(
         "string(msg_key) AS kafka_key",
         "string(msg_value) AS raw_json",
@@ -34,8 +36,9 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS)
         "msg_offset AS kafka_offset",
         "msg_timestamp AS kafka_timestamp",
     )
-    event = parse_event(F.col("raw_json"), schema({name: known.get(name, TEXT) for name in fields}))
-    return with_column_once(envelopes, "event", event).select(*envelopes.columns, "event.*")
+    known = types_of(EVENT)
+    wanted = schema({name: known.get(name, TEXT) for name in fields})
+    return with_event(envelopes, "raw_json", wanted).select(*envelopes.columns, "event.*")
 
 
 def stamp(parsed: DataFrame, ingested_at: Column, batch_id: str | None = None) -> DataFrame:
@@ -51,13 +54,24 @@ def stamp(parsed: DataFrame, ingested_at: Column, batch_id: str | None = None) -
     )
 
 
+def is_valid() -> Column:
+    """Whether a parsed message belongs in Bronze; the others are dead letters."""
+    return F.col("order_id").isNotNull()
+
+
+def backfill(messages: DataFrame, bronze: Table, batch_id: str, extra_fields: Sequence[str] = ()) -> Table:
+    """Append the valid ones among a fixed set of `messages` as one batch.
+
+    Returns the table with `extra_fields` as further text columns. Its earlier files stay as they are.
+    """
+    widened = bronze.with_columns(**texts(*extra_fields))
+    parsed = parse_messages(messages, [*MESSAGE_FIELDS, *extra_fields]).where(is_valid())
+    widened.append(stamp(parsed, time_literal(utc_now()), batch_id), regroup=False)
+    return widened
+
+
 def ingested_since(bronze: DataFrame, moment: datetime) -> DataFrame:
     """The stored Bronze rows from `moment` on. Earlier months are not even opened."""
     since = time_literal(moment)
     in_later_month = F.coalesce(F.col("ingestion_month") >= month_start(since), F.lit(True))
     return bronze.where(in_later_month & (F.col("ingestion_timestamp") >= since))
-
-
-def is_valid() -> Column:
-    """Whether a parsed message belongs in Bronze; the others are dead letters."""
-    return F.col("order_id").isNotNull()

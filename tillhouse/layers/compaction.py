@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import dataclasses
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import Table
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+TARGET_FILE_BYTES = 64 * 1024 * 1024
+
+# Otherwise Spark runs a union of single-task months as one task.
+_MONTHS_IN_PARALLEL = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 class RowCountChanged(RuntimeError):
@@ -29,21 +34,27 @@ def _same_row_count(old: DataFrame, new: DataFrame) -> None:
         raise RowCountChanged(f"{expected} rows are stored, but the compacted copy has {found}")
 
 
-def compact_bronze(bronze: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[date]:
-    """Rewrite the months whose files are small on average, and return those months.
+def compact_bronze(bronze: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+    """Rewrite the months that would fit into half their files or fewer, and return those months.
 
-    The new files are sorted by ingestion time and sized by Spark's advisory partition size. Columns
-    that were added to the table later survive. The old files are given up only once a full copy
-    with the same row count exists, and the next writer finishes a compaction that stopped midway.
+    Each month gets one task per file that its size calls for, and no row is shuffled. Columns that were
+    added to the table later survive. The old files are given up only once a full copy with the same row
+    count exists, and the next writer finishes a compaction that stopped midway.
     """
     bronze.recover()
     if not bronze.exists():
         return []
-    fragmented = file_counts(bronze).where(f"files > 1 AND bytes / files < {small_file_bytes}")
-    months = sorted(bronze.partitions_of(fragmented))
+    months = file_counts(bronze).withColumn("needed", F.ceil(F.col("bytes") / target_file_bytes))
+    files_needed = dict(months.where("files >= 2 * needed").select("ingestion_month", "needed").collect())
+
+    def packed(rows: DataFrame) -> DataFrame:
+        parts = (rows.where(F.col("ingestion_month") == month).coalesce(files) for month, files in files_needed.items())
+        return reduce(DataFrame.union, parts)
+
     in_time_order = dataclasses.replace(bronze.evolved(), cluster_by=["ingestion_timestamp"])
-    in_time_order.rewrite(lambda rows: rows, months, verify=_same_row_count)
-    return months
+    with scoped_settings(bronze.spark, _MONTHS_IN_PARALLEL):
+        in_time_order.rewrite(packed, list(files_needed), verify=_same_row_count, regroup=False)
+    return sorted(files_needed)
 
 
 def month_summary(bronze: DataFrame) -> DataFrame:

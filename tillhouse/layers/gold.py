@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import date_key, id_key, joined_key
+from tillhouse.functions.keys import date_key, date_of_key, id_key, joined_key
 from tillhouse.functions.money import exact_sum
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layers.dates import CALENDAR, date_dimension
@@ -22,6 +23,18 @@ from tillhouse.sources.tables import Table
 log = logging.getLogger(__name__)
 
 SALE_KEY_PARTS = ("order_id", "transaction_timestamp")
+# The Silver columns that a fact row is made from.
+FACT_SOURCE_COLUMNS = (
+    *SALE_KEY_PARTS,
+    "product_id",
+    "store_id",
+    "transaction_date",
+    "quantity",
+    "unit_price",
+    "total_amount",
+    "payment_method",
+    "customer_segment",
+)
 
 
 def with_fact_keys(sales: DataFrame) -> DataFrame:
@@ -41,6 +54,10 @@ def fact_rows(sales: DataFrame) -> DataFrame:
     return with_fact_keys(sales).select(FACT_SALES.names)
 
 
+def with_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    return rows.withColumn("_loaded_at", time_literal(loaded_at or utc_now()))
+
+
 def with_store_key(stores: DataFrame) -> DataFrame:
     return stores.withColumn("store_key", id_key("store_id"))
 
@@ -51,18 +68,65 @@ def store_dimension(silver: DataFrame) -> DataFrame:
     return with_store_key(latest).select(DIM_STORE.names)
 
 
-def merge_facts(silver: DataFrame, fact_sales: Table, loaded_at: datetime | None = None) -> int:
-    """Insert the sales that the fact table lacks, and return their number."""
-    return fact_sales.insert_missing(fact_rows(silver).withColumn("_loaded_at", time_literal(loaded_at or utc_now())))
+def insert_sales(
+    orders: DataFrame, fact_sales: Table, loaded_at: datetime | None = None, days: Sequence[int | None] | None = None
+) -> int:
+    """Insert the orders whose sale key the fact table lacks, and return their number.
+
+    If all of them fall on the date keys `days`, only those partitions are searched for their keys.
+    """
+    return fact_sales.insert_missing(with_load_time(fact_rows(orders), loaded_at), days)
+
+
+def _differing_days(lake: Lakehouse, columns: Sequence[str]) -> list[int | None]:
+    """The date keys on which the stored fact differs from Silver in some of the fact's `columns`.
+
+    The hashes of rows that are on both sides cancel out, so the comparison shuffles one number per
+    day and task instead of joining the two tables.
+    """
+    due = fact_rows(lake.silver.read())
+    both = due.union(lake.fact_sales.read().select(due.columns))
+    days = both.groupBy("date_key").agg(F.bit_xor(F.xxhash64(*columns)).alias("difference"))
+    return lake.fact_sales.partitions_of(days.where("difference != 0"))
+
+
+def merge_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:
+    """Insert the sales of the stored Silver that the fact table lacks, and return their number.
+
+    Silver is partitioned by day as the fact is, so a first load needs no shuffle. A later one joins only
+    the days that differ: a sale's key includes its time, so it can be stored on no other day.
+    """
+    lake.fact_sales.recover()
+    if not lake.fact_sales.exists():
+        return lake.fact_sales.append(with_load_time(fact_rows(lake.silver.read()), loaded_at), regroup=False)
+    days = _differing_days(lake, SALE_KEY_PARTS)
+    return insert_sales(lake.silver.read(map(date_of_key, days)), lake.fact_sales, loaded_at, days)
+
+
+def correct_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:
+    """Rebuild the days on which the fact table differs from Silver in any value, and return their number.
+
+    Run it after Silver was corrected. `merge_facts` only inserts, so it would keep an amended order's old
+    amount, and would count the order twice if its time changed.
+    """
+    lake.fact_sales.recover()
+    days = _differing_days(lake, [name for name in FACT_SALES.names if name != "sale_key"])
+    sales = with_load_time(fact_rows(lake.silver.read(map(date_of_key, days))), loaded_at)
+    lake.fact_sales.rewrite(lambda _: sales, days, regroup=False)
+    return len(days)
 
 
 def build_gold(lake: Lakehouse) -> dict[str, int]:
     """Bring the fact, store and date tables up to the stored Silver, and return their row counts."""
-    silver = lake.silver.read()
+
+    def update_fact() -> int:
+        lake.fact_sales.recover()
+        return lake.fact_sales.read().count() + merge_facts(lake)
+
     counts = run_together(
         lake.spark,
-        fact_sales=lambda: lake.fact_sales.read().count() + merge_facts(silver, lake.fact_sales),
-        dim_store=lambda: lake.dim_store.replace(store_dimension(silver)),
+        fact_sales=update_fact,
+        dim_store=lambda: lake.dim_store.replace(store_dimension(lake.silver.read())),
         dim_date=lambda: lake.dim_date.replace(date_dimension(lake.spark)),
     )
     log.info("Gold row counts: %s", counts)

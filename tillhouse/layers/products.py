@@ -30,7 +30,10 @@ def latest_versions(silver: DataFrame, run_date: date) -> DataFrame:
 
 
 def update_dimension(silver: DataFrame, dimension: Table, run_date: date) -> None:
-    """Create the dimension, or close its outdated versions and open their successors."""
+    """Create the dimension, or close its outdated versions and open their successors.
+
+    Both happen in one change, so every sold product has a current row at all times.
+    """
     dimension.recover()
     if not dimension.exists():
         dimension.append(latest_versions(silver, run_date))
@@ -39,6 +42,12 @@ def update_dimension(silver: DataFrame, dimension: Table, run_date: date) -> Non
         dimension.rewrite(lambda history: merge_versions(history, latest, "product_id", PRODUCT_ATTRIBUTES))
 
 
+def current_prices(versions: DataFrame) -> DataFrame:
+    """Each product's `catalog_unit_price`. Of several current rows the newest counts, then the dearest."""
+    current = last_per_key(versions.where("is_current"), ["product_id"], ["effective_from", "current_unit_price"])
+    return current.selectExpr("product_id", "current_unit_price AS catalog_unit_price")
+
+
 def full_history(silver: DataFrame) -> DataFrame:
     """The versions that a run at the end of every sales day would have recorded."""
     dated = _product_sales(silver).where(CALENDAR.holds("transaction_date"))

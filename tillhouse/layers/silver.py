@@ -1,21 +1,25 @@
-"""Silver: one clean, typed row per order."""
+"""Silver: one clean, typed row per order.
+
+Tills resend and amend their orders, so Bronze may hold an order many times. Silver keeps its first
+arrival, fills in what is missing, and flags it if it came late. No order is ever dropped.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import lower_cased, title_cased
 from tillhouse.functions.times import read_time, seconds_between, time_literal, utc_now
-from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.dedup import first_per_key, last_per_key
-from tillhouse.schemas import SILVER, conform
+from tillhouse.schemas import SILVER
 from tillhouse.session import scoped_settings
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,6 +47,7 @@ _KEEP_EMPTY_STAGES = {
 
 
 def filled(name: str) -> Column:
+    """The column, or its default where it is null."""
     return F.coalesce(name, F.lit(DEFAULTS[name]))
 
 
@@ -56,50 +61,64 @@ def lag_seconds(arrival: str = "ingestion_timestamp") -> Column:
     return seconds_between(F.col("transaction_timestamp"), F.col(arrival))
 
 
+@cache
 def is_late(arrival: str = "ingestion_timestamp") -> Column:
+    """Whether a sale arrived late; one without a time did not."""
     return F.coalesce(lag_seconds(arrival) > LATE_AFTER_SECONDS, F.lit(False))
 
 
-def first_arrivals(bronze: DataFrame) -> DataFrame:
-    """Each order's first Bronze row: resends and amendments are left out."""
-    return first_per_key(bronze, ["order_id"], ARRIVAL_ORDER)
+@cache
+def _sale_time() -> Column:
+    return read_time(F.col("transaction_timestamp"))
 
 
-def with_clean_values(events: DataFrame) -> DataFrame:
-    """Fill in defaults and normalize category and payment method. Blank text stays blank."""
-    return events.withColumns(
-        {
-            **{name: filled(name) for name in DEFAULTS},
-            "category": title_cased(filled("category")),
-            "payment_method": lower_cased(filled("payment_method")),
-            "total_amount": order_amount(),
-        }
-    )
+@cache
+def _clean_values() -> dict[str, Column]:
+    """Nearly every job needs these, and building them takes hundreds of calls to the JVM: hence the cache."""
+    return {
+        **{name: filled(name) for name in DEFAULTS},
+        "category": title_cased(filled("category")),
+        "payment_method": lower_cased(filled("payment_method")),
+        "total_amount": order_amount(),
+        "is_late_arrival": is_late(),
+    }
 
 
 def with_sale_time(events: DataFrame) -> DataFrame:
     """Read the till's time text as UTC time and date; both are null if it is unreadable."""
-    timed = with_column_once(events, "transaction_timestamp", read_time(F.col("transaction_timestamp")))
-    return timed.withColumn("transaction_date", F.col("transaction_timestamp").cast("date"))
+    timed = events.withColumn("transaction_timestamp", _sale_time())
+    return timed.withColumn("transaction_date", F.expr("date(transaction_timestamp)"))
 
 
 def cleaned(events: DataFrame) -> DataFrame:
-    """Bronze rows with Silver's values and types, and its flag for late ones."""
-    return with_clean_values(with_sale_time(events)).withColumn("is_late_arrival", is_late())
+    """Bronze rows with Silver's types, defaults and spelling, and its flag for late ones.
 
+    Only nulls get a default; blank text stays blank.
+    """
+    return with_sale_time(events).withColumns(_clean_values())
+
+
+def first_arrivals(bronze: DataFrame) -> DataFrame:
+    """Each order's first Bronze row: resends and amendments are left out."""
+    return first_per_key(bronze, ["order_id"], ARRIVAL_ORDER)
 
-def to_silver(events: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Bronze rows as Silver rows, one for one."""
-    return conform(cleaned(events).withColumn("processed_timestamp", time_literal(processed_at or utc_now())), SILVER)
+
+def _stamped(orders: DataFrame, processed_at: datetime | None) -> DataFrame:
+    return orders.withColumn("processed_timestamp", time_literal(processed_at or utc_now())).select(SILVER.names)
 
 
 def silver_orders(bronze: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """The Silver rows of all orders in `bronze`."""
-    return to_silver(first_arrivals(bronze), processed_at)
+    """The Silver rows of all orders in `bronze`.
+
+    Rows are cleaned before they are deduplicated, because typed values are smaller to shuffle than text.
+    """
+    return _stamped(first_arrivals(cleaned(bronze)), processed_at)
 
 
 @dataclass(frozen=True)
 class MergeReport:
+    """The rows that a merge read, the orders left without duplicates, and those that were new."""
+
     bronze_rows: int
     orders: int
     inserted: int
@@ -108,11 +127,12 @@ class MergeReport:
 def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> MergeReport:
     """Insert the orders that `silver` lacks and leave the known ones as they are.
 
-    The counts are taken while the rows pass by, so Bronze is read once.
+    The counts are taken while the rows pass by, so Bronze is read once. If Spark has to repeat tasks
+    after losing an executor, the first two may come out too high; `inserted` is always exact.
     """
     before, after = Observation(), Observation()
     rows = F.count("*").alias("rows")
-    orders = to_silver(first_arrivals(bronze.observe(before, rows)).observe(after, rows), processed_at)
+    orders = silver_orders(bronze.observe(before, rows), processed_at).observe(after, rows)
     with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
         inserted = silver.insert_missing(orders)
     report = MergeReport(before.get["rows"], after.get["rows"], inserted)
@@ -120,21 +140,29 @@ def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime |
     return report
 
 
-def apply_corrections(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Corrections:
+    """The `order_id` of each order that was `updated`, and the number of orders `inserted`."""
+
+    updated: DataFrame
+    inserted: int
+
+
+def apply_corrections(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> Corrections:
     """Bring each order in `silver` to its newest version in `bronze`, inserting the unknown ones.
 
-    A stored order is replaced only by a row ingested strictly later, and only the dates that such
-    orders leave or enter are rewritten. Returns the `order_id` and `change_kind` of every change.
+    A stored order is replaced only by a row ingested strictly later, so a repeated run changes nothing.
+    Only the dates that replaced orders leave or enter are rewritten.
     """
     silver.recover()
-    newest = to_silver(last_per_key(bronze, ["order_id"], ARRIVAL_ORDER), processed_at)
-    stored = silver.read().selectExpr("order_id", "struct(ingestion_timestamp, transaction_date) AS stored")
-    changes = materialize(
-        newest.join(stored, "order_id", "left")
-        .where("stored IS NULL OR ingestion_timestamp > stored.ingestion_timestamp")
-        .withColumn("change_kind", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
+    newest = _stamped(last_per_key(cleaned(bronze), ["order_id"], ARRIVAL_ORDER), processed_at)
+    stored = silver.read().selectExpr(
+        "order_id", "ingestion_timestamp AS stored_ingestion", "transaction_date AS stored_date", "true AS is_stored"
     )
-    updated = changes.where("change_kind = 'updated'")
-    silver.replace_rows(updated.select("order_id", "stored.transaction_date"), updated)
-    silver.append(changes.where("change_kind = 'inserted'"))
-    return changes.select("order_id", "change_kind")
+    due = newest.join(stored, "order_id", "left").where("is_stored IS NULL OR ingestion_timestamp > stored_ingestion")
+
+    with materialized(due) as changes:
+        updates = materialize(changes.where("is_stored"))
+        silver.replace_rows(updates.selectExpr("order_id", "stored_date AS transaction_date"), updates)
+        inserted = silver.append(changes.where("is_stored IS NULL"))
+    return Corrections(updates.select("order_id"), inserted)

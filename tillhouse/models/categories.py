@@ -42,7 +42,7 @@ def _words() -> Column:
 
 def word_rules(training: DataFrame) -> DataFrame:
     """For each `word`, the `category` that it occurs in most, and the `confidence` in that."""
-    counts = training.select(F.explode(_words()).alias("word"), "known_category").groupBy("word", "known_category").count()
+    counts = training.withColumn("word", F.explode(_words())).groupBy("word", "known_category").count()
     return counts.groupBy("word").agg(
         (F.max("count") / (F.sum("count") + DOUBT)).alias("confidence"),
         F.max(F.struct("count", "known_category"))["known_category"].alias("category"),
@@ -57,11 +57,11 @@ def predict_categories(catalog: DataFrame) -> DataFrame:
     products = materialize(labelled_products(catalog))
     training = products.where("data_split = 'train'")
     commonest = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category").first()
+    fallback = commonest.known_category if commonest else None
+
     evidence = lookup(products.withColumn("word", F.explode_outer(_words())), word_rules(training), "word")
     best = F.max(F.struct("confidence", "category"))["category"]
-    return evidence.groupBy(*products.columns).agg(
-        F.coalesce(best, F.lit(commonest and commonest.known_category)).alias("predicted_category")
-    )
+    return evidence.groupBy(*products.columns).agg(F.coalesce(best, F.lit(fallback)).alias("predicted_category"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

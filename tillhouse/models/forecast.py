@@ -20,24 +20,28 @@ def forecast_store_revenue(silver: DataFrame, history: Period, horizon_days: int
     """
     if history.days <= WEEK:
         raise ValueError("a trend needs more than one week of history")
-    weekdays = [range(first, history.days, WEEK) for first in range(WEEK)]
-    doubled_centres = [days[0] + days[-1] for days in weekdays]
-    doubled_squares = sum((2 * day - centre) ** 2 for days, centre in zip(weekdays, doubled_centres) for day in days)
+
+    # Days are numbered from the start of the history. Distances are doubled to keep them whole numbers.
+    days_by_weekday = [range(first, history.days, WEEK) for first in range(WEEK)]
+    doubled_centres = [days[0] + days[-1] for days in days_by_weekday]
+    sum_of_squares = sum((2 * number - doubled_centres[number % WEEK]) ** 2 for number in range(history.days))
 
     day, cents = F.col("day"), F.col("cents")
     weekday = day % WEEK
     doubled_distance = 2 * day - F.lit(doubled_centres)[weekday]
     fits = (
         silver.where(F.isnotnull("store_id") & history.holds("transaction_date"))
-        .withColumns({"day": F.datediff("transaction_date", F.lit(history.first)), "cents": to_cents(F.col("total_amount"))})
+        .withColumn("day", F.datediff("transaction_date", F.lit(history.first)))
+        .withColumn("cents", to_cents(F.col("total_amount")))
         .groupBy("store_id")
         .agg(
-            F.array(*(sum_if(weekday == days[0], cents) / len(days) for days in weekdays)).alias("levels"),
-            (F.sum(cents * doubled_distance) / doubled_squares * 2).alias("slope"),
+            F.array(*(sum_if(weekday == days[0], cents) / len(days) for days in days_by_weekday)).alias("levels"),
+            (F.sum(cents * doubled_distance) / sum_of_squares * 2).alias("slope"),
         )
     )
-    ahead = fits.withColumn("day", F.explode(F.sequence(F.lit(history.days), F.lit(history.days + horizon_days - 1))))
-    return ahead.select(
+
+    coming_days = F.sequence(F.lit(history.days), F.lit(history.days + horizon_days - 1))
+    return fits.withColumn("day", F.explode(coming_days)).select(
         "store_id",
         F.date_add(F.lit(history.first), day).alias("forecast_date"),
         from_cents(F.col("levels")[weekday] + F.col("slope") * doubled_distance / 2).alias("forecast_revenue"),

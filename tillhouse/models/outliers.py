@@ -3,19 +3,23 @@
 Ordinary prices and quantities are learned per product, and ordinary hours and sending delays per
 store. Medians and quantile ranges are used, so the outliers themselves don't distort what counts as
 ordinary. Every score reads like a number of standard deviations.
+
+Features lie on a grid, so the orders of even the busiest product or store shrink to a histogram of
+bounded size before they are shuffled, and the model doesn't depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_if
 from tillhouse.functions.times import seconds_between
 from tillhouse.layers.silver import LATE_AFTER_SECONDS, first_arrivals, with_sale_time
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 OUTLIER_SCORE = 4.0
 # With fewer values than this, a product or store is judged against the whole chain.
@@ -30,31 +34,45 @@ QUANTILE_RANGE = 2.563
 MIN_SPREAD = {"price": 0.2, "units": 0.7, "delay": 1.0}
 
 
+def _logarithmic(value: Column, steps_per_unit: int) -> Column:
+    """On a scale that is logarithmic far from zero and keeps the sign, rounded to a grid."""
+    return F.rint(F.asinh(value) * steps_per_unit) / steps_per_unit
+
+
 def order_features(bronze: DataFrame) -> DataFrame:
-    """Each order with its features, on a signed logarithmic scale. Missing values stay missing."""
-    orders = with_sale_time(first_arrivals(bronze))
+    """Each order with its features. They come from Bronze, so a missing value is not mistaken for its default."""
     quantity = F.col("quantity").cast("double")
-    delay = seconds_between(F.col("transaction_timestamp"), F.col("kafka_timestamp"))
-    return orders.select(
+    units = F.when(F.col("event_type") == "return", F.abs(quantity)).otherwise(quantity)
+    delay = seconds_between(F.col("transaction_timestamp"), F.col("kafka_timestamp")) / LATE_AFTER_SECONDS
+    return first_arrivals(with_sale_time(bronze)).select(
         "order_id",
         "product_id",
         "store_id",
         "unit_price",
         "quantity",
         "transaction_timestamp",
-        F.asinh("unit_price").alias("price"),
-        F.asinh(F.when(F.col("event_type") == "return", F.abs(quantity)).otherwise(quantity)).alias("units"),
-        F.asinh(delay / LATE_AFTER_SECONDS).alias("delay"),
+        _logarithmic(F.col("unit_price"), 1000).alias("price"),
+        _logarithmic(units, 100).alias("units"),
+        _logarithmic(delay, 10).alias("delay"),
         F.hour("transaction_timestamp").alias("hour"),
     )
 
 
 def _usual(feature: str) -> Column:
-    return F.when(F.count(feature) >= MIN_HISTORY, F.percentile_approx(feature, QUANTILES, 200)).alias(f"usual_{feature}")
+    """The `QUANTILES` of a feature in a histogram; null if it has too few values."""
+    enough = sum_if(F.isnotnull(feature), F.col("count")) >= MIN_HISTORY
+    return F.when(enough, F.percentile(feature, QUANTILES, F.col("count"))).alias(f"usual_{feature}")
 
 
 def _orders_by_hour() -> Column:
-    return F.array(*(F.count_if(F.col("hour") == hour) for hour in HOURS)).alias("orders_by_hour")
+    return F.array(*(sum_if(F.col("hour") == hour, F.col("count")) for hour in HOURS)).alias("orders_by_hour")
+
+
+def _summarize(counts: DataFrame, key: str, *summaries: Column) -> tuple[DataFrame, dict]:
+    """The `summaries` of a histogram for each `key`, and for all keys together."""
+    with materialized(counts) as histogram:
+        per_key = materialize(histogram.where(F.isnotnull(key)).groupBy(key).agg(*summaries))
+        return per_key, histogram.agg(*summaries).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -63,22 +81,21 @@ class OrderProfiles:
 
     products: DataFrame
     stores: DataFrame
-    chain: Row
+    chain: dict
 
     @classmethod
     def fit(cls, features: DataFrame) -> OrderProfiles:
-        """Learn from `order_features`, which are read three times and should be stored."""
-
-        def per(key: str, *summaries: Column) -> DataFrame:
-            return materialize(features.where(F.isnotnull(key)).groupBy(key).agg(*summaries))
-
-        profiles = run_together(
+        """Learn from `order_features`, which are read twice and should be stored."""
+        by_product = features.groupBy("product_id", "price", "units").count()
+        by_store = features.groupBy("store_id", "delay", "hour").count()
+        fitted = run_together(
             features.sparkSession,
-            products=lambda: per("product_id", _usual("price"), _usual("units")),
-            stores=lambda: per("store_id", _usual("delay"), _orders_by_hour()),
-            chain=lambda: features.agg(*map(_usual, MIN_SPREAD), _orders_by_hour()).first(),
+            products=lambda: _summarize(by_product, "product_id", _usual("price"), _usual("units")),
+            stores=lambda: _summarize(by_store, "store_id", _usual("delay"), _orders_by_hour()),
         )
-        return cls(**profiles)
+        products, all_products = fitted["products"]
+        stores, all_stores = fitted["stores"]
+        return cls(products, stores, all_products | all_stores)
 
     def score(self, features: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
         """One row per order: a score each for price, quantity and time, the greatest, and its cause."""
@@ -93,7 +110,7 @@ class OrderProfiles:
             "product_id",
             "store_id",
             "unit_price",
-            F.round(F.sinh(self._quantiles("price")[1]), 2).alias("usual_price"),
+            (F.rint(F.sinh(self._quantiles("price")[1]) * 100) / 100).alias("usual_price"),
             "quantity",
             "transaction_timestamp",
             *(score.alias(f"{name}_score") for name, score in scores.items()),
@@ -106,15 +123,21 @@ class OrderProfiles:
         return F.coalesce(f"usual_{feature}", F.lit(self.chain[f"usual_{feature}"]))
 
     def _deviation(self, feature: str) -> Column:
-        usual = self._quantiles(feature)
-        spread = F.greatest((usual[2] - usual[0]) / QUANTILE_RANGE, F.lit(MIN_SPREAD[feature]))
-        return F.abs(F.col(feature) - usual[1]) / spread
+        low, median, high = (self._quantiles(feature)[place] for place in range(len(QUANTILES)))
+        spread = F.greatest((high - low) / QUANTILE_RANGE, F.lit(MIN_SPREAD[feature]))
+        return F.abs(F.col(feature) - median) / spread
 
     def _hour_rarity(self) -> Column:
         """How far from its peak a normal curve is as low as the order's hour is below an average hour."""
-        chain = [count + 1 for count in self.chain.orders_by_hour]
+        chain = [count + 1 for count in self.chain["orders_by_hour"]]
         prior = F.lit([PRIOR_ORDERS * count / sum(chain) for count in chain])
         own = F.col("orders_by_hour")
         in_hour = F.zeroifnull(F.get(own, "hour")) + F.get(prior, "hour")
         in_average_hour = (F.zeroifnull(sum(own[hour] for hour in HOURS)) + PRIOR_ORDERS) / len(HOURS)
         return F.sqrt(2 * F.log(F.greatest(in_average_hour, in_hour) / in_hour))
+
+
+def score_orders(bronze: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
+    """Learn what is ordinary from the orders in `bronze`, and score each of them against that."""
+    features = materialize(order_features(bronze))
+    return OrderProfiles.fit(features).score(features, threshold)

@@ -1,17 +1,24 @@
-"""Grouping stores by the mix of categories that they sell, with k-means."""
+"""Grouping stores by the mix of categories that they sell, so that each is compared with its like.
+
+MLlib's k-means gives a first grouping. It is then settled with DataFrame joins on the sparse mixes,
+which works for any number of stores and categories.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_if
 from tillhouse.sources.scratch import materialize
 
 # The first grouping looks at this many of the most common categories; the final one at all of them.
 SEED_CATEGORIES = 128
 STORES_PER_TASK = 50_000
+# Shares on this binary grid add up exactly, in whatever order.
+SHARE_GRID = 2**24
 # A store changes group only if another mean is nearer by this much, so float noise cannot make it cycle.
 MOVE_MARGIN = 1e-6
 
@@ -19,46 +26,53 @@ MOVE_MARGIN = 1e-6
 def category_mixes(silver: DataFrame) -> DataFrame:
     """Per store and category: its `orders`, and their `share` of the store's `order_count`."""
     counts = silver.where("store_id IS NOT NULL").groupBy("store_id", "category").agg(F.count("*").alias("orders"))
-    totalled = counts.withColumn("order_count", F.sum("orders").over(Window.partitionBy("store_id")))
-    return totalled.withColumn("share", F.col("orders") / F.col("order_count"))
+    order_counts = counts.groupBy("store_id").agg(F.sum("orders").alias("order_count"))
+    return counts.join(order_counts, "store_id").withColumn("share", F.col("orders") / F.col("order_count"))
 
 
 def _seed_groups(mixes: DataFrame, groups: int, seed_categories: int) -> DataFrame:
-    """A first `cluster_id` per store from MLlib's k-means.
-
-    The stores' order is fixed and the shares are put on a binary grid, where sums are exact, so the
-    same mixes always give the same groups.
-    """
+    """A first `cluster_id` per store. The stores' order is fixed, so the same mixes give the same groups."""
     usage = mixes.groupBy("category").agg(F.count("*").alias("stores"))
     common = usage.orderBy(F.desc("stores"), "category").limit(seed_categories).collect()
     if not common:
         return mixes.select("store_id", F.lit(0).alias("cluster_id"))
-    on_grid = F.rint(F.col("share") * 2**24) / 2**24
-    shares = (F.sum(F.when(F.col("category").eqNullSafe(row.category), on_grid).otherwise(0.0)) for row in common)
+
+    share = F.rint(F.col("share") * SHARE_GRID) / SHARE_GRID
+    shares = F.array(*(sum_if(F.col("category").eqNullSafe(row.category), share) for row in common))
     vectors = (
         mixes.repartition(common[0].stores // STORES_PER_TASK + 1, "store_id")
         .groupBy("store_id")
-        .agg(array_to_vector(F.array(*shares)).alias("features"))
+        .agg(array_to_vector(shares).alias("features"))
         .sortWithinPartitions("store_id")
     )
     model = KMeans(k=groups, predictionCol="cluster_id", seed=1, tol=0.0, maxIter=200).fit(vectors)
     return model.transform(vectors).select("store_id", "cluster_id")
 
 
-def _measure(mixes: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _with_distances(mixes: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """Each store's `distances` to the mean mix of every group; null for an empty group.
 
     With |x - m|² = |m|² + Σ x(x - 2m), only the categories that a store sells need a row.
     """
     placed = mixes.join(members, "store_id")
     sizes = dict(members.groupBy("cluster_id").count().collect())
-    sums = (F.sum(F.when(F.col("cluster_id") == group, F.col("share")).otherwise(0.0)) for group in range(groups))
-    means = placed.groupBy("category").agg(F.array(*(total / F.lit(sizes.get(group)) for group, total in enumerate(sums))).alias("means"))
-    mean, share = F.col("means"), F.col("share")
+    share, mean = F.col("share"), F.col("means")
+
+    def mean_share(group: int) -> Column:
+        return sum_if(F.col("cluster_id") == group, share) / F.lit(sizes.get(group))
+
+    means = placed.groupBy("category").agg(F.array(*map(mean_share, range(groups))).alias("means"))
     norms = means.agg(*(F.sum(mean[group] ** 2) for group in range(groups))).first()
-    squares = (F.sum(share * (share - 2 * mean[group])) + F.lit(norm) for group, norm in enumerate(norms))
-    distances = F.array(*(F.sqrt(F.abs(F.round(square, 14))) for square in squares))
-    return placed.join(means, "category").groupBy("store_id", "order_count", "cluster_id").agg(distances.alias("distances"))
+
+    def distance(group: int) -> Column:
+        squared = F.lit(norms[group]) + F.sum(share * (share - 2 * mean[group]))
+        return F.sqrt(F.abs(F.round(squared, 14)))
+
+    return (
+        placed.join(means, "category")
+        .groupBy("store_id", "order_count", "cluster_id")
+        .agg(F.array(*map(distance, range(groups))).alias("distances"))
+    )
 
 
 def peer_groups(silver: DataFrame, groups: int = 4, seed_categories: int = SEED_CATEGORIES) -> DataFrame:
@@ -69,19 +83,23 @@ def peer_groups(silver: DataFrame, groups: int = 4, seed_categories: int = SEED_
     """
     mixes = materialize(category_mixes(silver))
     members = materialize(_seed_groups(mixes, groups, seed_categories))
-    distances, own_group = F.col("distances"), F.col("cluster_id")
-    distance, least = distances[own_group], F.array_min(distances)
-    misplaced = least < distance - MOVE_MARGIN
+
+    own_group = F.col("cluster_id")
+    own_distance = F.col("distances")[own_group]
+    least_distance = F.array_min("distances")
+    misplaced = least_distance < own_distance - MOVE_MARGIN
     while True:
-        stores = materialize(_measure(mixes, members, groups))
-        any_misplaced, used, farthest = stores.agg(
-            F.bool_or(misplaced), F.collect_set(own_group), F.max(F.struct(distance.alias("distance"), "store_id"))
+        stores = materialize(_with_distances(mixes, members, groups))
+        any_misplaced, used_groups, farthest = stores.agg(
+            F.bool_or(misplaced),
+            F.collect_set(own_group),
+            F.max(F.struct(own_distance.alias("distance"), "store_id")),
         ).first()
-        empty = sorted(set(range(groups)) - set(used))
+        empty_groups = sorted(set(range(groups)) - set(used_groups))
         if any_misplaced:
-            moved = F.when(misplaced, F.array_position(distances, least) - 1)
-        elif empty and farthest and farthest.distance > MOVE_MARGIN:
-            moved = F.when(F.col("store_id") == farthest.store_id, empty[0])
+            new_group = F.when(misplaced, F.array_position("distances", least_distance) - 1)
+        elif empty_groups and farthest and farthest.distance > MOVE_MARGIN:
+            new_group = F.when(F.col("store_id") == farthest.store_id, empty_groups[0])
         else:
-            return stores.select("store_id", "order_count", "cluster_id", distance.alias("distance"))
-        members = stores.select("store_id", moved.otherwise(own_group).cast("int").alias("cluster_id"))
+            return stores.select("store_id", "order_count", "cluster_id", own_distance.alias("distance"))
+        members = stores.select("store_id", new_group.otherwise(own_group).cast("int").alias("cluster_id"))

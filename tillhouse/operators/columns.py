@@ -1,16 +1,23 @@
-"""Adding columns that are costly to compute."""
+"""Adding costly columns, and comparing structs field by field."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` for a parse or a hash that later filters and joins depend on.
+    """`withColumn` for a costly value, such as parsed JSON, that later filters depend on.
 
-    Spark pushes a filter below a projection by copying the expression into each of its terms, so
-    a date range on a parsed time would parse every row many times. It doesn't push a filter
-    through a generator, and exploding one element costs next to nothing.
+    Spark pushes a filter below a projection by copying the expression into each of its terms, so a
+    test of two parsed fields would parse every row three times. It doesn't push a filter through a
+    generator, and exploding one element costs next to nothing.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def differing_fields(one: Column, other: Column, names: Sequence[str]) -> Column:
+    """The `names` under which two structs differ, joined by commas. Two nulls are equal."""
+    return F.concat_ws(",", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in names))

@@ -1,5 +1,8 @@
 """Ready-made runs of the library's jobs and reports over a snapshot: a folder of Parquet tables.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Those that write tables do so in a new scratch
-folder and read their result back from there; the snapshot itself is never changed.
+Each plan takes `(spark, data_dir)` and returns a DataFrame. One that writes tables does so in a new
+scratch folder and reads its result back from there; the snapshot itself is never changed. That makes
+plans the way to try a job on real data, or to check a change to one, without touching live tables.
+
+Throughout, an "order" is the first Bronze row of its `order_id`, cleaned as for Silver.
 """

@@ -7,16 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import estimates, layers, quality, reports, streams, warehouse
+from tillhouse.plans import audits, estimates, layers, models, quality, reports, streams, warehouse
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+MODULES = (streams, layers, warehouse, reports, quality, audits, estimates, models)
+
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules."""
     return {
         name: plan
-        for module in (streams, layers, warehouse, reports, quality, estimates)
+        for module in MODULES
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,67 +1,33 @@
-"""Sketch-based estimates and fitted models."""
+"""Estimates from sketches, for figures whose exact form would need a far larger shuffle."""
 
 from __future__ import annotations
 
-import logging
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers.dates import Period
-from tillhouse.models import categories, forecast, outliers, peer_groups
-from tillhouse.plans.snapshot import RUN_DATE, bronze, read, silver, star, untimed_silver
+from tillhouse.plans.snapshot import bronze, silver, star
 from tillhouse.reports import estimates
-from tillhouse.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
-
-# The days that Bronze holds in full.
-INGESTED_DAYS = Period(date(2023, 10, 1), RUN_DATE - timedelta(1))
 
 
 def approx_region_month_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders, products and stores per region and month, straight from Bronze."""
+    """Distinct orders, products and stores per region and month, straight from Bronze without deduplicating."""
     return estimates.distincts_by_region_month(bronze(spark, data_dir))
 
 
 def approx_trailing_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different products sold in the trailing 7 and 30 days."""
+    """For every sales day, how many different products sold in the trailing 7 and 30 days."""
     return estimates.trailing_products(silver(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and high order values per payment method and month."""
+    """Median and high order values per payment method and month, where the views give only averages."""
     return estimates.order_value_quantiles(star(spark, data_dir))
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily distribution of the delay between sale and ingestion."""
+    """Each day's distribution of the delay between sale and ingestion, to judge the lateness threshold by."""
     return estimates.ingest_lag_quantiles(bronze(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores and products that hold at least half a percent of Bronze."""
+    """The stores and products that hold at least half a percent of Bronze, with their estimated rows."""
     return estimates.hot_keys(bronze(spark, data_dir), ["store_id", "product_id"])
-
-
-def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's expected revenue for the two weeks from the run date."""
-    return forecast.forecast_store_revenue(silver(spark, data_dir), INGESTED_DAYS)
-
-
-def store_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four peer groups of stores, by the categories that they sell."""
-    return peer_groups.peer_groups(untimed_silver(spark, data_dir))
-
-
-def category_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for every listed product; the held-out accuracy is logged."""
-    predictions = materialize(categories.predict_categories(read(spark, data_dir, "product_catalog")))
-    log.info("Category accuracy on held-out products: %s", categories.held_out_accuracy(predictions))
-    return predictions
-
-
-def order_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order, scored for an unusual price, quantity or time."""
-    features = materialize(outliers.order_features(bronze(spark, data_dir)))
-    return outliers.OrderProfiles.fit(features).score(features)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,66 +14,81 @@ from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.plans import snapshot
 from tillhouse.plans.snapshot import RUN_DATE
 from tillhouse.reports import views
-from tillhouse.schemas import FACT_SALES, TEXT, extended
-from tillhouse.sources.scratch import materialize, materialized
+from tillhouse.schemas import FACT_SALES
+from tillhouse.sources.scratch import materialized
 
 # When the tills' messages gained the field `sales_channel`.
 SALES_CHANNEL_SINCE = datetime(2024, 4, 14)
 
 
 def _lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse whose Silver table holds the orders that earlier runs have loaded."""
     lake = snapshot.new_lakehouse(spark)
     lake.silver.append(snapshot.read(spark, data_dir, "silver_loaded"))
     return lake
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze written first without and then with `sales_channel`, read back as one table."""
+    """Bronze written first without and then with `sales_channel`, read back as one table.
+
+    The rows of the first write are not rewritten and read the new column as null.
+    """
     table = snapshot.new_lakehouse(spark).bronze
-    messages, now = snapshot.read(spark, data_dir, "topic_messages"), time_literal(utc_now())
+    messages = snapshot.read(spark, data_dir, "topic_messages")
     is_old = F.col("msg_timestamp") < time_literal(SALES_CHANNEL_SINCE)
-    old = bronze.parse_messages(messages.where(is_old))
-    new = bronze.parse_messages(messages.where(~is_old), [*bronze.MESSAGE_FIELDS, "sales_channel"])
-    widened = dataclasses.replace(table, schema=extended(table.schema, sales_channel=TEXT))
-    table.append(bronze.stamp(old, now, "old-schema").where(bronze.is_valid()), regroup=False)
-    widened.append(bronze.stamp(new, now, "new-schema").where(bronze.is_valid()), regroup=False)
+    bronze.backfill(messages.where(is_old), table, "old-schema")
+    widened = bronze.backfill(messages.where(~is_old), table, "new-schema", extra_fields=["sales_channel"])
     return widened.read().select(
         "kafka_partition", "kafka_offset", "kafka_timestamp", "order_id", "store_id", "total_amount", "sales_channel"
     )
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver table that a first run writes from Bronze."""
+    """The Silver table that a first run writes from Bronze: one clean row per order, late ones flagged.
+
+    The run also creates the product dimension from the written table.
+    """
     lake = snapshot.new_lakehouse(spark)
     medallion.build_silver(snapshot.bronze(spark, data_dir), lake, RUN_DATE)
     return lake.silver.read()
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded Silver table after Bronze's unknown orders are `inserted` into it."""
+    """The loaded Silver table after Bronze's unknown orders are `inserted`; known ones stay as they are."""
     lake, now = _lakehouse_with_silver(spark, data_dir), utc_now()
     silver.merge_new_orders(snapshot.bronze(spark, data_dir), lake.silver, now)
     return lake.silver.read().withColumn("inserted", F.col("processed_timestamp") == time_literal(now))
 
 
 def silver_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded Silver table after every order is brought to its newest version, with its `change_kind`."""
+    """The loaded Silver table after every order is brought to its newest version in Bronze.
+
+    `change_kind` says whether an order was inserted, updated or left unchanged.
+    """
     lake, now = _lakehouse_with_silver(spark, data_dir), utc_now()
-    changes = silver.apply_corrections(snapshot.bronze(spark, data_dir), lake.silver, now)
-    updated = materialize(changes.where("change_kind = 'updated'"))
-    otherwise = F.when(F.col("processed_timestamp") == time_literal(now), "inserted").otherwise("unchanged")
-    return lake.silver.read().join(updated, "order_id", "left").withColumn("change_kind", F.coalesce("change_kind", otherwise))
+    corrections = silver.apply_corrections(snapshot.bronze(spark, data_dir), lake.silver, now)
+    change_kind = (
+        F.when(F.col("was_updated"), "updated")
+        .when(F.col("processed_timestamp") == time_literal(now), "inserted")
+        .otherwise("unchanged")
+    )
+    return (
+        lake.silver.read()
+        .join(corrections.updated.withColumn("was_updated", F.lit(True)), "order_id", "left")
+        .withColumn("change_kind", change_kind)
+        .drop("was_updated")
+    )
 
 
 def dim_product_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension that a first run writes."""
+    """The product dimension that a first run writes: one open version per product, from its latest sale."""
     dimension = snapshot.new_lakehouse(spark).dim_product
     products.update_dimension(snapshot.silver(spark, data_dir), dimension, RUN_DATE)
     return dimension.read()
 
 
 def dim_product_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing product dimension after the latest sales are merged into it."""
+    """The existing product dimension after versions that the latest sales outdate are closed and succeeded."""
     dimension = snapshot.new_lakehouse(spark).dim_product
     dimension.append(snapshot.read(spark, data_dir, "product_versions"))
     products.update_dimension(snapshot.silver(spark, data_dir), dimension, RUN_DATE)
@@ -82,20 +96,20 @@ def dim_product_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole product history, backfilled from all sales."""
+    """The whole product history, backfilled from all sales as a run at the end of each day would have kept it."""
     history = snapshot.new_lakehouse(spark).product_history
     history.replace(products.full_history(snapshot.silver(spark, data_dir)))
     return history.read()
 
 
 def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the product version that was valid on its date."""
+    """Each order with the product version that was valid on its date, or with nulls if none was."""
     orders = snapshot.silver(spark, data_dir).select("order_id", "product_id", "transaction_date", "unit_price")
     return products.with_version_of_the_day(orders, snapshot.read(spark, data_dir, "product_versions"))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of the Gold star that is built from a stored Silver table."""
+    """The fact table of the Gold star that is built from a stored Silver table, one row per order."""
     lake = snapshot.new_lakehouse(spark)
     silver.merge_new_orders(snapshot.bronze(spark, data_dir), lake.silver)
     gold.build_gold(lake)
@@ -104,44 +118,66 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the loaded Silver, after the sales that Silver gains from Bronze are `inserted`."""
-    facts, loaded = snapshot.new_lakehouse(spark).fact_sales, snapshot.read(spark, data_dir, "silver_loaded")
-    gold.merge_facts(loaded, facts)
+    facts = snapshot.new_lakehouse(spark).fact_sales
+    loaded = snapshot.read(spark, data_dir, "silver_loaded")
+    gold.insert_sales(loaded, facts)
+
     gained, now = snapshot.silver(spark, data_dir).join(loaded, "order_id", "left_anti"), utc_now()
-    gold.merge_facts(loaded.unionByName(gained), facts, now)
+    gold.insert_sales(loaded.unionByName(gained), facts, now)
     return facts.read().select(*FACT_SALES.names, (F.col("_loaded_at") == time_literal(now)).alias("inserted"))
 
 
+def fact_sales_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the loaded Silver, after it has followed Silver to each order's newest version."""
+    lake = _lakehouse_with_silver(spark, data_dir)
+    gold.merge_facts(lake)
+    silver.apply_corrections(snapshot.bronze(spark, data_dir), lake.silver)
+    gold.correct_facts(lake)
+    return lake.fact_sales.read().select(FACT_SALES.names)
+
+
 def dim_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store dimension, rebuilt from each store's latest sale."""
+    """The store dimension, rebuilt in full from each store's latest sale."""
     dimension = snapshot.new_lakehouse(spark).dim_store
     dimension.replace(gold.store_dimension(snapshot.silver(spark, data_dir)))
     return dimension.read()
 
 
 def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily revenue of the loaded Silver, after the days with new orders are `refreshed`."""
+    """The stored daily revenue of the loaded Silver, after only the days with new orders are `refreshed`."""
     daily = snapshot.new_lakehouse(spark).daily_revenue
-    needed = ["transaction_date", "total_amount", "store_id"]
     loaded = snapshot.read(spark, data_dir, "silver_loaded")
     gold.refresh_daily_revenue(loaded, daily)
-    now = utc_now()
-    with materialized(snapshot.silver(spark, data_dir).join(loaded, "order_id", "left_anti").select(needed)) as gained:
-        gold.refresh_daily_revenue(loaded.select(needed).union(gained), daily, gained, now)
+
+    gained, now = snapshot.silver(spark, data_dir).join(loaded, "order_id", "left_anti"), utc_now()
+    needed = ["transaction_date", "total_amount", "store_id"]
+    with materialized(gained.select(needed)) as new_orders:
+        gold.refresh_daily_revenue(loaded.select(needed).union(new_orders), daily, new_orders, now)
     return daily.read().withColumn("refreshed", F.col("refreshed_at") == time_literal(now)).drop("refreshed_at")
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue from the stored star, after the topic is replayed through all layers."""
-    star = medallion.run_all_layers(snapshot.stream(spark, data_dir), snapshot.new_lakehouse(spark), RUN_DATE, replay=True)
+    """Daily revenue from the stored star, after the topic is replayed through Bronze, Silver and Gold."""
+    messages = snapshot.stream(spark, data_dir)
+    star = medallion.run_all_layers(messages, snapshot.new_lakehouse(spark), RUN_DATE, replay=True)
     return views.daily_revenue(star)
 
 
 def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of all tables after a refresh that is stopped halfway and started again."""
+    """Rows, ids and amounts of every table after a refresh that is stopped halfway and started again.
+
+    The figures are those of an unbroken run. Failing model tests fail the run but undo nothing.
+    """
     lake, warehouse = _lakehouse_with_silver(spark, data_dir), snapshot.new_warehouse(spark)
     lake.dim_product.append(snapshot.read(spark, data_dir, "product_versions"))
-    sources = snapshot.bronze(spark, data_dir), snapshot.read(spark, data_dir, "raw_transactions")
-    stages = refresh.refresh_stages(*sources, lake, warehouse, snapshot.new_quality_store(spark), RUN_DATE)
+    stages = refresh.refresh_stages(
+        snapshot.bronze(spark, data_dir),
+        snapshot.read(spark, data_dir, "raw_transactions"),
+        lake,
+        warehouse,
+        snapshot.new_quality_store(spark),
+        RUN_DATE,
+    )
     refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages, stop_after="products")
     refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages)
     return refresh.table_summary(lake, warehouse)

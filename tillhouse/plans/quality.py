@@ -1,4 +1,4 @@
-"""Quality checks, anomaly detection and audits over the layers derived from Bronze."""
+"""Quality checks and anomaly detection over Bronze and the layers derived from it."""
 
 from __future__ import annotations
 
@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
-from tillhouse.layers.gold import fact_rows, with_fact_keys
-from tillhouse.operators.history import check_versions
+from tillhouse.layers.gold import FACT_SOURCE_COLUMNS, fact_rows, with_fact_keys
 from tillhouse.plans import snapshot
-from tillhouse.plans.snapshot import RUN_DATE, bronze, silver, untimed_silver
+from tillhouse.plans.snapshot import RUN_DATE, bronze, silver
 from tillhouse.quality import anomalies, checks, gate, profiles
-from tillhouse.reports import audits
 from tillhouse.schemas import EVENT, FACT_SALES, SILVER
 from tillhouse.sources.scratch import materialized
 
-# The Silver columns that its checks, and the fact rows, are made from.
-_CHECKED_COLUMNS = [*(name for name in FACT_SALES.names if name in SILVER.names), "product_id", "store_id", "transaction_date"]
-
 
 def _bronze_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read without the declared schema, which would make a missing column look present."""
@@ -31,96 +26,58 @@ def _suite_results(layer: str, rows: DataFrame) -> DataFrame:
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the Bronze checks."""
+    """The stored results of checking Bronze's size, columns, order ids and event types."""
     return _suite_results("bronze", _bronze_as_stored(spark, data_dir))
 
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the Silver checks."""
-    return _suite_results("silver", untimed_silver(spark, data_dir))
+    """The stored results of checking Silver's size, ids, quantities, prices and payment methods."""
+    return _suite_results("silver", silver(spark, data_dir))
 
 
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the Gold checks."""
+    """The stored results of checking the fact table's size, keys, dates and amounts."""
     return _suite_results("gold", fact_rows(silver(spark, data_dir)))
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's verdict on Bronze, Silver, Gold and the recent daily volume."""
+    """The gate's verdict on Bronze, Silver, Gold and the recent daily volume, one row each.
+
+    The first stage with findings has failed and blocks the later ones, whose findings still show.
+    """
     stored, store = _bronze_as_stored(spark, data_dir), snapshot.new_quality_store(spark)
-    with materialized(silver(spark, data_dir).select(_CHECKED_COLUMNS)) as orders:
+    with materialized(silver(spark, data_dir).select(*FACT_SOURCE_COLUMNS)) as orders:
         return gate.run_gate(stored, orders, fact_rows(orders), store, f"gate-{RUN_DATE}", RUN_DATE)
 
 
 def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in quarantine, once for each Silver check that they fail."""
-    quarantine = snapshot.new_quality_store(spark).hold_back(untimed_silver(spark, data_dir))
+    """The orders in quarantine, once for each Silver check that they fail, so that they can be repaired."""
+    quarantine = snapshot.new_quality_store(spark).hold_back(silver(spark, data_dir))
     return quarantine.select("order_id", "expectation", "column_name", "store_id", "batch_id")
 
 
-def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products, stores and dates that orders name but the dimension, directory and calendar lack."""
-    known = (snapshot.read(spark, data_dir, table) for table in ("product_versions", "store_directory"))
-    return audits.orphans(silver(spark, data_dir), *known)
-
-
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks and variety of every event column, per ingestion month."""
+    """Nulls, blanks and variety of every event column per ingestion month, as a basis for setting limits."""
     by_month = bronze(spark, data_dir).withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
     return profiles.column_profile(by_month, EVENT.names, per="ingestion_month")
 
 
 def layer_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How Silver and the fact table hold to their declared schemas, column by column."""
+    """The nulls in each declared column of Silver and the fact table, and whether they are allowed there."""
     orders = with_fact_keys(silver(spark, data_dir))
     return profiles.schema_conformance(orders, {"silver": SILVER, "fact_sales": FACT_SALES})
 
 
-def dim_product_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, what is wrong with its versions in the existing dimension."""
-    return check_versions(snapshot.read(spark, data_dir, "product_versions"), "product_id", "product_key")
-
-
 def anomaly_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent days with an unusual number of sales."""
+    """The recent days whose number of sales lies over two deviations from that of the 30 sales days before."""
     return anomalies.volume_anomalies(silver(spark, data_dir), RUN_DATE)
 
 
 def anomaly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a store's revenue was unusual for that store."""
+    """The days on which a store's revenue lay over two deviations from that of its previous 30 trading days."""
     return anomalies.store_revenue_anomalies(silver(spark, data_dir))
 
 
 def anomaly_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's normal daily volume, without its extreme days."""
+    """Each store's normal daily volume without its extreme days, so that old spikes don't hide new ones."""
     return anomalies.clipped_baselines(silver(spark, data_dir))
-
-
-def silver_dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze rows that deduplication removes, by day and cause."""
-    return audits.removed_duplicates(bronze(spark, data_dir))
-
-
-def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amended orders that an insert-only Silver never picks up."""
-    return audits.amended_orders(bronze(spark, data_dir))
-
-
-def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of topic offsets that never reached Bronze."""
-    return audits.offset_gaps(bronze(spark, data_dir))
-
-
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue in Bronze, Silver and the fully joined star, per ingestion date."""
-    return audits.reconcile_layers(bronze(spark, data_dir), silver(spark, data_dir))
-
-
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late orders and their revenue, per store and month."""
-    return audits.late_arrivals(silver(spark, data_dir))
-
-
-def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-kept product list against what is sold."""
-    return audits.catalog_drift(silver(spark, data_dir), snapshot.read(spark, data_dir, "product_catalog"))

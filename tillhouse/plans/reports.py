@@ -1,4 +1,8 @@
-"""The standing views, the analyses and the dashboard, over the star derived from Bronze."""
+"""The standing views, the analyses and the dashboard, over the star derived from Bronze.
+
+Stores and products go by what their latest order says. Amounts are summed in whole cents, and negative
+ones count. Reports by day, month or quarter leave out the orders that are not dated within the calendar.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.dates import Period
 from tillhouse.plans.snapshot import NOW, RUN_DATE, as_view, silver, star
-from tillhouse.reports import dashboard, trends, views
+from tillhouse.reports import dashboard, returns, trends, views
 from tillhouse.reports.star import DerivedStar
 from tillhouse.sources.scratch import materialize
 
 # The selection that the dashboard opens with.
-DASHBOARD_PERIOD = Period(RUN_DATE - timedelta(30), RUN_DATE)
+DASHBOARD_PERIOD = Period(RUN_DATE - timedelta(days=30), RUN_DATE)
 DASHBOARD_REGIONS = ("Lakeside", "Salt Coast", "Uplands")
 
 WEEKEND_SPLIT = """
@@ -45,7 +49,7 @@ def v_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def v_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products, ranked by revenue."""
+    """All products under their current names, ranked by revenue; ties share a rank."""
     return as_view("v_top_products", views.top_products(star(spark, data_dir)))
 
 
@@ -70,12 +74,12 @@ def v_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest 90 sales days with their moving averages."""
+    """The revenue of the latest 90 sales days, with its moving averages over 7 and 30 sales days."""
     return trends.revenue_moving_average(star(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue in each category."""
+    """The ten products with the most revenue in each category, and any that tie with the tenth."""
     return trends.top_products_per_category(star(spark, data_dir))
 
 
@@ -114,28 +118,33 @@ def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sales_calendar(star(spark, data_dir))
 
 
+def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and exchanges against purchases per category and month, and the value that was returned."""
+    return returns.return_rates(silver(spark, data_dir))
+
+
 def dash_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that the dashboard's filter offers."""
     return dashboard.region_choices(star(spark, data_dir))
 
 
 def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures."""
+    """The dashboard's orders, revenue, average order value and units for its period and regions."""
     return dashboard.kpis(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
 
 
 def dash_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's revenue line."""
+    """The dashboard's revenue per day for its period and regions."""
     return dashboard.revenue_line(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
 
 
 def dash_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's ten best products."""
+    """The dashboard's ten products with the most revenue in its period, across all regions."""
     return dashboard.best_products(star(spark, data_dir), DASHBOARD_PERIOD)
 
 
 def dash_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's fifteen best stores."""
+    """The dashboard's fifteen stores with the most revenue in its period and regions."""
     return dashboard.best_stores(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
 
 
@@ -151,5 +160,5 @@ def adhoc_star_query(
 
     A statement may read the fact and both dimensions, so the orders are computed once and written down.
     """
-    orders = materialize(silver(spark, data_dir).select(DerivedStar.SOURCE_COLUMNS))
+    orders = materialize(silver(spark, data_dir).select(*DerivedStar.SOURCE_COLUMNS))
     return DerivedStar(orders, RUN_DATE).with_stored_dimensions().sql(statement, parameters or WEEKEND_SPLIT_SELECTION)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.silver import first_arrivals, silver_orders, with_clean_values
+from tillhouse.layers.silver import silver_orders
 from tillhouse.quality.results import QualityStore
 from tillhouse.reports.star import DerivedStar
 from tillhouse.sources.scratch import scratch_folder
@@ -41,10 +41,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the `TABLES`, with its declared schema."""
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def stream(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> DataFrame:
+    """One of the `TABLES` as a stream."""
     max_files = FILES_PER_CORE * spark.sparkContext.defaultParallelism
     return parquet_stream(spark, table_path(data_dir, table), TABLES[table], max_files)
 
@@ -54,15 +56,12 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the snapshot's Bronze, derived on the fly."""
     return silver_orders(bronze(spark, data_dir))
 
 
-def untimed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's orders and values without the cost of reading their times."""
-    return with_clean_values(first_arrivals(bronze(spark, data_dir))).drop("transaction_timestamp")
-
-
 def star(spark: SparkSession, data_dir: str) -> DerivedStar:
+    """The star of those orders, derived on the fly."""
     return DerivedStar(silver(spark, data_dir), RUN_DATE)
 
 

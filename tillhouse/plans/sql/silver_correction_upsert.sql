@@ -1,11 +1 @@
-WITH newest AS (
-    SELECT * EXCLUDE (lag_seconds, origin, arrival_no, arrival_count)
-    FROM cleaned WHERE origin = 'bronze' AND arrival_no = arrival_count
-), changes AS (
-    SELECT newest.*, if(stored.order_id IS NULL, 'inserted', 'updated') AS change_kind
-    FROM newest LEFT JOIN silver_loaded AS stored ON stored.order_id = newest.order_id
-    WHERE stored.order_id IS NULL OR newest.ingestion_timestamp > stored.ingestion_timestamp
-)
-SELECT * FROM changes
-UNION ALL BY NAME
-SELECT * EXCLUDE (processed_timestamp), 'unchanged' AS change_kind FROM silver_loaded ANTI JOIN changes USING (order_id)
+SELECT * FROM corrected_silver

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has worked through the snapshot's messages."""
+"""The streaming jobs, each run until it has worked through the snapshot's messages.
+
+Here an order is its earliest message by send time. How messages fall into batches changes no result.
+"""
 
 from __future__ import annotations
 
@@ -27,34 +30,37 @@ def _drain(job: TopicJob, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze table after the topic is ingested."""
+    """The Bronze table after the topic is ingested: every message with an order id, parsed and stamped."""
     return _ingested(spark, data_dir).bronze.read().select(BRONZE.names)
 
 
 def bronze_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the ingest set aside because they have no order id."""
+    """The messages that the ingest set aside for lack of an order id, with their raw text and position."""
     return _ingested(spark, data_dir).dead_letter.read().select(BRONZE.names)
 
 
 def raw_stage_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load history after the staged files are loaded as a stream."""
+    """The load history per file, after the staged files are loaded as a stream."""
     warehouse = snapshot.new_warehouse(spark)
     start_stage_ingest(snapshot.stream(spark, data_dir, "stage_records"), warehouse).awaitTermination()
     return load_history(warehouse)
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per order on the topic."""
+    """The live Silver table: one clean row per order, however far apart its copies arrive."""
     return _drain(LiveSilver(snapshot.new_lakehouse(spark)), spark, data_dir)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and revenue per hour and region."""
+    """Live sales and revenue per hour and region; a late order updates the hour of its sale."""
     return _drain(HourlyRevenue(snapshot.new_lakehouse(spark)), spark, data_dir)
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's punctual and late orders; the end of the input closes all hours."""
+    """Each hour's figures as closed 30 minutes after its end, beside those of orders sent later.
+
+    The end of the input closes all hours.
+    """
     job = HourlyClose(snapshot.new_lakehouse(spark))
     job.start(snapshot.stream(spark, data_dir)).awaitTermination()
     job.close()
@@ -84,5 +90,5 @@ def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's spells of activity on the topic."""
+    """Each store's spells of sending with no pause of over 30 minutes, so that till outages show."""
     return _drain(StoreActivity(snapshot.new_lakehouse(spark)), spark, data_dir)

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.audits.listings import price_discrepancies
 from tillhouse.functions.money import from_cents
 from tillhouse.layers.gold import with_store_key
 from tillhouse.plans import snapshot
 from tillhouse.plans.snapshot import NOW, RUN_DATE
-from tillhouse.reports.audits import price_discrepancies
 from tillhouse.reports.star import DerivedStar
 from tillhouse.schemas import RAW_TRANSACTIONS
 from tillhouse.sources.landing import split_csv_lines
@@ -48,7 +48,7 @@ def _loaded_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFram
 
 
 def raw_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after the staged files are loaded."""
+    """The typed raw table after the staged files are loaded, without bad records and later deliveries."""
     return _with_stage_loaded(spark, data_dir).raw.read().select("file_name", "file_row", *RAW_TRANSACTIONS.names)
 
 
@@ -58,7 +58,7 @@ def raw_stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales in the JSON export files."""
+    """The sales in the JSON export files, as loaded into their table. A file that is broken anywhere gives none."""
     return _with_exports_loaded(spark, data_dir).exported_sales.read().drop("element_no")
 
 
@@ -68,17 +68,17 @@ def json_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products in the CSV lists."""
+    """The product list loaded from CSV, without lines whose field count or price is wrong."""
     return _loaded_list(spark, data_dir, "products")
 
 
 def store_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores in the CSV lists."""
+    """The store list loaded from CSV, without lines whose field count is wrong."""
     return _loaded_list(spark, data_dir, "stores")
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the raw sales, cleaned for modelling."""
+    """The view of the raw sales that have all their ids, with blanks defaulted and text normalized."""
     return snapshot.as_view("stg_transactions", _staged(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ def stg_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged sales with their product's latest price."""
+    """The staged sales with their product's latest price, and a flag on those sold at another."""
     staged = _staged(spark, data_dir)
     return staging.with_catalog_price(staged, materialize(staging.latest_prices(staged)))
 
@@ -104,21 +104,21 @@ def price_discrepancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marts' product dimension."""
+    """The marts' product dimension: one current row per product, from its latest staged sale."""
     mart = snapshot.new_warehouse(spark).marts["dim_product"]
     mart.replace(marts.mart_products(staging.staged_products(_staged(spark, data_dir)), RUN_DATE))
     return mart.read()
 
 
 def mart_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marts' store dimension."""
+    """The marts' store dimension: one row per store, from its latest staged sale."""
     mart = snapshot.new_warehouse(spark).marts["dim_store"]
     mart.replace(with_store_key(staging.staged_stores(_staged(spark, data_dir))))
     return mart.read()
 
 
 def warehouse_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marts' fact table, after all marts are built."""
+    """The marts' fact table, after the staging views are registered and all four marts are rebuilt."""
     warehouse = snapshot.new_warehouse(spark)
     marts.build_marts(_raw(spark, data_dir), warehouse, RUN_DATE)
     return warehouse.marts["fact_sales"].read()
@@ -135,16 +135,20 @@ def warehouse_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart sales with a negative amount."""
+    """The mart sales with a negative amount, which fail the revenue test."""
     return marts.negative_sales(marts.mart_facts(_staged(spark, data_dir)))
 
 
 def gold_warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, products and revenue per day and store, from the star as published to a new database."""
+    """Sales, products and revenue per day and store, from the star as published to a new database.
+
+    Sales without a product, a store or a readable time are not published but set aside.
+    """
     database, location = f"analytics_{uuid.uuid4().hex[:8]}", scratch_folder(spark, "analytics")
-    with materialized(snapshot.silver(spark, data_dir).select(DerivedStar.SOURCE_COLUMNS)) as silver:
+    with materialized(snapshot.silver(spark, data_dir).select(*DerivedStar.SOURCE_COLUMNS)) as silver:
         published = publish.publish_star(DerivedStar(silver, RUN_DATE), database, location, NOW)
-    return published.sales().groupBy("date_key", "store_key").agg(
+    sales = published.sales()
+    return sales.groupBy("date_key", "store_key").agg(
         F.count("*").alias("sale_count"),
         F.count_distinct("product_key").alias("products"),
         from_cents(F.sum("cents")).alias("total_revenue"),

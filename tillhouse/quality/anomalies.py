@@ -59,7 +59,8 @@ def _store_days(silver: DataFrame) -> DataFrame:
 
 def store_revenue_anomalies(silver: DataFrame, lookback: int = 30, threshold: float = 2) -> DataFrame:
     """The days on which a store's revenue lies far from that of its own previous trading days."""
-    scores = _score(_store_days(silver), "cents", Window.partitionBy("store_id").orderBy("sale_date"), lookback, threshold)
+    by_day = Window.partitionBy("store_id").orderBy("sale_date")
+    scores = _score(_store_days(silver), "cents", by_day, lookback, threshold)
     return scores.where("is_anomaly").select(
         "store_id",
         "sale_date",
@@ -73,7 +74,11 @@ def store_revenue_anomalies(silver: DataFrame, lookback: int = 30, threshold: fl
 
 
 def clipped_baselines(silver: DataFrame, deviations: float = 3) -> DataFrame:
-    """Each store's normal daily volume, after its extreme days are removed until none is left."""
+    """Each store's normal daily volume, after its extreme days are removed until none is left.
+
+    A store's list holds one count per calendar day at most, so it stays short at any sales volume, and
+    the repetition needs no further Spark jobs.
+    """
     stores = _store_days(silver).groupBy("store_id").agg(F.collect_list("orders").alias("days"))
     baseline = Baseline(F.col("clipped.sums"))
     return with_column_once(stores, "clipped", clip_outliers(F.col("days"), deviations)).select(

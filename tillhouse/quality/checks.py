@@ -1,4 +1,4 @@
-"""Declarative data checks, compiled into as few passes over each table as possible.
+"""Declarative data checks, run in as few passes over each table as possible.
 
 A suite is a JSON object that maps table names to lists of checks; see the `suites` folder.
 """
@@ -40,9 +40,10 @@ class Check:
     name: str | None = None
 
     def __post_init__(self):
-        complete = {
-            "row_count": self.min is not None or self.max is not None,
-            "between": self.min is not None or self.max is not None,
+        has_bound = self.min is not None or self.max is not None
+        is_complete = {
+            "row_count": has_bound,
+            "between": has_bound,
             "column_exists": True,
             "not_null": True,
             "in_set": bool(self.values),
@@ -50,8 +51,12 @@ class Check:
             "unique": self.count in ("rows", "values"),
             "relationships": bool(self.parent),
         }
-        if not complete.get(self.expectation) or (self.column == "*") != (self.expectation == "row_count"):
-            raise ValueError(f"unknown or incomplete check: {self}")
+        if self.expectation not in is_complete:
+            raise ValueError(f"unknown check {self.expectation!r}; the checks are {', '.join(is_complete)}")
+        if (self.column == "*") != (self.expectation == "row_count"):
+            raise ValueError(f"every check but row_count names a column: {self}")
+        if not is_complete[self.expectation]:
+            raise ValueError(f"the check lacks a setting: {self}")
 
     def out_of_bounds(self, value: Column) -> Column:
         below = F.lit(False) if self.min is None else value < self.min
@@ -79,19 +84,53 @@ def load_suite(name: str) -> Suite:
     return {table: [Check(**check) for check in checks] for table, checks in declared.items()}
 
 
+def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check: the table's rows (`element_count`), the offenders, and `success`.
+
+    Failures are returned, not raised. A check of the table as a whole has one offender if it fails,
+    and a check of a column that the table lacks fails for every row.
+    """
+    results = (
+        outcomes.select(F.lit(name).alias("table_name"), F.inline("outcomes"))
+        for name, checks in suite.items()
+        for outcomes in _passes(tables[name], checks, tables)
+    )
+    return reduce(DataFrame.union, results).withColumn("success", F.col("unexpected_count") == 0)
+
+
+def failed_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every single-row check that it fails, with `expectation` and `column_name`."""
+    row_checks = [check for check in checks if check.expectation in _ROW_RULES]
+    verdicts = F.array(*(F.when(_offends(check), F.struct(*check.labels())) for check in row_checks))
+    failures = rows.withColumn("_failure", F.explode(verdicts)).where("_failure IS NOT NULL")
+    return failures.select(*rows.columns, "_failure.*")
+
+
 def _offends(check: Check) -> Column:
     return _ROW_RULES[check.expectation](check, F.col(check.column))
 
 
-def _outcome(check: Check, rows: Column, unexpected: Column) -> Column:
-    counts = F.zeroifnull(rows).alias("element_count"), F.zeroifnull(unexpected.cast("long")).alias("unexpected_count")
-    return F.struct(*check.labels(), *counts)
+def _passes(rows: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """One pass for all of a table's checks, and one more for each join or second `unique` column."""
+    shared: list[Check] = []
+    for check in checks:
+        if check.expectation == "relationships" and check.column in rows.columns:
+            yield _relationship_pass(rows, check, tables[check.parent])
+        elif check.expectation == "unique" and any(other.expectation == "unique" for other in shared):
+            yield _counting_pass(rows, [check])
+        else:
+            shared.append(check)
+    if shared:
+        yield _counting_pass(rows, shared)
+
 
+def _counting_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Any number of checks in one aggregation, of which at most one is `unique`.
 
-def _one_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Any number of checks in one aggregation, of which at most one is `unique`."""
+    Offenders are first counted per value of the `unique` column, if there is one, and then summed.
+    """
     size = F.zeroifnull(F.sum("_rows"))
-    group, tallies, outcomes = [], [F.count("*").alias("_rows")], []
+    group, counts, outcomes = [], [F.count("*").alias("_rows")], []
     for number, check in enumerate(checks):
         if check.expectation == "row_count":
             unexpected = check.out_of_bounds(size)
@@ -104,13 +143,13 @@ def _one_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
             repeated = F.isnotnull(check.column) & (F.col("_rows") > 1)
             unexpected = F.sum(F.when(repeated, F.col("_rows") if check.count == "rows" else F.lit(1)))
         else:
-            tallies.append(F.count_if(_offends(check)).alias(f"_offenders_{number}"))
+            counts.append(F.count_if(_offends(check)).alias(f"_offenders_{number}"))
             unexpected = F.sum(f"_offenders_{number}")
         outcomes.append(_outcome(check, size, unexpected))
-    return rows.groupBy(*group).agg(*tallies).agg(F.array(*outcomes).alias("outcomes"))
+    return rows.groupBy(*group).agg(*counts).agg(F.array(*outcomes).alias("outcomes"))
 
 
-def _orphans(rows: DataFrame, check: Check, parent: DataFrame) -> DataFrame:
+def _relationship_pass(rows: DataFrame, check: Check, parent: DataFrame) -> DataFrame:
     """Rows are counted per value before the join, so that a hot value is one row in it."""
     known = parent.select(check.column, F.lit(True).alias("_known")).distinct()
     values = rows.groupBy(check.column).agg(F.count("*").alias("_rows")).join(known, check.column, "left")
@@ -118,35 +157,9 @@ def _orphans(rows: DataFrame, check: Check, parent: DataFrame) -> DataFrame:
     return values.agg(F.array(_outcome(check, F.sum("_rows"), unexpected)).alias("outcomes"))
 
 
-def _passes(rows: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    shared: list[Check] = []
-    for check in checks:
-        if check.expectation == "relationships" and check.column in rows.columns:
-            yield _orphans(rows, check, tables[check.parent])
-        elif check.expectation == "unique" and any(other.expectation == "unique" for other in shared):
-            yield _one_pass(rows, [check])
-        else:
-            shared.append(check)
-    if shared:
-        yield _one_pass(rows, shared)
-
-
-def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: the table's rows (`element_count`), the offenders, and `success`.
-
-    Failures are returned, not raised. A check of the table as a whole has one offender if it fails,
-    and a check of a column that the table lacks fails for every row.
-    """
-    results = (
-        outcomes.select(F.lit(name).alias("table_name"), F.inline("outcomes"))
-        for name, checks in suite.items()
-        for outcomes in _passes(tables[name], checks, tables)
+def _outcome(check: Check, size: Column, unexpected: Column) -> Column:
+    return F.struct(
+        *check.labels(),
+        F.zeroifnull(size).alias("element_count"),
+        F.zeroifnull(unexpected.cast("long")).alias("unexpected_count"),
     )
-    return reduce(DataFrame.union, results).withColumn("success", F.col("unexpected_count") == 0)
-
-
-def failed_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Each row once for every single-row check that it fails, with `expectation` and `column_name`."""
-    verdicts = (F.when(_offends(check), F.struct(*check.labels())) for check in checks if check.expectation in _ROW_RULES)
-    failures = rows.withColumn("_failure", F.explode(F.array(*verdicts))).where("_failure IS NOT NULL")
-    return failures.select(*rows.columns, "_failure.*")

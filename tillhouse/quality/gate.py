@@ -30,7 +30,7 @@ def _volume_checks(silver: DataFrame, run_date: date) -> DataFrame:
 def verdict(results: DataFrame) -> DataFrame:
     """One row per stage. The first with failed checks has `failed`, and those after it are `blocked`."""
     failures = F.array(*(F.count_if((F.col("table_name") == stage) & ~F.col("success")) for stage in STAGES))
-    stages = results.agg(failures.alias("failures")).select("failures", F.posexplode("failures").alias("place", "findings"))
+    stages = results.agg(failures.alias("failures")).select("*", F.posexplode("failures").alias("place", "findings"))
     blocked = F.expr("array_max(slice(failures, 1, place)) > 0")
     return stages.select(
         (F.col("place") + 1).alias("stage_no"),

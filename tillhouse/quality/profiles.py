@@ -47,7 +47,7 @@ def schema_conformance(rows: DataFrame, layers: Mapping[str, StructType]) -> Dat
     `SchemaError` if it lacks one.
     """
     findings = ", ".join(
-        f"('{layer}', '{field.name}', {number}, {not field.nullable}, count(*) - count(`{field.name}`))"
+        f"('{layer}', '{field.name}', {number}, {not field.nullable}, count_if(`{field.name}` IS NULL))"
         for layer, declared in layers.items()
         for number, field in enumerate(declared, start=1)
     )

@@ -34,6 +34,8 @@ QUARANTINED_ORDER = schema(
 
 
 class QualityStore(TableSet):
+    """The results of all checks so far, and the orders that are held back."""
+
     def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
         super().__init__(spark, root, paths)
         self.check_results = self.table("check_results", CHECK_RESULT, partition_by="run_name")
@@ -52,4 +54,5 @@ class QualityStore(TableSet):
 
 
 def all_passed(results: DataFrame) -> bool:
+    """Whether none of the checks in `results` failed."""
     return results.where("NOT success").isEmpty()

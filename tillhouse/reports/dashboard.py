@@ -34,9 +34,13 @@ def region_choices(star: Star) -> DataFrame:
 
 def kpis(star: Star, period: Period, regions: Sequence[str] = ()) -> DataFrame:
     """One row with the orders, revenue, average order value and units of the selection."""
-    sums = _chosen_stores(star, period, regions).agg(*(F.sum(name).alias(name) for name in ("orders", "units", "cents")))
+    stores = _chosen_stores(star, period, regions)
+    sums = stores.agg(*(F.sum(name).alias(name) for name in ("orders", "units", "cents")))
     return sums.select(
-        F.zeroifnull("orders").alias("order_count"), revenue().alias("revenue"), average_order_value().alias("aov"), "units"
+        F.zeroifnull("orders").alias("order_count"),
+        revenue().alias("revenue"),
+        average_order_value().alias("aov"),
+        "units",
     )
 
 

@@ -1,17 +1,22 @@
-"""The star that reports read: stored tables, or the same tables derived on the fly from Silver."""
+"""The star that reports read: stored tables, or the same tables derived on the fly from Silver.
+
+Every report takes a `Star`, so it is written once and runs on either.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key, id_key
 from tillhouse.functions.money import from_cents, to_cents
-from tillhouse.layers.dates import Period, date_dimension
+from tillhouse.layers.dates import CALENDAR, Period, date_dimension
 from tillhouse.layers.gold import fact_rows, store_dimension
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.products import latest_versions
@@ -31,57 +36,52 @@ def totals() -> list[Column]:
 
 
 def revenue() -> Column:
+    """The revenue of a row of `totals`."""
     return from_cents("cents")
 
 
 def average_order_value() -> Column:
+    """The mean amount of a row of `totals`."""
     return F.try_divide(revenue(), F.col("orders"))
 
 
-def joinable_products(versions: DataFrame) -> DataFrame:
+@cache
+def _amount_in_cents() -> Column:
+    return to_cents(F.col("total_amount"))
+
+
+def _keyed_by_product(versions: DataFrame) -> DataFrame:
     """The type-2 dimension keyed as the fact is, by product; its own key becomes `product_version_key`."""
     return versions.withColumns({"product_version_key": F.col("product_key"), "product_key": id_key("product_id")})
 
 
-class Star:
-    """A fact table and its three dimensions.
+class Star(ABC):
+    """The sales fact and its three dimensions."""
 
-    Sales are summed per key before they meet the store or product dimension. The join then sees one
-    row per key and period however hot the key is, and Spark picks its strategy from measured sizes.
-    """
-
-    def __init__(self, fact_sales: DataFrame, dim_product: DataFrame, dim_store: DataFrame, dim_date: DataFrame):
-        self.fact_sales, self.dim_product, self.dim_store, self.dim_date = fact_sales, dim_product, dim_store, dim_date
-
-    @staticmethod
-    def stored(lake: Lakehouse) -> Star:
-        products = joinable_products(lake.dim_product.read())
-        return Star(lake.fact_sales.read(), products, lake.dim_store.read(), lake.dim_date.read())
+    fact_sales: DataFrame
+    dim_product: DataFrame
+    dim_store: DataFrame
+    dim_date: DataFrame
 
+    @abstractmethod
     def sales(self) -> DataFrame:
-        """All sales, with their amounts in `cents`."""
-        return self.fact_sales.withColumn("cents", to_cents(F.col("total_amount")))
-
-    def calendar(self, period: Period | None = None) -> DataFrame:
-        """Safe to broadcast: it has one short row per day, whatever the sales volume."""
-        return F.broadcast(self.dim_date.where(period.holds_key()) if period else self.dim_date)
-
-    def dated_sales(self, period: Period | None = None) -> DataFrame:
-        """The sales on calendar days, with the date columns. A `period` prunes the fact's partitions."""
-        sales = self.sales().where(period.holds_key()) if period else self.sales()
-        return sales.join(self.calendar(period), "date_key")
+        """All sales, with a `store_key`, a `date_key` and their amounts in `cents`."""
 
+    @abstractmethod
     def store_totals(self, period: Period | None = None, per: Sequence[str] = ()) -> DataFrame:
         """`totals` and current attributes per store; within a `period`, also `per` date columns."""
-        sales = self.dated_sales(period) if period else self.sales()
-        return sales.groupBy("store_key", *per).agg(*totals()).join(self.dim_store, "store_key")
 
+    @abstractmethod
     def product_totals(self, period: Period | None = None) -> DataFrame:
         """`totals`, current name and category per product, over all sales or those in `period`."""
-        sales = self.dated_sales(period) if period else self.sales()
-        current = last_per_key(self.dim_product.where("is_current"), ["product_key"], ["effective_from", *PRODUCT_LABELS])
-        labelled = sales.groupBy("product_key").agg(*totals()).join(current, "product_key")
-        return labelled.select("product_id", *PRODUCT_LABELS, "orders", "units", "cents")
+
+    def calendar(self, period: Period = CALENDAR) -> DataFrame:
+        """The days of `period`. They are safe to broadcast: one short row each, whatever the sales volume."""
+        return F.broadcast(self.dim_date.where(period.holds_key()))
+
+    def dated_sales(self, period: Period = CALENDAR) -> DataFrame:
+        """The sales on the days of `period`, with the date columns. The fact's other partitions are not read."""
+        return self.sales().where(period.holds_key()).join(self.calendar(period), "date_key")
 
     def register(self) -> None:
         """Offer the four tables to SQL under `TABLE_NAMES`."""
@@ -94,6 +94,41 @@ class Star:
         return self.dim_date.sparkSession.sql(statement, args=dict(parameters or {}))
 
 
+@dataclass(frozen=True)
+class StoredStar(Star):
+    """A star whose dimensions are stored tables.
+
+    Sales are summed per key before they meet the store or product dimension. The join then sees one
+    row per key and period however hot the key is, and Spark picks its strategy from measured sizes.
+    """
+
+    fact_sales: DataFrame
+    dim_product: DataFrame
+    dim_store: DataFrame
+    dim_date: DataFrame
+
+    @classmethod
+    def of(cls, lake: Lakehouse) -> StoredStar:
+        """The Gold tables as they are stored now."""
+        products = _keyed_by_product(lake.dim_product.read())
+        return cls(lake.fact_sales.read(), products, lake.dim_store.read(), lake.dim_date.read())
+
+    def sales(self) -> DataFrame:
+        return self.fact_sales.withColumn("cents", _amount_in_cents())
+
+    def store_totals(self, period: Period | None = None, per: Sequence[str] = ()) -> DataFrame:
+        sales = self.dated_sales(period) if period else self.sales()
+        return sales.groupBy("store_key", *per).agg(*totals()).join(self.dim_store, "store_key")
+
+    def product_totals(self, period: Period | None = None) -> DataFrame:
+        """A damaged dimension may hold several current rows of a product; only one is joined."""
+        sales = self.dated_sales(period) if period else self.sales()
+        current = self.dim_product.where("is_current")
+        products = last_per_key(current, ["product_key"], ["effective_from", *PRODUCT_LABELS])
+        labelled = sales.groupBy("product_key").agg(*totals()).join(products, "product_key")
+        return labelled.select("product_id", *PRODUCT_LABELS, "orders", "units", "cents")
+
+
 class DerivedStar(Star):
     """The star that `silver` would give, without storing it.
 
@@ -102,10 +137,11 @@ class DerivedStar(Star):
     """
 
     # The Silver columns that the star is made from.
-    SOURCE_COLUMNS = [name for name in (*EVENT.names, "transaction_date") if name != "event_type"]
+    SOURCE_COLUMNS = tuple(name for name in (*EVENT.names, "transaction_date") if name != "event_type")
 
     def __init__(self, silver: DataFrame, run_date: date):
-        self._silver, self._run_date = silver, run_date
+        self._silver = silver
+        self._run_date = run_date
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -113,7 +149,7 @@ class DerivedStar(Star):
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return joinable_products(latest_versions(self._silver, self._run_date))
+        return _keyed_by_product(latest_versions(self._silver, self._run_date))
 
     @cached_property
     def dim_store(self) -> DataFrame:
@@ -123,7 +159,7 @@ class DerivedStar(Star):
     def dim_date(self) -> DataFrame:
         return date_dimension(self._silver.sparkSession)
 
-    def with_stored_dimensions(self) -> Star:
+    def with_stored_dimensions(self) -> StoredStar:
         """The same star, fit for SQL that joins the fact row by row.
 
         Spark broadcasts a dimension, or splits a hot key in its join, only if the dimension is stored.
@@ -133,16 +169,12 @@ class DerivedStar(Star):
             dim_product=lambda: materialize(self.dim_product),
             dim_store=lambda: materialize(self.dim_store),
         )
-        return Star(self.fact_sales, dim_date=self.dim_date, **stored)
+        return StoredStar(self.fact_sales, stored["dim_product"], stored["dim_store"], self.dim_date)
 
     def sales(self) -> DataFrame:
         """The store id serves as its key here, which spares a hash per sale."""
         return self._silver.withColumns(
-            {
-                "store_key": F.col("store_id"),
-                "date_key": date_key("transaction_date"),
-                "cents": to_cents(F.col("total_amount")),
-            }
+            {"store_key": F.col("store_id"), "date_key": date_key("transaction_date"), "cents": _amount_in_cents()}
         )
 
     def store_totals(self, period: Period | None = None, per: Sequence[str] = ()) -> DataFrame:

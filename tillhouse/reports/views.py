@@ -19,10 +19,13 @@ from tillhouse.sources.scratch import materialize
 
 def daily_revenue(star: Star) -> DataFrame:
     """Orders, units, revenue, average order value and active stores per calendar day."""
-    day = ["full_date", "year", "month_name", "day_name", "is_weekend"]
     days = star.sales().groupBy("date_key").agg(*totals(), F.count_distinct("store_key").alias("active_stores"))
     return days.join(star.calendar(), "date_key").select(
-        *day,
+        "full_date",
+        "year",
+        "month_name",
+        "day_name",
+        "is_weekend",
         F.col("orders").alias("total_orders"),
         F.col("units").alias("total_units_sold"),
         revenue().alias("total_revenue"),

@@ -20,6 +20,16 @@ def schema(columns: dict[str, T.DataType], required: tuple[str, ...] = ()) -> T.
     return T.StructType([T.StructField(name, kind, name not in required) for name, kind in columns.items()])
 
 
+def extended(declared: T.StructType, **added: T.DataType) -> T.StructType:
+    """`declared` with further columns at its end."""
+    return T.StructType([*declared, *schema(added)])
+
+
+def without(declared: T.StructType, *names: str) -> T.StructType:
+    """`declared` without the named columns."""
+    return T.StructType([field for field in declared if field.name not in names])
+
+
 def types_of(declared: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in declared}
 
@@ -156,8 +166,3 @@ EXPORT_FILE = schema({"file_name": TEXT, "landed_at": TIME, "file_text": TEXT})
 CSV_LINE = schema({**texts("file_name", "list_name"), "line_no": LONG, "line_text": TEXT})
 PRODUCT_LIST = schema({**texts("product_id", "product_name", "category"), "unit_price": DOUBLE})
 STORE_LIST = schema(texts("store_id", *STORE_ATTRIBUTES))
-
-
-def extended(declared: T.StructType, **added: T.DataType) -> T.StructType:
-    """`declared` with further columns at its end."""
-    return T.StructType([*declared, *schema(added)])

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams and dashboards repeat the same plans, which Spark's default of 100 would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,12 +29,17 @@ def build_session(
 ) -> SparkSession:
     """A session with the library's defaults. The jobs give the same results in any other session."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and give the caller's session back as it was."""
+    """Apply SQL settings inside the block and give the caller's session back as it was.
+
+    Other threads of the session see them meanwhile, so use it only for settings that change no result.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     changed = [name for name in settings if before[name] != settings[name]]
     for name in changed:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ MISSHAPEN = "_misshapen"
 CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
 
 
-def _delivery() -> list:
+def _delivery() -> list[Column | str]:
     return ["_metadata.file_name", as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
 
 

@@ -1,4 +1,4 @@
-"""A plain Parquet folder with a declared schema and layout, and the ways jobs write to it.
+"""Stored tables: Parquet folders with a declared schema and layout, and the ways jobs write to them.
 
 Every write goes through Spark's own writer and can be repeated after a failure. A table takes one
 writer at a time.
@@ -8,29 +8,44 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillhouse.schemas import FLAG, conform, extended, types_of
 from tillhouse.session import scoped_settings
 from tillhouse.sources.folders import Folder, OwnFolder
 
+Partition = date | int | None
+
 # Spark overwrites only the partitions that receive rows. One that loses its last row in a rewrite
 # receives a single empty row with this flag instead, which `Table.read` leaves out.
 VACANT = "_vacant"
 
+# Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+
+# Marks on the copy that a rewrite makes: it is complete, and it has been written into the table.
+_READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
 
 # A partition costs a file however small it is, so a small write is still worth spreading over cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A table is in the middle of a rewrite, so reading it now could miss or double rows."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """`key` identifies a row in merges; `cluster_by` orders the rows in each file, for data skipping."""
+    """One stored table.
+
+    `key` identifies a row in merges. `partition_by` gives each value of a column its own folder, and
+    `cluster_by` orders the rows within each file, so that filters on those columns skip data.
+    """
 
     spark: SparkSession
     path: str
@@ -42,39 +57,49 @@ class Table:
     def exists(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.path).names())
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows stored now; none if nothing was written yet.
 
-        Given `partitions` (dates, integers or None), only their folders are listed and read.
+        Given `partitions`, only their folders are listed and read.
         """
+        if self._unpublished_copies():
+            raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job has stopped, run it again")
         paths = self._paths(partitions)
         if not paths:
             nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
             return conform(nulls, self.schema).limit(0)
         if not self.partition_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
+
         reader = self.spark.read.schema(self._stored_schema)
         if partitions is not None:
             reader = reader.option("basePath", self.path)
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            stored = reader.parquet(*paths)
-        return stored.where(f"{VACANT} IS NULL").select(self.schema.names)
+        # By default Spark lists each partition folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return _without_vacancies(reader.parquet(*paths)).select(self.schema.names)
+
+    def with_columns(self, **added: DataType) -> Table:
+        """The same table with further columns. Files that were written without them read them as null."""
+        return dataclasses.replace(self, schema=extended(self.schema, **added))
 
     def evolved(self) -> Table:
-        """The table with the further columns that any of its files has; older files read them as null."""
+        """The same table with all further columns that any of its files has."""
         if not self.exists():
             return self
         found = types_of(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
-        added = {name: kind for name, kind in found.items() if name not in self._stored_schema.names}
-        return dataclasses.replace(self, schema=extended(self.schema, **added))
+        known = self._stored_schema.names
+        return self.with_columns(**{name: kind for name, kind in found.items() if name not in known})
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into: one value per folder, never one per row."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def append(self, rows: DataFrame, regroup: bool = True) -> int:
-        """Add rows and return their number. Rows for just a few partitions need no `regroup` shuffle."""
+        """Add rows and return their number.
+
+        Without `regroup` they are written with no shuffle, which suits rows that come grouped by partition.
+        """
         self.recover()
         return self._write(conform(rows, self.schema), "append", regroup=regroup)
 
@@ -88,64 +113,70 @@ class Table:
         self.recover()
         return self._write(conform(rows, self.schema), "overwrite", only_given_partitions=True)
 
-    def insert_missing(self, rows: DataFrame, partitions: Iterable | None = None) -> int:
+    def insert_missing(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> int:
         """Append the rows whose key is not stored yet, and return their number.
 
         `rows` must hold each key once. If stored copies can lie only in `partitions`, no others are read.
         """
         self.recover()
-        return self.append(rows.join(self.read(partitions).select(*self.key), list(self.key), "left_anti"))
+        stored_keys = self.read(partitions).select(*self.key)
+        return self.append(rows.join(stored_keys, list(self.key), "left_anti"))
 
     def replace_rows(self, old: DataFrame, new: DataFrame) -> None:
         """Take out the keys of `old` and put in `new` as one change, rewriting only their partitions."""
-        partitions = self.partitions_of(old.select(self.partition_by).union(new.select(self.partition_by)))
-        keys = old.select(*self.key).union(new.select(*self.key))
-        replacements = conform(new, self.schema)
-        self.rewrite(lambda rows: rows.join(keys, list(self.key), "left_anti").unionByName(replacements), partitions)
+        places = [*self.key, self.partition_by]
+        touched = old.select(places).union(new.select(places))
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return stored.join(touched, list(self.key), "left_anti").unionByName(conform(new, self.schema))
+
+        self.rewrite(replaced, self.partitions_of(touched))
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        partitions: Sequence | None = None,
+        partitions: Sequence[Partition] | None = None,
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
+        regroup: bool = True,
     ) -> None:
         """Replace the stored rows by `change(stored rows)`; a partitioned table needs `partitions`.
 
         The result is first written in full beside the table, and `verify(old, new)` may refuse it.
-        Only then is the table touched. If the job stops from there on, the next writer finishes the
-        change from that copy, so no row is lost or doubled.
+        Only then is the table touched. If the job stops from there on, readers are turned away until
+        the next writer has finished the change from that copy, so no row is lost or doubled.
         """
         if (partitions is None) != (self.partition_by is None):
             raise ValueError("name the partitions to rewrite if, and only if, the table has partitions")
+        self.recover()
         if self.partition_by and not partitions:
             return
-        self.recover()
+
         stored = self.read(partitions)
-        changed = self._with_vacancies(conform(change(stored), self.schema), partitions)
         copy = OwnFolder(self.spark, self._rewrites.path, "copy")
         try:
-            changed.write.mode("append").parquet(copy.path)
+            conform(change(stored), self.schema).write.mode("append").parquet(copy.path)
+            if partitions:
+                self._add_vacancies(copy, partitions)
             if verify:
-                verify(stored, self._read_copy(copy).where(f"{VACANT} IS NULL").drop(VACANT))
+                verify(stored, _without_vacancies(self._read_copy(copy)))
         except BaseException:
             copy.remove()
             raise
         copy.mark(_READY)
-        self._publish(copy)
+        self._publish(copy, regroup)
         copy.remove()
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done. Call it before planning a change."""
-        for name in self._rewrites.names():
-            copy = self._rewrites / name
-            if copy.has(_READY) and not copy.has(_PUBLISHED):
-                self._publish(copy)
-                copy.mark(_PUBLISHED)
+        """Finish a rewrite that an earlier run left half done. A writer calls this before it reads."""
+        for copy in self._unpublished_copies():
+            self._publish(copy)
+            copy.mark(_PUBLISHED)
 
     def arrange(self, rows: DataFrame, regroup: bool = True, counter: Observation | None = None) -> DataFrame:
         """Bring `rows` into the table's layout.
 
         Rebalancing gathers each partition into few files, yet lets Spark split a huge one over tasks.
+        The rows are counted after that shuffle, where a lost executor cannot make any count twice.
         """
         layout = [name for name in (self.partition_by, *self.cluster_by) if name]
         if layout and regroup:
@@ -156,13 +187,13 @@ class Table:
 
     @property
     def _stored_schema(self) -> StructType:
-        return extended(self.schema, **{VACANT: FLAG})
+        return extended(self.schema, **{VACANT: FLAG}) if self.partition_by else self.schema
 
     @property
     def _rewrites(self) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}.rewrites")
 
-    def _paths(self, partitions: Iterable | None) -> list[str]:
+    def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
         folder = Folder(self.spark, self.path)
@@ -179,34 +210,42 @@ class Table:
             writer.parquet(self.path)
         return counter.get["rows"]
 
-    def _with_vacancies(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
-        """Add a flagged row per partition, so that the copy records which ones it replaces."""
-        if partitions is None:
-            return rows
-        values = F.explode(F.lit([None if value is None else str(value) for value in partitions]))
-        vacancies = self.spark.range(1, numPartitions=1).select(values.alias("value"))
-        partition = F.col("value").cast(self.schema[self.partition_by].dataType).alias(self.partition_by)
-        return rows.unionByName(vacancies.select(partition, F.lit(True).alias(VACANT)), allowMissingColumns=True)
+    def _add_vacancies(self, copy: Folder, partitions: Sequence[Partition]) -> None:
+        """Give the copy a flagged row for each of the `partitions` that it has no rows for."""
+        filled = set(self.partitions_of(self._read_copy(copy)))
+        if strays := filled - set(partitions):
+            raise ValueError(f"the rewrite has rows for partitions that it did not read: {strays}")
+        emptied = [None if value is None else str(value) for value in partitions if value not in filled]
+        if not emptied:
+            return
+        values = F.lit(emptied).cast(f"array<{self.schema[self.partition_by].dataType.simpleString()}>")
+        one_row = self.spark.range(1, numPartitions=1)
+        vacancies = one_row.select(F.explode(values).alias(self.partition_by), F.lit(True).alias(VACANT))
+        vacancies.write.mode("append").parquet(copy.path)
+
+    def _unpublished_copies(self) -> list[Folder]:
+        rewrites = self._rewrites
+        copies = (rewrites / name for name in rewrites.names())
+        return [copy for copy in copies if copy.has(_READY) and not copy.has(_PUBLISHED)]
 
     def _read_copy(self, copy: Folder) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(copy.path)
 
-    def _publish(self, copy: Folder) -> None:
-        rows = self._read_copy(copy)
-        filled = rows.where(f"{VACANT} IS NULL").drop(VACANT)
-        if self.partition_by:
-            in_use = filled.select(F.col(self.partition_by).alias("_in_use")).distinct()
-            emptied = rows.where(VACANT).join(in_use, F.col(self.partition_by).eqNullSafe(F.col("_in_use")), "left_anti")
-            if not emptied.isEmpty():
-                filled = filled.unionByName(emptied, allowMissingColumns=True)
-        self._write(filled, "overwrite", only_given_partitions=True)
+    def _publish(self, copy: Folder, regroup: bool = True) -> None:
+        self._write(self._read_copy(copy), "overwrite", regroup, only_given_partitions=True)
+
+
+def _without_vacancies(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{VACANT} IS NULL").drop(VACANT) if VACANT in rows.columns else rows
 
 
 class TableSet:
     """Tables and stream checkpoints under one root folder; `paths` moves single ones elsewhere."""
 
     def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
-        self.spark, self.root, self._paths = spark, root.rstrip("/"), dict(paths or {})
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._paths = dict(paths or {})
 
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self.root}/{name}")

@@ -11,15 +11,24 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import as_utc
 from tillhouse.schemas import TOPIC_MESSAGE
 
+# Messages are keyed by store, so one busy store fills one topic partition. Such a one is read in parts.
+MESSAGES_PER_TASK = 250_000
 
-def kafka_options(servers: str, topic: str, starting_offsets: str = "latest", max_messages: int = 10_000) -> dict[str, str]:
-    """Reader options. Expired offsets don't stop the stream; the offset gap audit finds them later."""
+
+def kafka_options(
+    servers: str, topic: str, starting_offsets: str = "latest", max_messages: int = 10_000
+) -> dict[str, str]:
+    """Reader options for batches of at most `max_messages`.
+
+    Expired offsets don't stop the stream; the offset gap audit finds them later.
+    """
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": str(max_messages),
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
     }
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import as_utc
 from tillhouse.layers.bronze import MESSAGE_FIELDS, is_valid, parse_messages, stamp
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.schemas import conform, extended, texts
+from tillhouse.schemas import conform, texts
 from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
@@ -27,8 +27,10 @@ log = logging.getLogger(__name__)
 _BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class IngestReport:
+    """How many messages of a batch went to Bronze, and how many to the dead letters."""
+
     batch: Batch
     valid: int
     invalid: int
@@ -39,12 +41,19 @@ def _log_report(report: IngestReport) -> None:
 
 
 def _append_once(table: Table, rows: DataFrame, size: int, months: Sequence[date], batch: Batch) -> None:
-    """Append what an interrupted attempt at this batch has not; true repeats are kept by their count."""
+    """Append those of a batch's `size` rows that an interrupted attempt at it has not stored.
+
+    Rows are subtracted by their count, so a message that the topic really repeats stays repeated.
+    """
     table.recover()
-    stored = table.read(months).where(F.col("batch_id") == batch.label) if batch.maybe_replayed and table.exists() else None
-    written = 0 if stored is None else stored.count()
-    if written < size:
-        table.append(conform(rows, table.schema).exceptAll(stored) if written else rows, regroup=False)
+    if batch.maybe_replayed and table.exists():
+        stored = table.read(months).where(F.col("batch_id") == batch.label)
+        written = stored.count()
+        if written >= size:
+            return
+        if written:
+            rows = conform(rows, table.schema).exceptAll(stored)
+    table.append(rows, regroup=False)
 
 
 def start_bronze_ingest(
@@ -63,19 +72,19 @@ def start_bronze_ingest(
     """
     ingested_at = F.col("kafka_timestamp") if replay else as_utc(F.current_timestamp())
     stamped = stamp(parse_messages(messages, [*MESSAGE_FIELDS, *extra_fields]), ingested_at)
-    widened = extended(lake.bronze.schema, **texts(*extra_fields))
+    bronze = lake.bronze.with_columns(**texts(*extra_fields))
+    dead_letter = lake.dead_letter.with_columns(**texts(*extra_fields))
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with scoped_settings(rows.sparkSession, _BRIEF_CACHE):
             rows = rows.withColumn("batch_id", F.lit(batch.label)).persist()
         try:
-            parts = rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_month")).collect()
-            for valid, size, months in parts:
-                table = dataclasses.replace(lake.bronze if valid else lake.dead_letter, schema=widened)
-                _append_once(table, rows.where(is_valid() == valid), size, months, batch)
+            routes = rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_month")).collect()
+            for valid, size, months in routes:
+                _append_once(bronze if valid else dead_letter, rows.where(is_valid() == valid), size, months, batch)
         finally:
             rows.unpersist()
-        sizes = {valid: size for valid, size, _ in parts}
+        sizes = {valid: size for valid, size, _ in routes}
         report(IngestReport(batch, valid=sizes.get(True, 0), invalid=sizes.get(False, 0)))
 
     return start_stream(stamped, write, lake.checkpoint("bronze"), trigger_interval)
@@ -83,4 +92,9 @@ def start_bronze_ingest(
 
 def start_stage_ingest(records: DataFrame, warehouse: Warehouse, trigger_interval: str | None = None) -> StreamingQuery:
     """Load a stream of staged records as they land, by the same rules and history as a manual load."""
-    return start_stream(records, lambda rows, _: load_records(rows, warehouse), warehouse.checkpoint("stage"), trigger_interval)
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        counts = load_records(rows, warehouse)
+        log.info("Stage batch %s: %s", batch.label, counts)
+
+    return start_stream(records, load, warehouse.checkpoint("stage"), trigger_interval)

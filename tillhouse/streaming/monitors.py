@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import floor_time, hour_start
 from tillhouse.layers.bronze import is_valid, parse_messages
+from tillhouse.layers.products import current_prices
 from tillhouse.layers.silver import is_late, with_sale_time
-from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.sequences import merge_spells
 from tillhouse.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema, texts
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import TableSet
-from tillhouse.streaming.orders import earliest_per_key
 from tillhouse.streaming.runner import Batch, TopicJob, start_stream
+from tillhouse.streaming.state import unseen_rows
 from tillhouse.streaming.totals import RunningTotals
 
+MESSAGE_POSITION = ("msg_partition", "msg_offset")
+
 # What the health monitor counts among the messages that have an order id.
 SYMPTOMS = {
     "resends": "_is_duplicate <=> 'true'",
@@ -39,7 +41,14 @@ PRICE_ALERT = schema(
     }
 )
 SPELL = schema(
-    {"store_id": TEXT, "first_seen": TIME, "last_seen": TIME, "message_count": LONG, "batch_id": TEXT, "last_date": DATE}
+    {
+        "store_id": TEXT,
+        "first_seen": TIME,
+        "last_seen": TIME,
+        "message_count": LONG,
+        "batch_id": TEXT,
+        "last_date": DATE,
+    }
 )
 
 
@@ -68,22 +77,28 @@ class IngestHealth(TopicJob):
 
 
 class PriceCheck(TopicJob):
-    """One alert per message whose price differs from the current one in the product dimension."""
+    """One alert per message whose price differs from the current one in the product dimension.
+
+    A message that is delivered twice alerts once. No state is needed for that, because both
+    deliveries have the same send date and only that date's alerts have to be looked at.
+    """
 
     def __init__(self, home: TableSet, product_versions: DataFrame):
-        self.alerts = home.table("price_alerts", PRICE_ALERT, key=["msg_partition", "msg_offset"], partition_by="sent_date")
+        self.alerts = home.table("price_alerts", PRICE_ALERT, key=MESSAGE_POSITION, partition_by="sent_date")
         self.checkpoint = home.checkpoint("price_check")
         self._versions = product_versions
 
     def start(self, messages: DataFrame, trigger_interval: str | None = None) -> StreamingQuery:
         """The prices are fixed now, in a written copy whose size tells Spark how to join it."""
-        current = last_per_key(self._versions.where("is_current"), ["product_id"], ["effective_from", "current_unit_price"])
-        prices = materialize(current.selectExpr("product_id", "current_unit_price AS catalog_unit_price"))
-        fields = ["order_id", "product_id", "store_id", "unit_price"]
-        sales = (
-            parse_messages(messages, fields)
-            .where(is_valid())
-            .selectExpr("kafka_partition AS msg_partition", "kafka_offset AS msg_offset", *fields, "date(kafka_timestamp) AS sent_date")
+        prices = materialize(current_prices(self._versions))
+        sales = parse_messages(messages, ["order_id", "product_id", "store_id", "unit_price"]).selectExpr(
+            "kafka_partition AS msg_partition",
+            "kafka_offset AS msg_offset",
+            "order_id",
+            "product_id",
+            "store_id",
+            "unit_price",
+            "date(kafka_timestamp) AS sent_date",
         )
 
         def alert(rows: DataFrame, _: Batch) -> None:
@@ -91,14 +106,14 @@ class PriceCheck(TopicJob):
             with materialized(mispriced.distinct()) as alerts:
                 self.alerts.insert_missing(alerts, self.alerts.partitions_of(alerts))
 
-        return start_stream(sales, alert, self.checkpoint, trigger_interval)
+        return start_stream(sales.where(is_valid()), alert, self.checkpoint, trigger_interval)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("sent_date")
 
 
 class StoreActivity(TopicJob):
-    """Each store's spells of sending; a pause of over `max_pause_minutes` ends one.
+    """Each store's spells of sending, so that silent stores show; a pause of over `max_pause_minutes` ends one.
 
     A late message may extend a spell or join two, so no spell is ever treated as final.
     """
@@ -106,34 +121,46 @@ class StoreActivity(TopicJob):
     def __init__(self, home: TableSet, max_pause_minutes: int = 30):
         self.spells = home.table("store_activity", SPELL, partition_by="last_date")
         self.checkpoint = home.checkpoint("store_activity")
-        self._pause = max_pause_minutes * 60
+        self._pause_seconds = max_pause_minutes * 60
 
     def start(self, messages: DataFrame, trigger_interval: str | None = None) -> StreamingQuery:
-        position = ["msg_partition", "msg_offset"]
-        keyed = messages.where("msg_key IS NOT NULL").selectExpr(*position, "string(msg_key) AS store_id", "msg_timestamp")
-        return start_stream(earliest_per_key(keyed, position), self._extend, self.checkpoint, trigger_interval)
+        keyed = messages.where("msg_key IS NOT NULL")
+        sent = keyed.selectExpr(*MESSAGE_POSITION, "string(msg_key) AS store_id", "msg_timestamp")
+        return start_stream(unseen_rows(sent), self._apply, self.checkpoint, trigger_interval)
 
-    def _extend(self, messages: DataFrame, batch: Batch) -> None:
+    def _apply(self, messages: DataFrame, batch: Batch) -> None:
         """Messages in one slot of the pause's length share a spell, so a busy store shrinks to its slots."""
-        slots = messages.groupBy("store_id", floor_time(F.col("msg_timestamp"), self._pause).alias("slot")).agg(
+        slot = floor_time(F.col("msg_timestamp"), self._pause_seconds)
+        slots = messages.groupBy("store_id", slot.alias("slot")).agg(
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
             F.count("*").alias("message_count"),
         )
-        stamps = {"batch_id": F.lit(batch.label), "last_date": F.col("last_seen").cast("date")}
-        with materialized(slots.drop("slot").withColumns(stamps)) as spans:
-            earliest, dates = spans.agg(F.min("first_seen"), F.collect_set("last_date")).first()
-            if not dates:
-                return
-            self.spells.recover()
-            in_reach = self.spells.read().where(F.col("last_date") >= (earliest - timedelta(seconds=self._pause)).date())
-            replayed, stored_dates = in_reach.agg(F.bool_or(F.col("batch_id") == batch.label), F.collect_set("last_date")).first()
-
-            def extended(stored: DataFrame) -> DataFrame:
-                return merge_spells(stored.unionByName(spans), "store_id", "message_count", self._pause).withColumns(stamps)
-
-            if not replayed:
-                self.spells.rewrite(extended, sorted({*dates, *stored_dates}))
+        with materialized(self._stamped(slots.drop("slot"), batch)) as spans:
+            self._extend_spells(spans, batch)
+
+    def _extend_spells(self, spans: DataFrame, batch: Batch) -> None:
+        """Merge the new spans with the stored spells that end late enough to touch them."""
+        earliest, new_dates = spans.agg(F.min("first_seen"), F.collect_set("last_date")).first()
+        if not new_dates:
+            return
+        self.spells.recover()
+        reach = earliest - timedelta(seconds=self._pause_seconds)
+        in_reach = self.spells.read().where(F.col("last_date") >= reach.date())
+        from_this_batch = F.col("batch_id") == batch.label
+        merged_before, stored_dates = in_reach.agg(F.bool_or(from_this_batch), F.collect_set("last_date")).first()
+        if merged_before:
+            return
+
+        def extended(stored: DataFrame) -> DataFrame:
+            spells = merge_spells(stored.unionByName(spans), "store_id", "message_count", self._pause_seconds)
+            return self._stamped(spells, batch)
+
+        self.spells.rewrite(extended, sorted({*new_dates, *stored_dates}))
+
+    @staticmethod
+    def _stamped(spells: DataFrame, batch: Batch) -> DataFrame:
+        return spells.withColumns({"batch_id": F.lit(batch.label), "last_date": F.col("last_seen").cast("date")})
 
     def read(self) -> DataFrame:
         return self.spells.read().drop("batch_id", "last_date")

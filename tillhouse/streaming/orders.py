@@ -1,46 +1,31 @@
 """Turning a stream of messages into changes to the set of orders.
 
-An order is its earliest message, however far apart the copies arrive, so no watermark can apply.
-Offsets need not follow time either: a later batch may bring an earlier message, which then displaces
-the version that was passed on before. Spark's state store knows which orders are new, so the work
-for a batch depends on its size and not on the length of the history.
+An order is its earliest message. Offsets need not follow time, so a later batch may bring an earlier
+message, which then displaces the version that was passed on before. The state store knows which orders
+are new, and a log of what each batch passed on supplies the rare displaced versions. The work for a
+batch therefore depends on its own size, not on the length of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.layers.bronze import is_valid
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
+from tillhouse.streaming.state import earliest_per_key
 
 SEND_ORDER = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 _HOUR_MS = 3_600_000
 
 
-def earliest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Pass on a key's first row by `order` whenever a batch changes which row that is.
-
-    `batch_ms` is the time of this batch and `first_batch_ms` that of the first with the key; both
-    are the same when a batch is replayed. As an aggregation, this cuts a flood of copies down to one
-    per task before the shuffle, which `dropDuplicates` on a stream would not.
-    """
-    batch_ms = F.unix_millis(F.current_timestamp())
-    payload = [name for name in stream.columns if name not in (*keys, *order)]
-    winners = (
-        stream.withColumn("batch_ms", batch_ms)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*order, "batch_ms", *payload)).alias("winner"), F.min("batch_ms").alias("first_batch_ms"))
-    )
-    return winners.select(*keys, "winner.*", "first_batch_ms").where(F.col("batch_ms") == batch_ms)
-
-
 @dataclass(frozen=True)
 class OrderChanges:
     """What one batch changed: `fresh` orders, and the `displaced` versions of known ones with their `successors`."""
@@ -51,6 +36,7 @@ class OrderChanges:
     any_displaced: bool
 
     def where(self, condition: Column) -> OrderChanges:
+        """The changes to just the orders that meet `condition`."""
         parts = (rows.where(condition) for rows in (self.fresh, self.displaced, self.successors))
         return OrderChanges(*parts, self.any_displaced)
 
@@ -61,6 +47,7 @@ class OrderChanges:
 
     def apply_to(self, table: Table, batch: Batch) -> None:
         """Make a partitioned table with one row per order reflect the changes."""
+        table.recover()
         if self.any_displaced:
             table.replace_rows(self.displaced, self.successors)
         if batch.maybe_replayed and table.exists():
@@ -71,7 +58,7 @@ class OrderChanges:
 
 def _log_changes(winners: DataFrame, log: Folder) -> OrderChanges | None:
     """Write a batch's winners to the log, and look up there the versions that they displace."""
-    displaces, span = F.col("first_batch_ms") != F.col("batch_ms"), Observation()
+    span = Observation()
     (
         winners.observe(span, F.max("batch_ms").alias("now"), F.min("first_batch_ms").alias("since"))
         .withColumn("batch_hour", F.expr(f"batch_ms div {_HOUR_MS}"))
@@ -82,22 +69,26 @@ def _log_changes(winners: DataFrame, log: Folder) -> OrderChanges | None:
     if now is None:
         return None
 
-    def read(*folders: str) -> DataFrame:
-        paths = (f"{log.path}/{name}" for name in folders if log.has(name))
+    def read(folders: list[str]) -> DataFrame:
+        paths = [f"{log.path}/{name}" for name in folders if log.has(name)]
         return log.spark.read.schema(winners.schema).option("basePath", log.path).parquet(*paths)
 
-    current = read(f"batch_hour={now // _HOUR_MS}/batch_ms={now}")
+    current = read([f"batch_hour={now // _HOUR_MS}/batch_ms={now}"])
     if since == now:
         return OrderChanges(current, current.limit(0), current.limit(0), any_displaced=False)
-    earlier = read(*(f"batch_hour={hour}" for hour in range(since // _HOUR_MS, now // _HOUR_MS + 1)))
-    successors = current.where(displaces)
-    outdated = earlier.where(F.col("batch_ms").between(since, now - 1)).join(successors, "order_id", "left_semi")
-    displaced = first_per_key(outdated, ["order_id"], SEND_ORDER)
-    return OrderChanges(current.where(~displaces), displaced, successors, any_displaced=True)
+
+    hours = range(since // _HOUR_MS, now // _HOUR_MS + 1)
+    earlier = read([f"batch_hour={hour}" for hour in hours]).where(F.col("batch_ms").between(since, now - 1))
+    successors = current.where("first_batch_ms != batch_ms")
+    displaced = first_per_key(earlier.join(successors, "order_id", "left_semi"), ["order_id"], SEND_ORDER)
+    return OrderChanges(current.where("first_batch_ms = batch_ms"), displaced, successors, any_displaced=True)
 
 
 def start_order_stream(
-    parsed: DataFrame, handle: Callable[[OrderChanges, Batch], None], checkpoint: str, trigger_interval: str | None = None
+    parsed: DataFrame,
+    handle: Callable[[OrderChanges, Batch], None],
+    checkpoint: str,
+    trigger_interval: str | None = None,
 ) -> StreamingQuery:
     """Call `handle` for each batch of `parsed` messages that changes any order.
 
@@ -109,5 +100,5 @@ def start_order_stream(
         if changes := _log_changes(winners, log):
             handle(changes, batch)
 
-    winners = earliest_per_key(parsed.where("order_id IS NOT NULL"), ["order_id"], SEND_ORDER)
+    winners = earliest_per_key(parsed.where(is_valid()), "order_id", SEND_ORDER)
     return start_stream(winners, on_batch, checkpoint, trigger_interval)

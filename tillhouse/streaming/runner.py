@@ -55,8 +55,10 @@ def start_stream(
     handled = itertools.count()
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, Batch(f"{stream_id[:8]}-{number}", number, maybe_replayed=next(handled) == 0))
+        # The query id is kept in the checkpoint, so it survives restarts.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        is_first = next(handled) == 0
+        handle(batch_rows, Batch(f"{query_id[:8]}-{number}", number, maybe_replayed=is_first))
 
     trigger = {"processingTime": trigger_interval} if trigger_interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

@@ -1,4 +1,4 @@
-"""Sales tables that are kept current straight from the topic."""
+"""Sales tables that are kept current straight from the topic, without waiting for the next refresh."""
 
 from __future__ import annotations
 
@@ -12,14 +12,16 @@ from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.times import floor_time, hour_start, time_literal
 from tillhouse.layers.bronze import parse_messages, stamp
 from tillhouse.layers.silver import cleaned, order_amount, with_sale_time
-from tillhouse.schemas import DATE, DOUBLE, EVENT, LONG, SILVER, TEXT, TIME, schema, types_of
+from tillhouse.schemas import DATE, DOUBLE, EVENT, LONG, SILVER, TEXT, TIME, schema, without
 from tillhouse.session import run_together
 from tillhouse.sources.tables import TableSet
 from tillhouse.streaming.orders import SEND_ORDER, OrderChanges, start_order_stream
 from tillhouse.streaming.runner import Batch, TopicJob
 from tillhouse.streaming.totals import RunningTotals
 
-LIVE_ORDER = schema({name: kind for name, kind in types_of(SILVER).items() if name not in ("batch_id", "processed_timestamp")})
+MINUTES_PER_DAY = 24 * 60
+
+LIVE_ORDER = without(SILVER, "batch_id", "processed_timestamp")
 LATE_ORDER = schema(
     {"order_id": TEXT, "transaction_timestamp": TIME, "kafka_timestamp": TIME, "cents": LONG, "transaction_date": DATE}
 )
@@ -31,17 +33,18 @@ CLOSED_HOUR = schema(
 def _sale_amounts(messages: DataFrame, *more: str) -> DataFrame:
     """Just the time and `cents` of each message, and `more` fields, to keep the state small."""
     fields = ["order_id", "quantity", "unit_price", "total_amount", "transaction_timestamp", *more]
-    return with_sale_time(parse_messages(messages, fields)).select(
-        "order_id", *SEND_ORDER, "transaction_timestamp", "transaction_date", to_cents(order_amount()).alias("cents"), *more
-    )
+    sales = with_sale_time(parse_messages(messages, fields)).withColumn("cents", to_cents(order_amount()))
+    return sales.select("order_id", *SEND_ORDER, "transaction_timestamp", "transaction_date", "cents", *more)
 
 
-def _sale_hour() -> Column:
-    return hour_start(F.col("transaction_timestamp"))
+def _signed_amounts(changes: OrderChanges) -> DataFrame:
+    """The `orders` and `cents` that each change with a known time adds; negative for what is taken back."""
+    timed = changes.signed().where("transaction_timestamp IS NOT NULL")
+    return timed.withColumns({"orders": F.col("sign"), "cents": F.col("sign") * F.col("cents")})
 
 
-def _signed_amounts(changes: OrderChanges) -> DataFrame:
-    return changes.signed().withColumns({"orders": F.col("sign"), "cents": F.col("sign") * F.col("cents")})
+def _sale_hour() -> Column:
+    return hour_start(F.col("transaction_timestamp"))
 
 
 class LiveSilver(TopicJob):
@@ -74,49 +77,53 @@ class HourlyRevenue(TopicJob):
         return start_order_stream(_sale_amounts(messages, "region"), self._apply, self.checkpoint, trigger_interval)
 
     def _apply(self, changes: OrderChanges, batch: Batch) -> None:
-        timed = _signed_amounts(changes).where("transaction_timestamp IS NOT NULL")
-        self.totals.add(timed.withColumn("hour_bucket", _sale_hour()), batch)
+        self.totals.add(_signed_amounts(changes).withColumn("hour_bucket", _sale_hour()), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
-            "hour_bucket", "region", F.col("orders").alias("transaction_count"), from_cents("cents").alias("hourly_revenue")
+            "hour_bucket",
+            "region",
+            F.col("orders").alias("transaction_count"),
+            from_cents("cents").alias("hourly_revenue"),
         )
 
 
 class TrailingVolume(TopicJob):
     """Sales and revenue of the last `window_minutes`, for a window that ends every `step_minutes`."""
 
-    def __init__(self, home: TableSet, window_minutes: int = 24 * 60, step_minutes: int = 5):
-        if window_minutes % step_minutes or 24 * 60 % step_minutes:
+    def __init__(self, home: TableSet, window_minutes: int = MINUTES_PER_DAY, step_minutes: int = 5):
+        if window_minutes % step_minutes or MINUTES_PER_DAY % step_minutes:
             raise ValueError("the step must divide both the window and a day")
         self.totals = RunningTotals(home, "trailing_volume", "window_end", ["orders", "cents"])
         self.checkpoint = home.checkpoint("trailing_volume")
-        self._step_minutes, self._steps = step_minutes, window_minutes // step_minutes
+        self._step_minutes = step_minutes
+        self._steps_per_window = window_minutes // step_minutes
 
     def start(self, messages: DataFrame, trigger_interval: str | None = None) -> StreamingQuery:
         return start_order_stream(_sale_amounts(messages), self._apply, self.checkpoint, trigger_interval)
 
     def _apply(self, changes: OrderChanges, batch: Batch) -> None:
         """Orders are summed per step first; only those sums are copied to the windows that hold them."""
-        steps = (
+        step_start = floor_time(F.col("transaction_timestamp"), self._step_minutes * 60)
+        windows = (
             _signed_amounts(changes)
-            .where("transaction_timestamp IS NOT NULL")
-            .groupBy(floor_time(F.col("transaction_timestamp"), self._step_minutes * 60).alias("step_start"))
+            .groupBy(step_start.alias("step_start"))
             .agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
-        )
-        windows = steps.withColumn("steps_later", F.explode(F.sequence(F.lit(1), F.lit(self._steps)))).withColumn(
-            "window_end", F.expr(f"step_start + INTERVAL {self._step_minutes} MINUTES * steps_later")
+            .withColumn("steps_later", F.explode(F.sequence(F.lit(1), F.lit(self._steps_per_window))))
+            .withColumn("window_end", F.expr(f"step_start + INTERVAL {self._step_minutes} MINUTES * steps_later"))
         )
         self.totals.add(windows, batch)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
-            "window_end", F.col("orders").alias("transaction_count"), from_cents("cents").alias("revenue")
+            "window_end",
+            F.col("orders").alias("transaction_count"),
+            from_cents("cents").alias("revenue"),
         )
 
 
 class HourlyClose(TopicJob):
-    """Each hour's figures, closed `grace_minutes` after it ends; orders sent later are counted apart.
+    """Each hour's figures, closed `grace_minutes` after it ends; orders sent later are counted and kept apart.
 
     Time advances with the messages' send times, so a till whose clock is ahead closes nothing early.
     """
@@ -127,34 +134,38 @@ class HourlyClose(TopicJob):
         self.closed_hours = home.table("closed_hours", CLOSED_HOUR)
         self.late_orders = home.table("late_orders", LATE_ORDER, key=["order_id"], partition_by="transaction_date")
         self.checkpoint = home.checkpoint("hourly_close")
-        self._open_for = f"INTERVAL {60 + grace_minutes} MINUTES"
+        self._grace_minutes = grace_minutes
 
     def start(self, messages: DataFrame, trigger_interval: str | None = None) -> StreamingQuery:
         return start_order_stream(_sale_amounts(messages), self._apply, self.checkpoint, trigger_interval)
 
+    def _closing_time(self, hour: Column) -> Column:
+        return hour + F.expr(f"INTERVAL {60 + self._grace_minutes} MINUTES")
+
     def _apply(self, changes: OrderChanges, batch: Batch) -> None:
-        late = F.col("kafka_timestamp") >= _sale_hour() + F.expr(self._open_for)
-        amounts = _signed_amounts(changes)
-        by_punctuality = amounts.where("transaction_timestamp IS NOT NULL").select(
-            _sale_hour().alias("hour_bucket"),
-            *(
-                F.when(counts, F.col(source)).otherwise(0).alias(f"{side}_{measure}")
-                for side, counts in (("closed", ~late), ("late", late))
-                for measure, source in (("count", "orders"), ("cents", "cents"))
-            ),
+        late = F.col("kafka_timestamp") >= self._closing_time(_sale_hour())
+        amounts = _signed_amounts(changes).withColumns({"hour_bucket": _sale_hour(), "late": late})
+        by_punctuality = amounts.selectExpr(
+            "hour_bucket",
+            "if(late, 0, orders) AS closed_count",
+            "if(late, 0, cents) AS closed_cents",
+            "if(late, orders, 0) AS late_count",
+            "if(late, cents, 0) AS late_cents",
         )
         done = run_together(
             amounts.sparkSession,
             totals=lambda: self.totals.add(by_punctuality, batch),
             late_orders=lambda: changes.where(late).apply_to(self.late_orders, batch),
-            clock=lambda: amounts.agg(F.max("kafka_timestamp")).first()[0],
+            last_sent=lambda: changes.signed().agg(F.max("kafka_timestamp")).first()[0],
         )
-        self.close(until=done["clock"])
+        self.close(until=done["last_sent"])
 
     def close(self, until: datetime | None = None) -> None:
         """Close the hours that are due by `until`, or all at the end of the input, and update closed ones."""
-        due = F.col("hour_bucket") + F.expr(self._open_for) <= time_literal(until) if until else F.lit(True)
-        hours = self.totals.read().withColumns({f"{side}_revenue": from_cents(f"{side}_cents") for side in ("closed", "late")})
+        due = self._closing_time(F.col("hour_bucket")) <= time_literal(until) if until else F.lit(True)
+        hours = self.totals.read().withColumns(
+            {"closed_revenue": from_cents("closed_cents"), "late_revenue": from_cents("late_cents")}
+        )
 
         def due_or_closed(closed: DataFrame) -> DataFrame:
             marked = hours.join(closed.selectExpr("hour_bucket", "true AS was_closed"), "hour_bucket", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -18,19 +18,22 @@ from tillhouse.streaming.runner import Batch
 class RunningTotals:
     """Integer `measures` per `slot` time and further `keys`, in a table partitioned by month.
 
-    Each row names the last batch that added to it, so a replayed batch adds nothing twice.
+    The totals live in the table and not in the stream's state, so any slot can still be added to,
+    however old. Each row names the last batch that added to it, so a replayed batch adds nothing twice.
     """
 
     def __init__(
         self, home: TableSet, name: str, slot: str, measures: Sequence[str], keys: Mapping[str, DataType] | None = None
     ):
-        columns = {slot: TIME, **(keys or {}), **dict.fromkeys(measures, LONG), "batch_id": TEXT, "month": DATE}
-        self.table = home.table(name, schema(columns), key=[slot, *(keys or {})], partition_by="month")
-        self._slot, self._measures = slot, measures
+        key = {slot: TIME, **(keys or {})}
+        columns = {**key, **dict.fromkeys(measures, LONG), "batch_id": TEXT, "month": DATE}
+        self.table = home.table(name, schema(columns), key=list(key), partition_by="month")
+        self._slot = slot
+        self._measures = measures
 
     def read(self) -> DataFrame:
         """The totals, without those from which everything was taken back."""
-        any_left = F.expr(" OR ".join(f"{name} != 0" for name in self._measures))
+        any_left = " OR ".join(f"{name} != 0" for name in self._measures)
         return self.table.read().where(any_left).select(*self.table.key, *self._measures)
 
     def add(self, amounts: DataFrame, batch: Batch) -> None:
@@ -50,8 +53,13 @@ class RunningTotals:
     def _added(self, stored: DataFrame, delta: DataFrame, batch: Batch) -> DataFrame:
         both = stored.withColumn("is_new", F.lit(False)).unionByName(delta.withColumn("is_new", F.lit(True)))
         is_stored = ~F.col("is_new")
-        done = F.bool_or(is_stored & (F.col("batch_id") == batch.label))
-        sums = (
-            F.when(done, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name) for name in self._measures
+        added_before = F.bool_or(is_stored & (F.col("batch_id") == batch.label))
+
+        def total(measure: str) -> Column:
+            as_stored = F.sum(F.when(is_stored, F.col(measure)))
+            return F.when(added_before, as_stored).otherwise(F.sum(measure)).alias(measure)
+
+        return both.groupBy(*self.table.key, "month").agg(
+            *map(total, self._measures),
+            F.max_by("batch_id", "is_new").alias("batch_id"),
         )
-        return both.groupBy(*self.table.key, "month").agg(*sums, F.max_by("batch_id", "is_new").alias("batch_id"))

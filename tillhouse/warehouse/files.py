@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.events import parse_events
 from tillhouse.functions.text import read_number
 from tillhouse.schemas import DOUBLE, EVENT
 from tillhouse.session import run_together
+from tillhouse.sources.events import with_events
 from tillhouse.sources.landing import MISSHAPEN
 from tillhouse.warehouse.tables import LISTS, Warehouse
 
@@ -21,8 +21,11 @@ EMPTY_JSON_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 def exported_sales(files: DataFrame) -> DataFrame:
     """One row per object in each `EXPORT_FILE`. A file that is broken anywhere gives no rows at all."""
-    elements = F.posexplode(parse_events(F.col("file_text"), EVENT)).alias("element_no", "event")
-    return files.select("file_name", elements).select("file_name", "element_no", "event.*")
+    return (
+        with_events(files, "file_text", EVENT)
+        .select("file_name", F.posexplode("events").alias("element_no", "event"))
+        .select("file_name", "element_no", "event.*")
+    )
 
 
 def load_exports(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def staging_models(raw: DataFrame) -> dict[str, DataFrame]:
+    """The three staging models under the names of their views."""
     staged = staged_transactions(raw)
     return {"stg_transactions": staged, "stg_products": staged_products(staged), "stg_stores": staged_stores(staged)}
 
@@ -44,13 +45,16 @@ def build_marts(raw: DataFrame, warehouse: Warehouse, run_date: date) -> dict[st
     staging = staging_models(raw)
     for name, model in staging.items():
         model.createOrReplaceTempView(name)
+
     marts = {
         "fact_sales": mart_facts(staging["stg_transactions"]),
         "dim_product": mart_products(staging["stg_products"], run_date),
         "dim_store": with_store_key(staging["stg_stores"]),
         "dim_date": date_dimension(warehouse.spark),
     }
-    counts = run_together(warehouse.spark, **{name: partial(warehouse.marts[name].replace, marts[name]) for name in marts})
+    writes = {name: partial(warehouse.marts[name].replace, rows) for name, rows in marts.items()}
+    counts = run_together(warehouse.spark, **writes)
+
     enriched = with_catalog_price(staging["stg_transactions"], warehouse.marts["dim_product"].read())
     enriched.createOrReplaceTempView("enriched_transactions")
     log.info("Mart row counts: %s", counts)

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_literal, utc_now
-from tillhouse.reports.star import TABLE_NAMES, Star
+from tillhouse.functions.times import utc_now
+from tillhouse.layers.gold import with_load_time
+from tillhouse.reports.star import TABLE_NAMES, Star, StoredStar
 from tillhouse.reports.views import register_views
 from tillhouse.schemas import FACT_KEYS
 from tillhouse.session import run_together
@@ -30,24 +31,26 @@ def _save(rows: DataFrame, database: str, location: str, name: str) -> None:
     table.arrange(rows).write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=table.path)
 
 
-def publish_star(star: Star, database: str, location: str, now: datetime | None = None) -> Star:
+def publish_star(star: Star, database: str, location: str, now: datetime | None = None) -> StoredStar:
     """Replace the star's tables in `database`, register the standing views on them, and return them.
 
     Sales that lack a key go to `fact_sales_rejected`. `now` fixes the view of recent sales in time.
     """
     spark = star.fact_sales.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": location})
-    stamp = {"_loaded_at": time_literal(utc_now())}
-    facts = star.fact_sales.withColumns(stamp)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": location})
+
+    loaded_at = utc_now()
+    facts = with_load_time(star.fact_sales, loaded_at)
     has_all_keys = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEYS))
     tables = {
         "fact_sales": facts.where(has_all_keys),
         REJECTED_SALES: facts.where(~has_all_keys),
-        "dim_product": star.dim_product.withColumns(stamp),
-        "dim_store": star.dim_store.withColumns(stamp),
+        "dim_product": with_load_time(star.dim_product, loaded_at),
+        "dim_store": with_load_time(star.dim_store, loaded_at),
         "dim_date": star.dim_date,
     }
     run_together(spark, **{name: partial(_save, rows, database, location, name) for name, rows in tables.items()})
-    published = Star(*(spark.table(f"{database}.{name}") for name in TABLE_NAMES))
+
+    published = StoredStar(*(spark.table(f"{database}.{name}") for name in TABLE_NAMES))
     register_views(published, now)
     return published

@@ -1,6 +1,7 @@
 """Loading staged files into the typed raw table.
 
-Only the earliest delivery of a file counts. A bad record is set aside and doesn't stop its file.
+A file may land several times; only its earliest delivery counts. A bad record is set aside with the
+reason and doesn't stop its file. The staged files themselves are never touched.
 """
 
 from __future__ import annotations
@@ -36,28 +37,33 @@ MAX_LENGTHS = {
     "row_hash": 256,
 }
 
-_DELIVERY_KEY = ["file_name", "landed_at"]
-
+# How each of the other columns is read from its staged text.
+READERS = {
+    "quantity": read_integer,
+    "unit_price": read_number,
+    "total_amount": read_number,
+    "transaction_timestamp": read_time,
+}
 
-def _typed_values() -> dict[str, Column]:
-    return {
-        "quantity": read_integer(F.col("quantity")),
-        "unit_price": read_number(F.col("unit_price")),
-        "total_amount": read_number(F.col("total_amount")),
-        "transaction_timestamp": read_time(F.trim("transaction_timestamp")),
-    }
+_DELIVERY = ["file_name", "landed_at"]
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Add the `reason` for rejecting a staged record, which is null for a good one."""
-    unreadable = (F.when(F.isnotnull(name) & value.isNull(), f"unreadable {name}") for name, value in _typed_values().items())
+    """Add each staged record's `typed` values, and the `reason` for rejecting it, which is null for a good one."""
+    typed = F.struct(*(read(F.trim(name)).alias(name) for name, read in READERS.items()))
+    unreadable = (F.when(F.isnotnull(name) & F.isnull(f"typed.{name}"), f"unreadable {name}") for name in READERS)
     too_long = (F.when(F.length(name) > limit, f"over-long {name}") for name, limit in MAX_LENGTHS.items())
-    dated = records.withColumn("landed_date", F.col("landed_at").cast("date"))
-    return with_column_once(dated, "reason", F.coalesce(*unreadable, *too_long))
+    converted = records.withColumns({"typed": typed, "landed_date": F.col("landed_at").cast("date")})
+    return with_column_once(converted, "reason", F.coalesce(*unreadable, *too_long))
+
+
+def _as_raw_rows(checked: DataFrame, now: Column) -> DataFrame:
+    defaults = {"ingestion_timestamp": now, "source_system": F.lit(SOURCE_SYSTEM), "_loaded_at": now}
+    return checked.withColumns({name: F.col(f"typed.{name}") for name in READERS} | defaults)
 
 
 def _deliveries(checked: DataFrame) -> DataFrame:
-    return checked.groupBy(*_DELIVERY_KEY, "landed_date").agg(
+    return checked.groupBy(*_DELIVERY, "landed_date").agg(
         F.min("file_row").alias("first_row"),
         F.count("*").alias("rows_parsed"),
         F.count("reason").alias("rows_rejected"),
@@ -66,7 +72,10 @@ def _deliveries(checked: DataFrame) -> DataFrame:
 
 
 def _earliest(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("file_name").agg(*(F.min(name).alias(name) for name in ("landed_at", "landed_date")))
+    return deliveries.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.min("landed_date").alias("landed_date"),
+    )
 
 
 def _unload_overtaken(arrived: DataFrame, warehouse: Warehouse) -> None:
@@ -77,7 +86,18 @@ def _unload_overtaken(arrived: DataFrame, warehouse: Warehouse) -> None:
     overtaken = _earliest(warehouse.deliveries.read()).join(rivals, "file_name").where("rival_landed_at < landed_at")
     dates = warehouse.raw.partitions_of(overtaken)
     for table in (warehouse.raw, warehouse.raw_rejects):
-        table.rewrite(lambda rows: rows.join(overtaken, _DELIVERY_KEY, "left_anti"), dates)
+        table.rewrite(lambda rows: rows.join(overtaken, _DELIVERY, "left_anti"), dates)
+
+
+def _store_records(checked: DataFrame, deliveries: DataFrame, warehouse: Warehouse, now: Column) -> dict[str, int]:
+    """Store the records of `deliveries` that are not stored yet; only their landing dates are searched."""
+    due = checked.join(deliveries, _DELIVERY, "left_semi")
+    dates = warehouse.raw.partitions_of(deliveries)
+    return run_together(
+        warehouse.spark,
+        loaded=lambda: warehouse.raw.insert_missing(_as_raw_rows(due.where("reason IS NULL"), now), dates),
+        rejected=lambda: warehouse.raw_rejects.insert_missing(due.where("reason IS NOT NULL"), dates),
+    )
 
 
 def load_records(records: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None) -> dict[str, int]:
@@ -86,35 +106,29 @@ def load_records(records: DataFrame, warehouse: Warehouse, loaded_at: datetime |
     Portions may come in any order and more than once. The deliveries are recorded last, so a load
     that stops midway is simply completed by the next.
     """
-    checked, now = check_records(records), time_literal(loaded_at or utc_now())
-    defaults = {"ingestion_timestamp": now, "source_system": F.lit(SOURCE_SYSTEM), "_loaded_at": now}
+    checked = check_records(records)
     with materialized(_deliveries(checked)) as arrived:
+        if arrived.isEmpty():
+            return {"loaded": 0, "rejected": 0}
         _unload_overtaken(arrived, warehouse)
         earlier = warehouse.deliveries.read().join(arrived, "file_name", "left_semi")
-        with materialized(_earliest(earlier.unionByName(arrived))) as counting:
-            due, dates = checked.join(counting, _DELIVERY_KEY, "left_semi"), warehouse.raw.partitions_of(counting)
-            accepted = due.where("reason IS NULL").withColumns(_typed_values() | defaults)
-            counts = run_together(
-                warehouse.spark,
-                loaded=lambda: warehouse.raw.insert_missing(accepted, dates),
-                rejected=lambda: warehouse.raw_rejects.insert_missing(due.where("reason IS NOT NULL"), dates),
-            )
-        if dates:
-            warehouse.deliveries.insert_missing(arrived)
+        with materialized(_earliest(earlier.unionByName(arrived))) as first_deliveries:
+            counts = _store_records(checked, first_deliveries, warehouse, time_literal(loaded_at or utc_now()))
+        warehouse.deliveries.insert_missing(arrived)
     return counts
 
 
 def load_stage(records: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None) -> dict[str, int]:
     """Load whatever a whole stage holds, passing over the deliveries that earlier loads have seen."""
-    seen = warehouse.deliveries.read().select(*_DELIVERY_KEY)
-    return load_records(records.join(seen, _DELIVERY_KEY, "left_anti"), warehouse, loaded_at)
+    seen = warehouse.deliveries.read().select(*_DELIVERY)
+    return load_records(records.join(seen, _DELIVERY, "left_anti"), warehouse, loaded_at)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
     """Per file: how its loaded delivery went, and how many later deliveries were skipped."""
     deliveries = (
         warehouse.deliveries.read()
-        .groupBy(*_DELIVERY_KEY)
+        .groupBy(*_DELIVERY)
         .agg(
             F.sum("rows_parsed").alias("rows_parsed"),
             F.sum("rows_rejected").alias("rows_rejected"),
@@ -122,7 +136,8 @@ def load_history(warehouse: Warehouse) -> DataFrame:
         )
     )
     files = deliveries.groupBy("file_name").agg(
-        F.min(F.struct(*deliveries.columns[1:])).alias("loaded"), (F.count("*") - 1).alias("skipped_deliveries")
+        F.min(F.struct("landed_at", "rows_parsed", "rows_rejected", "first_error_row")).alias("loaded"),
+        (F.count("*") - 1).alias("skipped_deliveries"),
     )
     return files.select("*", "loaded.*").selectExpr(
         "file_name",

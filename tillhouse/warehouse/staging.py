@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import lower_cased, trimmed_or
 from tillhouse.layers.silver import DEFAULTS, SALE_ORDER, filled
 from tillhouse.operators.dedup import last_per_key
-from tillhouse.schemas import SILVER, STORE_ATTRIBUTES
+from tillhouse.schemas import SILVER, STORE_ATTRIBUTES, without
 
 UNKNOWN_STORE = "Unknown Store"
-STAGED_COLUMNS = [*(name for name in SILVER.names if name not in ("is_late_arrival", "processed_timestamp")), "_loaded_at"]
+STAGED_COLUMNS = [*without(SILVER, "is_late_arrival", "processed_timestamp").names, "_loaded_at"]
 
 
 def staged_transactions(raw: DataFrame) -> DataFrame:
