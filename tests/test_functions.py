@@ -9,16 +9,22 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.functions import events, keys, money, text, times
+from tillhouse.functions import keys, money, text, times
 from tillhouse.schemas import DOUBLE, INT, TEXT, schema
+from tillhouse.sources.events import with_event, with_events
 
 FIELDS = schema({"id": TEXT, "quantity": INT, "price": DOUBLE})
 
 
+def assert_adds(spark, add_column, kind: str, cases: dict) -> None:
+    """The column that `add_column` appends holds, for each `value`, what `cases` says."""
+    values = ({"place": place, "value": value} for place, value in enumerate(cases))
+    rows = add_column(frame(spark, values, f"place int, value {kind}"))
+    assert dict(zip(cases, (row[-1] for row in rows.sort("place").collect()), strict=True)) == cases
+
+
 def assert_maps(spark, function, kind: str, cases: dict) -> None:
-    rows = frame(spark, ({"place": place, "value": value} for place, value in enumerate(cases)), f"place int, value {kind}")
-    results = [row.result for row in rows.select("place", function(F.col("value")).alias("result")).sort("place").collect()]
-    assert dict(zip(cases, results)) == cases
+    assert_adds(spark, lambda rows: rows.withColumn("result", function(F.col("value"))), kind, cases)
 
 
 def sha(value: str) -> str:
@@ -100,14 +106,14 @@ def test_a_wrong_type_nulls_only_its_own_field(spark):
         ' {"ID": "a", "till": {"id": "inner"}, "quantity": "3"}\n': (None, None, None),
         json.dumps({"id": 'é "x"'}): ('é "x"', None, None),
     }
-    assert_maps(spark, lambda value: events.parse_event(value, FIELDS), "string", cases)
+    assert_adds(spark, lambda rows: with_event(rows, "value", FIELDS), "string", cases)
 
 
 def test_anything_but_one_object_is_no_event(spark):
     # Deliberately corrupted messages, made up for this test.
     broken = [None, "", "17", "null", "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": "a", "quantity": "x", "price"', "{'id': 'a'}"]
     broken += ['{"id": "a"} junk', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": "a"}]', '{"id": "a", "price": NaN}']
-    assert_maps(spark, lambda value: events.parse_event(value, FIELDS), "string", dict.fromkeys(broken))
+    assert_adds(spark, lambda rows: with_event(rows, "value", FIELDS), "string", dict.fromkeys(broken))
 
 
 def test_a_file_of_events_is_valid_only_as_a_whole(spark):
@@ -118,4 +124,4 @@ def test_a_file_of_events_is_valid_only_as_a_whole(spark):
     }
     # Deliberately corrupted files, made up for this test.
     broken = ["", "null", '[{"id": "a"}, 3]', '[{"id": "a"}, null]', '[[{"id": "a"}]]', '[{"id": "a"}', '[{"id": "a"}] x', "{},{}"]
-    assert_maps(spark, lambda value: events.parse_events(value, FIELDS), "string", cases | dict.fromkeys(broken))
+    assert_adds(spark, lambda rows: with_events(rows, "value", FIELDS), "string", cases | dict.fromkeys(broken))

@@ -83,10 +83,12 @@ def test_the_layers_can_be_built_before_any_message_came(lake):
 def test_a_correction_moves_an_order_to_its_new_date_once(lake, bronze):
     merge_new_orders(bronze(sale("moved", transaction_timestamp="1970-01-01T00:00:00"), sale("kept")), lake.silver)
     amended = bronze(sale("moved", ingestion_timestamp=NOON + timedelta(1)), sale("kept", quantity=9), sale("new"))
-    assert tuples(apply_corrections(amended, lake.silver)) == [("moved", "updated"), ("new", "inserted")]
+    corrections = apply_corrections(amended, lake.silver)
+    assert (tuples(corrections.updated), corrections.inserted) == ([("moved",)], 1)
     assert tuples(lake.silver.read(), "order_id", "transaction_date", "quantity") == [(name, TODAY, 2) for name in ("kept", "moved", "new")]
     written = sorted(lake.silver.read().inputFiles())
-    assert apply_corrections(amended, lake.silver).isEmpty()
+    again = apply_corrections(amended, lake.silver)
+    assert (tuples(again.updated), again.inserted) == ([], 0)
     assert sorted(lake.silver.read().inputFiles()) == written
 
 

@@ -12,14 +12,14 @@ from tests.support import NOON, assert_same_rows, bronze_rows, frame, run_sql, s
 from tillhouse.models.categories import held_out_accuracy, predict_categories
 from tillhouse.models.outliers import OrderProfiles, order_features
 from tillhouse.models.peer_groups import peer_groups
-from tillhouse.plans import estimates
+from tillhouse.plans import models
 from tillhouse.plans.sql import with_layers
 from tillhouse.schemas import BRONZE, PRODUCT_LIST
 from tillhouse.sources.scratch import materialize
 
 
 def test_forecast_equals_a_general_least_squares_fit(spark, large_or_awkward):
-    history = estimates.INGESTED_DAYS
+    history = models.INGESTED_DAYS
     select = f"""
         SELECT store_id, list(transaction_date - DATE '{history.first}'), list(amount::DOUBLE) FROM store_sales
         WHERE transaction_date BETWEEN '{history.first}' AND '{history.last}' GROUP BY ALL"""
@@ -29,7 +29,7 @@ def test_forecast_equals_a_general_least_squares_fit(spark, large_or_awkward):
         fit = np.linalg.lstsq(design[: history.days], np.bincount(sale_days, amounts, history.days))[0]
         ahead = range(history.days, len(days))
         expected += [(store, history.first + timedelta(day), float(design[day] @ fit), float(fit[-1])) for day in ahead]
-    assert_same_rows(estimates.store_revenue_forecast(spark, large_or_awkward).collect(), expected)
+    assert_same_rows(models.store_revenue_forecast(spark, large_or_awkward).collect(), expected)
 
 
 def assert_settled_groups(groups, orders: list[tuple[str, str]]) -> None:
@@ -50,9 +50,9 @@ def assert_settled_groups(groups, orders: list[tuple[str, str]]) -> None:
 
 def test_peer_groups_are_settled_and_repeatable(spark, large_or_awkward):
     _, orders = run_sql(with_layers("SELECT store_id, category FROM sales WHERE store_id IS NOT NULL"), large_or_awkward)
-    groups = estimates.store_mix_clusters(spark, large_or_awkward)
+    groups = models.store_mix_clusters(spark, large_or_awkward)
     assert_settled_groups(groups, orders)
-    assert_same_rows(estimates.store_mix_clusters(spark, large_or_awkward).collect(), groups.collect())
+    assert_same_rows(models.store_mix_clusters(spark, large_or_awkward).collect(), groups.collect())
 
 
 @pytest.mark.parametrize("baskets", [["a"], ["a", "aa", "b"], ["ab", "ac", "ad", "ae", "ae", "ae"]], ids=str)
@@ -63,7 +63,7 @@ def test_peer_groups_with_few_mixes_or_mixes_that_differ_only_in_rare_categories
 
 
 def test_categories_of_held_out_products_are_mostly_right(spark):
-    predictions = estimates.category_fill_model(spark, shared_tables("sf0.1"))
+    predictions = models.category_fill_model(spark, shared_tables("sf0.1"))
     assert predictions.where("data_split = 'train'").count() >= 1000
     assert held_out_accuracy(predictions) >= 0.75
 
@@ -113,5 +113,5 @@ def test_planted_outliers_are_found_among_held_out_orders(spark):
 
 
 def test_every_order_gets_one_score(spark, large_or_awkward):
-    scores = estimates.order_outlier_model(spark, large_or_awkward).where("outlier_score BETWEEN 0 AND 1e6")
+    scores = models.order_outlier_model(spark, large_or_awkward).where("outlier_score BETWEEN 0 AND 1e6")
     assert_same_rows(scores.select("order_id").collect(), run_sql("SELECT DISTINCT order_id FROM bronze_transactions", large_or_awkward)[1])

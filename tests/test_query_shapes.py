@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_standing
 from tillhouse.plans.catalog import all_plans
 from tillhouse.reports import dashboard, views
-from tillhouse.reports.star import Star
+from tillhouse.reports.star import StoredStar
 from tillhouse.schemas import BRONZE
 from tillhouse.session import scoped_settings
 from tillhouse.sources.scratch import materialize
@@ -110,7 +110,7 @@ def test_date_filters_prune_the_stored_facts_partitions(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path))
     merge_new_orders(frame(spark, bronze_rows(sale("a")), BRONZE), lake.silver)
     build_gold(lake)
-    star = Star.stored(lake)
+    star = StoredStar.of(lake)
     kpis = dashboard.kpis(star, Period(date(2024, 3, 1), date(2024, 3, 31)))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 20240301[^\]]*<= 20240331", physical_plan(kpis))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 20240409", physical_plan(views.recent_transactions(star, NOON)))

@@ -9,19 +9,25 @@ import pytest
 
 from tests.odd_snapshot import odd_tables
 from tests.support import NOON, assert_same_rows, frame, tuples
-from tillhouse.cli import REPORTS
 from tillhouse.jobs.medallion import build_silver
 from tillhouse.layers.dates import Period
 from tillhouse.layers.gold import build_gold
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.reports import dashboard, trends
-from tillhouse.reports.star import DerivedStar, Star
+from tillhouse.reports import dashboard, trends, views
+from tillhouse.reports.star import DerivedStar, StoredStar
 from tillhouse.schemas import BRONZE, DIM_PRODUCT
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.publish import publish_star
 
 MARCH = Period(date(2024, 3, 1), date(2024, 3, 31))
 
+REPORTS = {
+    name: report
+    for module in (views, trends, dashboard)
+    for name, report in inspect.getmembers(module, inspect.isfunction)
+    if report.__module__ == module.__name__ and not name.startswith(("_", "register"))
+}
+
 
 @pytest.fixture(scope="module")
 def lake(spark, tmp_path_factory):
@@ -36,7 +42,7 @@ def lake(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def stored(lake):
-    return Star.stored(lake)
+    return StoredStar.of(lake)
 
 
 @pytest.fixture(scope="module")

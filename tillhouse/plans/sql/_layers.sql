@@ -88,6 +88,19 @@ merged_silver AS (
     UNION ALL BY NAME
     SELECT *, true AS inserted FROM silver ANTI JOIN silver_loaded USING (order_id)
 ),
+corrections AS (
+    SELECT newest.* EXCLUDE (lag_seconds, origin, arrival_no, arrival_count),
+           if(stored.order_id IS NULL, 'inserted', 'updated') AS change_kind
+    FROM cleaned AS newest LEFT JOIN silver_loaded AS stored ON stored.order_id = newest.order_id
+    WHERE origin = 'bronze' AND arrival_no = arrival_count
+      AND (stored.order_id IS NULL OR newest.ingestion_timestamp > stored.ingestion_timestamp)
+),
+corrected_silver AS (
+    SELECT * FROM corrections
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (processed_timestamp), 'unchanged' AS change_kind
+    FROM silver_loaded ANTI JOIN corrections USING (order_id)
+),
 sales AS (SELECT *, total_amount::DECIMAL(18, 2) AS amount FROM cleaned WHERE origin = 'bronze' AND arrival_no = 1),
 topic_sales AS (SELECT *, total_amount::DECIMAL(18, 2) AS amount FROM cleaned WHERE origin = 'topic' AND arrival_no = 1),
 dated_sales AS (SELECT * FROM sales WHERE year(transaction_date) BETWEEN 2020 AND 2030),
