@@ -11,11 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_parquet
 from tillhouse.schemas import DATE, INT, TEXT, SchemaError, extended, schema
 from tillhouse.session import scoped_settings
 from tillhouse.sources.scratch import materialized, shared_root
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, UnfinishedRewrite
 
 ROW = schema({"id": TEXT, "day": DATE, "value": INT})
 MONDAY, TUESDAY, FRIDAY = date(2024, 4, 1), date(2024, 4, 2), date(2024, 4, 5)
@@ -75,11 +75,21 @@ def test_the_next_writer_finishes_a_rewrite_that_stopped_halfway(spark, table, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_write", write_one_partition_and_stop)
         table.replace_rows(rows_of(spark, START[0]), rows_of(spark, ("a", TUESDAY, 7)))
+    with pytest.raises(UnfinishedRewrite):
+        table.read()
     table.append(rows_of(spark, ("e", TUESDAY, 5)))
     table.append(rows_of(spark, ("f", MONDAY, 6)))
     assert tuples(table.read()) == [("a", TUESDAY, 7), *START[1:], ("e", TUESDAY, 5), ("f", MONDAY, 6)]
 
 
+def test_the_files_of_a_killed_write_are_not_published_by_the_next(spark, table):
+    row = ("e", MONDAY, 5)
+    finished_task = Path(table.path, "_temporary", "0", "task_202404010000_0001_m_000000")
+    write_parquet(finished_task / f"day={MONDAY}" / "part-0.parquet", [dict(zip(ROW.names, row))], ROW)
+    assert table.insert_missing(rows_of(spark, row)) == 1
+    assert tuples(table.read()) == [*START, row]
+
+
 def test_a_refused_rewrite_changes_nothing(table):
     def refuse(old, new):
         raise ValueError(f"{old.count()} became {new.count()}")

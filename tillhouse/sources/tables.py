@@ -7,6 +7,7 @@ writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -34,6 +35,10 @@ _PUBLISHED = "_PUBLISHED"
 # A partition costs a file however small it is, so a small write is still worth spreading over cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# Tasks leave their files in a work folder named after this number, and a write ends by publishing all
+# that it finds there. Were it the usual 0, a write would also publish the files of a killed earlier one.
+_WORK_FOLDER_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class UnfinishedRewrite(RuntimeError):
     """A table is in the middle of a rewrite, so reading it now could miss or double rows."""
@@ -202,7 +207,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = True, only_given_partitions: bool = False) -> int:
         counter = Observation()
-        writer = self.arrange(rows, regroup, counter).write.mode(mode)
+        writer = self.arrange(rows, regroup, counter).write.mode(mode).option(_WORK_FOLDER_NUMBER, secrets.randbits(31))
         if self.partition_by:
             scope = "dynamic" if only_given_partitions else "static"
             writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
