@@ -10,7 +10,6 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.support import NOON, message, sale
-from tillhouse.schemas import STAGED_FIELDS
 
 CHOICES = {
     "product_id": ["P-1", "P-1", "P-1", "P-2", "P-3", "P-4", "p-1", " P-2", "", None],
@@ -28,13 +27,30 @@ CHOICES = {
     "customer_segment": ["regular", " Premium", None],
     "event_type": ["purchase", "return", "void", None],
 }
+STRANGE_TIMES = [
+    None,
+    "",
+    "n/a",
+    "2024-02-30T10:00:00",
+    "1970-01-01T01:00:00.5+05:30",
+    "2042-03-05T10:00:00",
+    "2024-03-10T02:30:00",
+]
+MESSAGE_QUIRKS = [{}, {}, {"_is_duplicate": True}, {"sales_channel": "web"}, {"quantity": "two"}, {"order_id": None}]
+STAGE_QUIRKS = [
+    {"quantity": " 3 "},
+    {"quantity": ""},
+    {"unit_price": "12,50"},
+    {"state": "x" * 10},
+    {"state": "x" * 11},
+    {"order_id": None},
+]
 
 
 def _time_text(rng: random.Random, sent: datetime) -> str | None:
     sold = sent - timedelta(seconds=rng.choice([0, 0.25, 300, 300.5, 301, 5400, 90_000, -4000]))
     readable = [sold.isoformat(), f"{sold}Z", f"{(sold + timedelta(minutes=330)).isoformat()}+05:30"]
-    strange = [None, "", "n/a", "2024-02-30T10:00:00", "1970-01-01T01:00:00.5+05:30", "2042-03-05T10:00:00", "2024-03-10T02:30:00"]
-    return rng.choice(readable if rng.random() < 0.85 else strange)
+    return rng.choice(readable if rng.random() < 0.85 else STRANGE_TIMES)
 
 
 def _event(rng: random.Random, sent: datetime, orders: int) -> dict:
@@ -54,7 +70,8 @@ def _bronze(rng: random.Random) -> list[dict]:
     for offset in rng.sample(range(900), 700):
         ingested = NOON - timedelta(days=rng.choice([0, 2, *range(50), rng.randrange(190)]), hours=rng.randrange(3))
         position = {"kafka_partition": rng.choice([0, 0, 1]), "kafka_offset": offset + rng.choice([0, 0, 5 * 10**9])}
-        stamps = {"kafka_timestamp": ingested, "ingestion_timestamp": ingested, "_is_duplicate": rng.choice(["true", "TRUE", None])}
+        stamps = {"kafka_timestamp": ingested - timedelta(minutes=offset % 7 * 15), "ingestion_timestamp": ingested}
+        stamps |= {"_is_duplicate": rng.choice(["true", "TRUE", None])}
         fixed = {"source_topic": "tills", "batch_id": "b", "source_system": "kafka", "row_hash": str(offset)}
         rows.append(_event(rng, ingested, 2000) | position | stamps | fixed)
     replays = [row | {"ingestion_timestamp": row["ingestion_timestamp"] + timedelta(1)} for row in rows[:20]]
@@ -67,16 +84,16 @@ def odd_messages(rng: random.Random) -> list[dict]:
     for offset in range(160):
         minute = rng.choice([rng.randrange(20) * 15, rng.randrange(8000)])
         event = _event(rng, NOON + timedelta(minutes=minute), 70)
-        event |= rng.choice([{}, {}, {"_is_duplicate": True}, {"sales_channel": "web"}, {"quantity": "two"}, {"order_id": None}])
+        event |= rng.choice(MESSAGE_QUIRKS)
         value = event if rng.random() < 0.9 else rng.choice([None, "", "17", "[]", json.dumps(event)[:60]])
         messages.append(message(offset, value, minute, rng.randrange(2), event["store_id"]))
     return _with_copies(rng, messages)
 
 
 def _typed_sales(rng: random.Random, count: int) -> list[dict]:
-    rows = []
+    rows, long_ago = [], NOON - timedelta(days=200, microseconds=120_000)
     for _ in range(count):
-        sold = rng.choice([None, datetime(1970, 1, 1), NOON, NOON - timedelta(days=200, microseconds=120_000), NOON - timedelta(2)])
+        sold = rng.choice([None, datetime(1970, 1, 1), NOON, long_ago, NOON - timedelta(2)])
         typed = {"transaction_timestamp": sold, "transaction_date": sold and sold.date()}
         rows.append(_event(rng, NOON, 60) | typed | {"ingestion_timestamp": NOON - timedelta(rng.choice([0, 20, 200]))})
     return rows
@@ -84,22 +101,22 @@ def _typed_sales(rng: random.Random, count: int) -> list[dict]:
 
 def _silver(rng: random.Random, known_orders: list[str]) -> list[dict]:
     filled = {"batch_id": "old", "row_hash": "old", "is_late_arrival": False, "processed_timestamp": NOON}
-    filled |= {name: value for name, value in sale(None).items() if name in ("product_name", "category", "quantity", "unit_price")}
+    filled |= {"product_name": "Kettle", "category": "Pantry", "quantity": 2, "unit_price": 5.0}
     filled |= {"total_amount": 7.5, "payment_method": "Cash", "customer_segment": "new"}
     order_ids = sorted({*known_orders, "only in silver"})
-    return [row | filled | {"order_id": order_id} for order_id, row in zip(order_ids, _typed_sales(rng, len(order_ids)))]
+    sales = _typed_sales(rng, len(order_ids))
+    return [row | filled | {"order_id": order_id} for order_id, row in zip(order_ids, sales)]
 
 
 def odd_stage_records(rng: random.Random) -> list[dict]:
     """Files that land up to three times, with records that fail in every way."""
-    faults = [{"quantity": " 3 "}, {"quantity": ""}, {"unit_price": "12,50"}, {"state": "x" * 10}, {"state": "x" * 11}, {"order_id": None}]
     records = [{"file_name": "all bad", "landed_at": NOON, "file_row": 1, "quantity": "two"}]
     for name in ("a", "A", "b", "c"):
         for days in rng.sample(range(5), rng.randrange(1, 4)):
             for number in range(1, rng.randrange(2, 15)):
-                event = _event(rng, NOON, 60)
-                fields = {field: None if event.get(field) is None else str(event[field]) for field in STAGED_FIELDS.names}
-                records.append(fields | rng.choice(faults) | {"file_name": name, "landed_at": NOON + timedelta(days), "file_row": number})
+                fields = {field: str(value) for field, value in _event(rng, NOON, 60).items() if value is not None}
+                origin = {"file_name": name, "landed_at": NOON + timedelta(days), "file_row": number}
+                records.append(fields | rng.choice(STAGE_QUIRKS) | origin)
     rng.shuffle(records)
     return records
 
@@ -112,9 +129,25 @@ def _exports(rng: random.Random) -> list[dict]:
 
 
 CSV_FILES = {
-    "products": ["product_id,product_name,category,unit_price", 'P-1,"Pan, 12""",Pantry,5.00', "", ',"", a\\b ,', "P-2,a,b,tbd"]
-    + ['P-2,a,b,"12,50"', "P-3,a,b", "P-3,a,b,1,extra", "P-4,a,b,-1", "P-4,a,b,-1"],
-    "stores": ["store_id,store_name,region,state,city", 'S-1,"The ""Corner""",Uplands,,Westbøl', ",,,,", "S-2,a,b,c", "S-2,a,b,c,d,"],
+    "products": [
+        "product_id,product_name,category,unit_price",
+        'P-1,"Pan, 12""",Pantry,5.00',
+        "",
+        ',"", a\\b ,',
+        "P-2,a,b,tbd",
+        'P-2,a,b,"12,50"',
+        "P-3,a,b",
+        "P-3,a,b,1,extra",
+        "P-4,a,b,-1",
+        "P-4,a,b,-1",
+    ],
+    "stores": [
+        "store_id,store_name,region,state,city",
+        'S-1,"The ""Corner""",Uplands,,Westbøl',
+        ",,,,",
+        "S-2,a,b,c",
+        "S-2,a,b,c,d,",
+    ],
 }
 
 
@@ -123,9 +156,14 @@ def _versions(rng: random.Random) -> list[dict]:
     for _ in range(30):
         start = date(2024, 2, 1) + timedelta(rng.randrange(8) * 7)
         end = rng.choice([None, start, start + timedelta(7), start + timedelta(30)])
-        values = {"product_name": rng.choice(["Kettle", None]), "category": "Pantry", "current_unit_price": rng.choice([5.0, 19.99, None])}
-        identity = {"product_key": rng.choice("abc"), "product_id": rng.choice(["P-1", "P-1", "P-2", "P-3", "P-9"])}
-        rows.append(identity | values | {"effective_from": start, "effective_to": end, "is_current": rng.random() < 0.4})
+        version = {
+            "product_name": rng.choice(["Kettle", None]),
+            "category": "Pantry",
+            "current_unit_price": rng.choice([5.0, 19.99, None]),
+            "product_key": rng.choice("abc"),
+            "product_id": rng.choice(["P-1", "P-1", "P-2", "P-3", "P-9"]),
+        }
+        rows.append(version | {"effective_from": start, "effective_to": end, "is_current": rng.random() < 0.4})
     return _with_copies(rng, rows)
 
 

@@ -90,7 +90,9 @@ def bronze_rows(*sales: Mapping) -> list[dict]:
     return [{**stamps, "kafka_offset": offset, **event} for offset, event in enumerate(sales)]
 
 
-def message(offset: int, value: Mapping | str | None, minute: float = 0, partition: int = 0, key: str | None = "S-1") -> dict:
+def message(
+    offset: int, value: Mapping | str | None, minute: float = 0, partition: int = 0, key: str | None = "S-1"
+) -> dict:
     """A topic message sent `minute` minutes after noon."""
     text = json.dumps(value) if isinstance(value, Mapping) else value
     return {

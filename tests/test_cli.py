@@ -8,18 +8,33 @@ import pytest
 
 from tests.support import message, sale, tuples, write_parquet
 from tillhouse.cli import main
+from tillhouse.cli.reports import REPORTS
 from tillhouse.schemas import STAGED_FIELDS, TOPIC_MESSAGE
 
 FIRST, SECOND = (f"0000000{number}-0000-4000-8000-000000000000" for number in (1, 2))
+STAGED = {"order_id": FIRST, "product_id": "P-1", "store_id": "S-1", "transaction_timestamp": "2024-04-10T12:00:00"}
+
+
+def command_line(spark, folder):
+    """Runs commands on tables under `folder`, with Silver kept apart from the others."""
+    places = ["--root", folder / "root", "--path", f"silver={folder / 'elsewhere'}"]
+    return lambda *arguments: main([str(argument) for argument in (*places, *arguments)], spark)
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def command(*arguments) -> int:
-        moved_silver = f"silver={tmp_path / 'elsewhere'}"
-        return main(["--root", str(tmp_path / "root"), "--path", moved_silver, *map(str, arguments)], spark)
+    return command_line(spark, tmp_path)
 
-    return command
+
+@pytest.fixture(scope="module")
+def run_on_built_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("built")
+    write_parquet(folder / "topic" / "1.parquet", [message(1, sale(FIRST)), message(3, "")], TOPIC_MESSAGE)
+    write_parquet(folder / "stage" / "1.parquet", [STAGED], STAGED_FIELDS)
+    run = command_line(spark, folder)
+    for command in (["all-layers", "--archive", folder / "topic"], ["load-stage", folder / "stage"], ["marts"]):
+        assert run(*command) == 0
+    return run
 
 
 def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
@@ -29,8 +44,9 @@ def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
     assert (tmp_path / "elsewhere" / "transaction_date=2024-04-10").exists()
     assert run("gate") == 0
 
-    write_parquet(topic / "2.parquet", [message(3, sale(SECOND, quantity=0)), message(4, sale(FIRST, quantity=7))], TOPIC_MESSAGE)
-    for command in (["ingest", "--archive", topic, "--once"], ["compact"], ["silver", "--since", "2024-01-01"], ["gold"]):
+    faulty, amended = message(3, sale(SECOND, quantity=0)), message(4, sale(FIRST, quantity=7))
+    write_parquet(topic / "2.parquet", [faulty, amended], TOPIC_MESSAGE)
+    for command in (["ingest", "--archive", topic, "--once"], ["compact"], ["silver"], ["gold"]):
         assert run(*command) == 0
     assert run("gate") == 1
 
@@ -39,26 +55,37 @@ def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
     assert run("sql", "SELECT day_name FROM v_daily_revenue WHERE year = :year", "--parameters", '{"year": 2024}') == 0
     assert "Wednesday" in capsys.readouterr().out
 
-    for command in (["correct"], ["quarantine"], ["product-history"], ["daily-revenue"], ["publish", "--database", "shop"]):
-        assert run(*command) == 0
+    assert run("silver", "--since", "2024-01-01") == 0
+    assert "bronze_rows=3, orders=2, inserted=0" in capsys.readouterr().out
+    for command in ("correct", "quarantine", "product-history", "daily-revenue"):
+        assert run(command) == 0
     assert run("stream", "health", "--archive", topic, "--once") == 0
+    assert run("publish", "--database", "shop") == 0
     assert spark.table("shop.fact_sales").count() == 2
+    assert tuples(spark.table("shop.v_daily_revenue"), "total_units_sold") == [(7,)]
 
 
 def test_from_landed_files_to_tested_marts(run, tmp_path, capsys):
-    record = {"order_id": FIRST, "product_id": "P-1", "store_id": "S-1", "transaction_timestamp": "2024-04-10T12:00:00"}
-    write_parquet(tmp_path / "stage" / "1.parquet", [record], STAGED_FIELDS)
+    write_parquet(tmp_path / "stage" / "1.parquet", [STAGED], STAGED_FIELDS)
     assert [run("load-stage", tmp_path / "stage"), run("marts"), run("check-marts")] == [0, 0, 0]
 
-    write_parquet(tmp_path / "stage" / "2.parquet", [record], STAGED_FIELDS)
+    write_parquet(tmp_path / "stage" / "2.parquet", [STAGED], STAGED_FIELDS)
     assert run("follow-stage", tmp_path / "stage", "--once") == 0
     assert run("refresh", "--retry-delay", 0) == 1
 
-    (tmp_path / "sales.json").write_text(json.dumps([sale(FIRST)]))
-    (tmp_path / "stores.csv").write_text("store_id,store_name,region,state,city\nS-1,Harbour,Lakeside,XQ,Eastwick\nS-2\n")
+    exports, stores = tmp_path / "sales.json", tmp_path / "stores.csv"
+    exports.write_text(json.dumps([sale(FIRST)]))
+    stores.write_text("store_id,store_name,region,state,city\nS-1,Harbour,Lakeside,XQ,Eastwick\nS-2\n")
     capsys.readouterr()
-    assert [run("load-exports", tmp_path / "sales.json"), run("load-list", tmp_path / "stores.csv", "--list", "stores")] == [0, 0]
-    assert capsys.readouterr().out.splitlines() == ["{'loaded': 1, 'unreadable_files': 0}", "{'loaded': 1, 'rejected': 1}"]
+    assert [run("load-exports", exports), run("load-list", stores, "--list", "stores")] == [0, 0]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["{'loaded': 1, 'unreadable_files': 0}", "{'loaded': 1, 'rejected': 1}"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_runs_on_the_stored_tables(run_on_built_tables, capsys, name):
+    assert run_on_built_tables("report", name, "--last-day", "2024-04-10") == 0
+    assert capsys.readouterr().out.startswith("+--")
 
 
 def test_a_plan_runs_by_name(spark, awkward, capsys):

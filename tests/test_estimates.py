@@ -42,7 +42,8 @@ def test_distincts_by_region_and_month(spark, large_or_awkward):
         SELECT region, date_trunc('month', ingestion_timestamp)::DATE, count(*),
                count(DISTINCT order_id), count(DISTINCT product_id), count(DISTINCT store_id)
         FROM bronze_transactions GROUP BY ALL"""
-    assert_counts_close(estimates.approx_region_month_distincts(spark, large_or_awkward), exact(large_or_awkward, select, 2))
+    estimated = estimates.approx_region_month_distincts(spark, large_or_awkward)
+    assert_counts_close(estimated, exact(large_or_awkward, select, 2))
 
 
 def test_trailing_products(spark, large_or_awkward):
@@ -55,7 +56,9 @@ def test_trailing_products(spark, large_or_awkward):
 
 
 def test_order_value_quantiles(spark, large_or_awkward):
-    select = "SELECT payment_method, year(transaction_date), month(transaction_date), list(amount::DOUBLE) FROM dated_sales GROUP BY ALL"
+    select = """
+        SELECT payment_method, year(transaction_date), month(transaction_date), list(amount::DOUBLE)
+        FROM dated_sales GROUP BY ALL"""
     estimated = estimates.approx_order_value_quantiles(spark, large_or_awkward)
     for (count, *guesses), (amounts,) in paired(estimated, exact(large_or_awkward, select, 3)):
         assert count == len(amounts)
@@ -74,9 +77,12 @@ def test_ingest_lag_quantiles(spark, large_or_awkward):
 
 def test_hot_keys(spark, large_or_awkward):
     select = """
-        SELECT unnest(['store_id', 'product_id']) AS name, unnest([store_id, product_id]) AS value, count(*) OVER () AS total
-        FROM bronze_transactions"""
-    truths = exact(large_or_awkward, f"SELECT name, value, total, count(*) FROM ({select}) WHERE value IS NOT NULL GROUP BY ALL", 2)
+        SELECT name, value, total, count(*) FROM (
+            SELECT unnest(['store_id', 'product_id']) AS name, unnest([store_id, product_id]) AS value,
+                   count(*) OVER () AS total
+            FROM bronze_transactions
+        ) WHERE value IS NOT NULL GROUP BY ALL"""
+    truths = exact(large_or_awkward, select, 2)
     listed = {row[:2]: row.approx_rows for row in estimates.approx_hot_keys(spark, large_or_awkward).collect()}
     assert set(listed) >= {key for key, (total, count) in truths.items() if count >= 0.005 * total}
     for key, guess in listed.items():
@@ -85,6 +91,6 @@ def test_hot_keys(spark, large_or_awkward):
 
 
 def test_hot_keys_stand_out_among_far_more_values_than_the_sketch_tracks(spark):
-    value = F.expr("CASE WHEN id % 1000 < 5 THEN 'just hot' WHEN id % 10000 BETWEEN 100 AND 138 THEN 'warm' ELSE string(id) END")
+    value = F.expr("if(id % 1000 < 5, 'just hot', if(id % 10000 BETWEEN 100 AND 138, 'warm', string(id)))")
     ((_, key, rows),) = hot_keys(spark.range(1_000_000, numPartitions=16).select(value.alias("key")), ["key"]).collect()
     assert key == "just hot" and abs(rows - 5000) <= 500

@@ -32,8 +32,9 @@ def sha(value: str) -> str:
 
 
 def test_only_real_iso_times_are_readable(spark):
-    unreadable = [None, "", "n/a", "10/04/2024 12:00", "2024-04-10", "2024-04-10T12:00", "2024-4-1T1:2:3", "2024-02-30T00:00:00"]
-    unreadable += ["2024-04-10T24:00:00", " 2024-04-10T12:00:00", "2024-04-10T12:00:00\n", "2024-04-10T12:00:00 UTC"]
+    unreadable = [None, "", "n/a", "10/04/2024 12:00", "2024-04-10", "2024-04-10T12:00", "2024-4-1T1:2:3"]
+    unreadable += ["2024-02-30T00:00:00", "2024-04-10T24:00:00"]
+    unreadable += [" 2024-04-10T12:00:00", "2024-04-10T12:00:00\n", "2024-04-10T12:00:00 UTC"]
     cases = {
         "2024-04-10T12:00:00": datetime(2024, 4, 10, 12),
         "2024-04-10 12:00:00.5Z": datetime(2024, 4, 10, 12, 0, 0, 500_000),
@@ -47,7 +48,12 @@ def test_only_real_iso_times_are_readable(spark):
 
 def test_seconds_are_cut_before_they_are_subtracted(spark):
     later = times.time_literal(datetime(1970, 1, 1, 0, 5, 0, 900_000))
-    cases = {datetime(1970, 1, 1): 300, datetime(1969, 12, 31, 23, 59, 59, 999_999): 301, datetime(1970, 1, 1, 1): -3300, None: None}
+    cases = {
+        datetime(1970, 1, 1): 300,
+        datetime(1969, 12, 31, 23, 59, 59, 999_999): 301,
+        datetime(1970, 1, 1, 1): -3300,
+        None: None,
+    }
     assert_maps(spark, lambda earlier: times.seconds_between(earlier, later), "timestamp_ntz", cases)
 
 
@@ -61,7 +67,8 @@ def test_hours_ignore_the_sessions_daylight_saving(spark):
 
 
 def test_zoned_times_become_utc(spark):
-    assert_maps(spark, times.as_utc, "timestamp", {datetime(2024, 11, 3, 6, 30, tzinfo=UTC): datetime(2024, 11, 3, 6, 30)})
+    clock = datetime(2024, 11, 3, 6, 30)
+    assert_maps(spark, times.as_utc, "timestamp", {clock.replace(tzinfo=UTC): clock})
     ahead = datetime(2024, 1, 1, tzinfo=timezone(timedelta(hours=2)))
     assert spark.range(1).select(times.time_literal(ahead)).first()[0] == datetime(2023, 12, 31, 22)
 
@@ -79,14 +86,17 @@ def test_numbers_are_read_strictly(spark):
 
 
 def test_number_text_is_short_and_has_no_exponent(spark):
-    cases = {5.0: "5.0", 19.99: "19.99", 0.0: "0.0", -3.1: "-3.1", 1e7: "10000000.0", 12345678.9: "12345678.9", 0.0001: "0.0001"}
+    cases = {5.0: "5.0", 19.99: "19.99", 0.0: "0.0", -3.1: "-3.1"}
+    cases |= {1e7: "10000000.0", 12345678.9: "12345678.9", 0.0001: "0.0001"}
     assert_maps(spark, text.number_text, "double", cases)
 
 
 def test_text_loses_only_outer_spaces(spark):
-    assert_maps(spark, text.title_cased, "string", {" home & GARDEN ": "Home & Garden", "PET-CARE\t": "Pet-care\t", "  ": ""})
+    titles = {" home & GARDEN ": "Home & Garden", "PET-CARE\t": "Pet-care\t", "  ": ""}
+    assert_maps(spark, text.title_cased, "string", titles)
     assert_maps(spark, text.lower_cased, "string", {"  Credit_Card  ": "credit_card", "CASH\xa0": "cash\xa0"})
-    assert_maps(spark, lambda value: text.trimmed_or(value, "x"), "string", {" a ": "a", "  ": "x", None: "x", "\t": "\t"})
+    defaulted = {" a ": "a", "  ": "x", None: "x", "\t": "\t"}
+    assert_maps(spark, lambda value: text.trimmed_or(value, "x"), "string", defaulted)
 
 
 def test_keys_treat_missing_parts_as_documented(spark):
@@ -94,7 +104,8 @@ def test_keys_treat_missing_parts_as_documented(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 120_000)
     cases = {moment: sha("a||2024-03-10 02:30:00.12"), None: sha("a")}
     assert_maps(spark, lambda time: keys.joined_key(F.lit("a"), time), "timestamp_ntz", cases)
-    assert_maps(spark, lambda time: keys.surrogate_key(F.lit("a"), time), "timestamp_ntz", cases | {None: sha("a||__NULL__")})
+    cases[None] = sha("a||__NULL__")
+    assert_maps(spark, lambda time: keys.surrogate_key(F.lit("a"), time), "timestamp_ntz", cases)
     assert_maps(spark, keys.date_key, "date", {date(2024, 6, 15): 20240615, date(2024, 12, 31): 20241231, None: None})
 
 
@@ -111,8 +122,9 @@ def test_a_wrong_type_nulls_only_its_own_field(spark):
 
 def test_anything_but_one_object_is_no_event(spark):
     # Deliberately corrupted messages, made up for this test.
-    broken = [None, "", "17", "null", "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": "a", "quantity": "x", "price"', "{'id': 'a'}"]
-    broken += ['{"id": "a"} junk', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": "a"}]', '{"id": "a", "price": NaN}']
+    broken = [None, "", "17", "null", "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": "a", "quantity": "x", "price"']
+    broken += ['{"id": "a"} junk', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": "a"}]']
+    broken += ["{'id': 'a'}", '{"id": "a", "price": NaN}']
     assert_adds(spark, lambda rows: with_event(rows, "value", FIELDS), "string", dict.fromkeys(broken))
 
 
@@ -123,5 +135,6 @@ def test_a_file_of_events_is_valid_only_as_a_whole(spark):
         "[]": [],
     }
     # Deliberately corrupted files, made up for this test.
-    broken = ["", "null", '[{"id": "a"}, 3]', '[{"id": "a"}, null]', '[[{"id": "a"}]]', '[{"id": "a"}', '[{"id": "a"}] x', "{},{}"]
+    broken = ["", "null", '[{"id": "a"}, 3]', '[{"id": "a"}, null]', '[[{"id": "a"}]]']
+    broken += ['[{"id": "a"}', '[{"id": "a"}] x', "{},{}"]
     assert_adds(spark, lambda rows: with_events(rows, "value", FIELDS), "string", cases | dict.fromkeys(broken))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import dataclasses
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, bronze_rows, frame, sale, tuples
 from tillhouse.functions.times import month_start
-from tillhouse.jobs.medallion import build_silver
+from tillhouse.jobs.medallion import build_silver, correct_layers
 from tillhouse.layers.bronze import ingested_since
 from tillhouse.layers.compaction import compact_bronze, file_counts
-from tillhouse.layers.gold import build_gold, refresh_daily_revenue
+from tillhouse.layers.gold import build_gold, refresh_daily_revenue, refresh_stores
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.silver import MergeReport, apply_corrections, merge_new_orders, silver_orders
-from tillhouse.schemas import BRONZE, TEXT, extended
+from tillhouse.layers.silver import MergeReport, apply_corrections, catch_up, merge_new_orders, silver_orders
+from tillhouse.schemas import BRONZE, TEXT
+from tillhouse.sources.tables import Table
 
 TODAY, TOMORROW = NOON.date(), NOON.date() + timedelta(1)
+NEXT_MORNING = f"{TOMORROW}T09:00:00"
+EVENING = NOON + timedelta(hours=6)
 
 
 @pytest.fixture
@@ -32,6 +35,12 @@ def bronze(spark):
     return lambda *sales: frame(spark, bronze_rows(*sales), BRONZE)
 
 
+@pytest.fixture
+def stored(bronze):
+    """Bronze rows as the ingest writes them."""
+    return lambda *sales: bronze(*sales).withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
+
+
 def test_the_first_arrival_wins_by_time_then_partition_then_offset(bronze):
     rows = bronze(
         sale("a", quantity=1, ingestion_timestamp=NOON + timedelta(microseconds=1)),
@@ -57,15 +66,15 @@ def test_missing_values_get_defaults_and_lateness_starts_after_five_minutes(bron
 
 
 def test_reruns_add_only_what_is_new_to_silver_products_and_gold(lake, bronze):
-    first = [sale("a"), sale("a"), sale("b", store_id=None, transaction_timestamp="n/a")]
-    assert build_silver(bronze(*first), lake, TODAY) == MergeReport(bronze_rows=3, orders=2, inserted=2)
+    first = bronze(sale("a"), sale("a"), sale("b", store_id=None, transaction_timestamp="n/a"))
+    assert build_silver(lake, TODAY, first) == MergeReport(bronze_rows=3, orders=2, inserted=2, ingested_until=NOON)
     assert build_gold(lake) == {"fact_sales": 2, "dim_store": 1, "dim_date": 4018}
     assert Path(lake.silver.path, f"transaction_date={TODAY}").exists()
     assert Path(lake.fact_sales.path, "date_key=20240410").exists()
 
-    second = bronze(sale("a", quantity=9), sale("c", unit_price=6.0, store_name="Quay", transaction_timestamp=f"{TOMORROW}T09:00:00"))
+    dearer = sale("c", unit_price=6.0, store_name="Quay", transaction_timestamp=NEXT_MORNING)
     for inserted in (1, 0):
-        assert build_silver(second, lake, TOMORROW) == MergeReport(bronze_rows=2, orders=2, inserted=inserted)
+        assert build_silver(lake, TOMORROW, bronze(sale("a", quantity=9), dearer)) == MergeReport(2, 2, inserted, NOON)
         assert build_gold(lake)["fact_sales"] == 3
     assert tuples(lake.fact_sales.read(), "order_id", "quantity") == [("a", 2), ("b", 2), ("c", 2)]
     assert tuples(lake.dim_store.read(), "store_name") == [("Quay",)]
@@ -76,40 +85,105 @@ def test_reruns_add_only_what_is_new_to_silver_products_and_gold(lake, bronze):
 
 
 def test_the_layers_can_be_built_before_any_message_came(lake):
-    assert build_silver(lake.bronze.read(), lake, TODAY) == MergeReport(0, 0, 0)
+    assert build_silver(lake, TODAY) == MergeReport(0, 0, 0, None)
     assert build_gold(lake) == {"fact_sales": 0, "dim_store": 0, "dim_date": 4018}
 
 
+def test_catching_up_reads_only_the_last_merged_batch_and_later_ones(lake, stored):
+    lake.bronze.append(stored(sale("early", ingestion_timestamp=NOON - timedelta(seconds=30)), sale("first half")))
+    assert catch_up(lake) == MergeReport(bronze_rows=2, orders=2, inserted=2, ingested_until=NOON)
+
+    lake.bronze.append(stored(sale("second half"), sale("early", quantity=9, ingestion_timestamp=EVENING)))
+    assert catch_up(lake) == MergeReport(bronze_rows=3, orders=3, inserted=1, ingested_until=EVENING)
+    assert catch_up(lake) == MergeReport(bronze_rows=1, orders=1, inserted=0, ingested_until=EVENING)
+    assert tuples(lake.silver.read(), "order_id", "quantity") == [("early", 2), ("first half", 2), ("second half", 2)]
+
+
+def test_neither_a_failed_merge_nor_a_future_row_makes_catching_up_skip_orders(lake, stored, monkeypatch):
+    append = Table.append
+
+    def append_some_and_stop(table, rows):
+        append(table, rows.where("order_id = 'late'"))
+        raise ConnectionError("stopped for the test")
+
+    ahead = sale("ahead", ingestion_timestamp=datetime(2999, 1, 1))
+    lake.bronze.append(stored(sale("early"), sale("late", ingestion_timestamp=EVENING), ahead))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", append_some_and_stop)
+        catch_up(lake)
+    assert catch_up(lake) == MergeReport(bronze_rows=3, orders=3, inserted=2, ingested_until=EVENING)
+
+
+def test_files_written_before_a_time_are_not_opened_for_rows_since_then(lake, stored):
+    lake.bronze.append(stored(sale("a")))
+    # A deliberately unreadable file, made up for this test: opening it would fail.
+    old_file = Path(lake.bronze.path, "ingestion_month=2024-04-01", "old.parquet")
+    old_file.write_text("not Parquet")
+    os.utime(old_file, (0, 0))
+    assert tuples(ingested_since(lake.bronze, NOON), "order_id") == [("a",)]
+
+
+def test_each_store_goes_by_its_own_last_day_or_else_its_undated_sales(lake, bronze):
+    sales = bronze(
+        sale("a", store_name="Old"),
+        sale("b", store_name="New", transaction_timestamp=NEXT_MORNING),
+        sale("c", store_name="Undated", transaction_timestamp=None),
+        sale("d", store_id="S-2", store_name="Closed", transaction_timestamp="2023-01-01T09:00:00"),
+        sale("e", store_id="S-3", store_name="No clock", transaction_timestamp=None),
+    )
+    merge_new_orders(sales, lake.silver)
+    assert refresh_stores(lake) == 3
+    assert tuples(lake.dim_store.read(), "store_name") == [("Closed",), ("New",), ("No clock",)]
+
+
 def test_a_correction_moves_an_order_to_its_new_date_once(lake, bronze):
     merge_new_orders(bronze(sale("moved", transaction_timestamp="1970-01-01T00:00:00"), sale("kept")), lake.silver)
-    amended = bronze(sale("moved", ingestion_timestamp=NOON + timedelta(1)), sale("kept", quantity=9), sale("new"))
+    amended = bronze(sale("moved", ingestion_timestamp=EVENING), sale("kept", quantity=9), sale("new"))
     corrections = apply_corrections(amended, lake.silver)
     assert (tuples(corrections.updated), corrections.inserted) == ([("moved",)], 1)
-    assert tuples(lake.silver.read(), "order_id", "transaction_date", "quantity") == [(name, TODAY, 2) for name in ("kept", "moved", "new")]
+    orders = tuples(lake.silver.read(), "order_id", "transaction_date", "quantity")
+    assert orders == [(name, TODAY, 2) for name in ("kept", "moved", "new")]
+
     written = sorted(lake.silver.read().inputFiles())
     again = apply_corrections(amended, lake.silver)
     assert (tuples(again.updated), again.inserted) == ([], 0)
     assert sorted(lake.silver.read().inputFiles()) == written
 
 
+def test_the_fact_follows_corrections_and_keeps_its_other_days(lake, bronze):
+    untouched = sale("untouched", transaction_timestamp=NEXT_MORNING)
+    merge_new_orders(bronze(sale("dearer"), sale("dated", transaction_timestamp=None), untouched), lake.silver)
+    build_gold(lake)
+    files = lake.fact_sales.read([20240411]).inputFiles()
+
+    later = {"ingestion_timestamp": EVENING}
+    amended = bronze(sale("dearer", total_amount=12.0, **later), sale("dated", **later))
+    assert correct_layers(amended, lake) == {"updated_orders": 2, "inserted_orders": 0, "rebuilt_fact_days": 2}
+    assert correct_layers(amended, lake) == {"updated_orders": 0, "inserted_orders": 0, "rebuilt_fact_days": 0}
+    assert tuples(lake.fact_sales.read(), "order_id", "date_key", "total_amount") == [
+        ("dated", 20240410, 10.0),
+        ("dearer", 20240410, 12.0),
+        ("untouched", 20240411, 10.0),
+    ]
+    assert lake.fact_sales.read([20240411]).inputFiles() == files
+
+
 def test_daily_revenue_rewrites_only_the_days_of_new_orders(lake, bronze):
-    old = silver_orders(bronze(sale("a"), sale("b", transaction_timestamp=f"{TOMORROW}T09:00:00")))
+    old = silver_orders(bronze(sale("a"), sale("b", transaction_timestamp=NEXT_MORNING)))
     new = silver_orders(bronze(sale("c"), sale("d", store_id="S-2"), sale("e", transaction_timestamp=None)))
     refresh_daily_revenue(old, lake.daily_revenue)
     untouched = lake.daily_revenue.read([TOMORROW]).inputFiles()
-    assert [refresh_daily_revenue(old.union(new), lake.daily_revenue, orders) for orders in (new, new, new.limit(0))] == [1, 1, 0]
+    for orders, days in ((new, 1), (new, 1), (new.limit(0), 0)):
+        assert refresh_daily_revenue(old.union(new), lake.daily_revenue, orders) == days
     assert tuples(lake.daily_revenue.read().drop("refreshed_at")) == [(TODAY, 3, 30.0, 2), (TOMORROW, 1, 10.0, 1)]
     assert lake.daily_revenue.read([TOMORROW]).inputFiles() == untouched
 
 
-def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_months(lake, bronze):
-    def stored(*sales):
-        return bronze(*sales).withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
-
+def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_months(lake, stored):
     march, april = date(2024, 3, 1), date(2024, 4, 1)
     lake.bronze.append(stored(sale("a"), sale("old", ingestion_timestamp=datetime(2024, 3, 31, 23, 59))))
     lake.bronze.append(stored(sale("a")))
-    widened = dataclasses.replace(lake.bronze, schema=extended(lake.bronze.schema, sales_channel=TEXT))
+    widened = lake.bronze.with_columns(sales_channel=TEXT)
     widened.append(stored(sale("b")).withColumn("sales_channel", F.lit("web")))
     before = tuples(widened.read())
 
@@ -117,4 +191,4 @@ def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_months(lake,
     assert tuples(widened.read()) == before
     assert tuples(file_counts(lake.bronze), "ingestion_month", "files") == [(march, 1), (april, 1)]
     assert compact_bronze(lake.bronze) == []
-    assert ingested_since(lake.bronze.read(), NOON).count() == 3
+    assert ingested_since(lake.bronze, NOON).count() == 3

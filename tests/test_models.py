@@ -14,7 +14,7 @@ from tillhouse.models.outliers import OrderProfiles, order_features
 from tillhouse.models.peer_groups import peer_groups
 from tillhouse.plans import models
 from tillhouse.plans.sql import with_layers
-from tillhouse.schemas import BRONZE, PRODUCT_LIST
+from tillhouse.schemas import BRONZE, PRODUCT_LIST, SILVER
 from tillhouse.sources.scratch import materialize
 
 
@@ -49,7 +49,8 @@ def assert_settled_groups(groups, orders: list[tuple[str, str]]) -> None:
 
 
 def test_peer_groups_are_settled_and_repeatable(spark, large_or_awkward):
-    _, orders = run_sql(with_layers("SELECT store_id, category FROM sales WHERE store_id IS NOT NULL"), large_or_awkward)
+    select = "SELECT store_id, category FROM sales WHERE store_id IS NOT NULL"
+    _, orders = run_sql(with_layers(select), large_or_awkward)
     groups = models.store_mix_clusters(spark, large_or_awkward)
     assert_settled_groups(groups, orders)
     assert_same_rows(models.store_mix_clusters(spark, large_or_awkward).collect(), groups.collect())
@@ -58,7 +59,7 @@ def test_peer_groups_are_settled_and_repeatable(spark, large_or_awkward):
 @pytest.mark.parametrize("baskets", [["a"], ["a", "aa", "b"], ["ab", "ac", "ad", "ae", "ae", "ae"]], ids=str)
 def test_peer_groups_with_few_mixes_or_mixes_that_differ_only_in_rare_categories(spark, baskets):
     orders = [(f"S-{number}", category) for number, basket in enumerate(baskets) for category in basket]
-    silver = frame(spark, ({"store_id": store, "category": category} for store, category in orders), "store_id string, category string")
+    silver = frame(spark, ({"store_id": store, "category": category} for store, category in orders), SILVER)
     assert_settled_groups(peer_groups(silver, seed_categories=1), orders)
 
 
@@ -73,8 +74,10 @@ def test_categories_are_learned_from_training_names_only(spark):
         catalog = frame(spark, (dict(zip(PRODUCT_LIST.names, product)) for product in products), PRODUCT_LIST)
         return tuples(predict_categories(catalog).drop("product_name"))
 
-    training = [("1", "Große Kanne", " pantry "), ("1", "Große Kanne", "Zoo"), ("2", "Boot", "Footwear"), ("3", "Clog", "Footwear")]
-    others = [("8", "Lamp", "Lighting"), ("4", " GROSSE ", " "), ("5", "", None), (None, "Boot", "Zoo"), ("6", None, "Zoo")]
+    training = [("1", "Große Kanne", " pantry "), ("1", "Große Kanne", "Zoo")]
+    training += [("2", "Boot", "Footwear"), ("3", "Clog", "Footwear")]
+    others = [("8", "Lamp", "Lighting"), ("4", " GROSSE ", " "), ("5", "", None)]
+    others += [(None, "Boot", "Zoo"), ("6", None, "Zoo")]
     assert predictions(*training, *others) == [
         ("1", "Pantry", "train", "Pantry"),
         ("2", "Footwear", "train", "Footwear"),
@@ -91,15 +94,17 @@ def test_planted_outliers_are_found_among_held_out_orders(spark):
 
     def order(name, product="cheap", hour=None, **changes):
         sold = NOON.replace(hour=rng.randrange(9, 19) if hour is None else hour)
-        usual = {"unit_price": {"cheap": 3, "dear": 400}[product] * rng.choice([1, 1, 0.8]), "quantity": rng.randrange(1, 6)}
-        return sale(name, product_id=product, transaction_timestamp=sold.isoformat(), kafka_timestamp=sold) | usual | changes
+        price = {"cheap": 3, "dear": 400}[product] * rng.choice([1, 1, 0.8])
+        usual = sale(name, product_id=product, unit_price=price, quantity=rng.randrange(1, 6))
+        return usual | {"transaction_timestamp": sold.isoformat(), "kafka_timestamp": sold} | changes
 
     def features(orders):
         return materialize(order_features(frame(spark, bronze_rows(*orders), BRONZE)))
 
     history = [order(f"old {number}", rng.choice(["cheap", "dear"])) for number in range(3000)]
     ordinary = [order(f"new {number}", rng.choice(["cheap", "dear"])) for number in range(200)]
-    ordinary += [{"order_id": "empty"}, order("return", event_type="return", quantity=-2), order("novel", product_id="P-7", store_id="S-7")]
+    ordinary += [{"order_id": "empty"}, order("return", event_type="return", quantity=-2)]
+    ordinary += [order("novel", product_id="P-7", store_id="S-7")]
     planted = {
         "price": [order("dear price on cheap", unit_price=400.0), order("negative", "dear", unit_price=-400.0)],
         "quantity": [order("pallet", quantity=5000)],
@@ -114,4 +119,5 @@ def test_planted_outliers_are_found_among_held_out_orders(spark):
 
 def test_every_order_gets_one_score(spark, large_or_awkward):
     scores = models.order_outlier_model(spark, large_or_awkward).where("outlier_score BETWEEN 0 AND 1e6")
-    assert_same_rows(scores.select("order_id").collect(), run_sql("SELECT DISTINCT order_id FROM bronze_transactions", large_or_awkward)[1])
+    _, order_ids = run_sql("SELECT DISTINCT order_id FROM bronze_transactions", large_or_awkward)
+    assert_same_rows(scores.select("order_id").collect(), order_ids)

@@ -37,8 +37,8 @@ def random_versions(rng: random.Random) -> list[dict]:
     for _ in range(200):
         start = rng.randrange(30)
         end = None if rng.random() < 0.15 else start + rng.randrange(-2, 12)
-        version = {"id": skewed_key(rng), "tag": rng.choice("abcdef"), "effective_from": day(start), "effective_to": day(end)}
-        versions += [version | {"is_current": end is None}] * rng.choice([1, 1, 2])
+        validity = {"effective_from": day(start), "effective_to": day(end), "is_current": end is None}
+        versions += [{"id": skewed_key(rng), "tag": rng.choice("abcdef"), **validity}] * rng.choice([1, 1, 2])
     return versions
 
 
@@ -47,14 +47,16 @@ def test_standing_counts_greater_and_equal_rows(spark):
     values = [500 if rng.random() < 0.3 else int(rng.gauss(0, 1) * 10 ** rng.randrange(8)) for _ in range(600)]
     values += [2**62, 2**62 + 1, -(2**62), *range(100_000, 100_020)]
     rows = frame(spark, ({"value": value} for value in [*values, None]), "value long")
-    expected = [(value, sum(other > value for other in values), values.count(value), len(values) + 1) for value in values]
-    assert_same_rows(with_standing(rows, "value").collect(), [*expected, (None, len(values), 1, len(values) + 1)])
+    population = len(values) + 1
+    expected = [(value, sum(other > value for other in values), values.count(value), population) for value in values]
+    assert_same_rows(with_standing(rows, "value").collect(), [*expected, (None, len(values), 1, population)])
 
 
 def test_tiles_agree_with_ntile(spark):
-    rows = frame(spark, ({"size": size, "place": place} for size in range(1, 14) for place in range(size)), "size long, place long")
+    places = ({"size": size, "place": place} for size in range(1, 14) for place in range(size))
     builtin = F.ntile(4).over(Window.partitionBy("size").orderBy("place"))
-    assert all(ours == theirs for ours, theirs in rows.select(tile(F.col("place"), F.col("size"), 4), builtin).collect())
+    tiles = frame(spark, places, "size long, place long").select(tile(F.col("place"), F.col("size"), 4), builtin)
+    assert all(ours == theirs for ours, theirs in tiles.collect())
 
 
 def test_gaps_are_found_within_and_between_blocks(spark):
@@ -82,17 +84,20 @@ def test_spells_join_nested_and_nearby_spans(spark):
 
     spans = [(0, 100), (10, 20), (130, 130), (160.001, 170), (160.001, 170)]
     rows = ({"id": "a", "first_seen": at(first), "last_seen": at(last), "n": 1} for first, last in spans)
-    merged = merge_spells(frame(spark, rows, "id string, first_seen timestamp_ntz, last_seen timestamp_ntz, n long"), "id", "n", 1800)
+    columns = "id string, first_seen timestamp_ntz, last_seen timestamp_ntz, n long"
+    merged = merge_spells(frame(spark, rows, columns), "id", "n", max_pause_seconds=1800)
     assert tuples(merged) == [("a", at(0), at(130), 3), ("a", at(160.001), at(170), 2)]
 
 
 @pytest.mark.parametrize("seed", [3, 4])
 def test_as_of_join_picks_the_latest_valid_version(spark, seed):
     versions = random_versions(random.Random(seed))
-    probes = [{"id": key, "on": day(number)} for key in {None, "new", *(v["id"] for v in versions)} for number in [None, *range(-1, 45)]]
+    keys = {None, "new", *(version["id"] for version in versions)}
+    probes = [{"id": key, "on": day(number)} for key in keys for number in [None, *range(-1, 45)]]
 
     def winner(key, on):
-        valid = [v for v in versions if v["id"] == key and on and v["effective_from"] <= on < (v["effective_to"] or date.max)]
+        own = [v for v in versions if v["id"] == key]
+        valid = [v for v in own if on and v["effective_from"] <= on < (v["effective_to"] or date.max)]
         return max(((v["effective_from"], v["tag"]) for v in valid), default=(None, None))
 
     timeline = validity_timeline(frame(spark, versions, VERSIONS), "id", "effective_from", "effective_to", ["tag"])
@@ -108,7 +113,8 @@ def test_version_checks_compare_each_row_with_the_one_before(spark):
         spans = sorted((version["effective_from"], version["effective_to"] or date.max) for version in own)
         gaps = sum(start > end for (_, end), (start, _) in pairwise(spans))
         overlaps = sum(start < end for (_, end), (start, _) in pairwise(spans))
-        current, reused = sum(version["is_current"] for version in own), len(own) - len({version["tag"] for version in own})
+        current = sum(version["is_current"] for version in own)
+        reused = len(own) - len({version["tag"] for version in own})
         expected.append((key, len(own), current, reused, gaps, overlaps, (current, gaps, overlaps) == (1, 0, 0)))
     assert_same_rows(check_versions(frame(spark, versions, VERSIONS), "id", "tag").collect(), expected)
 
@@ -118,9 +124,11 @@ def test_merging_versions_closes_and_opens_in_one_step(spark):
         return {"id": key, "tag": tag, "effective_from": day(0), "is_current": True}
 
     stored = [current("same", "a"), current("changed", "a"), current("was null", None), current("unsold", "a")]
-    stored += [current("doubled", "a"), current("doubled", "b"), current("back", "a") | {"effective_to": day(1), "is_current": False}]
+    stored += [current("doubled", "a"), current("doubled", "b")]
+    stored += [current("back", "a") | {"effective_to": day(1), "is_current": False}]
     latest = {"same": "a", "changed": "b", "was null": "a", "doubled": "b", "back": "a", "new": "a"}
-    source = open_versions(frame(spark, ({"id": key, "tag": tag} for key, tag in latest.items()), "id string, tag string"), day(9))
+    values = frame(spark, ({"id": key, "tag": tag} for key, tag in latest.items()), "id string, tag string")
+    source = open_versions(values, day(9))
     merged = merge_versions(frame(spark, stored, VERSIONS), source, "id", ["tag"])
     assert tuples(merged) == [
         ("back", "a", day(0), day(1), False),
@@ -142,7 +150,8 @@ def test_merging_versions_closes_and_opens_in_one_step(spark):
 def test_trailing_baseline_matches_the_statistics_module(spark, sample):
     rng = random.Random(6)
     values = [10**13 + rng.randrange(5) for _ in range(20)]
-    rows = frame(spark, ({"place": place, "value": value} for place, value in enumerate(values)), "place int, value long")
+    numbered = ({"place": place, "value": value} for place, value in enumerate(values))
+    rows = frame(spark, numbered, "place int, value long")
     baseline = Baseline(F.col("sums"), sample)
     scored = rows.withColumn("sums", trailing_sums(F.col("value"), Window.orderBy("place"), 5)).where("place >= 2")
     spread = statistics.stdev if sample else statistics.pstdev

@@ -44,8 +44,9 @@ def test_each_kind_of_check_counts_its_offenders(spark, items):
     ]
     suite = {"items": [Check(**vars(check) | {"name": f"{number:02}"}) for number, (check, _) in enumerate(cases)]}
     codes = frame(spark, [{"code": "AB"}, {"code": "AB"}, {}], "code string")
-    results = tuples(run_suite(suite, {"items": items, "codes": codes}), "expectation", "element_count", "unexpected_count", "success")
-    assert [result[1:] for result in results] == [(7, offenders, offenders == 0) for _, offenders in cases]
+    results = run_suite(suite, {"items": items, "codes": codes})
+    outcomes = tuples(results, "expectation", "element_count", "unexpected_count", "success")
+    assert [outcome[1:] for outcome in outcomes] == [(7, offenders, offenders == 0) for _, offenders in cases]
 
 
 def test_an_empty_table_fails_only_its_row_count(spark):
@@ -58,9 +59,9 @@ def test_own_suites_are_read_from_json_and_validated(items, tmp_path):
     path = tmp_path / "own.json"
     path.write_text(json.dumps({"items": [{"expectation": "between", "column": "size", "max": 5}]}))
     assert tuples(failed_rows(items, load_suite(str(path))["items"])) == [("ab\n", 6, "between", "size")]
-    for faulty in ({"expectation": "between", "column": "size"}, {"expectation": "sorted", "column": "size"}, {"expectation": "not_null"}):
+    for faulty in (["between", "size"], ["sorted", "size"], ["not_null"]):
         with pytest.raises(ValueError, match="check"):
-            Check(**faulty)
+            Check(*faulty)
 
 
 def test_conformance_refuses_a_table_without_a_declared_column(items):
@@ -93,9 +94,10 @@ def test_the_gate_passes_clean_data_and_blocks_behind_the_first_failure(spark, t
         ([9, 11, 9, 50], []),
         ([9, 11, *[0] * 12, 9, 11, 50], []),
     ],
-    ids=["exactly two deviations", "exactly three", "skips empty days", "flat baseline", "short history", "stale history"],
+    ids=["exactly two", "exactly three", "skips empty days", "flat baseline", "short history", "stale history"],
 )
 def test_volume_anomalies(spark, counts, expected):
-    days = ({"transaction_date": RUN_DATE - timedelta(age)} for age, count in enumerate(reversed(counts)) for _ in range(count))
+    ages = (age for age, count in enumerate(reversed(counts)) for _ in range(count))
+    days = ({"transaction_date": RUN_DATE - timedelta(age)} for age in ages)
     anomalies = volume_anomalies(frame(spark, days, "transaction_date date"), RUN_DATE, lookback=4)
     assert tuples(anomalies.drop("sale_date")) == expected

@@ -65,7 +65,8 @@ def plan_as_run(rows: DataFrame) -> str:
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows share one key."""
-    return materialize(spark.range(120_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS load"))
+    numbers = spark.range(120_000, numPartitions=8)
+    return materialize(numbers.selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS load"))
 
 
 @pytest.mark.parametrize("name", SINGLE_PASS_PLANS)
@@ -77,13 +78,15 @@ def test_bronze_is_scanned_once_and_each_time_is_parsed_once(spark, awkward, nam
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward):
-    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(all_plans()["dash_hourly_volume"](spark, awkward)))
+    plan = physical_plan(all_plans()["dash_hourly_volume"](spark, awkward))
+    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     needed = {"order_id", "ingestion_timestamp", "kafka_partition", "kafka_offset", "transaction_timestamp"}
     assert set(re.findall(r"(\w+):", scanned)) == needed
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", physical_plan(last_per_key(skewed, ["key"], ["id"])))
+    plan = physical_plan(last_per_key(skewed, ["key"], ["id"]))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_a_lookup_is_broadcast_while_small_and_splits_the_hot_key_beyond(spark, skewed):

@@ -17,7 +17,7 @@ from tillhouse.reports import dashboard, trends, views
 from tillhouse.reports.star import DerivedStar, StoredStar
 from tillhouse.schemas import BRONZE, DIM_PRODUCT
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.publish import publish_star
+from tillhouse.warehouse.publish import publish_star, store_views
 
 MARCH = Period(date(2024, 3, 1), date(2024, 3, 31))
 
@@ -25,7 +25,7 @@ REPORTS = {
     name: report
     for module in (views, trends, dashboard)
     for name, report in inspect.getmembers(module, inspect.isfunction)
-    if report.__module__ == module.__name__ and not name.startswith(("_", "register"))
+    if report.__module__ == module.__name__ and not name.startswith(("_", "register", "standing"))
 }
 
 
@@ -34,7 +34,7 @@ def lake(spark, tmp_path_factory):
     """Its product dimension starts out with history and with doubled current rows."""
     tables, built = odd_tables(seed=3), Lakehouse(spark, str(tmp_path_factory.mktemp("lake")))
     built.dim_product.append(frame(spark, tables["product_versions"], DIM_PRODUCT))
-    build_silver(frame(spark, tables["bronze_transactions"], BRONZE), built, NOON.date())
+    build_silver(built, NOON.date(), frame(spark, tables["bronze_transactions"], BRONZE))
     built.dim_product.append(built.dim_product.read().where("is_current"))
     build_gold(built)
     return built
@@ -69,6 +69,21 @@ def test_lists_come_in_reading_order(derived):
     assert regions.collect() == tuples(regions)
 
 
+@pytest.mark.parametrize(
+    ("report", "columns", "falling"),
+    [
+        (trends.top_products_per_category, ["category", "category_rank"], False),
+        (trends.store_percentiles, ["total_revenue"], True),
+        (trends.region_monthly_growth, ["region", "year", "month"], False),
+        (trends.segment_quarterly, ["customer_segment", "year", "quarter"], False),
+        (trends.daily_count_flags, ["full_date"], True),
+    ],
+)
+def test_analyses_come_sorted(derived, report, columns, falling):
+    rows = report(derived).select(columns)
+    assert rows.collect() == tuples(rows)[:: -1 if falling else 1]
+
+
 def test_a_selection_without_sales_still_has_its_kpi_row(stored, derived):
     for star in (stored, derived):
         assert tuples(dashboard.kpis(star, MARCH, ["Nowhere"])) == [(0, None, None, None)]
@@ -92,3 +107,11 @@ def test_publishing_twice_accounts_for_every_sale_once(spark, stored, tmp_path):
         assert spark.sql(f"SELECT sum(total_orders) FROM {view}").first()[0] == accepted
     for view in ("v_daily_revenue", "v_revenue_by_region_month", "v_payment_analysis", "v_recent_transactions"):
         assert not spark.table(view).isEmpty()
+
+
+def test_stored_views_are_there_for_other_sessions(spark, stored, tmp_path):
+    published = publish_star(stored, "shared", str(tmp_path), NOON)
+    store_views(published, "shared", str(tmp_path), NOON)
+    other_session = spark.newSession()
+    for name, view in views.standing_views(published, NOON).items():
+        assert_same_rows(other_session.table(f"shared.{name}").collect(), view.collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,10 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.odd_snapshot import odd_tables
 from tests.support import NOON, assert_matches_sql, frame, message, sale, tuples, write_parquet, write_snapshot
+from tillhouse.functions.times import in_utc
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.plans import snapshot
 from tillhouse.plans.sql import statement
 from tillhouse.schemas import BRONZE, RAW_TRANSACTIONS, STAGE_RECORD, TOPIC_MESSAGE
+from tillhouse.sources.tables import Table
 from tillhouse.sources.topic import archived_messages, from_kafka_records, kafka_options, parquet_stream
 from tillhouse.streaming.ingest import start_bronze_ingest, start_stage_ingest
 from tillhouse.streaming.monitors import IngestHealth, PriceCheck, StoreActivity
@@ -104,18 +106,20 @@ def test_topic_job_ignores_batch_boundaries_and_replays(spark, data_dir, lake, t
 
 def test_bronze_ingest_completes_a_half_written_batch(data_dir, lake, topic):
     messages, reports = topic.send_shuffled(TABLES["topic_messages"]), []
-    append = type(lake.bronze).append
+    append = Table.append
     with pytest.MonkeyPatch.context() as patch, stop_after_writes_of(0):
-        patch.setattr(type(lake.bronze), "append", lambda table, rows, **options: append(table, rows.distinct().limit(20)))
+        patch.setattr(Table, "append", lambda table, rows, **options: append(table, rows.distinct().limit(20)))
         start_bronze_ingest(messages, lake).awaitTermination()
     with stop_after_writes_of(1):
         start_bronze_ingest(messages, lake, report=reports.append).awaitTermination()
     start_bronze_ingest(messages, lake, report=reports.append).awaitTermination()
 
     for table, plan in ((lake.bronze, "bronze_stream_ingest"), (lake.dead_letter, "bronze_dead_letter")):
-        assert_matches_sql(table.read().select(BRONZE.names), statement(plan), data_dir, ["ingestion_timestamp", "batch_id"])
+        stored = table.read().select(BRONZE.names)
+        assert_matches_sql(stored, statement(plan), data_dir, ["ingestion_timestamp", "batch_id"])
     assert [report.batch.number for report in reports] == [0, 1, 1, 2]
-    assert {report.batch.label: report.valid for report in reports} == dict(lake.bronze.read().groupBy("batch_id").count().collect())
+    rows_by_batch = dict(lake.bronze.read().groupBy("batch_id").count().collect())
+    assert {report.batch.label: report.valid for report in reports} == rows_by_batch
 
 
 def test_bronze_ingest_writes_nothing_without_messages(lake, topic):
@@ -156,7 +160,8 @@ def test_an_hour_closes_by_send_time_and_is_corrected_afterwards(lake, topic):
 def test_a_batch_of_only_resends_changes_nothing(lake, topic):
     job = HourlyRevenue(lake)
     topic.send(message(1, sale("a")))
-    job.start(topic.send(message(1, sale("a")), message(2, sale("a", total_amount=99.0), minute=10**6))).awaitTermination()
+    resends = topic.send(message(1, sale("a")), message(2, sale("a", total_amount=99.0), minute=10**6))
+    job.start(resends).awaitTermination()
     assert tuples(job.read()) == [(NOON, "Lakeside", 1, 10.0)]
     assert "RocksDB" in Path(job.checkpoint, "offsets", "0").read_text()
 
@@ -183,8 +188,9 @@ def test_stage_ingest_takes_split_deliveries_in_any_order(spark, data_dir, tmp_p
 
 
 def test_kafka_records_become_topic_messages(spark):
-    record = {"key": b"k", "value": b"v", "topic": "t", "partition": 1, "offset": 2, "timestamp": datetime(2024, 4, 10, 12, tzinfo=UTC)}
-    messages = from_kafka_records(frame(spark, [record], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"))
+    record = {"key": b"k", "value": b"v", "topic": "t", "partition": 1, "offset": 2, "timestamp": in_utc(NOON)}
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    messages = from_kafka_records(frame(spark, [record], columns))
     assert messages.schema.toNullable() == TOPIC_MESSAGE
     assert tuples(messages) == [(b"k", b"v", "t", 1, 2, NOON)]
     assert kafka_options("broker", "t", max_messages=5)["maxOffsetsPerTrigger"] == "5"

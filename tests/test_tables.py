@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples, write_parquet
-from tillhouse.schemas import DATE, INT, TEXT, SchemaError, extended, schema
+from tillhouse.schemas import DATE, INT, TEXT, SchemaError, schema
 from tillhouse.session import scoped_settings
 from tillhouse.sources.scratch import materialized, shared_root
 from tillhouse.sources.tables import Table, UnfinishedRewrite
@@ -111,15 +110,18 @@ def test_replace_covers_the_whole_table_whatever_the_session_prefers(spark, tabl
 
 def test_added_columns_are_discovered_and_old_files_stay(spark, table):
     before = data_files(table)
-    widened = dataclasses.replace(table, schema=extended(ROW, note=TEXT))
+    widened = table.with_columns(note=TEXT)
+    assert widened.absent_columns() == ["note"]
     widened.append(rows_of(spark, ("e", MONDAY, 5)).withColumn("note", F.lit("new")))
+    assert widened.absent_columns() == []
     assert before < data_files(table)
     assert tuples(table.evolved().read([MONDAY]), "id", "note") == [("a", None), ("e", "new")]
 
 
 def test_each_partition_gets_one_file_in_cluster_order(spark, tmp_path):
     clustered = Table(spark, str(tmp_path), ROW, partition_by="day", cluster_by=["value"])
-    clustered.append(rows_of(spark, *((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101) for n in range(100))).repartition(5))
+    unordered = rows_of(spark, *((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101) for n in range(100)))
+    clustered.append(unordered.repartition(5))
     files = [pq.ParquetFile(path).read()["value"].to_pylist() for path in data_files(clustered)]
     assert len(files) == 2
     assert all(values == sorted(values) for values in files)

@@ -6,10 +6,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql.types import TimestampType
 
 from tests.odd_snapshot import CSV_FILES
 from tests.support import NOON, frame, sale, tuples, write_parquet
-from tillhouse.schemas import RAW_TRANSACTIONS, STAGED_FIELDS
+from tillhouse.schemas import EVENT, RAW_TRANSACTIONS, STAGED_FIELDS, TIME, schema, types_of
 from tillhouse.sources import landing
 from tillhouse.streaming.ingest import start_stage_ingest
 from tillhouse.warehouse import files, marts, stage
@@ -39,16 +40,20 @@ def test_a_staged_file_loads_once_whichever_way_it_is_picked_up(spark, warehouse
     land("a.parquet", 200, {"order_id": "x"}, {"order_id": "y"}, {"order_id": "z"})
     land("b.parquet", 300, {"order_id": "b1"})
     start_stage_ingest(landing.stream_stage(spark, str(inbox)), warehouse).awaitTermination()
-    assert tuples(warehouse.raw.read(), "order_id", "quantity", "source_system") == [("a1", 2, "kafka"), ("b1", None, "kafka")]
+    loaded = tuples(warehouse.raw.read(), "order_id", "quantity", "source_system")
+    assert loaded == [("a1", 2, "kafka"), ("b1", None, "kafka")]
     assert tuples(warehouse.raw_rejects.read(), "file_row", "reason") == [(2, "unreadable quantity")]
     history = tuples(stage.load_history(warehouse), "file_name", "status", "skipped_deliveries")
     assert history == [("a.parquet", "partial", 1), ("b.parquet", "loaded", 0)]
     assert sorted(os.listdir(inbox)) == ["a.parquet", "b.parquet"]
 
 
-def test_a_stage_may_hold_typed_files(spark, warehouse, inbox):
-    write_parquet(inbox / "typed.parquet", [sale("a", transaction_timestamp=NOON, total_amount=1e7)], RAW_TRANSACTIONS)
-    stage.load_stage(landing.read_stage(spark, str(inbox), RAW_TRANSACTIONS), warehouse)
+@pytest.mark.parametrize("time_type", [TIME, TimestampType()], ids=["without a zone", "zoned"])
+def test_a_stage_may_be_empty_or_hold_typed_files(spark, warehouse, inbox, time_type):
+    assert stage.load_stage(landing.read_stage(spark, str(inbox)), warehouse) == {"loaded": 0, "rejected": 0}
+    typed = schema(types_of(EVENT) | {"transaction_timestamp": time_type})
+    write_parquet(inbox / "typed.parquet", [sale("a", transaction_timestamp=NOON, total_amount=1e7)], typed)
+    stage.load_stage(landing.read_stage(spark, str(inbox)), warehouse)
     assert tuples(warehouse.raw.read(), "quantity", "total_amount", "transaction_timestamp") == [(2, 1e7, NOON)]
 
 
@@ -86,5 +91,6 @@ def test_marts_are_replaced_in_full_and_the_enriched_step_is_only_a_view(spark,
     counts = build(sale("a"), sale("b", unit_price=6.0), sale(None))
     assert counts == {"fact_sales": 2, "dim_product": 1, "dim_store": 1, "dim_date": 4018}
     assert tuples(spark.table("stg_products"), "current_unit_price") == [(6.0,)]
-    assert tuples(spark.table("enriched_transactions"), "order_id", "has_price_discrepancy") == [("a", True), ("b", False)]
+    enriched = spark.table("enriched_transactions")
+    assert tuples(enriched, "order_id", "has_price_discrepancy") == [("a", True), ("b", False)]
     assert sorted(os.listdir(warehouse.root)) == sorted(f"mart_{name}" for name in counts)

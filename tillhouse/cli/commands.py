@@ -29,7 +29,7 @@ from tillhouse.streaming.ingest import start_bronze_ingest, start_stage_ingest
 from tillhouse.streaming.runner import TopicJob
 from tillhouse.warehouse import files, stage
 from tillhouse.warehouse.marts import build_marts, check_models
-from tillhouse.warehouse.publish import publish_star
+from tillhouse.warehouse.publish import publish_star, store_views
 from tillhouse.warehouse.tables import LISTS
 
 TOPIC_JOBS: dict[str, Callable[[Context], TopicJob]] = {
@@ -62,8 +62,8 @@ def compact(run: Context) -> dict[str, list[str]]:
 
 
 def silver(run: Context) -> MergeReport:
-    """Merge new orders into Silver and update the product dimension."""
-    return build_silver(run.bronze(), run.lake, run.options.run_date)
+    """Merge the orders ingested since the last run, or --since a time, into Silver and the product dimension."""
+    return build_silver(run.lake, run.options.run_date, run.bronze() if run.options.since else None)
 
 
 def gold(run: Context) -> dict[str, int]:
@@ -97,8 +97,7 @@ def all_layers(run: Context) -> DataFrame:
 def refresh(run: Context) -> bool:
     """Run Silver, products, Gold, marts and tests in order; repeat a --run-name to resume it."""
     options = run.options
-    raw = run.warehouse.raw.read()
-    stages = refresh_stages(run.bronze(), raw, run.lake, run.warehouse, run.quality, options.run_date)
+    stages = refresh_stages(run.lake, run.warehouse.raw.read(), run.warehouse, run.quality, options.run_date)
     return RefreshRun(run.lake, options.run_name, options.retry_delay).execute(stages, options.stop_after) != "failed"
 
 
@@ -106,7 +105,7 @@ def gate(run: Context) -> bool:
     """Check Bronze, Silver, Gold and the daily volume; fail if anything is found."""
     options, lake = run.options, run.lake
     overrides = load_suite(options.suite) if options.suite else None
-    layers = lake.bronze.read(), lake.silver.read(), lake.fact_sales.read()
+    layers = (table.read().drop(*table.absent_columns()) for table in (lake.bronze, lake.silver, lake.fact_sales))
     verdict = run_gate(*layers, run.quality, options.run_name, options.run_date, overrides)
     verdict.show()
     return verdict.first().gate_passed
@@ -153,8 +152,10 @@ def check_marts(run: Context) -> bool:
 
 
 def publish(run: Context) -> None:
-    """Publish the Gold star as tables of a database in Spark's catalog."""
-    publish_star(run.star(), run.options.database, run.lake.path(run.options.database))
+    """Publish the Gold star and its six views as tables of a database in Spark's catalog."""
+    database = run.options.database
+    location = run.lake.path(database)
+    store_views(publish_star(run.star(), database, location), database, location)
 
 
 def report(run: Context) -> DataFrame:

@@ -40,8 +40,7 @@ class Context:
 
     def bronze(self) -> DataFrame:
         """The stored Bronze rows; only those ingested `--since` a time, if one is given."""
-        stored = self.lake.bronze.read()
-        return ingested_since(stored, self.options.since) if self.options.since else stored
+        return ingested_since(self.lake.bronze, self.options.since)
 
     def silver(self) -> DataFrame:
         return self.lake.silver.read()

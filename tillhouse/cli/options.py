@@ -37,7 +37,7 @@ def _trigger(parser: ArgumentParser) -> None:
 
 
 def _since(parser: ArgumentParser) -> None:
-    parser.add_argument("--since", type=datetime.fromisoformat, help="take only rows that came in from this UTC time on")
+    parser.add_argument("--since", type=datetime.fromisoformat, help="take the rows from this UTC time on")
 
 
 def _run_date(parser: ArgumentParser) -> None:
@@ -88,7 +88,7 @@ def build_parser() -> ArgumentParser:
     add(commands.daily_revenue, _since)
     all_layers = add(commands.all_layers, _topic, _run_date)
     all_layers.add_argument("--replay", action="store_true", help="count each message as ingested when it was sent")
-    refresh = add(commands.refresh, _since, _run_date, _run_name)
+    refresh = add(commands.refresh, _run_date, _run_name)
     refresh.add_argument("--stop-after", metavar="STAGE", help="silver, products, gold or marts")
     refresh.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS", help="default: %(default)s")
 

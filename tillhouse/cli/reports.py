@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.audits import ingest, listings, orders
 from tillhouse.cli.context import Context
@@ -34,12 +35,12 @@ def _schema_conformance(run: Context) -> DataFrame:
 
 REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     # Standing views
-    "daily-revenue": lambda run: views.daily_revenue(run.star()),
-    "top-products": lambda run: views.top_products(run.star()),
-    "store-performance": lambda run: views.store_performance(run.star()),
-    "revenue-by-region-month": lambda run: views.revenue_by_region_month(run.star()),
-    "payment-analysis": lambda run: views.payment_analysis(run.star()),
-    "recent-transactions": lambda run: views.recent_transactions(run.star()),
+    "daily-revenue": lambda run: views.daily_revenue(run.star()).orderBy(F.desc("full_date")),
+    "top-products": lambda run: views.top_products(run.star()).orderBy("revenue_rank"),
+    "store-performance": lambda run: views.store_performance(run.star()).orderBy(F.desc("total_revenue")),
+    "regional-revenue": lambda run: views.revenue_by_region_month(run.star()).orderBy("region", "year", "month"),
+    "payment-analysis": lambda run: views.payment_analysis(run.star()).orderBy("year", "month", "payment_method"),
+    "recent-transactions": lambda run: views.recent_transactions(run.star()).orderBy(F.desc("hour_bucket")),
     # Analyses
     "sales-calendar": lambda run: trends.sales_calendar(run.star()),
     "revenue-moving-average": lambda run: trends.revenue_moving_average(run.star()),

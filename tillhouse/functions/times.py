@@ -18,11 +18,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """`moment` with UTC as its zone; a value without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def time_literal(moment: datetime) -> Column:
-    """`moment` as a UTC timestamp; a value without a zone is taken to be UTC already."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    """`moment` as a zone-less UTC timestamp."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment).replace(tzinfo=None).isoformat()}'")
 
 
 def as_utc(instant: Column) -> Column:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from tillhouse.layers.gold import build_gold, correct_facts
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.products import update_dimension
-from tillhouse.layers.silver import MergeReport, apply_corrections, merge_new_orders
+from tillhouse.layers.silver import MergeReport, apply_corrections, catch_up, merge_new_orders
 from tillhouse.reports.star import StoredStar
 from tillhouse.streaming.ingest import start_bronze_ingest
 
 
-def build_silver(bronze: DataFrame, lake: Lakehouse, run_date: date) -> MergeReport:
-    """Merge Bronze's unknown orders into Silver, then update the product dimension from all of Silver."""
-    report = merge_new_orders(bronze, lake.silver)
+def build_silver(lake: Lakehouse, run_date: date, bronze: DataFrame | None = None) -> MergeReport:
+    """Merge unknown orders into Silver, then update the product dimension from all of Silver.
+
+    The orders come from `bronze` if it is given, and otherwise from what was ingested since the last run.
+    """
+    report = catch_up(lake) if bronze is None else merge_new_orders(bronze, lake.silver)
     update_dimension(lake.silver.read(), lake.dim_product, run_date)
     return report
 
@@ -35,8 +38,11 @@ def correct_layers(bronze: DataFrame, lake: Lakehouse) -> dict[str, int]:
 
 
 def run_all_layers(messages: DataFrame, lake: Lakehouse, run_date: date, replay: bool = False) -> StoredStar:
-    """Take what a stream of `messages` has available through all layers, and return the stored star."""
+    """Take what a stream of `messages` has available through all layers, and return the stored star.
+
+    A `replay` dates its rows back to when they were sent, so all of Bronze has to be merged after one.
+    """
     start_bronze_ingest(messages, lake, replay=replay).awaitTermination()
-    build_silver(lake.bronze.read(), lake, run_date)
+    build_silver(lake, run_date, lake.bronze.read() if replay else None)
     build_gold(lake)
     return StoredStar.of(lake)

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_sum
-from tillhouse.functions.times import time_literal, utc_now
+from tillhouse.functions.times import utc_now
 from tillhouse.layers.gold import build_gold
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.products import update_dimension
-from tillhouse.layers.silver import merge_new_orders
+from tillhouse.layers.silver import catch_up
 from tillhouse.quality.results import QualityStore
 from tillhouse.schemas import INT, TEXT, TIME, schema, texts
 from tillhouse.sources.tables import Table, TableSet
@@ -42,9 +42,9 @@ class ChecksFailed(Exception):
 
 
 def refresh_stages(
-    bronze: DataFrame, raw: DataFrame, lake: Lakehouse, warehouse: Warehouse, quality: QualityStore, run_date: date
+    lake: Lakehouse, raw: DataFrame, warehouse: Warehouse, quality: QualityStore, run_date: date
 ) -> Stages:
-    """The stages of a refresh from `bronze` and the warehouse's `raw` rows, in their order."""
+    """The stages of a refresh from the stored Bronze and the warehouse's `raw` rows, in their order."""
 
     def test_models() -> None:
         _, passed = check_models(raw, warehouse, quality, run_name=f"models-{run_date}")
@@ -52,7 +52,7 @@ def refresh_stages(
             raise ChecksFailed("some model tests failed")
 
     return {
-        "silver": lambda: merge_new_orders(bronze, lake.silver),
+        "silver": lambda: catch_up(lake),
         "products": lambda: update_dimension(lake.silver.read(), lake.dim_product, run_date),
         "gold": lambda: build_gold(lake),
         "marts": lambda: build_marts(raw, warehouse, run_date),
@@ -111,9 +111,9 @@ class RefreshRun:
 
     def _record(self, stage: str, outcome: str, attempt: int | None = None, detail: str | None = None) -> None:
         log.info("Refresh %s: %s %s %s", self._run_id, stage, outcome, detail or "")
-        values = [*map(F.lit, (self._run_id, stage, outcome, attempt, detail)), time_literal(utc_now())]
-        one_row = self._run_log.spark.range(1, numPartitions=1)
-        self._run_log.append(one_row.select(*values).toDF(*RUN_EVENT.names))
+        self._run_log.append_row(
+            run_id=self._run_id, stage=stage, outcome=outcome, attempt=attempt, detail=detail, recorded_at=utc_now()
+        )
 
 
 def _summary(name: str, table: Table, id_column: str) -> DataFrame:

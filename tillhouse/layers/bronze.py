@@ -6,7 +6,7 @@ Nothing is ever dropped or corrected here, so the later layers can be rebuilt fr
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from tillhouse.sources.tables import Table
 SOURCE_SYSTEM = "kafka"
 MESSAGE_FIELDS = (*EVENT.names, "_is_duplicate")
 ROW_HASH_FIELDS = ("order_id", "product_id", "store_id", "transaction_timestamp")
+# How far the clock of the file system may be behind that of the ingest.
+CLOCK_TOLERANCE = timedelta(hours=1)
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -70,8 +72,14 @@ def backfill(messages: DataFrame, bronze: Table, batch_id: str, extra_fields: Se
     return widened
 
 
-def ingested_since(bronze: DataFrame, moment: datetime) -> DataFrame:
-    """The stored Bronze rows from `moment` on. Earlier months are not even opened."""
+def ingested_since(bronze: Table, moment: datetime | None) -> DataFrame:
+    """The stored Bronze rows from `moment` on, or all of them.
+
+    No row is written before it is ingested, so neither older files nor earlier months are opened.
+    """
+    if moment is None:
+        return bronze.read()
     since = time_literal(moment)
     in_later_month = F.coalesce(F.col("ingestion_month") >= month_start(since), F.lit(True))
-    return bronze.where(in_later_month & (F.col("ingestion_timestamp") >= since))
+    recent_files = bronze.read(written_since=moment - CLOCK_TOLERANCE)
+    return recent_files.where(in_later_month & (F.col("ingestion_timestamp") >= since))

@@ -68,6 +68,15 @@ def store_dimension(silver: DataFrame) -> DataFrame:
     return with_store_key(latest).select(DIM_STORE.names)
 
 
+def refresh_stores(lake: Lakehouse) -> int:
+    """Rebuild the store dimension from the stored Silver, and return its rows.
+
+    A scan of one column finds each store's last day. Only those days are then read in full and sorted.
+    """
+    last_days = lake.silver.read().groupBy("store_id").agg(F.max("transaction_date").alias("transaction_date"))
+    return lake.dim_store.replace(store_dimension(lake.silver.read(lake.silver.partitions_of(last_days))))
+
+
 def insert_sales(
     orders: DataFrame, fact_sales: Table, loaded_at: datetime | None = None, days: Sequence[int | None] | None = None
 ) -> int:
@@ -126,7 +135,7 @@ def build_gold(lake: Lakehouse) -> dict[str, int]:
     counts = run_together(
         lake.spark,
         fact_sales=update_fact,
-        dim_store=lambda: lake.dim_store.replace(store_dimension(lake.silver.read())),
+        dim_store=lambda: refresh_stores(lake),
         dim_date=lambda: lake.dim_date.replace(date_dimension(lake.spark)),
     )
     log.info("Gold row counts: %s", counts)

@@ -12,6 +12,9 @@ from tillhouse.sources.tables import TableSet
 
 STORED_BRONZE = extended(schemas.BRONZE, ingestion_month=DATE)
 STORED_FACT = extended(schemas.FACT_SALES, _loaded_at=TIME)
+SILVER_MERGE = schema(
+    {"merged_at": TIME, "bronze_rows": LONG, "orders": LONG, "inserted": LONG, "ingested_until": TIME}
+)
 DAILY_REVENUE = schema(
     {"full_date": DATE, "total_orders": LONG, "total_revenue": DOUBLE, "active_stores": LONG, "refreshed_at": TIME}
 )
@@ -25,6 +28,7 @@ class Lakehouse(TableSet):
         self.bronze = self.table("bronze", STORED_BRONZE, partition_by="ingestion_month")
         self.dead_letter = self.table("bronze_dead_letter", STORED_BRONZE, partition_by="ingestion_month")
         self.silver = self.table("silver", schemas.SILVER, key=["order_id"], partition_by="transaction_date")
+        self.silver_merges = self.table("silver_merges", SILVER_MERGE)
         self.fact_sales = self.table(
             "fact_sales", STORED_FACT, key=["sale_key"], partition_by="date_key", cluster_by=["store_key"]
         )

@@ -7,7 +7,7 @@ arrival, fills in what is missing, and flags it if it came late. No order is eve
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import cache
 
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import lower_cased, title_cased
 from tillhouse.functions.times import read_time, seconds_between, time_literal, utc_now
+from tillhouse.layers.bronze import ingested_since
+from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.schemas import SILVER
 from tillhouse.session import scoped_settings
@@ -117,11 +119,15 @@ def silver_orders(bronze: DataFrame, processed_at: datetime | None = None) -> Da
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The rows that a merge read, the orders left without duplicates, and those that were new."""
+    """The rows that a merge read, the orders left without duplicates, and those that were new.
+
+    `ingested_until` is the latest ingestion time among the rows, leaving aside any from the future.
+    """
 
     bronze_rows: int
     orders: int
     inserted: int
+    ingested_until: datetime | None
 
 
 def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> MergeReport:
@@ -131,15 +137,34 @@ def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime |
     after losing an executor, the first two may come out too high; `inserted` is always exact.
     """
     before, after = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    orders = silver_orders(bronze.observe(before, rows), processed_at).observe(after, rows)
+    rows, ingested = F.count("*").alias("rows"), F.col("ingestion_timestamp")
+    until = F.max(F.when(ingested <= time_literal(utc_now()), ingested)).alias("until")
+    orders = silver_orders(bronze.observe(before, rows, until), processed_at).observe(after, rows)
     with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
         inserted = silver.insert_missing(orders)
-    report = MergeReport(before.get["rows"], after.get["rows"], inserted)
+    report = MergeReport(before.get["rows"], after.get["rows"], inserted, before.get["until"])
     log.info("Silver merge: %s", report)
     return report
 
 
+def merged_until(lake: Lakehouse) -> datetime | None:
+    """The ingestion time before which all of the stored Bronze is in Silver; None before the first `catch_up`."""
+    if not (lake.silver.exists() and lake.silver_merges.exists()):
+        return None
+    return lake.silver_merges.read().agg(F.max("ingested_until")).first()[0]
+
+
+def catch_up(lake: Lakehouse) -> MergeReport:
+    """Merge what was ingested since the last completed catch-up, so that a run costs only what is new.
+
+    The last batch of that run is read again, as it may have been only half written at the time.
+    """
+    started = utc_now()
+    report = merge_new_orders(ingested_since(lake.bronze, merged_until(lake)), lake.silver, started)
+    lake.silver_merges.append_row(merged_at=started, **asdict(report))
+    return report
+
+
 @dataclass(frozen=True)
 class Corrections:
     """The `order_id` of each order that was `updated`, and the number of orders `inserted`."""

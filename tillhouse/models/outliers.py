@@ -88,10 +88,11 @@ class OrderProfiles:
         """Learn from `order_features`, which are read twice and should be stored."""
         by_product = features.groupBy("product_id", "price", "units").count()
         by_store = features.groupBy("store_id", "delay", "hour").count()
+        timed_orders = sum_if(F.isnotnull("hour"), F.col("count")).alias("timed_orders")
         fitted = run_together(
             features.sparkSession,
             products=lambda: _summarize(by_product, "product_id", _usual("price"), _usual("units")),
-            stores=lambda: _summarize(by_store, "store_id", _usual("delay"), _orders_by_hour()),
+            stores=lambda: _summarize(by_store, "store_id", _usual("delay"), _orders_by_hour(), timed_orders),
         )
         products, all_products = fitted["products"]
         stores, all_stores = fitted["stores"]
@@ -131,9 +132,8 @@ class OrderProfiles:
         """How far from its peak a normal curve is as low as the order's hour is below an average hour."""
         chain = [count + 1 for count in self.chain["orders_by_hour"]]
         prior = F.lit([PRIOR_ORDERS * count / sum(chain) for count in chain])
-        own = F.col("orders_by_hour")
-        in_hour = F.zeroifnull(F.get(own, "hour")) + F.get(prior, "hour")
-        in_average_hour = (F.zeroifnull(sum(own[hour] for hour in HOURS)) + PRIOR_ORDERS) / len(HOURS)
+        in_hour = F.zeroifnull(F.get("orders_by_hour", "hour")) + F.get(prior, "hour")
+        in_average_hour = (F.zeroifnull("timed_orders") + PRIOR_ORDERS) / len(HOURS)
         return F.sqrt(2 * F.log(F.greatest(in_average_hour, in_hour) / in_hour))
 
 

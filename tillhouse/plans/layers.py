@@ -22,8 +22,8 @@ SALES_CHANNEL_SINCE = datetime(2024, 4, 14)
 
 
 def _lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A new lakehouse whose Silver table holds the orders that earlier runs have loaded."""
-    lake = snapshot.new_lakehouse(spark)
+    """A new lakehouse over the snapshot's Bronze, whose Silver holds the orders that earlier runs have loaded."""
+    lake = snapshot.new_lakehouse(spark, bronze=snapshot.table_path(data_dir, "bronze_transactions"))
     lake.silver.append(snapshot.read(spark, data_dir, "silver_loaded"))
     return lake
 
@@ -49,7 +49,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     The run also creates the product dimension from the written table.
     """
     lake = snapshot.new_lakehouse(spark)
-    medallion.build_silver(snapshot.bronze(spark, data_dir), lake, RUN_DATE)
+    medallion.build_silver(lake, RUN_DATE, snapshot.bronze(spark, data_dir))
     return lake.silver.read()
 
 
@@ -170,14 +170,8 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, warehouse = _lakehouse_with_silver(spark, data_dir), snapshot.new_warehouse(spark)
     lake.dim_product.append(snapshot.read(spark, data_dir, "product_versions"))
-    stages = refresh.refresh_stages(
-        snapshot.bronze(spark, data_dir),
-        snapshot.read(spark, data_dir, "raw_transactions"),
-        lake,
-        warehouse,
-        snapshot.new_quality_store(spark),
-        RUN_DATE,
-    )
+    raw = snapshot.read(spark, data_dir, "raw_transactions")
+    stages = refresh.refresh_stages(lake, raw, warehouse, snapshot.new_quality_store(spark), RUN_DATE)
     refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages, stop_after="products")
     refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages)
     return refresh.table_summary(lake, warehouse)

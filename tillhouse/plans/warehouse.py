@@ -130,7 +130,11 @@ def warehouse_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     marts.build_marts(raw, warehouse, RUN_DATE)
     results, _ = marts.check_models(raw, warehouse, snapshot.new_quality_store(spark), f"models-{RUN_DATE}")
     return results.selectExpr(
-        "table_name AS model", "column_name", "expectation AS test_name", "unexpected_count AS failures", "success AS passed"
+        "table_name AS model",
+        "column_name",
+        "expectation AS test_name",
+        "unexpected_count AS failures",
+        "success AS passed",
     )
 
 

@@ -1 +1 @@
-"""Reports over the star: standing views, trends, dashboard panels, audits and estimates."""
+"""Reports over the star: standing views, trends, dashboard panels, returns and estimates."""

@@ -57,11 +57,11 @@ def top_products_per_category(star: Star, places: int = 10) -> DataFrame:
         revenue().alias("total_revenue"),
         F.col("units").alias("total_units"),
         "category_rank",
-    )
+    ).orderBy("category", "category_rank")
 
 
 def store_percentiles(star: Star) -> DataFrame:
-    """Each store's revenue quartile (1 is best), and the share of the other stores that it beats."""
+    """Each store's revenue quartile (1 is best) and the share of the other stores that it beats, best first."""
     stores = with_standing(materialize(star.store_totals()), "cents")
     position = F.col("ahead") + F.row_number().over(Window.partitionBy("cents").orderBy("store_id")) - 1
     return stores.select(
@@ -73,7 +73,7 @@ def store_percentiles(star: Star) -> DataFrame:
         F.col("orders").alias("total_orders"),
         tile(position, F.col("population"), 4).alias("revenue_quartile"),
         F.expr("(population - ahead - tied) / greatest(population - 1, 1)").alias("revenue_percentile"),
-    )
+    ).orderBy(F.desc("total_revenue"), "store_id")
 
 
 def region_monthly_growth(star: Star) -> DataFrame:
@@ -92,7 +92,7 @@ def region_monthly_growth(star: Star) -> DataFrame:
         revenue().alias("total_revenue"),
         from_cents("previous").alias("prev_month"),
         F.when(F.col("previous") > 0, growth).cast("double").alias("mom_growth_pct"),
-    )
+    ).orderBy("region", "year", "month")
 
 
 def segment_quarterly(star: Star) -> DataFrame:
@@ -104,11 +104,11 @@ def segment_quarterly(star: Star) -> DataFrame:
         F.col("orders").alias("order_count"),
         revenue().alias("revenue"),
         average_order_value().alias("avg_order_value"),
-    )
+    ).orderBy(*group)
 
 
 def daily_count_flags(star: Star, lookback: int = 30, threshold: float = 2) -> DataFrame:
-    """Every day's number of sales, scored against the sample of up to `lookback` sales days before it."""
+    """Every day's number of sales against the sample of up to `lookback` sales days before it, newest first."""
     orders = F.col("orders")
     days = _daily_totals(star).withColumn("sums", trailing_sums(orders, Window.orderBy("full_date"), lookback))
     baseline = Baseline(F.col("sums"), sample=True)
@@ -119,7 +119,7 @@ def daily_count_flags(star: Star, lookback: int = 30, threshold: float = 2) -> D
         F.round(baseline.std, 2).alias("std_30d"),
         F.when(baseline.varies & baseline.is_beyond(orders, threshold), "ANOMALY").otherwise("NORMAL").alias("flag"),
         F.round(F.coalesce(baseline.z_score(orders), F.lit(0.0)), 2).alias("z_score"),
-    )
+    ).orderBy(F.desc("full_date"))
 
 
 def hourly_heatmap(star: Star) -> DataFrame:

@@ -103,9 +103,9 @@ def recent_transactions(star: Star, now: datetime | None = None) -> DataFrame:
     )
 
 
-def register_views(star: Star, now: datetime | None = None) -> list[str]:
-    """Offer the six views to SQL, without computing any, and return their names."""
-    views = {
+def standing_views(star: Star, now: datetime | None = None) -> dict[str, DataFrame]:
+    """The six views under the names that SQL knows them by. None is computed until it is used."""
+    return {
         "v_daily_revenue": daily_revenue(star),
         "v_top_products": top_products(star, deferred=True),
         "v_store_performance": store_performance(star),
@@ -113,6 +113,9 @@ def register_views(star: Star, now: datetime | None = None) -> list[str]:
         "v_payment_analysis": payment_analysis(star),
         "v_recent_transactions": recent_transactions(star, now),
     }
-    for name, view in views.items():
+
+
+def register_views(star: Star, now: datetime | None = None) -> None:
+    """Offer the `standing_views` to this session's SQL."""
+    for name, view in standing_views(star, now).items():
         view.createOrReplaceTempView(name)
-    return list(views)

@@ -30,6 +30,15 @@ class Folder:
             for entry in self._files.listStatus(self._location):
                 yield entry.getPath().getName()
 
+    def has_data(self) -> bool:
+        """Whether it holds anything besides the marks and work folders that Spark's readers pass over."""
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
+    def contents(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def mark(self, name: str) -> None:
         """Create an empty file in the folder."""
         self._files.createNewFile(self._hadoop_path(self._location, name))

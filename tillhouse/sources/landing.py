@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
-from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, conform, schema, texts
+from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, conform, schema, texts, types_of
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.topic import parquet_stream
 
 # Holds the whole line if it has too few or too many fields.
@@ -20,21 +21,26 @@ def _delivery() -> list[Column | str]:
     return ["_metadata.file_name", as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
 
 
+def _stage_schema(spark: SparkSession, folder: str) -> StructType:
+    """The staged fields with the types that the folder's files give them; text until a file has landed."""
+    found = types_of(spark.read.parquet(folder).schema) if Folder(spark, folder).has_data() else {}
+    return schema({name: found.get(name, kind) for name, kind in types_of(STAGED_FIELDS).items()})
+
+
 def _as_stage_records(files: DataFrame) -> DataFrame:
     numbered = files.select(*_delivery(), (F.col("_metadata.row_index") + 1).alias("file_row"), "*")
-    return conform(numbered, STAGE_RECORD)
+    zoned = [field.name for field in files.schema if field.dataType == TimestampType()]
+    return conform(numbered.withColumns({name: as_utc(F.col(name)) for name in zoned}), STAGE_RECORD)
 
 
-def read_stage(spark: SparkSession, folder: str, stored_as: StructType = STAGED_FIELDS) -> DataFrame:
-    """The Parquet files of a stage as `STAGE_RECORD` rows; `stored_as` gives their types if not all text."""
-    return _as_stage_records(spark.read.schema(stored_as).parquet(folder))
+def read_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files of a stage as `STAGE_RECORD` rows. Fields may be typed or text, but alike in all files."""
+    return _as_stage_records(spark.read.schema(_stage_schema(spark, folder)).parquet(folder))
 
 
-def stream_stage(
-    spark: SparkSession, folder: str, max_files: int | None = None, stored_as: StructType = STAGED_FIELDS
-) -> DataFrame:
+def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """`read_stage` as a stream that picks up files as they land."""
-    return _as_stage_records(parquet_stream(spark, folder, stored_as, max_files))
+    return _as_stage_records(parquet_stream(spark, folder, _stage_schema(spark, folder), max_files))
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 import dataclasses
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillhouse.functions.times import in_utc, time_literal
 from tillhouse.schemas import FLAG, conform, extended, types_of
 from tillhouse.session import scoped_settings
 from tillhouse.sources.folders import Folder, OwnFolder
@@ -60,21 +61,19 @@ class Table:
     cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.path).names())
+        return Folder(self.spark, self.path).has_data()
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None, written_since: datetime | None = None) -> DataFrame:
         """The rows stored now; none if nothing was written yet.
 
-        Given `partitions`, only their folders are listed and read.
+        Given `partitions`, only their folders are listed. Given `written_since`, older files are not opened.
         """
         if self._unpublished_copies():
             raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job has stopped, run it again")
         paths = self._paths(partitions)
         if not paths:
-            nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
+            nulls = self._one_row().selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
             return conform(nulls, self.schema).limit(0)
-        if not self.partition_by:
-            return self.spark.read.schema(self.schema).parquet(*paths)
 
         reader = self.spark.read.schema(self._stored_schema)
         if partitions is not None:
@@ -82,7 +81,10 @@ class Table:
         # By default Spark lists each partition folder in a task of its own.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return _without_vacancies(reader.parquet(*paths)).select(self.schema.names)
+            rows = reader.parquet(*paths)
+        if written_since:
+            rows = rows.where(F.col("_metadata.file_modification_time") >= in_utc(written_since))
+        return _without_vacancies(rows).select(self.schema.names)
 
     def with_columns(self, **added: DataType) -> Table:
         """The same table with further columns. Files that were written without them read them as null."""
@@ -90,11 +92,13 @@ class Table:
 
     def evolved(self) -> Table:
         """The same table with all further columns that any of its files has."""
-        if not self.exists():
-            return self
-        found = types_of(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
         known = self._stored_schema.names
-        return self.with_columns(**{name: kind for name, kind in found.items() if name not in known})
+        return self.with_columns(**{name: kind for name, kind in self._columns_found().items() if name not in known})
+
+    def absent_columns(self) -> list[str]:
+        """The declared columns that none of the files has, and that `read` therefore fills with nulls."""
+        found = self._columns_found()
+        return [name for name in self.schema.names if name not in found]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into: one value per folder, never one per row."""
@@ -108,6 +112,11 @@ class Table:
         self.recover()
         return self._write(conform(rows, self.schema), "append", regroup=regroup)
 
+    def append_row(self, **values: object) -> None:
+        """Add a single row, such as an entry in a log."""
+        literals = (time_literal(value) if isinstance(value, datetime) else F.lit(value) for value in values.values())
+        self.append(self._one_row().select(*literals).toDF(*values))
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table by rows that don't come from it, and return their number."""
         self.recover()
@@ -198,6 +207,14 @@ class Table:
     def _rewrites(self) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}.rewrites")
 
+    def _one_row(self) -> DataFrame:
+        return self.spark.range(1, numPartitions=1)
+
+    def _columns_found(self) -> dict[str, DataType]:
+        if not self.exists():
+            return types_of(self.schema)
+        return types_of(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
+
     def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
@@ -224,8 +241,7 @@ class Table:
         if not emptied:
             return
         values = F.lit(emptied).cast(f"array<{self.schema[self.partition_by].dataType.simpleString()}>")
-        one_row = self.spark.range(1, numPartitions=1)
-        vacancies = one_row.select(F.explode(values).alias(self.partition_by), F.lit(True).alias(VACANT))
+        vacancies = self._one_row().select(F.explode(values).alias(self.partition_by), F.lit(True).alias(VACANT))
         vacancies.write.mode("append").parquet(copy.path)
 
     def _unpublished_copies(self) -> list[Folder]:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
 from tillhouse.layers.gold import with_load_time
 from tillhouse.reports.star import TABLE_NAMES, Star, StoredStar
-from tillhouse.reports.views import register_views
+from tillhouse.reports.views import register_views, standing_views
 from tillhouse.schemas import FACT_KEYS
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table
@@ -26,9 +27,12 @@ CLUSTERING = {
 }
 
 
-def _save(rows: DataFrame, database: str, location: str, name: str) -> None:
-    table = Table(rows.sparkSession, f"{location}/{name}", rows.schema, cluster_by=CLUSTERING.get(name, ()))
-    table.arrange(rows).write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=table.path)
+def _save_all(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str) -> None:
+    def save(name: str, rows: DataFrame) -> None:
+        table = Table(spark, f"{location}/{name}", rows.schema, cluster_by=CLUSTERING.get(name, ()))
+        table.arrange(rows).write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=table.path)
+
+    run_together(spark, **{name: partial(save, name, rows) for name, rows in tables.items()})
 
 
 def publish_star(star: Star, database: str, location: str, now: datetime | None = None) -> StoredStar:
@@ -49,8 +53,17 @@ def publish_star(star: Star, database: str, location: str, now: datetime | None
         "dim_store": with_load_time(star.dim_store, loaded_at),
         "dim_date": star.dim_date,
     }
-    run_together(spark, **{name: partial(_save, rows, database, location, name) for name, rows in tables.items()})
+    _save_all(spark, tables, database, location)
 
     published = StoredStar(*(spark.table(f"{database}.{name}") for name in TABLE_NAMES))
     register_views(published, now)
     return published
+
+
+def store_views(published: StoredStar, database: str, location: str, now: datetime | None = None) -> None:
+    """Store the standing views as tables of `database`, where other sessions find them too.
+
+    The published star changes only with the next publication, so they stay right until then, and a
+    dashboard reads a few totals instead of summing all sales again.
+    """
+    _save_all(published.fact_sales.sparkSession, standing_views(published, now), database, location)
