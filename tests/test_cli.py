@@ -9,6 +9,7 @@ import pytest
 from tests.support import message, sale, tuples, write_parquet
 from tillhouse.cli import main
 from tillhouse.cli.reports import REPORTS
+from tillhouse.functions.times import utc_now
 from tillhouse.schemas import STAGED_FIELDS, TOPIC_MESSAGE
 
 FIRST, SECOND = (f"0000000{number}-0000-4000-8000-000000000000" for number in (1, 2))
@@ -43,6 +44,7 @@ def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
     assert run("all-layers", "--archive", topic) == 0
     assert (tmp_path / "elsewhere" / "transaction_date=2024-04-10").exists()
     assert run("gate") == 0
+    after_first_run = utc_now()
 
     faulty, amended = message(3, sale(SECOND, quantity=0)), message(4, sale(FIRST, quantity=7))
     write_parquet(topic / "2.parquet", [faulty, amended], TOPIC_MESSAGE)
@@ -52,6 +54,8 @@ def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
 
     assert run("--output", tmp_path / "kpis", "report", "kpis", "--last-day", "2024-04-10", "--region", "Lakeside") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "kpis"))) == [(2, 20.0, 10.0, 2)]
+    assert run("--output", tmp_path / "then", "report", "daily-revenue", "--as-of", after_first_run) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "then")), "total_orders") == [(1,)]
     assert run("sql", "SELECT day_name FROM v_daily_revenue WHERE year = :year", "--parameters", '{"year": 2024}') == 0
     assert "Wednesday" in capsys.readouterr().out
 

@@ -17,21 +17,43 @@ from tillhouse.plans.sql import with_layers
 from tillhouse.schemas import BRONZE, PRODUCT_LIST, SILVER
 from tillhouse.sources.scratch import materialize
 
+HISTORY = models.INGESTED_DAYS
+HORIZON = 14
 
-def test_forecast_equals_a_general_least_squares_fit(spark, large_or_awkward):
-    history = models.INGESTED_DAYS
+
+def daily_revenues(data_dir: str) -> dict[str, np.ndarray]:
     select = f"""
-        SELECT store_id, list(transaction_date - DATE '{history.first}'), list(amount::DOUBLE) FROM store_sales
-        WHERE transaction_date BETWEEN '{history.first}' AND '{history.last}' GROUP BY ALL"""
-    days = np.arange(history.days + 14)
-    design, expected = np.column_stack([np.eye(7)[days % 7], days]), []
-    for store, sale_days, amounts in run_sql(with_layers(select), large_or_awkward)[1]:
-        fit = np.linalg.lstsq(design[: history.days], np.bincount(sale_days, amounts, history.days))[0]
-        ahead = range(history.days, len(days))
-        expected += [(store, history.first + timedelta(day), float(design[day] @ fit), float(fit[-1])) for day in ahead]
+        SELECT store_id, list(transaction_date - DATE '{HISTORY.first}'), list(amount::DOUBLE) FROM store_sales
+        WHERE transaction_date BETWEEN '{HISTORY.first}' AND '{HISTORY.last}' GROUP BY ALL"""
+    _, stores = run_sql(with_layers(select), data_dir)
+    return {store: np.bincount(days, amounts, HISTORY.days) for store, days, amounts in stores}
+
+
+def least_squares_forecast(revenues: np.ndarray) -> tuple[list[float], float]:
+    """The next `HORIZON` days by a general solver, and the slope."""
+    days = np.arange(len(revenues) + HORIZON)
+    design = np.column_stack([np.eye(7)[days % 7], days])
+    fit = np.linalg.lstsq(design[:-HORIZON], revenues)[0]
+    return (design[-HORIZON:] @ fit).tolist(), float(fit[-1])
+
+
+def test_forecast_equals_a_general_least_squares_fit(spark, large_or_awkward):
+    expected = []
+    for store, revenues in daily_revenues(large_or_awkward).items():
+        forecast, slope = least_squares_forecast(revenues)
+        expected += [(store, HISTORY.last + timedelta(day), value, slope) for day, value in enumerate(forecast, 1)]
     assert_same_rows(models.store_revenue_forecast(spark, large_or_awkward).collect(), expected)
 
 
+def test_the_backtest_scores_days_that_the_fit_has_not_seen(spark, large_or_awkward):
+    expected = []
+    for store, revenues in daily_revenues(large_or_awkward).items():
+        held_out = revenues[-HORIZON:]
+        errors = least_squares_forecast(revenues[:-HORIZON])[0] - held_out
+        expected.append((store, held_out.mean(), abs(errors).mean(), errors.mean()))
+    assert_same_rows(models.store_forecast_backtest(spark, large_or_awkward).collect(), expected)
+
+
 def assert_settled_groups(groups, orders: list[tuple[str, str]]) -> None:
     """Distances are to the groups' true means, no other mean is nearer, and no group is needlessly empty."""
     stores, categories = (sorted(set(values)) for values in zip(*orders))

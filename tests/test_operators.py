@@ -67,6 +67,7 @@ def test_gaps_are_found_within_and_between_blocks(spark):
         for _ in range(300)
     ]
     rows += [{"key": 3, "number": 2**20 + step, "seen": 0} for step in range(-3, 3)]
+    rows += [{"key": 4, "number": number, "seen": number} for number in range(-70, 330) if number not in (63, 128, 191)]
     seen = defaultdict(list)
     for row in rows:
         seen[row["key"], row["number"]].append(row["seen"])

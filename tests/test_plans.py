@@ -1,13 +1,18 @@
-"""Every plan with a fixed result against its SQL: on the shared tables, and on a snapshot of awkward rows."""
+"""Every plan with a fixed result against its SQL: on the shared tables, on awkward rows, and on no rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, shared_tables, write_snapshot
 from tillhouse.plans.catalog import all_plans
 from tillhouse.plans.sql import stated_plans, statement
 
+# On small tables a plan keeps about one core busy.
+PLANS_AT_ONCE = 4
+
 # The columns whose values the SQL cannot state.
 OPEN_COLUMNS = {
     "bronze_stream_ingest": ["ingestion_timestamp", "batch_id"],
@@ -20,7 +25,31 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "awkward", "empty"])
+def comparisons(request, spark, awkward, empty):
+    """The running comparison on one snapshot of each plan that was selected for this test run."""
+    data_dir = {"awkward": awkward, "empty": empty}.get(request.param) or shared_tables(request.param)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(all_plans()[name](spark, data_dir), statement(name), data_dir, OPEN_COLUMNS.get(name, ()))
+
+    pool = ThreadPoolExecutor(PLANS_AT_ONCE)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_matches_its_sql(spark, small_or_awkward, name):
-    result = all_plans()[name](spark, small_or_awkward)
-    assert_matches_sql(result, statement(name), small_or_awkward, OPEN_COLUMNS.get(name, ()))
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(all_plans().keys() - stated_plans()))
+def test_estimates_and_models_of_no_rows_are_empty(spark, empty, name):
+    assert all_plans()[name](spark, empty).collect() == []

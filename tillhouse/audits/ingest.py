@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import floor_time, seconds_between
 from tillhouse.layers.bronze import MESSAGE_FIELDS
 from tillhouse.layers.silver import LATE_AFTER_SECONDS
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import find_gaps, merge_spells
 from tillhouse.schemas import schema, texts
 from tillhouse.sources.events import OPENS_AN_OBJECT, with_event
@@ -39,17 +40,17 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
 def ingest_stalls(bronze: DataFrame, patience_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per topic partition, the spells in which messages lay on the topic for over `patience_seconds`.
 
-    Sales from such a spell are flagged as late through no fault of their stores. Delayed messages sent
-    within one slot of that length all wait at the same time, so they are summed before any is sorted.
+    Sales from such a spell are flagged as late through no fault of their stores. A message that was
+    written twice waited only until its first copy. Delayed messages sent within one slot of that length
+    all wait at the same time, so they are summed before any is sorted.
     """
-    messages = bronze.groupBy("kafka_partition", "kafka_offset").agg(
-        F.min("kafka_timestamp").alias("sent"),
-        F.min("ingestion_timestamp").alias("ingested"),
-    )
-    delayed = messages.where(seconds_between(F.col("sent"), F.col("ingested")) > patience_seconds)
-    slots = delayed.groupBy("kafka_partition", floor_time(F.col("sent"), patience_seconds).alias("slot")).agg(
-        F.min("sent").alias("first_seen"),
-        F.max("ingested").alias("last_seen"),
+    position, sent, ingested = ["kafka_partition", "kafka_offset"], "kafka_timestamp", "ingestion_timestamp"
+    waited_long = seconds_between(F.col(sent), F.col(ingested)) > patience_seconds
+    suspects = lookup(bronze, bronze.where(waited_long).select(position).distinct(), position, "left_semi")
+    delayed = suspects.groupBy(*position, sent).agg(F.min(ingested).alias(ingested)).where(waited_long)
+    slots = delayed.groupBy("kafka_partition", floor_time(F.col(sent), patience_seconds).alias("slot")).agg(
+        F.min(sent).alias("first_seen"),
+        F.max(ingested).alias("last_seen"),
         F.count("*").alias("delayed_messages"),
     )
     stalls = merge_spells(slots, "kafka_partition", "delayed_messages", max_pause_seconds=0)

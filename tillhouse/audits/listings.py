@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key
 from tillhouse.functions.money import exact_sum
-from tillhouse.functions.times import month_start
+from tillhouse.functions.text import case_folded
+from tillhouse.functions.times import month_start, time_literal
 from tillhouse.layers.dates import CALENDAR
 from tillhouse.layers.silver import SALE_ORDER
 from tillhouse.operators.columns import differing_fields
@@ -31,6 +34,49 @@ def orphans(silver: DataFrame, products: DataFrame, stores: DataFrame) -> DataFr
     return named.join(known.toDF("dimension", "missing_value"), ["dimension", "missing_value"], "left_anti")
 
 
+def id_variants(silver: DataFrame) -> DataFrame:
+    """The products and stores whose id tills spell in several ways, by case or padding.
+
+    Ids compare exactly, so reports split such a product or store. `stray_orders` are those that don't
+    use its most frequent spelling.
+    """
+    spellings = (
+        silver.unpivot([], ["product_id", "store_id"], "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .count()
+    )
+    ids = spellings.groupBy("column_name", case_folded(F.col("spelling")).alias("folded")).agg(
+        F.max(F.struct("count", "spelling"))["spelling"].alias("usual_id"),
+        F.count("*").alias("spellings"),
+        F.sum("count").alias("order_count"),
+        (F.sum("count") - F.max("count")).alias("stray_orders"),
+    )
+    return ids.where("spellings > 1").drop("folded")
+
+
+def frozen_by_future_sales(silver: DataFrame, now: datetime) -> DataFrame:
+    """The products and stores whose latest sale is dated after `now`, by a till with a wrong clock.
+
+    Dimensions go by the latest sale, so no real change reaches these until that time has passed.
+    `outdated_columns` are those in which the latest sale up to `now` says something else; null without one.
+    """
+    product_values = ("product_name", "category", "unit_price")
+    sale = F.struct(*SALE_ORDER, *product_values, *STORE_ATTRIBUTES)
+    ahead = F.col("transaction_timestamp") > time_literal(now)
+    latest = silver.groupingSets([["product_id"], ["store_id"]], "product_id", "store_id").agg(
+        F.max(F.when(ahead, sale)).alias("shown"), F.max(F.when(~ahead, sale)).alias("credible")
+    )
+    shown, credible, is_product = F.col("shown"), F.col("credible"), F.isnotnull("product_id")
+    of_product, of_store = (differing_fields(shown, credible, names) for names in (product_values, STORE_ATTRIBUTES))
+    return latest.select(
+        F.when(is_product, "product").otherwise("store").alias("dimension"),
+        F.coalesce("product_id", "store_id").alias("id"),
+        shown["transaction_timestamp"].alias("frozen_until"),
+        F.when(credible.isNotNull(), F.when(is_product, of_product).otherwise(of_store)).alias("outdated_columns"),
+    ).where("id IS NOT NULL AND frozen_until IS NOT NULL")
+
+
 def catalog_drift(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product's least listed price against its latest sold price, and whether it is listed and sold."""
     listed = (

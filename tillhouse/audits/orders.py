@@ -14,6 +14,8 @@ from tillhouse.operators.joins import lookup
 
 # The values that an amendment of an order may change.
 AMENDABLE = ("quantity", "unit_price", "total_amount", "payment_method", "transaction_timestamp")
+# A day's figures are first read after the refresh that runs this long after midnight.
+FIRST_REPORT_HOURS = 4
 
 
 def _ingestion_date() -> Column:
@@ -95,3 +97,21 @@ def late_arrivals(silver: DataFrame) -> DataFrame:
         F.max(lag_seconds()).alias("max_lag_seconds"),
         from_cents(sum_if(late, to_cents(F.col("total_amount")))).alias("late_revenue"),
     )
+
+
+def restatements(silver: DataFrame, reported_after_hours: int = FIRST_REPORT_HOURS) -> DataFrame:
+    """The sales days that gained orders after they were first reported: by how much, and until when."""
+    deadline = F.col("transaction_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {24 + reported_after_hours} HOURS")
+    added, cents = F.col("ingestion_timestamp") >= deadline, to_cents(F.col("total_amount"))
+    return (
+        silver.where(CALENDAR.holds("transaction_date"))
+        .groupBy(F.col("transaction_date").alias("full_date"))
+        .agg(
+            F.count_if(~added).alias("reported_orders"),
+            from_cents(sum_if(~added, cents)).alias("reported_revenue"),
+            F.count_if(added).alias("added_orders"),
+            from_cents(sum_if(added, cents)).alias("added_revenue"),
+            F.max("ingestion_timestamp").alias("last_changed"),
+        )
+        .where("added_orders > 0")
+    )

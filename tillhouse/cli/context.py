@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import in_utc, time_literal, utc_now
 from tillhouse.layers.bronze import ingested_since
 from tillhouse.layers.dates import Period
 from tillhouse.layers.lakehouse import Lakehouse
+from tillhouse.layers.silver import silver_orders
 from tillhouse.quality.results import QualityStore
-from tillhouse.reports.star import StoredStar
+from tillhouse.reports.star import DerivedStar, Star, StoredStar
 from tillhouse.sources import topic
 from tillhouse.warehouse.tables import Warehouse
 
@@ -19,6 +22,8 @@ DEFAULT_PERIOD = timedelta(days=30)
 
 
 class Context:
+    """One run of a command."""
+
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self.options = options
@@ -39,18 +44,27 @@ class Context:
         return None if self.options.once else self.options.trigger
 
     def bronze(self) -> DataFrame:
-        """The stored Bronze rows; only those ingested `--since` a time, if one is given."""
-        return ingested_since(self.lake.bronze, self.options.since)
+        """The stored Bronze rows, or those that were ingested `--since` or `--as-of` a time."""
+        rows, as_of = ingested_since(self.lake.bronze, self.options.since), self.options.as_of
+        return rows.where(F.col("ingestion_timestamp") <= time_literal(as_of)) if as_of else rows
 
     def silver(self) -> DataFrame:
-        return self.lake.silver.read()
+        """The stored Silver. Bronze only ever grows, so an earlier state is derived from what it held then."""
+        return silver_orders(self.bronze()) if self.options.as_of else self.lake.silver.read()
 
-    def star(self) -> StoredStar:
-        return StoredStar.of(self.lake)
+    def star(self) -> Star:
+        return DerivedStar(self.silver(), self.now().date()) if self.options.as_of else StoredStar.of(self.lake)
 
     def listed(self, list_name: str) -> DataFrame:
         return self.warehouse.listed(list_name).read()
 
+    def now(self) -> datetime:
+        return in_utc(self.options.as_of or utc_now())
+
     def period(self) -> Period:
-        last = self.options.last_day
+        last = self.options.last_day or self.now().date()
         return Period(self.options.first_day or last - DEFAULT_PERIOD, last)
+
+    def sensitivity(self) -> tuple[int, float]:
+        """The `lookback` and `threshold` of the anomaly reports."""
+        return self.options.lookback, self.options.threshold

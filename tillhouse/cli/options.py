@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -13,6 +13,8 @@ from tillhouse.functions.times import utc_now
 from tillhouse.plans.catalog import all_plans
 from tillhouse.warehouse.tables import LISTS
 
+PLANS = all_plans()
+
 
 def _table_and_path(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
@@ -40,6 +42,12 @@ def _since(parser: ArgumentParser) -> None:
     parser.add_argument("--since", type=datetime.fromisoformat, help="take the rows from this UTC time on")
 
 
+def _since_or_as_of(parser: ArgumentParser) -> None:
+    span = parser.add_mutually_exclusive_group()
+    span.add_argument("--since", type=datetime.fromisoformat, help="of Bronze, take the rows from this UTC time on")
+    span.add_argument("--as-of", type=datetime.fromisoformat, help="take the sales as they were known at this UTC time")
+
+
 def _run_date(parser: ArgumentParser) -> None:
     parser.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
 
@@ -54,10 +62,19 @@ def _folder(parser: ArgumentParser) -> None:
 
 def _selection(parser: ArgumentParser) -> None:
     parser.add_argument("--first-day", type=date.fromisoformat, help="default: 30 days before the last")
-    parser.add_argument("--last-day", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
+    parser.add_argument("--last-day", type=date.fromisoformat, help="default: today in UTC")
     parser.add_argument("--region", action="append", default=[], help="may be repeated; default: all regions")
 
 
+def _sensitivity(parser: ArgumentParser) -> None:
+    parser.add_argument("--lookback", type=int, default=30, help="days in an anomaly's baseline (default: %(default)s)")
+    parser.add_argument("--threshold", type=float, default=2, help="in standard deviations (default: %(default)s)")
+
+
+def _plan_summaries() -> str:
+    return "plans:\n" + "\n".join(f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items())
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tillhouse", description="A retail sales lakehouse on Spark.")
     parser.add_argument("--root", required=True, help="the folder that holds the tables")
@@ -65,11 +82,12 @@ def build_parser() -> ArgumentParser:
         "--path", action="append", default=[], type=_table_and_path, metavar="TABLE=PATH", help="keep a table elsewhere"
     )
     parser.add_argument("--output", help="write result rows to this new Parquet folder instead of showing some")
+    parser.set_defaults(as_of=None)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def add(command: Callable, *option_groups: Callable[[ArgumentParser], None], **layout) -> ArgumentParser:
         name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__, **layout)
         subparser.set_defaults(command=command)
         for add_options in option_groups:
             add_options(subparser)
@@ -106,11 +124,11 @@ def build_parser() -> ArgumentParser:
     publish = add(commands.publish)
     publish.add_argument("--database", default="analytics", help="default: %(default)s")
 
-    report = add(commands.report, _selection, _since)
+    report = add(commands.report, _selection, _sensitivity, _since_or_as_of)
     report.add_argument("report", choices=REPORTS, metavar="REPORT", help="one of %(choices)s")
     sql = add(commands.sql)
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="a JSON object with the values of the :name markers")
-    plan = add(commands.plan)
-    plan.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of %(choices)s")
+    plan = add(commands.plan, epilog=_plan_summaries(), formatter_class=RawDescriptionHelpFormatter)
+    plan.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of the plans below")
     return parser

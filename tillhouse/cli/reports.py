@@ -12,7 +12,7 @@ from tillhouse.cli.context import Context
 from tillhouse.layers import products
 from tillhouse.models import categories, forecast, outliers, peer_groups
 from tillhouse.operators.history import check_versions
-from tillhouse.quality import anomalies, profiles
+from tillhouse.quality import anomalies, checks, profiles
 from tillhouse.reports import dashboard, estimates, returns, trends, views
 from tillhouse.schemas import EVENT, FACT_SALES, SILVER
 from tillhouse.warehouse import staging
@@ -33,6 +33,11 @@ def _schema_conformance(run: Context) -> DataFrame:
     return silver.union(profiles.schema_conformance(run.lake.fact_sales.read(), {"fact_sales": FACT_SALES}))
 
 
+def _daily_failures(run: Context) -> DataFrame:
+    dated = run.silver().withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
+    return checks.failure_rates(dated, checks.load_suite("silver")["silver"], per="ingestion_date")
+
+
 REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     # Standing views
     "daily-revenue": lambda run: views.daily_revenue(run.star()).orderBy(F.desc("full_date")),
@@ -40,15 +45,16 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "store-performance": lambda run: views.store_performance(run.star()).orderBy(F.desc("total_revenue")),
     "regional-revenue": lambda run: views.revenue_by_region_month(run.star()).orderBy("region", "year", "month"),
     "payment-analysis": lambda run: views.payment_analysis(run.star()).orderBy("year", "month", "payment_method"),
-    "recent-transactions": lambda run: views.recent_transactions(run.star()).orderBy(F.desc("hour_bucket")),
+    "recent-transactions": lambda run: views.recent_transactions(run.star(), run.now()).orderBy(F.desc("hour_bucket")),
     # Analyses
     "sales-calendar": lambda run: trends.sales_calendar(run.star()),
     "revenue-moving-average": lambda run: trends.revenue_moving_average(run.star()),
     "top-products-per-category": lambda run: trends.top_products_per_category(run.star()),
+    "product-classes": lambda run: trends.product_classes(run.star()),
     "store-percentiles": lambda run: trends.store_percentiles(run.star()),
     "region-monthly-growth": lambda run: trends.region_monthly_growth(run.star()),
     "segment-quarterly": lambda run: trends.segment_quarterly(run.star()),
-    "daily-count-flags": lambda run: trends.daily_count_flags(run.star()),
+    "daily-count-flags": lambda run: trends.daily_count_flags(run.star(), *run.sensitivity()),
     "hourly-heatmap": lambda run: trends.hourly_heatmap(run.star()),
     "geography-rollup": lambda run: trends.geography_rollup(run.star()),
     "return-rates": lambda run: returns.return_rates(run.silver()),
@@ -59,12 +65,13 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "revenue-line": lambda run: dashboard.revenue_line(run.star(), run.period(), run.options.region),
     "best-products": lambda run: dashboard.best_products(run.star(), run.period()),
     "best-stores": lambda run: dashboard.best_stores(run.star(), run.period(), run.options.region),
-    "hourly-volume": lambda run: dashboard.hourly_volume(run.star()),
+    "hourly-volume": lambda run: dashboard.hourly_volume(run.star(), run.now()),
     # Quality and anomalies
     "column-profile": lambda run: profiles.column_profile(run.bronze(), EVENT.names, per="ingestion_month"),
     "schema-conformance": _schema_conformance,
-    "volume-anomalies": lambda run: anomalies.volume_anomalies(run.silver(), run.options.last_day),
-    "store-anomalies": lambda run: anomalies.store_revenue_anomalies(run.silver()),
+    "daily-failures": _daily_failures,
+    "volume-anomalies": lambda run: anomalies.volume_anomalies(run.silver(), run.period().last, *run.sensitivity()),
+    "store-anomalies": lambda run: anomalies.store_revenue_anomalies(run.silver(), *run.sensitivity()),
     "store-baselines": lambda run: anomalies.clipped_baselines(run.silver()),
     # Audits
     "ingested": lambda run: ingest.ingested_by_partition(run.lake.bronze.read(), run.lake.dead_letter.read()),
@@ -76,6 +83,9 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "amended-orders": lambda run: orders.amended_orders(run.bronze()),
     "reconciliation": lambda run: orders.reconcile_layers(run.lake.bronze.read(), run.silver()),
     "late-arrivals": lambda run: orders.late_arrivals(run.silver()),
+    "restatements": lambda run: orders.restatements(run.silver()),
+    "id-variants": lambda run: listings.id_variants(run.silver()),
+    "frozen-dimensions": lambda run: listings.frozen_by_future_sales(run.silver(), run.now()),
     "orphans": lambda run: listings.orphans(run.silver(), run.lake.dim_product.read(), run.listed("stores")),
     "catalog-drift": lambda run: listings.catalog_drift(run.silver(), run.listed("products")),
     "directory-drift": lambda run: listings.directory_drift(run.silver(), run.listed("stores")),
@@ -89,6 +99,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "hot-keys": lambda run: estimates.hot_keys(run.bronze(), ["store_id", "product_id"]),
     # Models
     "forecast": lambda run: forecast.forecast_store_revenue(run.silver(), run.period()),
+    "forecast-backtest": lambda run: forecast.backtest(run.silver(), run.period()),
     "peer-groups": lambda run: peer_groups.peer_groups(run.silver()),
     "proposed-categories": lambda run: categories.predict_categories(run.listed("products")),
     "outlier-orders": lambda run: outliers.score_orders(run.bronze()).where("is_outlier"),

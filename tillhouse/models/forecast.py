@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, sum_if, to_cents
 from tillhouse.layers.dates import Period
+from tillhouse.sources.scratch import materialize
 
 WEEK = 7
 
@@ -47,3 +50,24 @@ def forecast_store_revenue(silver: DataFrame, history: Period, horizon_days: int
         from_cents(F.col("levels")[weekday] + F.col("slope") * doubled_distance / 2).alias("forecast_revenue"),
         from_cents("slope").alias("daily_trend"),
     )
+
+
+def backtest(silver: DataFrame, history: Period, horizon_days: int = 14) -> DataFrame:
+    """Hold out the last `horizon_days` of `history`, forecast them from the days before, and score each store.
+
+    `mean_error` is how far off a day's forecast was on average, and `bias` how far too high.
+    """
+    daily = materialize(
+        silver.where(history.holds("transaction_date"))
+        .groupBy("store_id", "transaction_date")
+        .agg(from_cents(F.sum(to_cents(F.col("total_amount")))).alias("total_amount"))
+    )
+    training = Period(history.first, history.last - timedelta(horizon_days))
+    days = forecast_store_revenue(daily, training, horizon_days).join(
+        daily.withColumnRenamed("transaction_date", "forecast_date"), ["store_id", "forecast_date"], "left"
+    )
+    actual = F.zeroifnull("total_amount")
+    error = F.col("forecast_revenue") - actual
+    return days.groupBy("store_id").agg(
+        F.avg(actual).alias("mean_revenue"), F.avg(F.abs(error)).alias("mean_error"), F.avg(error).alias("bias")
+    )

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 BANDS_PER_DOUBLING = 256
 
 
-def with_standing(rows: DataFrame, value: str) -> DataFrame:
+def with_standing(rows: DataFrame, value: str, weight: Column | int = 1) -> DataFrame:
     """Add how many rows have a greater `value` (`ahead`), the same (`tied`) and any (`population`).
 
     `value` is an integer column; null ranks last. Equal values are counted first, so a tie of any
     size is one row. The distinct values are then ranked within narrow logarithmic bands, and only
     the band sizes, about 32,000 at most for 64-bit values, meet in one task and are broadcast.
 
-    `rows` is read twice, so it should be stored or cheap to compute.
+    With a `weight`, the three are sums of it instead of counts. `rows` is read twice, so it should be
+    stored or cheap to compute.
     """
     level = F.col("_level")
     magnitude = F.floor(F.log2(F.abs(level.cast("double")) + 1) * BANDS_PER_DOUBLING)
     leveled = rows.withColumn("_level", F.coalesce(F.col(value).cast("long"), F.lit(-(2**63))))
     levels = (
         leveled.groupBy("_level")
-        .agg(F.count("*").alias("tied"))
+        .agg(F.sum(F.lit(weight)).alias("tied"))
         .withColumn("_band", F.coalesce(F.when(level < 0, -magnitude).otherwise(magnitude), F.lit(0)))
     )
     size = F.sum("tied")

@@ -4,22 +4,38 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbers are compared within blocks of 2^20, those blocks within blocks of 2^42, and those per key.
+from tillhouse.operators.joins import lookup
+
+# Runs are compared within blocks of 2^20 numbers, those blocks within blocks of 2^42, and those per key.
 BLOCK_BITS = (20, 42, None)
 
 
-def find_gaps(rows: DataFrame, key: str, number: str, seen: str) -> DataFrame:
-    """Each key's runs of absent numbers between two present ones.
+def _runs(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """The `first` and `last` of each key's consecutive numbers; a run is cut at every multiple of 64.
 
-    Returns `key`, `first_missing`, `last_missing`, `missing_count`, and the least `seen` of the
-    number after the run. A key may own most of the table, so no task sorts a whole key: each level
-    finds the gaps inside its blocks and hands one row per block to the next.
+    Each number is one bit of a 64-bit word, so neighbours and repeats become one row before the shuffle.
+    """
+    bit = F.expr(f"shiftleft(1L, int(`{number}` & 63))")
+    words = rows.groupBy(key, F.col(number).bitwiseAND(~63).alias("base")).agg(F.bit_or(bit).alias("bits"))
+
+    def numbers_without(neighbours: Column) -> Column:
+        bits = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+        return F.transform(places, lambda place: F.col("base") + place)
+
+    firsts, lasts = numbers_without(F.shiftleft("bits", 1)), numbers_without(F.shiftrightunsigned("bits", 1))
+    return words.select(key, F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+
+
+def _gaps_between(runs: DataFrame, key: str) -> DataFrame:
+    """The runs that don't follow on the `previous` number.
+
+    A key may own most of the table, so no task sorts a whole key: each level finds the gaps inside its
+    blocks and hands one row per block to the next.
     """
-    runs = rows.groupBy(key, number).agg(F.min(seen).alias(seen))
-    runs = runs.select(key, F.col(number).alias("first"), F.col(number).alias("last"), seen)
     found = []
     for bits in BLOCK_BITS:
         block = Window.partitionBy(key, F.shiftright("first", bits)) if bits else Window.partitionBy(key)
@@ -28,12 +44,26 @@ def find_gaps(rows: DataFrame, key: str, number: str, seen: str) -> DataFrame:
         )
         found.append(linked.where("previous + 1 < first"))
         runs = linked.where("previous IS NULL").drop("previous")
-    return reduce(DataFrame.unionByName, found).select(
-        key,
-        (F.col("previous") + 1).alias("first_missing"),
-        (F.col("first") - 1).alias("last_missing"),
-        (F.col("first") - F.col("previous") - 1).alias("missing_count"),
-        seen,
+    return reduce(DataFrame.unionByName, found)
+
+
+def find_gaps(rows: DataFrame, key: str, number: str, seen: str) -> DataFrame:
+    """Each key's runs of absent numbers between two present ones.
+
+    Returns `key`, `first_missing`, `last_missing`, `missing_count`, and the least `seen` of the
+    number after the run, for which `rows` is read a second time.
+    """
+    gaps = _gaps_between(_runs(rows, key, number), key).select(key, F.col("first").alias(number), "previous")
+    resumed, previous = F.col(number), F.col("previous")
+    return (
+        lookup(rows, gaps, [key, number], "inner")
+        .groupBy(
+            key,
+            (previous + 1).alias("first_missing"),
+            (resumed - 1).alias("last_missing"),
+            (resumed - previous - 1).alias("missing_count"),
+        )
+        .agg(F.min(seen).alias(seen))
     )
 
 

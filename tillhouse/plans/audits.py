@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits import ingest, listings, orders
 from tillhouse.layers.bronze import is_valid, parse_messages
 from tillhouse.operators.history import check_versions
-from tillhouse.plans.snapshot import bronze, read, silver
+from tillhouse.plans.snapshot import NOW, bronze, read, silver
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.late_arrivals(silver(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales days whose figures late orders changed after the next morning's report, and by how much."""
+    return orders.restatements(silver(spark, data_dir))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products and stores that reports split because their ids come in other case or with padding."""
+    return listings.id_variants(silver(spark, data_dir))
+
+
+def future_dated_dimensions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The products and stores whose dimension row a future-dated sale has frozen, and what it gets wrong."""
+    return listings.frozen_by_future_sales(silver(spark, data_dir), now)
+
+
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, stores and dates that orders name but the dimension, directory and calendar lack."""
     products = read(spark, data_dir, "product_versions")

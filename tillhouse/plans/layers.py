@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +43,13 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The Silver table that a first run writes from Bronze: one clean row per order, late ones flagged.
 
     The run also creates the product dimension from the written table.
     """
     lake = snapshot.new_lakehouse(spark)
-    medallion.build_silver(lake, RUN_DATE, snapshot.bronze(spark, data_dir))
+    medallion.build_silver(lake, run_date, snapshot.bronze(spark, data_dir))
     return lake.silver.read()
 
 
@@ -80,18 +80,18 @@ def silver_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dim_product_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product_initial_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The product dimension that a first run writes: one open version per product, from its latest sale."""
     dimension = snapshot.new_lakehouse(spark).dim_product
-    products.update_dimension(snapshot.silver(spark, data_dir), dimension, RUN_DATE)
+    products.update_dimension(snapshot.silver(spark, data_dir), dimension, run_date)
     return dimension.read()
 
 
-def dim_product_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product_scd2_merge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The existing product dimension after versions that the latest sales outdate are closed and succeeded."""
     dimension = snapshot.new_lakehouse(spark).dim_product
     dimension.append(snapshot.read(spark, data_dir, "product_versions"))
-    products.update_dimension(snapshot.silver(spark, data_dir), dimension, RUN_DATE)
+    products.update_dimension(snapshot.silver(spark, data_dir), dimension, run_date)
     return dimension.read()
 
 
@@ -156,14 +156,14 @@ def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read().withColumn("refreshed", F.col("refreshed_at") == time_literal(now)).drop("refreshed_at")
 
 
-def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_end_to_end(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily revenue from the stored star, after the topic is replayed through Bronze, Silver and Gold."""
     messages = snapshot.stream(spark, data_dir)
-    star = medallion.run_all_layers(messages, snapshot.new_lakehouse(spark), RUN_DATE, replay=True)
+    star = medallion.run_all_layers(messages, snapshot.new_lakehouse(spark), run_date, replay=True)
     return views.daily_revenue(star)
 
 
-def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_refresh_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rows, ids and amounts of every table after a refresh that is stopped halfway and started again.
 
     The figures are those of an unbroken run. Failing model tests fail the run but undo nothing.
@@ -171,7 +171,7 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, warehouse = _lakehouse_with_silver(spark, data_dir), snapshot.new_warehouse(spark)
     lake.dim_product.append(snapshot.read(spark, data_dir, "product_versions"))
     raw = snapshot.read(spark, data_dir, "raw_transactions")
-    stages = refresh.refresh_stages(lake, raw, warehouse, snapshot.new_quality_store(spark), RUN_DATE)
-    refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages, stop_after="products")
-    refresh.RefreshRun(lake, str(RUN_DATE)).execute(stages)
+    stages = refresh.refresh_stages(lake, raw, warehouse, snapshot.new_quality_store(spark), run_date)
+    refresh.RefreshRun(lake, str(run_date)).execute(stages, stop_after="products")
+    refresh.RefreshRun(lake, str(run_date)).execute(stages)
     return refresh.table_summary(lake, warehouse)

@@ -23,6 +23,11 @@ def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_store_revenue(silver(spark, data_dir), INGESTED_DAYS)
 
 
+def store_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each store's forecast would have been over the last two weeks, and so how far to trust it."""
+    return forecast.backtest(silver(spark, data_dir), INGESTED_DAYS)
+
+
 def store_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of stores by the mix of categories that they sell, for fairer comparisons."""
     return peer_groups.peer_groups(silver(spark, data_dir))

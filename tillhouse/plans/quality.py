@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,14 @@ def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suite_results("gold", fact_rows(silver(spark, data_dir)))
 
 
-def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The gate's verdict on Bronze, Silver, Gold and the recent daily volume, one row each.
 
     The first stage with findings has failed and blocks the later ones, whose findings still show.
     """
     stored, store = _bronze_as_stored(spark, data_dir), snapshot.new_quality_store(spark)
     with materialized(silver(spark, data_dir).select(*FACT_SOURCE_COLUMNS)) as orders:
-        return gate.run_gate(stored, orders, fact_rows(orders), store, f"gate-{RUN_DATE}", RUN_DATE)
+        return gate.run_gate(stored, orders, fact_rows(orders), store, f"gate-{run_date}", run_date)
 
 
 def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("order_id", "expectation", "column_name", "store_id", "batch_id")
 
 
+def dq_daily_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that fail each Silver check per ingestion date, to see when a fault began and whether it is over."""
+    orders = silver(spark, data_dir).withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
+    return checks.failure_rates(orders, checks.load_suite("silver")["silver"], per="ingestion_date")
+
+
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and variety of every event column per ingestion month, as a basis for setting limits."""
     by_month = bronze(spark, data_dir).withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
@@ -68,9 +76,11 @@ def layer_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.schema_conformance(orders, {"silver": SILVER, "fact_sales": FACT_SALES})
 
 
-def anomaly_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent days whose number of sales lies over two deviations from that of the 30 sales days before."""
-    return anomalies.volume_anomalies(silver(spark, data_dir), RUN_DATE)
+def anomaly_daily_counts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, lookback: int = 30, threshold: float = 2
+) -> DataFrame:
+    """The recent days whose number of sales lies over `threshold` deviations from that of the days before."""
+    return anomalies.volume_anomalies(silver(spark, data_dir), run_date, lookback, threshold)
 
 
 def anomaly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ ones count. Reports by day, month or quarter leave out the orders that are not d
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +68,9 @@ def v_payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view("v_payment_analysis", views.payment_analysis(star(spark, data_dir)))
 
 
-def v_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def v_recent_transactions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Hourly sales and revenue of the last day."""
-    return as_view("v_recent_transactions", views.recent_transactions(star(spark, data_dir), NOW))
+    return as_view("v_recent_transactions", views.recent_transactions(star(spark, data_dir), now))
 
 
 def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_products_per_category(star(spark, data_dir))
 
 
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product as class A, B or C: among those that make the first 80% of revenue, the next 15%, or the rest."""
+    return trends.product_classes(star(spark, data_dir))
+
+
 def store_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's revenue quartile and percentile."""
     return trends.store_percentiles(star(spark, data_dir))
@@ -128,29 +133,35 @@ def dash_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.region_choices(star(spark, data_dir))
 
 
-def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_kpis(
+    spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD, regions: Sequence[str] = DASHBOARD_REGIONS
+) -> DataFrame:
     """The dashboard's orders, revenue, average order value and units for its period and regions."""
-    return dashboard.kpis(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
+    return dashboard.kpis(star(spark, data_dir), period, regions)
 
 
-def dash_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_daily_revenue(
+    spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD, regions: Sequence[str] = DASHBOARD_REGIONS
+) -> DataFrame:
     """The dashboard's revenue per day for its period and regions."""
-    return dashboard.revenue_line(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
+    return dashboard.revenue_line(star(spark, data_dir), period, regions)
 
 
-def dash_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_top_products(spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """The dashboard's ten products with the most revenue in its period, across all regions."""
-    return dashboard.best_products(star(spark, data_dir), DASHBOARD_PERIOD)
+    return dashboard.best_products(star(spark, data_dir), period)
 
 
-def dash_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_store_performance(
+    spark: SparkSession, data_dir: str, period: Period = DASHBOARD_PERIOD, regions: Sequence[str] = DASHBOARD_REGIONS
+) -> DataFrame:
     """The dashboard's fifteen stores with the most revenue in its period and regions."""
-    return dashboard.best_stores(star(spark, data_dir), DASHBOARD_PERIOD, DASHBOARD_REGIONS)
+    return dashboard.best_stores(star(spark, data_dir), period, regions)
 
 
-def dash_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_hourly_volume(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The dashboard's sales per hour over the last day."""
-    return dashboard.hourly_volume(star(spark, data_dir), NOW)
+    return dashboard.hourly_volume(star(spark, data_dir), now)
 
 
 def adhoc_star_query(

@@ -22,7 +22,8 @@ parsed AS (
     SELECT * EXCLUDE (body),
            body ->> 'order_id' AS order_id, body ->> 'product_id' AS product_id,
            body ->> 'product_name' AS product_name, body ->> 'category' AS category,
-           CASE WHEN json_type(body, 'quantity') LIKE '%BIGINT' THEN TRY_CAST(body ->> 'quantity' AS INT) END AS quantity,
+           CASE WHEN json_type(body, 'quantity') LIKE '%BIGINT'
+                THEN TRY_CAST(body ->> 'quantity' AS INT) END AS quantity,
            CASE WHEN json_type(body, 'unit_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN TRY_CAST(body ->> 'unit_price' AS DOUBLE) END AS unit_price,
            CASE WHEN json_type(body, 'total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -49,7 +50,8 @@ time_texts AS (
 times AS (
     SELECT time_text,
            TRY_CAST(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-           - coalesce(TRY_CAST(ltrim(nullif(regexp_extract(time_text, '[+-]\d\d:\d\d$'), ''), '+') || ':00' AS INTERVAL),
+           - coalesce(TRY_CAST(ltrim(nullif(regexp_extract(time_text, '[+-]\d\d:\d\d$'), ''), '+')
+                               || ':00' AS INTERVAL),
                       INTERVAL 0 HOUR) AS utc_time
     FROM time_texts
     WHERE regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
@@ -81,7 +83,8 @@ cleaned AS (
     WINDOW of_order AS (PARTITION BY origin, order_id)
 ),
 silver AS (
-    SELECT * EXCLUDE (lag_seconds, origin, arrival_no, arrival_count) FROM cleaned WHERE origin = 'bronze' AND arrival_no = 1
+    SELECT * EXCLUDE (lag_seconds, origin, arrival_no, arrival_count)
+    FROM cleaned WHERE origin = 'bronze' AND arrival_no = 1
 ),
 merged_silver AS (
     SELECT * EXCLUDE (processed_timestamp), false AS inserted FROM silver_loaded
@@ -102,7 +105,9 @@ corrected_silver AS (
     FROM silver_loaded ANTI JOIN corrections USING (order_id)
 ),
 sales AS (SELECT *, total_amount::DECIMAL(18, 2) AS amount FROM cleaned WHERE origin = 'bronze' AND arrival_no = 1),
-topic_sales AS (SELECT *, total_amount::DECIMAL(18, 2) AS amount FROM cleaned WHERE origin = 'topic' AND arrival_no = 1),
+topic_sales AS (
+    SELECT *, total_amount::DECIMAL(18, 2) AS amount FROM cleaned WHERE origin = 'topic' AND arrival_no = 1
+),
 dated_sales AS (SELECT * FROM sales WHERE year(transaction_date) BETWEEN 2020 AND 2030),
 
 -- The dimensions, and the sales that the dashboard shows.
@@ -115,7 +120,8 @@ products AS (
            product_id, product_name, category, unit_price AS current_unit_price,
            DATE '2024-04-10' AS effective_from, NULL::DATE AS effective_to, true AS is_current
     FROM sales WHERE product_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY transaction_timestamp DESC NULLS LAST, order_id DESC) = 1
+    QUALIFY row_number()
+            OVER (PARTITION BY product_id ORDER BY transaction_timestamp DESC NULLS LAST, order_id DESC) = 1
 ),
 store_sales AS (SELECT stores.*, transaction_date, quantity, amount FROM sales JOIN stores USING (store_id)),
 product_sales AS (
@@ -164,7 +170,8 @@ mart_facts AS (
 checked_records AS (
     SELECT s.*, utc_time, landed_at = min(landed_at) OVER (PARTITION BY file_name) AS is_first_delivery,
            coalesce(
-               NOT regexp_full_match(quantity, ' *[+-]?\d+ *') OR (quantity IS NOT NULL AND TRY_CAST(quantity AS INT) IS NULL)
+               NOT regexp_full_match(quantity, ' *[+-]?\d+ *')
+               OR (quantity IS NOT NULL AND TRY_CAST(quantity AS INT) IS NULL)
                OR NOT regexp_full_match(unit_price, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                OR NOT regexp_full_match(total_amount, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                OR (transaction_timestamp IS NOT NULL AND utc_time IS NULL)
@@ -179,7 +186,8 @@ checked_records AS (
 csv_records AS (
     SELECT file_name, list_name,
            list_transform(regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                          lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS fields
+                          lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, ''))
+           AS fields
     FROM csv_lines WHERE line_no > 1 AND line_text != ''
 ),
 
@@ -190,7 +198,8 @@ check_results AS (
         ('column_exists', 'order_id', 0),
         ('column_exists', 'ingestion_timestamp', 0),
         ('not_null', 'order_id', count(*) - count(order_id)),
-        ('regex', 'order_id', count(*) FILTER (NOT regexp_full_match(order_id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'))),
+        ('regex', 'order_id',
+         count(*) FILTER (NOT regexp_full_match(order_id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'))),
         ('in_set', 'event_type', count(*) FILTER (event_type NOT IN ('purchase', 'return', 'exchange')))
     ], recursive := true) FROM bronze_transactions
     UNION ALL
@@ -217,7 +226,8 @@ check_results AS (
 ),
 recent_day_scores AS (
     SELECT transaction_date AS sale_date, count(*) AS txn_count,
-           avg(count(*)) OVER before AS mean, stddev_pop(count(*)) OVER before AS std, (txn_count - mean) / std AS z_score
+           avg(count(*)) OVER before AS mean, stddev_pop(count(*)) OVER before AS std,
+           (txn_count - mean) / std AS z_score
     FROM sales WHERE transaction_date >= '2024-03-01' GROUP BY transaction_date
     WINDOW before AS (ORDER BY transaction_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER before = 30 AND std > 0

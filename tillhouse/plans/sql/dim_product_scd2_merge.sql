@@ -5,7 +5,8 @@ WITH judged AS (
     FROM product_versions AS v LEFT JOIN products AS p ON p.product_id = v.product_id
 )
 SELECT * EXCLUDE (outdated)
-         REPLACE (if(outdated, DATE '2024-04-10', effective_to) AS effective_to, is_current AND NOT outdated AS is_current)
+         REPLACE (if(outdated, DATE '2024-04-10', effective_to) AS effective_to,
+                  is_current AND NOT outdated AS is_current)
 FROM judged
 UNION ALL BY NAME
 SELECT * FROM products WHERE product_id NOT IN (SELECT product_id FROM judged WHERE is_current AND NOT outdated)

@@ -8,7 +8,8 @@ SELECT a.order_id,
                       if(a.unit_price IS DISTINCT FROM z.unit_price, 'unit_price', NULL),
                       if(a.total_amount IS DISTINCT FROM z.total_amount, 'total_amount', NULL),
                       if(a.payment_method IS DISTINCT FROM z.payment_method, 'payment_method', NULL),
-                      if(a.transaction_timestamp IS DISTINCT FROM z.transaction_timestamp, 'transaction_timestamp', NULL)
+                      if(a.transaction_timestamp IS DISTINCT FROM z.transaction_timestamp,
+                         'transaction_timestamp', NULL)
        ) AS changed_columns,
        a.ingestion_timestamp AS first_ingested, z.ingestion_timestamp AS last_ingested,
        coalesce(a.total_amount, coalesce(a.quantity, 1) * coalesce(a.unit_price, 0)) AS first_amount,

@@ -11,7 +11,8 @@ WITH facts AS (
 ), layers(layer, counts, must_be_filled) AS (
     SELECT 'silver', to_json(silver_nulls), ['order_id', 'product_id', 'store_id'] FROM silver_nulls
     UNION ALL
-    SELECT 'fact_sales', to_json(fact_nulls), ['sale_key', 'order_id', 'product_key', 'store_key', 'date_key'] FROM fact_nulls
+    SELECT 'fact_sales', to_json(fact_nulls), ['sale_key', 'order_id', 'product_key', 'store_key', 'date_key']
+    FROM fact_nulls
 )
 SELECT layer, column_name, list_position(json_keys(counts), column_name) AS column_no,
        list_contains(must_be_filled, column_name) AS required, (counts ->> column_name)::BIGINT AS null_count,

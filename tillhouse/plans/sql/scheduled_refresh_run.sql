@@ -16,6 +16,7 @@ UNION ALL SELECT 'dim_product', count(*), count(DISTINCT product_id), NULL FROM
 UNION ALL SELECT 'dim_store', count(DISTINCT store_id), count(DISTINCT store_id), NULL FROM merged_silver
 UNION ALL SELECT unnest(['dim_date', 'mart_dim_date']), count(*), count(*), NULL
           FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)
-UNION ALL SELECT 'mart_fact_sales', count(*), count(DISTINCT sale_key), sum(total_amount::DECIMAL(28, 8)) FROM mart_facts
+UNION ALL SELECT 'mart_fact_sales', count(*), count(DISTINCT sale_key), sum(total_amount::DECIMAL(28, 8))
+          FROM mart_facts
 UNION ALL SELECT 'mart_dim_product', count(*), count(DISTINCT product_id), NULL FROM staged_products
 UNION ALL SELECT 'mart_dim_store', count(*), count(DISTINCT store_id), NULL FROM staged_stores

@@ -10,5 +10,6 @@ WITH listed AS (
 )
 SELECT sha256(store_id) AS store_key, store_id, unnest(coalesce(as_sent, as_listed)),
        CASE WHEN as_listed IS NULL THEN 'inserted'
-            WHEN as_sent IS NULL OR as_sent IS NOT DISTINCT FROM as_listed THEN 'unchanged' ELSE 'updated' END AS change_kind
+            WHEN as_sent IS NULL OR as_sent IS NOT DISTINCT FROM as_listed THEN 'unchanged'
+            ELSE 'updated' END AS change_kind
 FROM listed FULL JOIN sent USING (store_id)

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT strftime(day, '%Y%m%d') AS date_key FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) AS days(day)
+    SELECT strftime(day, '%Y%m%d') AS date_key
+    FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) AS days(day)
 ), cells(model, column_name, cell) AS (
     SELECT 'raw_transactions', unnest(['order_id', 'product_id', 'store_id']), unnest([order_id, product_id, store_id])
     FROM raw_transactions
@@ -17,17 +18,22 @@ WITH calendar AS (
     UNION ALL SELECT 'dim_date', 'date_key', date_key FROM calendar
 ), tallies AS (
     SELECT model, column_name, cell, count(*) AS copies FROM cells GROUP BY ALL
+), tests(model, column_name, test_name) AS (
+    SELECT 'raw_transactions', unnest(['order_id', 'product_id', 'store_id']), 'not_null'
+    UNION ALL SELECT 'stg_transactions', unnest(['product_id', 'store_id']), 'not_null'
+    UNION ALL SELECT 'fact_sales', unnest(['product_key', 'store_key', 'date_key']), 'not_null'
+    UNION ALL SELECT 'fact_sales', unnest(['product_key', 'store_key', 'date_key']), 'relationships'
+    UNION ALL SELECT *, unnest(['not_null', 'unique']) FROM (VALUES
+        ('stg_transactions', 'order_id'), ('stg_products', 'product_id'), ('stg_stores', 'store_id'),
+        ('fact_sales', 'sale_key'), ('dim_product', 'product_key'), ('dim_store', 'store_key'), ('dim_date', 'date_key')
+    )
 ), results(model, column_name, test_name, failures) AS (
-    SELECT model, column_name, 'not_null', sum(if(cell IS NULL, copies, 0)) FROM tallies GROUP BY ALL
-    UNION ALL
-    SELECT model, column_name, 'unique', count(cell) FILTER (copies > 1) FROM tallies
-    WHERE model NOT IN ('raw_transactions', 'stg_transactions', 'fact_sales')
-       OR model || '.' || column_name IN ('stg_transactions.order_id', 'fact_sales.sale_key')
-    GROUP BY ALL
-    UNION ALL
-    SELECT model, column_name, 'relationships',
-           sum(if(cell NOT IN (SELECT cell FROM tallies WHERE model LIKE 'dim%'), copies, 0))
-    FROM tallies WHERE model = 'fact_sales' AND column_name != 'sale_key' GROUP BY ALL
+    SELECT model, column_name, test_name, coalesce(sum(CASE test_name
+        WHEN 'not_null' THEN if(cell IS NULL, copies, 0)
+        WHEN 'unique' THEN (cell IS NOT NULL AND copies > 1)::INT
+        ELSE if(cell NOT IN (SELECT cell FROM tallies WHERE model LIKE 'dim%'), copies, 0)
+    END), 0)
+    FROM tests LEFT JOIN tallies USING (model, column_name) GROUP BY model, column_name, test_name
     UNION ALL
     SELECT 'fact_sales', 'total_amount', 'positive_revenue', count(*) FROM mart_facts WHERE total_amount < 0
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +104,10 @@ def price_discrepancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_discrepancies(enriched_transactions(spark, data_dir))
 
 
-def mart_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_dim_product(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The marts' product dimension: one current row per product, from its latest staged sale."""
     mart = snapshot.new_warehouse(spark).marts["dim_product"]
-    mart.replace(marts.mart_products(staging.staged_products(_staged(spark, data_dir)), RUN_DATE))
+    mart.replace(marts.mart_products(staging.staged_products(_staged(spark, data_dir)), run_date))
     return mart.read()
 
 
@@ -117,10 +118,10 @@ def mart_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
-def warehouse_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_marts_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The marts' fact table, after the staging views are registered and all four marts are rebuilt."""
     warehouse = snapshot.new_warehouse(spark)
-    marts.build_marts(_raw(spark, data_dir), warehouse, RUN_DATE)
+    marts.build_marts(_raw(spark, data_dir), warehouse, run_date)
     return warehouse.marts["fact_sales"].read()
 
 

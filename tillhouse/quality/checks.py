@@ -100,12 +100,22 @@ def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def failed_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once for every single-row check that it fails, with `expectation` and `column_name`."""
-    row_checks = [check for check in checks if check.expectation in _ROW_RULES]
-    verdicts = F.array(*(F.when(_offends(check), F.struct(*check.labels())) for check in row_checks))
+    verdicts = F.array(*(F.when(_offends(check), F.struct(*check.labels())) for check in _row_checks(checks)))
     failures = rows.withColumn("_failure", F.explode(verdicts)).where("_failure IS NOT NULL")
     return failures.select(*rows.columns, "_failure.*")
 
 
+def failure_rates(rows: DataFrame, checks: Sequence[Check], per: str) -> DataFrame:
+    """For each value of `per` and each single-row check: the rows, the offenders, and their share."""
+    outcomes = (_outcome(check, F.count("*"), F.count_if(_offends(check))) for check in _row_checks(checks))
+    results = rows.groupBy(per).agg(F.array(*outcomes).alias("outcomes")).select(per, F.inline("outcomes"))
+    return results.withColumn("failure_rate", F.col("unexpected_count") / F.col("element_count"))
+
+
+def _row_checks(checks: Sequence[Check]) -> list[Check]:
+    return [check for check in checks if check.expectation in _ROW_RULES]
+
+
 def _offends(check: Check) -> Column:
     return _ROW_RULES[check.expectation](check, F.col(check.column))
 

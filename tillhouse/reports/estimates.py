@@ -101,15 +101,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, tole
         F.count("*").alias("_rows"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in columns),
     )
-    merged = parts.agg(
-        F.sum("_rows").alias("_rows"),
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {listed})").alias(name)
-            for name in columns
-        ),
-    )
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        merged.unpivot("_rows", list(columns), "column_name", "items")
+        parts.unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("_rows"), commonest.alias("items"))
         .select("column_name", "_rows", F.inline("items").alias("key_value", "approx_rows"))
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("_rows") * cutoff))
         .drop("_rows")

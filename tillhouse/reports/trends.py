@@ -60,6 +60,25 @@ def top_products_per_category(star: Star, places: int = 10) -> DataFrame:
     ).orderBy("category", "category_rank")
 
 
+def product_classes(star: Star, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Sort the range by importance: A products make the first `a_share` of revenue, B those up to `b_share`.
+
+    `share_ahead` is what better-selling products make, so ties get the same class. A product whose
+    returns outweigh its sales counts as making nothing.
+    """
+    earned = F.greatest("cents", F.lit(0))
+    products = with_standing(materialize(star.product_totals()), "cents", weight=earned)
+    share_ahead = F.try_divide(F.col("ahead"), F.col("population"))
+    return products.select(
+        "product_id",
+        "product_name",
+        "category",
+        revenue().alias("total_revenue"),
+        share_ahead.alias("share_ahead"),
+        F.when(share_ahead < a_share, "A").when(share_ahead < b_share, "B").otherwise("C").alias("revenue_class"),
+    )
+
+
 def store_percentiles(star: Star) -> DataFrame:
     """Each store's revenue quartile (1 is best) and the share of the other stores that it beats, best first."""
     stores = with_standing(materialize(star.store_totals()), "cents")

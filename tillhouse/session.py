@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and dashboards repeat the same plans, which Spark's default of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Writes learn their row counts from listener events, which a large cluster must not cause to be dropped.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -33,8 +33,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
-# A partition costs a file however small it is, so a small write is still worth spreading over cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+_EVEN_TASKS = {
+    # A partition costs a file however small it is, so a small write is still worth spreading over cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    # Spark's default takes each input file for 4 MB more, and so gives all of a busy day's files to one task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 # Tasks leave their files in a work folder named after this number, and a write ends by publishing all
 # that it finds there. Were it the usual 0, a write would also publish the files of a killed earlier one.
@@ -228,7 +232,7 @@ class Table:
         if self.partition_by:
             scope = "dynamic" if only_given_partitions else "static"
             writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
-        with scoped_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        with scoped_settings(rows.sparkSession, _EVEN_TASKS if self.partition_by else {}):
             writer.parquet(self.path)
         return counter.get["rows"]
 
