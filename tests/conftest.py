@@ -16,11 +16,6 @@ def awkward(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **odd_tables(seed=1))
 
 
-@pytest.fixture(params=["sf0.001", "awkward"])
-def small_or_awkward(request, awkward):
-    return awkward if request.param == "awkward" else shared_tables(request.param)
-
-
 @pytest.fixture(params=["sf0.1", "awkward"])
 def large_or_awkward(request, awkward):
     return awkward if request.param == "awkward" else shared_tables(request.param)

@@ -192,3 +192,17 @@ def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_months(lake,
     assert tuples(file_counts(lake.bronze), "ingestion_month", "files") == [(march, 1), (april, 1)]
     assert compact_bronze(lake.bronze) == []
     assert ingested_since(lake.bronze, NOON).count() == 3
+
+
+def test_a_writer_that_finishes_a_stopped_compaction_keeps_columns_unknown_to_it(lake, stored, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped for the test")
+
+    widened = lake.bronze.with_columns(sales_channel=TEXT)
+    for order_id in ("a", "b"):
+        widened.append(stored(sale(order_id)).withColumn("sales_channel", F.lit("web")))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_publish", stop)
+        compact_bronze(lake.bronze)
+    lake.bronze.append(stored(sale("c")))
+    assert tuples(widened.read(), "order_id", "sales_channel") == [("a", "web"), ("b", "web"), ("c", None)]

@@ -111,7 +111,7 @@ def test_bronze_ingest_completes_a_half_written_batch(data_dir, lake, topic):
         patch.setattr(Table, "append", lambda table, rows, **options: append(table, rows.distinct().limit(20)))
         start_bronze_ingest(messages, lake).awaitTermination()
     with stop_after_writes_of(1):
-        start_bronze_ingest(messages, lake, report=reports.append).awaitTermination()
+        start_bronze_ingest(messages, lake, extra_fields=["sales_channel"], report=reports.append).awaitTermination()
     start_bronze_ingest(messages, lake, report=reports.append).awaitTermination()
 
     for table, plan in ((lake.bronze, "bronze_stream_ingest"), (lake.dead_letter, "bronze_dead_letter")):

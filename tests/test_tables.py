@@ -8,6 +8,8 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples, write_parquet
@@ -61,7 +63,7 @@ def test_replacing_rows_may_empty_partitions_and_leaves_others_alone(spark, tabl
     table.replace_rows(rows_of(spark, START[0], START[2]), rows_of(spark, ("a", TUESDAY, 7), ("c", TUESDAY, 8)))
     assert tuples(table.read()) == [("a", TUESDAY, 7), START[1], ("c", TUESDAY, 8), START[3]]
     assert data_files(table, f"day={FRIDAY}") == untouched
-    assert not list(Path(f"{table.path}.rewrites").iterdir())
+    assert list(Path(table.path).parent.iterdir()) == [Path(table.path)]
 
 
 def test_the_next_writer_finishes_a_rewrite_that_stopped_halfway(spark, table, monkeypatch):
@@ -108,6 +110,17 @@ def test_replace_covers_the_whole_table_whatever_the_session_prefers(spark, tabl
     assert tuples(table.read()) == [("y", MONDAY, 0)]
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, tmp_path):
+    dimension = Table(spark, str(tmp_path / "dimension"), ROW)
+    assert dimension.replace(rows_of(spark, *START)) == len(START)
+    failing = rows_of(spark, START[0]).repartition(2).withColumn("value", F.raise_error("stopped for the test"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped for the test"):
+        dimension.replace(failing)
+    assert tuples(dimension.read()) == START
+    assert dimension.replace(rows_of(spark)) == 0
+    assert dimension.read().isEmpty()
+
+
 def test_added_columns_are_discovered_and_old_files_stay(spark, table):
     before = data_files(table)
     widened = table.with_columns(note=TEXT)

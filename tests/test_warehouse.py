@@ -48,6 +48,16 @@ def test_a_staged_file_loads_once_whichever_way_it_is_picked_up(spark, warehouse
     assert sorted(os.listdir(inbox)) == ["a.parquet", "b.parquet"]
 
 
+def test_files_of_one_name_in_different_subfolders_all_load(spark, warehouse, inbox):
+    names = ["day=1/sales.parquet", "day=2/north/sales.parquet", "sales.parquet"]
+    for name in names[:2]:
+        write_parquet(inbox / name, [{"order_id": name}], STAGED_FIELDS)
+    stage.load_stage(landing.read_stage(spark, f"{inbox}/"), warehouse)
+    write_parquet(inbox / names[2], [{"order_id": names[2]}], STAGED_FIELDS)
+    start_stage_ingest(landing.stream_stage(spark, str(inbox)), warehouse).awaitTermination()
+    assert tuples(warehouse.raw.read(), "file_name", "order_id") == [(name, name) for name in names]
+
+
 @pytest.mark.parametrize("time_type", [TIME, TimestampType()], ids=["without a zone", "zoned"])
 def test_a_stage_may_be_empty_or_hold_typed_files(spark, warehouse, inbox, time_type):
     assert stage.load_stage(landing.read_stage(spark, str(inbox)), warehouse) == {"loaded": 0, "rejected": 0}

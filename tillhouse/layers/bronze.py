@@ -19,6 +19,8 @@ from tillhouse.sources.tables import Table
 
 SOURCE_SYSTEM = "kafka"
 MESSAGE_FIELDS = (*EVENT.names, "_is_duplicate")
+# What identifies a message; deliveries that agree in this are copies.
+TOPIC_POSITION = ["source_topic", "kafka_partition", "kafka_offset"]
 ROW_HASH_FIELDS = ("order_id", "product_id", "store_id", "transaction_timestamp")
 # How far the clock of the file system may be behind that of the ingest.
 CLOCK_TOLERANCE = timedelta(hours=1)

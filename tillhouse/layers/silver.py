@@ -121,7 +121,7 @@ def silver_orders(bronze: DataFrame, processed_at: datetime | None = None) -> Da
 class MergeReport:
     """The rows that a merge read, the orders left without duplicates, and those that were new.
 
-    `ingested_until` is the latest ingestion time among the rows, leaving aside any from the future.
+    `ingested_until` is the latest ingestion time among the rows that is not after the start of the merge.
     """
 
     bronze_rows: int
@@ -136,9 +136,10 @@ def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime |
     The counts are taken while the rows pass by, so Bronze is read once. If Spark has to repeat tasks
     after losing an executor, the first two may come out too high; `inserted` is always exact.
     """
+    processed_at = processed_at or utc_now()
     before, after = Observation(), Observation()
     rows, ingested = F.count("*").alias("rows"), F.col("ingestion_timestamp")
-    until = F.max(F.when(ingested <= time_literal(utc_now()), ingested)).alias("until")
+    until = F.max(F.when(ingested <= time_literal(processed_at), ingested)).alias("until")
     orders = silver_orders(bronze.observe(before, rows, until), processed_at).observe(after, rows)
     with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
         inserted = silver.insert_missing(orders)
@@ -157,7 +158,8 @@ def merged_until(lake: Lakehouse) -> datetime | None:
 def catch_up(lake: Lakehouse) -> MergeReport:
     """Merge what was ingested since the last completed catch-up, so that a run costs only what is new.
 
-    The last batch of that run is read again, as it may have been only half written at the time.
+    The ingest may be running meanwhile. Of its batches that began before Bronze is listed, only the last
+    can be incomplete, so the next run starts with that one.
     """
     started = utc_now()
     report = merge_new_orders(ingested_since(lake.bronze, merged_until(lake)), lake.silver, started)

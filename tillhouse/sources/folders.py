@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -19,20 +20,33 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def name(self) -> str:
+        return self._location.getName()
+
+    @cached_property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
+    def depth(self) -> int:
+        """The number of names in its full path."""
+        return self._files.makeQualified(self._location).depth()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._location, name))
 
-    def names(self) -> Iterator[str]:
-        """The names of the entries; none if the folder doesn't exist."""
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names of the entries that match a glob `pattern`; none if the folder doesn't exist."""
         if self._files.exists(self._location):
-            for entry in self._files.listStatus(self._location):
+            matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for entry in self._files.listStatus(self._location, matching):
                 yield entry.getPath().getName()
 
     def has_data(self) -> bool:
         """Whether it holds anything besides the marks and work folders that Spark's readers pass over."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        return any(self.names("[!_.]*"))
 
     def contents(self) -> tuple[int, int]:
         """The number of files at any depth, and their bytes."""

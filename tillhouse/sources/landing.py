@@ -1,4 +1,4 @@
-"""Readers for files that other systems drop into a folder. They leave the files where they are."""
+"""Readers for files that other systems drop into a folder or below it. They leave the files where they are."""
 
 from __future__ import annotations
 
@@ -10,42 +10,53 @@ from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
 from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, conform, schema, texts, types_of
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.topic import parquet_stream
+from tillhouse.sources.topic import WITH_SUBFOLDERS, parquet_stream
 
 # Holds the whole line if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
 CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
 
 
-def _delivery() -> list[Column | str]:
-    return ["_metadata.file_name", as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
+def _file_name(folder: Folder) -> Column:
+    """A file's path within the folder, so that files of one name in different subfolders stay apart."""
+    path = F.split(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), "/")
+    subfolders = F.slice(path, folder.depth() + 2, F.greatest(F.size(path) - folder.depth() - 2, F.lit(0)))
+    return F.concat_ws("/", subfolders, "_metadata.file_name").alias("file_name")
 
 
-def _stage_schema(spark: SparkSession, folder: str) -> StructType:
-    """The staged fields with the types that the folder's files give them; text until a file has landed."""
-    found = types_of(spark.read.parquet(folder).schema) if Folder(spark, folder).has_data() else {}
+def _delivery(folder: Folder) -> list[Column]:
+    return [_file_name(folder), as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
+
+
+def _stage_schema(stage: Folder) -> StructType:
+    """The staged fields with the types that the stage's files give them; text until a file has landed."""
+    landed = stage.spark.read.schema(STAGED_FIELDS).options(**WITH_SUBFOLDERS).parquet(stage.path)
+    found = {} if landed.isEmpty() else types_of(stage.spark.read.options(**WITH_SUBFOLDERS).parquet(stage.path).schema)
     return schema({name: found.get(name, kind) for name, kind in types_of(STAGED_FIELDS).items()})
 
 
-def _as_stage_records(files: DataFrame) -> DataFrame:
-    numbered = files.select(*_delivery(), (F.col("_metadata.row_index") + 1).alias("file_row"), "*")
+def _as_stage_records(files: DataFrame, stage: Folder) -> DataFrame:
+    numbered = files.select(*_delivery(stage), (F.col("_metadata.row_index") + 1).alias("file_row"), "*")
     zoned = [field.name for field in files.schema if field.dataType == TimestampType()]
     return conform(numbered.withColumns({name: as_utc(F.col(name)) for name in zoned}), STAGE_RECORD)
 
 
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet files of a stage as `STAGE_RECORD` rows. Fields may be typed or text, but alike in all files."""
-    return _as_stage_records(spark.read.schema(_stage_schema(spark, folder)).parquet(folder))
+    stage = Folder(spark, folder)
+    return _as_stage_records(spark.read.schema(_stage_schema(stage)).options(**WITH_SUBFOLDERS).parquet(folder), stage)
 
 
 def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """`read_stage` as a stream that picks up files as they land."""
-    return _as_stage_records(parquet_stream(spark, folder, _stage_schema(spark, folder), max_files))
+    stage = Folder(spark, folder)
+    return _as_stage_records(parquet_stream(spark, folder, _stage_schema(stage), max_files), stage)
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """JSON files as `EXPORT_FILE` rows. A file is only valid as a whole, so it is read as a whole."""
-    return spark.read.text(folder, wholetext=True).select(*_delivery(), F.col("value").alias("file_text"))
+    files = spark.read.options(**WITH_SUBFOLDERS).text(folder, wholetext=True)
+    return files.select(*_delivery(Folder(spark, folder)), F.col("value").alias("file_text"))
 
 
 def _text_fields(declared: StructType) -> StructType:
@@ -54,9 +65,11 @@ def _text_fields(declared: StructType) -> StructType:
 
 def read_csv_records(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
     """CSV files with a header, as `file_name`, the declared fields as text, and `MISSHAPEN`."""
-    records = spark.read.schema(_text_fields(declared)).options(header=True, **CSV_DIALECT).csv(folder)
+    reader = spark.read.schema(_text_fields(declared)).options(header=True, **CSV_DIALECT, **WITH_SUBFOLDERS)
+    records = reader.csv(folder)
+    named = records.select(_file_name(Folder(spark, folder)), "*")
     # The reader notices a wrong field count only while it parses every field, so keep all in use.
-    whole = with_column_once(records.select("_metadata.file_name", "*"), "_record", F.struct(*records.columns))
+    whole = with_column_once(named, "_record", F.struct(*records.columns))
     return whole.select("file_name", "_record.*")
 
 

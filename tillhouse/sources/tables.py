@@ -10,6 +10,7 @@ import dataclasses
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Table:
     cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).has_data()
+        return self._folder.has_data()
 
     def read(self, partitions: Iterable[Partition] | None = None, written_since: datetime | None = None) -> DataFrame:
         """The rows stored now; none if nothing was written yet.
@@ -122,8 +123,13 @@ class Table:
         self.append(self._one_row().select(*literals).toDF(*values))
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table by rows that don't come from it, and return their number."""
+        """Replace the whole table by rows that don't come from it, and return their number.
+
+        A table without partitions keeps its old rows until the new ones are complete.
+        """
         self.recover()
+        if self.exists() and not self.partition_by:
+            return self.rewrite(lambda _: rows)
         return self._write(conform(rows, self.schema), "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -156,8 +162,8 @@ class Table:
         partitions: Sequence[Partition] | None = None,
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
         regroup: bool = True,
-    ) -> None:
-        """Replace the stored rows by `change(stored rows)`; a partitioned table needs `partitions`.
+    ) -> int:
+        """Replace the stored rows, or those of the `partitions`, by `change(rows)`, and return the number written.
 
         The result is first written in full beside the table, and `verify(old, new)` may refuse it.
         Only then is the table touched. If the job stops from there on, readers are turned away until
@@ -167,10 +173,10 @@ class Table:
             raise ValueError("name the partitions to rewrite if, and only if, the table has partitions")
         self.recover()
         if self.partition_by and not partitions:
-            return
+            return 0
 
         stored = self.read(partitions)
-        copy = OwnFolder(self.spark, self._rewrites.path, "copy")
+        copy = OwnFolder(self.spark, self._folder.parent.path, f"{self._folder.name}.rewrite")
         try:
             conform(change(stored), self.schema).write.mode("append").parquet(copy.path)
             if partitions:
@@ -181,13 +187,17 @@ class Table:
             copy.remove()
             raise
         copy.mark(_READY)
-        self._publish(copy, regroup)
+        written = self._publish(self._read_copy(copy), regroup)
         copy.remove()
+        return written
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done. A writer calls this before it reads."""
+        """Finish a rewrite that an earlier run left half done. A writer calls this before it reads.
+
+        The copy is read with its own schema, since that run may have known more columns than this one.
+        """
         for copy in self._unpublished_copies():
-            self._publish(copy)
+            self._publish(self.spark.read.option("mergeSchema", True).parquet(copy.path))
             copy.mark(_PUBLISHED)
 
     def arrange(self, rows: DataFrame, regroup: bool = True, counter: Observation | None = None) -> DataFrame:
@@ -207,9 +217,9 @@ class Table:
     def _stored_schema(self) -> StructType:
         return extended(self.schema, **{VACANT: FLAG}) if self.partition_by else self.schema
 
-    @property
-    def _rewrites(self) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}.rewrites")
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _one_row(self) -> DataFrame:
         return self.spark.range(1, numPartitions=1)
@@ -222,9 +232,8 @@ class Table:
     def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
-        folder = Folder(self.spark, self.path)
         names = (f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions)
-        return [f"{self.path}/{name}" for name in names if folder.has(name)]
+        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = True, only_given_partitions: bool = False) -> int:
         counter = Observation()
@@ -249,15 +258,15 @@ class Table:
         vacancies.write.mode("append").parquet(copy.path)
 
     def _unpublished_copies(self) -> list[Folder]:
-        rewrites = self._rewrites
-        copies = (rewrites / name for name in rewrites.names())
+        beside = self._folder.parent
+        copies = (beside / name for name in beside.names(f"{self._folder.name}.rewrite-*"))
         return [copy for copy in copies if copy.has(_READY) and not copy.has(_PUBLISHED)]
 
     def _read_copy(self, copy: Folder) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(copy.path)
 
-    def _publish(self, copy: Folder, regroup: bool = True) -> None:
-        self._write(self._read_copy(copy), "overwrite", regroup, only_given_partitions=True)
+    def _publish(self, copied: DataFrame, regroup: bool = True) -> int:
+        return self._write(copied, "overwrite", regroup, only_given_partitions=True)
 
 
 def _without_vacancies(rows: DataFrame) -> DataFrame:

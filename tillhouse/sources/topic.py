@@ -14,6 +14,8 @@ from tillhouse.schemas import TOPIC_MESSAGE
 # Messages are keyed by store, so one busy store fills one topic partition. Such a one is read in parts.
 MESSAGES_PER_TASK = 250_000
 
+WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 
 def kafka_options(
     servers: str, topic: str, starting_offsets: str = "latest", max_messages: int = 10_000
@@ -54,7 +56,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
     Spark streams folders and patterns only, so the last name becomes a pattern and may be a file.
     """
     parent, name = posixpath.split(path.rstrip("/"))
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **WITH_SUBFOLDERS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

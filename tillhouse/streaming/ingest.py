@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import as_utc
-from tillhouse.layers.bronze import MESSAGE_FIELDS, is_valid, parse_messages, stamp
+from tillhouse.layers.bronze import MESSAGE_FIELDS, TOPIC_POSITION, is_valid, parse_messages, stamp
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.schemas import conform, texts
+from tillhouse.schemas import texts
 from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
@@ -43,7 +43,7 @@ def _log_report(report: IngestReport) -> None:
 def _append_once(table: Table, rows: DataFrame, size: int, months: Sequence[date], batch: Batch) -> None:
     """Append those of a batch's `size` rows that an interrupted attempt at it has not stored.
 
-    Rows are subtracted by their count, so a message that the topic really repeats stays repeated.
+    Positions are subtracted by their count, so a message that the topic really repeats stays repeated.
     """
     table.recover()
     if batch.maybe_replayed and table.exists():
@@ -52,7 +52,8 @@ def _append_once(table: Table, rows: DataFrame, size: int, months: Sequence[date
         if written >= size:
             return
         if written:
-            rows = conform(rows, table.schema).exceptAll(stored)
+            missing = rows.select(TOPIC_POSITION).exceptAll(stored.select(TOPIC_POSITION))
+            rows = rows.dropDuplicates(TOPIC_POSITION).join(missing, TOPIC_POSITION)
     table.append(rows, regroup=False)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import read_number
 from tillhouse.schemas import DOUBLE, EVENT
-from tillhouse.session import run_together
+from tillhouse.session import run_together, scoped_settings
 from tillhouse.sources.events import with_events
 from tillhouse.sources.landing import MISSHAPEN
 from tillhouse.warehouse.tables import LISTS, Warehouse
@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 EMPTY_JSON_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
+# Where files are held as rows of a table, Spark's usual 4,096 rows at a time could fill an executor.
+_FEW_FILES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+
 
 def exported_sales(files: DataFrame) -> DataFrame:
     """One row per object in each `EXPORT_FILE`. A file that is broken anywhere gives no rows at all."""
@@ -33,11 +36,13 @@ def load_exports(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
 
     Those files are found without parsing again: they gave no sale and are no empty array.
     """
-    loaded = warehouse.exported_sales.insert_missing(exported_sales(files))
     expected = files.where(~F.col("file_text").rlike(EMPTY_JSON_ARRAY))
     sizes = expected.select("file_name", "landed_at", F.length("file_text").alias("characters"))
-    unreadable = sizes.join(warehouse.exported_sales.read().select("file_name").distinct(), "file_name", "left_anti")
-    counts = {"loaded": loaded, "unreadable_files": warehouse.unreadable_exports.replace(unreadable)}
+    with scoped_settings(warehouse.spark, _FEW_FILES_AT_A_TIME):
+        loaded = warehouse.exported_sales.insert_missing(exported_sales(files))
+        readable = warehouse.exported_sales.read().select("file_name").distinct()
+        unreadable = warehouse.unreadable_exports.replace(sizes.join(readable, "file_name", "left_anti"))
+    counts = {"loaded": loaded, "unreadable_files": unreadable}
     log.info("JSON exports: %s", counts)
     return counts
 
