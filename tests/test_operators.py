@@ -31,11 +31,11 @@ def skewed_key(rng: random.Random) -> str:
     return "hot" if rng.random() < 0.4 else f"k{rng.randrange(25)}"
 
 
-def random_versions(rng: random.Random) -> list[dict]:
+def random_versions(rng: random.Random, days: int = 30) -> list[dict]:
     """With overlaps, gaps, copies, open ends, and versions that end when or before they start."""
     versions = []
     for _ in range(200):
-        start = rng.randrange(30)
+        start = rng.randrange(days)
         end = None if rng.random() < 0.15 else start + rng.randrange(-2, 12)
         validity = {"effective_from": day(start), "effective_to": day(end), "is_current": end is None}
         versions += [{"id": skewed_key(rng), "tag": rng.choice("abcdef"), **validity}] * rng.choice([1, 1, 2])
@@ -90,11 +90,11 @@ def test_spells_join_nested_and_nearby_spans(spark):
     assert tuples(merged) == [("a", at(0), at(130), 3), ("a", at(160.001), at(170), 2)]
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_as_of_join_picks_the_latest_valid_version(spark, seed):
-    versions = random_versions(random.Random(seed))
+@pytest.mark.parametrize(("seed", "days"), [(3, 30), (4, 30), (5, 400)])
+def test_as_of_join_picks_the_latest_valid_version(spark, seed, days):
+    versions = random_versions(random.Random(seed), days)
     keys = {None, "new", *(version["id"] for version in versions)}
-    probes = [{"id": key, "on": day(number)} for key in keys for number in [None, *range(-1, 45)]]
+    probes = [{"id": key, "on": day(number)} for key in keys for number in [None, -9000, 9000, *range(-1, days + 15)]]
 
     def winner(key, on):
         own = [v for v in versions if v["id"] == key]

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.sources.scratch import materialize
 
+# A timeline with more stretches than this is cut into blocks of as many days.
+BLOCK_DAYS = 32
+
 
 def lookup(rows: DataFrame, entries: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join `rows` to a written copy of `entries`, which may be of any size.
@@ -51,10 +54,26 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, prefe
     return last_per_key(covered, [key, "valid_from"], [start]).drop("_end", "_hidden_until")
 
 
+def _block(day: str) -> Column:
+    """Which block of its key's timeline holds a day. The last one never ends, and a short timeline has only one."""
+    number = F.floor(F.unix_date(F.least(day, "_last_start")) / BLOCK_DAYS)
+    return F.when(F.isnotnull("_last_start"), number).otherwise(0)
+
+
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the stretch of a `validity_timeline` that holds its `day`, or nulls.
 
-    The stretches of a key are disjoint, so no row is multiplied and none needs picking afterwards.
+    The stretches of a key are disjoint, so no row is multiplied and none needs picking afterwards. A row
+    meets only those in its own block, so a key that changes daily costs no more than any other.
     """
-    holds = (F.col(key) == F.col("_key")) & (F.col(day) >= F.col("valid_from")) & (F.col(day) < F.col("valid_to"))
-    return lookup(rows, timeline.withColumnRenamed(key, "_key"), holds).drop("_key", "valid_from", "valid_to")
+    of_key = Window.partitionBy(key)
+    is_long = F.count("*").over(of_key) > BLOCK_DAYS
+    marked = timeline.withColumn("_last_start", F.when(is_long, F.max("valid_from").over(of_key)))
+    blocks = materialize(marked.withColumn("_block", F.explode(F.sequence(_block("valid_from"), _block("valid_to")))))
+
+    placed = lookup(rows, blocks.select(key, "_last_start").dropna().distinct(), key)
+    stretches = blocks.drop("_last_start").withColumnRenamed(key, "_key")
+    same_block = (F.col(key) == F.col("_key")) & (_block(day) == F.col("_block"))
+    holds_day = (F.col(day) >= F.col("valid_from")) & (F.col(day) < F.col("valid_to"))
+    values = timeline.drop(key, "valid_from", "valid_to").columns
+    return placed.join(stretches, same_block & holds_day, "left").select(*rows.columns, *values)
