@@ -96,6 +96,12 @@ def test_a_lookup_is_broadcast_while_small_and_splits_the_hot_key_beyond(spark,
         assert "skew=true" in plan_as_run(lookup(skewed, latest, "key"))
 
 
+def test_sql_joins_the_calendar_without_shuffling_the_sales_by_day(spark, awkward):
+    with scoped_settings(spark, AS_IF_HUGE):
+        plan = physical_plan(all_plans()["adhoc_star_query"](spark, awkward))
+    assert "BroadcastHashJoin [date_key" in plan
+
+
 def test_a_huge_tie_is_split_when_ranking(spark, skewed):
     with scoped_settings(spark, AS_IF_HUGE):
         assert "skew=true" in plan_as_run(with_standing(skewed, "key"))

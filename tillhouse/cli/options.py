@@ -76,6 +76,7 @@ def _plan_summaries() -> str:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; it leaves the chosen one's function in `command`."""
     parser = ArgumentParser("tillhouse", description="A retail sales lakehouse on Spark.")
     parser.add_argument("--root", required=True, help="the folder that holds the tables")
     parser.add_argument(

@@ -22,6 +22,7 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column | str) -> Column:
+    """Whole cents as an amount."""
     return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 

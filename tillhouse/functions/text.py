@@ -10,10 +10,12 @@ DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def title_cased(text: Column) -> Column:
+    """The trimmed text with each space-separated word starting in upper case and going on in lower."""
     return F.initcap(F.trim(text))
 
 
 def lower_cased(text: Column) -> Column:
+    """The trimmed text in lower case."""
     return F.lower(F.trim(text))
 
 

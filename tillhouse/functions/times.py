@@ -15,6 +15,7 @@ ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z
 
 
 def utc_now() -> datetime:
+    """The UTC clock reading, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -58,8 +59,10 @@ def floor_time(time: Column, seconds: int) -> Column:
 
 
 def hour_start(time: Column) -> Column:
+    """The start of the clock hour that holds `time`."""
     return floor_time(time, 3600)
 
 
 def month_start(time: Column) -> Column:
+    """The first day of the month that holds `time`, as a date."""
     return F.trunc(time.cast("date"), "month")

@@ -55,10 +55,12 @@ def fact_rows(sales: DataFrame) -> DataFrame:
 
 
 def with_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Stamp the rows with `_loaded_at`, which is now by default."""
     return rows.withColumn("_loaded_at", time_literal(loaded_at or utc_now()))
 
 
 def with_store_key(stores: DataFrame) -> DataFrame:
+    """Add the key by which the fact refers to each store."""
     return stores.withColumn("store_key", id_key("store_id"))
 
 

@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import materialize
 BLOCK_DAYS = 32
 
 
-def lookup(rows: DataFrame, entries: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, entries: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` to a written copy of `entries`, which may be of any size.
 
     Written down, `entries` has a measured size, so Spark broadcasts it only below its threshold
@@ -64,7 +64,7 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> Data
     """Give each row the stretch of a `validity_timeline` that holds its `day`, or nulls.
 
     The stretches of a key are disjoint, so no row is multiplied and none needs picking afterwards. A row
-    meets only those in its own block, so a key that changes daily costs no more than any other.
+    meets only those in its own block, so a key that changes daily costs little more than another.
     """
     of_key = Window.partitionBy(key)
     is_long = F.count("*").over(of_key) > BLOCK_DAYS

@@ -44,6 +44,7 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a snapshot keeps one of the `TABLES`."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -71,6 +72,7 @@ def stream(spark: SparkSession, data_dir: str, table: str = "topic_messages") ->
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's Bronze rows, repeats included."""
     return read(spark, data_dir, "bronze_transactions")
 
 
@@ -85,14 +87,17 @@ def star(spark: SparkSession, data_dir: str) -> DerivedStar:
 
 
 def new_lakehouse(spark: SparkSession, **paths: str) -> Lakehouse:
+    """Empty layers in scratch space; `paths` puts existing tables in the place of some."""
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"), paths)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def new_quality_store(spark: SparkSession) -> QualityStore:
+    """An empty store of check results in scratch space."""
     return QualityStore(spark, scratch_folder(spark, "quality"))
 
 

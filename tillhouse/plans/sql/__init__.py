@@ -27,4 +27,5 @@ def with_layers(select: str) -> str:
 
 
 def statement(plan: str) -> str:
+    """The complete SQL for one of the `stated_plans`."""
     return with_layers(_text(plan))

@@ -84,9 +84,9 @@ class Star(ABC):
         return self.sales().where(period.holds_key()).join(self.calendar(period), "date_key")
 
     def register(self) -> None:
-        """Offer the four tables to SQL under `TABLE_NAMES`."""
-        for name in TABLE_NAMES:
-            getattr(self, name).createOrReplaceTempView(name)
+        """Offer the four tables to SQL under `TABLE_NAMES`. A join to the dates never shuffles the sales."""
+        for name, table in zip(TABLE_NAMES, (self.fact_sales, self.dim_product, self.dim_store, self.calendar())):
+            table.createOrReplaceTempView(name)
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL over the tables. `:name` markers are bound to `parameters`, never pasted into the text."""

@@ -31,10 +31,12 @@ def without(declared: T.StructType, *names: str) -> T.StructType:
 
 
 def types_of(declared: T.StructType) -> dict[str, T.DataType]:
+    """A schema's types by column name."""
     return {field.name: field.dataType for field in declared}
 
 
 def texts(*names: str) -> dict[str, T.DataType]:
+    """Text columns of these names, for `schema`."""
     return dict.fromkeys(names, TEXT)
 
 

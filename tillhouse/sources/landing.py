@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -30,8 +31,12 @@ def _delivery(folder: Folder) -> list[Column]:
 
 def _stage_schema(stage: Folder) -> StructType:
     """The staged fields with the types that the stage's files give them; text until a file has landed."""
-    landed = stage.spark.read.schema(STAGED_FIELDS).options(**WITH_SUBFOLDERS).parquet(stage.path)
-    found = {} if landed.isEmpty() else types_of(stage.spark.read.options(**WITH_SUBFOLDERS).parquet(stage.path).schema)
+    try:
+        found = types_of(stage.spark.read.options(**WITH_SUBFOLDERS).parquet(stage.path).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return STAGED_FIELDS
     return schema({name: found.get(name, kind) for name, kind in types_of(STAGED_FIELDS).items()})
 
 
