@@ -70,6 +70,15 @@ class OwnFolder(Folder):
         super().mark(name)
         self._marks.append(name)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file in the folder and return its path."""
+        stream = self._files.create(self._hadoop_path(self._location, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
+
     def remove(self) -> None:
         """Marks go first, so that a half-removed folder never passes for a whole one."""
         for name in self._marks:
