@@ -11,7 +11,6 @@ from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.silver import silver_orders
 from tillhouse.quality.results import QualityStore
 from tillhouse.reports.star import DerivedStar
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.topic import parquet_stream
 from tillhouse.warehouse.tables import Warehouse
@@ -36,39 +35,21 @@ TABLES = {
 # A streamed table comes in batches of this many files for each core of the cluster.
 FILES_PER_CORE = 8
 
-# The tables that hold JSON, which takes far longer to parse than to shuffle, and how much is worth a task.
-JSON_TABLES = ("topic_messages", "export_files")
-JSON_BYTES_PER_TASK = 256 * 1024
-# A Parquet file is split between tasks only at its row groups, which may be this large.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a snapshot keeps one of the `TABLES`."""
     return f"{data_dir}/{table}.parquet"
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out JSON that is stored in so few pieces that most cores would idle. A large table stays as it is."""
-    spark = rows.sparkSession
-    files, size = Folder(spark, path).contents()
-    pieces = max(files, size // ROW_GROUP_BYTES + 1)
-    tasks = min(spark.sparkContext.defaultParallelism, size // JSON_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * pieces else rows
-
-
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the `TABLES`, with its declared schema."""
-    path = table_path(data_dir, table)
-    rows = spark.read.schema(TABLES[table]).parquet(path)
-    return _spread(rows, path) if table in JSON_TABLES else rows
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def stream(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> DataFrame:
     """One of the `TABLES` as a stream."""
-    path = table_path(data_dir, table)
-    rows = parquet_stream(spark, path, TABLES[table], FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return _spread(rows, path) if table in JSON_TABLES else rows
+    files_per_batch = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return parquet_stream(spark, table_path(data_dir, table), TABLES[table], files_per_batch)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +72,13 @@ def new_lakehouse(spark: SparkSession, **paths: str) -> Lakehouse:
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"), paths)
 
 
+def lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse over the snapshot's Bronze, whose Silver holds the orders that earlier runs have loaded."""
+    lake = new_lakehouse(spark, bronze=table_path(data_dir, "bronze_transactions"))
+    lake.silver.append(read(spark, data_dir, "silver_loaded"))
+    return lake
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

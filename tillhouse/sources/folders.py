@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @cached_property
+    def full_path(self) -> str:
+        """The path with its file system, valid from any working folder."""
+        return self._files.makeQualified(self._location).toString()
+
     @cached_property
     def parent(self) -> Folder:
         return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
@@ -48,15 +55,33 @@ class Folder:
         """Whether it holds anything besides the marks and work folders that Spark's readers pass over."""
         return any(self.names("[!_.]*"))
 
-    def contents(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        summary = self._files.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
-
     def mark(self, name: str) -> None:
         """Create an empty file in the folder."""
         self._files.createNewFile(self._hadoop_path(self._location, name))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Write a small file in the folder and return its path."""
+        with closing(self._files.create(self._hadoop_path(self._location, name), True)) as stream:
+            stream.write(content)
+        return f"{self.path}/{name}"
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        self.write(name, "\n".join(lines).encode())
+
+    def lines(self, name: str) -> list[str]:
+        """The lines of a small file; none if it doesn't exist."""
+        try:
+            with closing(self._files.open(self._hadoop_path(self._location, name))) as stream:
+                return stream.readAllBytes().decode().splitlines()
+        except Py4JJavaError:
+            if self.has(name):
+                raise
+            return []
+
+    def modified_millis(self) -> int:
+        """When the path was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
 
 class OwnFolder(Folder):
     """A folder that this process has just made under a random name: the only kind it ever removes."""
@@ -70,15 +95,6 @@ class OwnFolder(Folder):
         super().mark(name)
         self._marks.append(name)
 
-    def write(self, name: str, content: bytes) -> str:
-        """Create a small file in the folder and return its path."""
-        stream = self._files.create(self._hadoop_path(self._location, name), False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        return f"{self.path}/{name}"
-
     def remove(self) -> None:
         """Marks go first, so that a half-removed folder never passes for a whole one."""
         for name in self._marks:
