@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import random
 from datetime import UTC, date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -124,10 +126,46 @@ def test_anything_but_one_object_is_no_event(spark):
     # Deliberately corrupted messages, made up for this test.
     broken = [None, "", "17", "null", "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": "a", "quantity": "x", "price"']
     broken += ['{"id": "a"} junk', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": "a"}]']
-    broken += ["{'id': 'a'}", '{"id": "a", "price": NaN}']
+    broken += ["{'id': 'a'}", '{"id": "a", "price": NaN}', '{"price": 1, "id": "x\n}', '{"id": "b"},null] junk']
     assert_adds(spark, lambda rows: with_event(rows, "value", FIELDS), "string", dict.fromkeys(broken))
 
 
+def is_json(text: str, shape) -> bool:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        return shape(json.loads(text, parse_constant=refuse))
+    except ValueError:
+        return False
+
+
+def is_object(value) -> bool:
+    return isinstance(value, dict)
+
+
+def holds_only_objects(value) -> bool:
+    return all(map(is_object, value if isinstance(value, list) else [value]))
+
+
+@pytest.mark.parametrize(("parse", "copies", "shape"), [(with_event, 0, is_object), (with_events, 2, holds_only_objects)])
+def test_well_formed_means_what_it_means_to_python(spark, parse, copies, shape):
+    # Deliberately corrupted texts, made up for this test.
+    chance, texts = random.Random(7), []
+    scraps = ["", "", *'"\\\n\t\x00\'{}[],: 0.e-+/u', "null", ",null]", "NaN", "\\u12", "\ufeff", "\xa0"]
+    fields = [("quantity", 2), ("price", -1.5e3), ("id", 'a"é'), ("till", {"x": [True, "y"]})]
+    for _ in range(20_000):
+        event = dict(chance.sample(fields, len(fields)))
+        text = json.dumps([event] * copies or event, indent=chance.choice([None, 1]))
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(scraps) + text[at + chance.randint(0, 1) :]
+        texts.append(text)
+    parsed = parse(frame(spark, ({"value": text} for text in texts), "value string"), "value", FIELDS)
+    judged = parsed.select("value", F.isnotnull(parsed.columns[-1])).collect()
+    assert [(text, accepted) for text, accepted in judged if accepted != is_json(text, shape)] == []
+
+
 def test_a_file_of_events_is_valid_only_as_a_whole(spark):
     cases = {
         '[\n {"id": "a", "quantity": "x"},\n {"price": 2}\n]\n': [("a", None, None), (None, None, 2.0)],

@@ -1,8 +1,8 @@
 """Strict parsing of JSON sales events.
 
-Spark's `from_json` stops after the first value and would accept `{...} junk`. Parsing `[text,null]`
-instead makes it read the text to its end, so one pass both validates and converts. A value of the
-wrong type nulls only its own field.
+Spark's `from_json` converts well but forgives too much. It stops after the first value, so it is given
+`[text,null]` and must get to the end. It also takes a syntax error inside a string for one bad field
+and reads on, so the syntax is checked apart from it. A value of the wrong type nulls only its own field.
 """
 
 from __future__ import annotations
@@ -15,13 +15,19 @@ from tillhouse.operators.columns import with_column_once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 OPENS_AN_OBJECT = r"\A\s*\{"
+# Every string is closed and holds no raw control character, which `json_array_length` would allow.
+CLEAN_STRINGS = r'\A[^"]*+(?:"(?:[^"\\\x00-\x1F]++|\\.)*+"[^"]*+)*+\z'
+
+
+def _is_one_value(text: Column) -> Column:
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & text.rlike(CLEAN_STRINGS)
 
 
 def _with_whole_value(rows: DataFrame, name: str, text: Column, kind: DataType) -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = with_column_once(rows, name, F.from_json(wrapped, ArrayType(kind), STRICT_JSON))
     read_to_its_end = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return parsed.withColumn(name, F.when(read_to_its_end, F.get(name, 0)))
+    return parsed.withColumn(name, F.when(read_to_its_end & _is_one_value(text), F.get(name, 0)))
 
 
 def with_event(rows: DataFrame, text_column: str, fields: StructType) -> DataFrame:
