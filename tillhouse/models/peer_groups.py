@@ -1,24 +1,17 @@
 """Grouping stores by the mix of categories that they sell, so that each is compared with its like.
 
-MLlib's k-means gives a first grouping. It is then settled with DataFrame joins on the sparse mixes,
-which works for any number of stores and categories.
+This is k-means by DataFrame joins on the sparse mixes, so every category counts and any number of stores
+and categories can be grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_if
 from tillhouse.sources.scratch import materialize
 
-# The first grouping looks at this many of the most common categories; the final one at all of them.
-SEED_CATEGORIES = 128
-STORES_PER_TASK = 50_000
-# Shares on this binary grid add up exactly, in whatever order.
-SHARE_GRID = 2**24
 # A store changes group only if another mean is nearer by this much, so float noise cannot make it cycle.
 MOVE_MARGIN = 1e-6
 
@@ -30,25 +23,6 @@ def category_mixes(silver: DataFrame) -> DataFrame:
     return counts.join(order_counts, "store_id").withColumn("share", F.col("orders") / F.col("order_count"))
 
 
-def _seed_groups(mixes: DataFrame, groups: int, seed_categories: int) -> DataFrame:
-    """A first `cluster_id` per store. The stores' order is fixed, so the same mixes give the same groups."""
-    usage = mixes.groupBy("category").agg(F.count("*").alias("stores"))
-    common = usage.orderBy(F.desc("stores"), "category").limit(seed_categories).collect()
-    if not common:
-        return mixes.select("store_id", F.lit(0).alias("cluster_id"))
-
-    share = F.rint(F.col("share") * SHARE_GRID) / SHARE_GRID
-    shares = F.array(*(sum_if(F.col("category").eqNullSafe(row.category), share) for row in common))
-    vectors = (
-        mixes.repartition(common[0].stores // STORES_PER_TASK + 1, "store_id")
-        .groupBy("store_id")
-        .agg(array_to_vector(shares).alias("features"))
-        .sortWithinPartitions("store_id")
-    )
-    model = KMeans(k=groups, predictionCol="cluster_id", seed=1, tol=0.0, maxIter=200).fit(vectors)
-    return model.transform(vectors).select("store_id", "cluster_id")
-
-
 def _with_distances(mixes: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """Each store's `distances` to the mean mix of every group; null for an empty group.
 
@@ -61,7 +35,8 @@ def _with_distances(mixes: DataFrame, members: DataFrame, groups: int) -> DataFr
     def mean_share(group: int) -> Column:
         return sum_if(F.col("cluster_id") == group, share) / F.lit(sizes.get(group))
 
-    means = placed.groupBy("category").agg(F.array(*map(mean_share, range(groups))).alias("means"))
+    # Stored, so that Spark can split a category that all stores sell when it is joined again.
+    means = materialize(placed.groupBy("category").agg(F.array(*map(mean_share, range(groups))).alias("means")))
     norms = means.agg(*(F.sum(mean[group] ** 2) for group in range(groups))).first()
 
     def distance(group: int) -> Column:
@@ -75,31 +50,32 @@ def _with_distances(mixes: DataFrame, members: DataFrame, groups: int) -> DataFr
     )
 
 
-def peer_groups(silver: DataFrame, groups: int = 4, seed_categories: int = SEED_CATEGORIES) -> DataFrame:
+def peer_groups(silver: DataFrame, groups: int = 4) -> DataFrame:
     """Each store's peer group, and the Euclidean distance from its mix to the group's mean mix.
 
-    After the first grouping, stores move to a nearer mean, and the farthest store into any empty
-    group, until neither applies. Each move lowers the total squared distance, so this ends.
+    All stores start in one group. In each pass they move to a nearer mean, and an empty group is founded
+    by the store that stands out most from all means. Its orders weigh in that choice, since the mix of
+    a tiny store is mostly chance. Each move lowers the total squared distance, so this ends.
     """
     mixes = materialize(category_mixes(silver))
-    members = materialize(_seed_groups(mixes, groups, seed_categories))
+    members = mixes.select("store_id", F.lit(0).alias("cluster_id")).distinct()
 
     own_group = F.col("cluster_id")
     own_distance = F.col("distances")[own_group]
     least_distance = F.array_min("distances")
     misplaced = least_distance < own_distance - MOVE_MARGIN
+    standing_out = F.round(least_distance * F.sqrt("order_count"), 9)
     while True:
         stores = materialize(_with_distances(mixes, members, groups))
-        any_misplaced, used_groups, farthest = stores.agg(
+        any_misplaced, used_groups, founder = stores.agg(
             F.bool_or(misplaced),
             F.collect_set(own_group),
-            F.max(F.struct(own_distance.alias("distance"), "store_id")),
+            F.max(F.when(least_distance > MOVE_MARGIN, F.struct(standing_out, "store_id")))["store_id"],
         ).first()
         empty_groups = sorted(set(range(groups)) - set(used_groups))
-        if any_misplaced:
-            new_group = F.when(misplaced, F.array_position("distances", least_distance) - 1)
-        elif empty_groups and farthest and farthest.distance > MOVE_MARGIN:
-            new_group = F.when(F.col("store_id") == farthest.store_id, empty_groups[0])
-        else:
+        new_group = F.when(misplaced, F.array_position("distances", least_distance) - 1).otherwise(own_group)
+        if empty_groups and founder is not None:
+            new_group = F.when(F.col("store_id") == founder, empty_groups[0]).otherwise(new_group)
+        elif not any_misplaced:
             return stores.select("store_id", "order_count", "cluster_id", own_distance.alias("distance"))
-        members = stores.select("store_id", new_group.otherwise(own_group).cast("int").alias("cluster_id"))
+        members = stores.select("store_id", new_group.cast("int").alias("cluster_id"))
