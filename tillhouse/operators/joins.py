@@ -31,7 +31,7 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, prefe
 
     A version is valid from the date `start` until before `end`, or for ever if that is null. Where
     several are valid, the latest start wins, then the greatest `preference` columns. Versions that
-    can win no day go first, so the work for a key is bounded by its dates, not by its rows.
+    can win no day go first, and a stretch meets only the versions that can win in its own block of days.
     """
     spans = versions.withColumn("_end", F.coalesce(end, F.lit(date.max))).where(F.col(start) < F.col("_end"))
     preferred = (
@@ -50,14 +50,29 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, prefe
         .distinct()
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
     )
-    covered = stretches.join(contenders, key).where("valid_from >= _hidden_until AND valid_from < _end")
-    return last_per_key(covered, [key, "valid_from"], [start]).drop("_end", "_hidden_until")
+    placed = stretches.withColumn("_block", _block_number("valid_from"))
+    met = placed.join(_contenders_by_block(contenders, key, start), [key, "_block"])
+    covered = met.where("valid_from >= _hidden_until AND valid_from < _end")
+    return last_per_key(covered, [key, "_block", "valid_from"], [start]).drop("_block", "_end", "_hidden_until")
+
+
+def _block_number(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / BLOCK_DAYS)
+
+
+def _contenders_by_block(contenders: DataFrame, key: str, start: str) -> DataFrame:
+    """Each contender in every block that it reaches. Of those that span a block's same days, only the latest stays."""
+    last_change = F.max(F.greatest(start, F.nullif("_end", F.lit(date.max)))).over(Window.partitionBy(key))
+    reach = F.sequence(_block_number("_hidden_until"), _block_number(F.least("_end", "_last_change")))
+    spread = contenders.withColumn("_last_change", last_change).withColumn("_block", F.explode(reach))
+    first_day = F.col("_block") * BLOCK_DAYS
+    days = F.array(F.greatest(F.unix_date("_hidden_until"), first_day), F.least(F.unix_date("_end"), first_day + BLOCK_DAYS))
+    return last_per_key(spread.withColumn("_days", days), [key, "_block", "_days"], [start]).drop("_days", "_last_change")
 
 
 def _block(day: str) -> Column:
     """Which block of its key's timeline holds a day. The last one never ends, and a short timeline has only one."""
-    number = F.floor(F.unix_date(F.least(day, "_last_start")) / BLOCK_DAYS)
-    return F.when(F.isnotnull("_last_start"), number).otherwise(0)
+    return F.when(F.isnotnull("_last_start"), _block_number(F.least(day, "_last_start"))).otherwise(0)
 
 
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
