@@ -165,11 +165,13 @@ def dash_hourly_volume(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 
 def adhoc_star_query(
-    spark: SparkSession, data_dir: str, statement: str = WEEKEND_SPLIT, parameters: Mapping[str, object] | None = None
+    spark: SparkSession, data_dir: str, statement: str | None = None, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Any SQL over the star; by default, weekday against weekend sales for some regions and categories.
 
     A statement may read the fact and both dimensions, so the orders are computed once and written down.
     """
+    if statement is None:
+        statement, parameters = WEEKEND_SPLIT, {**WEEKEND_SPLIT_SELECTION, **(parameters or {})}
     orders = materialize(silver(spark, data_dir).select(*DerivedStar.SOURCE_COLUMNS))
-    return DerivedStar(orders, RUN_DATE).with_stored_dimensions().sql(statement, parameters or WEEKEND_SPLIT_SELECTION)
+    return DerivedStar(orders, RUN_DATE).with_stored_dimensions().sql(statement, parameters)
