@@ -61,7 +61,7 @@ def test_from_the_topic_to_reports_and_the_gate(spark, run, tmp_path, capsys):
 
     assert run("silver", "--since", "2024-01-01") == 0
     assert "bronze_rows=3, orders=2, inserted=0" in capsys.readouterr().out
-    for command in ("correct", "quarantine", "product-history", "daily-revenue"):
+    for command in ("correct", "quarantine", "product-history", "daily-revenue", "recover-sales", "compare-marts"):
         assert run(command) == 0
     assert run("stream", "health", "--archive", topic, "--once") == 0
     assert run("publish", "--database", "shop") == 0
@@ -83,7 +83,7 @@ def test_from_landed_files_to_tested_marts(run, tmp_path, capsys):
     capsys.readouterr()
     assert [run("load-exports", exports), run("load-list", stores, "--list", "stores")] == [0, 0]
     printed = capsys.readouterr().out.splitlines()
-    assert printed == ["{'loaded': 1, 'unreadable_files': 0}", "{'loaded': 1, 'rejected': 1}"]
+    assert printed == ["{'loaded': 1, 'unreadable_files': 0, 'skipped_files': 0}", "{'loaded': 1, 'rejected': 1}"]
 
 
 @pytest.mark.parametrize("name", REPORTS)

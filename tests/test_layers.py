@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, bronze_rows, frame, sale, tuples
-from tillhouse.functions.times import month_start
 from tillhouse.jobs.medallion import build_silver, correct_layers
 from tillhouse.layers.bronze import ingested_since
-from tillhouse.layers.compaction import compact_bronze, file_counts
+from tillhouse.layers.compaction import compact, file_counts
 from tillhouse.layers.gold import build_gold, refresh_daily_revenue, refresh_stores
 from tillhouse.layers.lakehouse import Lakehouse
+from tillhouse.layers.products import refresh_products
 from tillhouse.layers.silver import MergeReport, apply_corrections, catch_up, merge_new_orders, silver_orders
+from tillhouse.reports import views
+from tillhouse.reports.star import StoredStar
 from tillhouse.schemas import BRONZE, TEXT
 from tillhouse.sources.tables import Table
 
@@ -38,7 +40,13 @@ def bronze(spark):
 @pytest.fixture
 def stored(bronze):
     """Bronze rows as the ingest writes them."""
-    return lambda *sales: bronze(*sales).withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
+    return lambda *sales: bronze(*sales).withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
+
+
+def spoil(table: Table, day: date) -> None:
+    """Deliberately corrupt a partition's files, so that opening one fails the test."""
+    for file in Path(table.path, f"{table.partition_by}={day}").glob("*.parquet"):
+        file.write_text("not Parquet")
 
 
 def test_the_first_arrival_wins_by_time_then_partition_then_offset(bronze):
@@ -67,14 +75,14 @@ def test_missing_values_get_defaults_and_lateness_starts_after_five_minutes(bron
 
 def test_reruns_add_only_what_is_new_to_silver_products_and_gold(lake, bronze):
     first = bronze(sale("a"), sale("a"), sale("b", store_id=None, transaction_timestamp="n/a"))
-    assert build_silver(lake, TODAY, first) == MergeReport(bronze_rows=3, orders=2, inserted=2, ingested_until=NOON)
+    assert build_silver(lake, TODAY, first) == MergeReport(bronze_rows=3, orders=2, inserted=2)
     assert build_gold(lake) == {"fact_sales": 2, "dim_store": 1, "dim_date": 4018}
     assert Path(lake.silver.path, f"transaction_date={TODAY}").exists()
     assert Path(lake.fact_sales.path, "date_key=20240410").exists()
 
     dearer = sale("c", unit_price=6.0, store_name="Quay", transaction_timestamp=NEXT_MORNING)
     for inserted in (1, 0):
-        assert build_silver(lake, TOMORROW, bronze(sale("a", quantity=9), dearer)) == MergeReport(2, 2, inserted, NOON)
+        assert build_silver(lake, TOMORROW, bronze(sale("a", quantity=9), dearer)) == MergeReport(2, 2, inserted)
         assert build_gold(lake)["fact_sales"] == 3
     assert tuples(lake.fact_sales.read(), "order_id", "quantity") == [("a", 2), ("b", 2), ("c", 2)]
     assert tuples(lake.dim_store.read(), "store_name") == [("Quay",)]
@@ -85,19 +93,22 @@ def test_reruns_add_only_what_is_new_to_silver_products_and_gold(lake, bronze):
 
 
 def test_the_layers_can_be_built_before_any_message_came(lake):
-    assert build_silver(lake, TODAY) == MergeReport(0, 0, 0, None)
+    assert build_silver(lake, TODAY) == MergeReport(0, 0, 0)
     assert build_gold(lake) == {"fact_sales": 0, "dim_store": 0, "dim_date": 4018}
 
 
-def test_catching_up_reads_only_the_last_merged_batch_and_later_ones(lake, stored):
+def test_catching_up_reads_only_new_files_whatever_times_they_carry(lake, stored):
     lake.bronze.append(stored(sale("early", ingestion_timestamp=NOON - timedelta(seconds=30)), sale("first half")))
-    assert catch_up(lake) == MergeReport(bronze_rows=2, orders=2, inserted=2, ingested_until=NOON)
+    assert catch_up(lake) == MergeReport(bronze_rows=2, orders=2, inserted=2)
 
     lake.bronze.append(stored(sale("second half"), sale("early", quantity=9, ingestion_timestamp=EVENING)))
-    assert catch_up(lake) == MergeReport(bronze_rows=3, orders=3, inserted=1, ingested_until=EVENING)
-    assert catch_up(lake) == MergeReport(bronze_rows=1, orders=1, inserted=0, ingested_until=EVENING)
+    assert catch_up(lake) == MergeReport(bronze_rows=2, orders=2, inserted=1)
+    assert catch_up(lake) == MergeReport(bronze_rows=0, orders=0, inserted=0)
     assert tuples(lake.silver.read(), "order_id", "quantity") == [("early", 2), ("first half", 2), ("second half", 2)]
 
+    lake.bronze.append(stored(sale("back-dated", ingestion_timestamp=datetime(2020, 1, 1))))
+    assert catch_up(lake) == MergeReport(bronze_rows=1, orders=1, inserted=1)
+
 
 def test_neither_a_failed_merge_nor_a_future_row_makes_catching_up_skip_orders(lake, stored, monkeypatch):
     append = Table.append
@@ -111,18 +122,29 @@ def test_neither_a_failed_merge_nor_a_future_row_makes_catching_up_skip_orders(l
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", append_some_and_stop)
         catch_up(lake)
-    assert catch_up(lake) == MergeReport(bronze_rows=3, orders=3, inserted=2, ingested_until=EVENING)
+    assert catch_up(lake) == MergeReport(bronze_rows=3, orders=3, inserted=2)
 
 
-def test_files_written_before_a_time_are_not_opened_for_rows_since_then(lake, stored):
-    lake.bronze.append(stored(sale("a")))
-    # A deliberately unreadable file, made up for this test: opening it would fail.
-    old_file = Path(lake.bronze.path, "ingestion_month=2024-04-01", "old.parquet")
-    old_file.write_text("not Parquet")
-    os.utime(old_file, (0, 0))
+def test_earlier_days_are_not_opened_for_rows_since_a_time(lake, stored):
+    lake.bronze.append(stored(sale("a"), sale("old", ingestion_timestamp=NOON - timedelta(1))))
+    spoil(lake.bronze, TODAY - timedelta(1))
     assert tuples(ingested_since(lake.bronze, NOON), "order_id") == [("a",)]
 
 
+def test_products_gold_and_daily_revenue_open_no_old_silver_file(lake, bronze):
+    def refresh_all() -> None:
+        refresh_products(lake, TODAY)
+        build_gold(lake)
+        refresh_daily_revenue(lake)
+
+    merge_new_orders(bronze(sale("a")), lake.silver)
+    refresh_all()
+    merge_new_orders(bronze(sale("b", product_id="P-2", store_id="S-2", transaction_timestamp=NEXT_MORNING)), lake.silver)
+    spoil(lake.silver, TODAY)
+    refresh_all()
+    assert {table.read().count() for table in (lake.fact_sales, lake.dim_product, lake.dim_store, lake.daily_revenue)} == {2}
+
+
 def test_each_store_goes_by_its_own_last_day_or_else_its_undated_sales(lake, bronze):
     sales = bronze(
         sale("a", store_name="Old"),
@@ -158,8 +180,8 @@ def test_the_fact_follows_corrections_and_keeps_its_other_days(lake, bronze):
 
     later = {"ingestion_timestamp": EVENING}
     amended = bronze(sale("dearer", total_amount=12.0, **later), sale("dated", **later))
-    assert correct_layers(amended, lake) == {"updated_orders": 2, "inserted_orders": 0, "rebuilt_fact_days": 2}
-    assert correct_layers(amended, lake) == {"updated_orders": 0, "inserted_orders": 0, "rebuilt_fact_days": 0}
+    assert correct_layers(amended, lake, TODAY) == {"updated_orders": 2, "inserted_orders": 0, "rebuilt_fact_days": 2}
+    assert correct_layers(amended, lake, TODAY) == {"updated_orders": 0, "inserted_orders": 0, "rebuilt_fact_days": 0}
     assert tuples(lake.fact_sales.read(), "order_id", "date_key", "total_amount") == [
         ("dated", 20240410, 10.0),
         ("dearer", 20240410, 12.0),
@@ -168,32 +190,55 @@ def test_the_fact_follows_corrections_and_keeps_its_other_days(lake, bronze):
     assert lake.fact_sales.read([20240411]).inputFiles() == files
 
 
+def test_after_a_correction_all_tables_and_views_agree(spark, lake, bronze):
+    build_silver(lake, TODAY, bronze(sale("kept"), sale("moved", store_name="Ahead", transaction_timestamp=NEXT_MORNING)))
+    build_gold(lake)
+    refresh_daily_revenue(lake)
+    amended = bronze(sale("moved", ingestion_timestamp=EVENING), sale("new", store_id="S-2", product_id="P-2"))
+    correct_layers(amended, lake, TOMORROW)
+
+    assert [spark.read.parquet(table.path).count() for table in (lake.silver, lake.fact_sales, lake.daily_revenue)] == [3, 3, 1]
+    assert tuples(lake.daily_revenue.read().drop("refreshed_at")) == [(TODAY, 3, 30.0, 2)]
+    star = StoredStar.of(lake)
+    assert tuples(views.daily_revenue(star), "full_date", "total_orders") == [(TODAY, 3)]
+    assert tuples(views.top_products(star), "product_id", "total_orders") == [("P-1", 2), ("P-2", 1)]
+    stores = tuples(views.store_performance(star), "store_id", "store_name", "total_orders")
+    assert stores == [("S-1", "Harbour", 2), ("S-2", "Harbour", 1)]
+
+
 def test_daily_revenue_rewrites_only_the_days_of_new_orders(lake, bronze):
-    old = silver_orders(bronze(sale("a"), sale("b", transaction_timestamp=NEXT_MORNING)))
-    new = silver_orders(bronze(sale("c"), sale("d", store_id="S-2"), sale("e", transaction_timestamp=None)))
-    refresh_daily_revenue(old, lake.daily_revenue)
+    merge_new_orders(bronze(sale("a"), sale("b", transaction_timestamp=NEXT_MORNING)), lake.silver)
+    refresh_daily_revenue(lake)
     untouched = lake.daily_revenue.read([TOMORROW]).inputFiles()
-    for orders, days in ((new, 1), (new, 1), (new.limit(0), 0)):
-        assert refresh_daily_revenue(old.union(new), lake.daily_revenue, orders) == days
+    merge_new_orders(bronze(sale("c"), sale("d", store_id="S-2"), sale("e", transaction_timestamp=None)), lake.silver)
+    assert [refresh_daily_revenue(lake) for _ in range(2)] == [1, 0]
     assert tuples(lake.daily_revenue.read().drop("refreshed_at")) == [(TODAY, 3, 30.0, 2), (TOMORROW, 1, 10.0, 1)]
     assert lake.daily_revenue.read([TOMORROW]).inputFiles() == untouched
 
 
-def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_months(lake, stored):
-    march, april = date(2024, 3, 1), date(2024, 4, 1)
-    lake.bronze.append(stored(sale("a"), sale("old", ingestion_timestamp=datetime(2024, 3, 31, 23, 59))))
+def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_and_open_days(lake, stored):
+    yesterday = TODAY - timedelta(1)
+    lake.bronze.append(stored(sale("a"), sale("old", ingestion_timestamp=NOON - timedelta(1))))
     lake.bronze.append(stored(sale("a")))
     widened = lake.bronze.with_columns(sales_channel=TEXT)
     widened.append(stored(sale("b")).withColumn("sales_channel", F.lit("web")))
     before = tuples(widened.read())
 
-    assert compact_bronze(lake.bronze) == [april]
+    assert [compact(lake.bronze, day, "ingestion_timestamp") for day in (TODAY, TOMORROW, TOMORROW)] == [[], [TODAY], []]
     assert tuples(widened.read()) == before
-    assert tuples(file_counts(lake.bronze), "ingestion_month", "files") == [(march, 1), (april, 1)]
-    assert compact_bronze(lake.bronze) == []
+    assert tuples(file_counts(lake.bronze), "ingestion_date", "files") == [(yesterday, 1), (TODAY, 1)]
     assert ingested_since(lake.bronze, NOON).count() == 3
 
 
+def test_a_few_small_files_do_not_get_a_large_one_rewritten(lake, stored):
+    lake.bronze.append(stored(*(sale(sha256(str(n).encode()).hexdigest()) for n in range(1500))))
+    for _ in range(3):
+        lake.bronze.append(stored(sale("straggler")))
+    files = set(lake.bronze.read().inputFiles())
+    assert compact(lake.bronze, TOMORROW, "ingestion_timestamp", target_file_bytes=150_000) == []
+    assert set(lake.bronze.read().inputFiles()) == files
+
+
 def test_a_writer_that_finishes_a_stopped_compaction_keeps_columns_unknown_to_it(lake, stored, monkeypatch):
     def stop(*_):
         raise ConnectionError("stopped for the test")
@@ -203,6 +248,6 @@ def test_a_writer_that_finishes_a_stopped_compaction_keeps_columns_unknown_to_it
         widened.append(stored(sale(order_id)).withColumn("sales_channel", F.lit("web")))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_publish", stop)
-        compact_bronze(lake.bronze)
+        compact(lake.bronze, TOMORROW, "ingestion_timestamp")
     lake.bronze.append(stored(sale("c")))
     assert tuples(widened.read(), "order_id", "sales_channel") == [("a", "web"), ("b", "web"), ("c", None)]

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, tuples
 from tillhouse.operators.deviations import Baseline, clip_outliers, trailing_sums
+from tillhouse.operators.groups import with_group_rank, with_group_totals
 from tillhouse.operators.history import check_versions, merge_versions, open_versions
 from tillhouse.operators.joins import join_as_of, validity_timeline
 from tillhouse.operators.ranking import tile, with_standing
 from tillhouse.operators.sequences import find_gaps, merge_spells
+from tillhouse.operators.sieve import sift
 
 VERSIONS = "id string, tag string, effective_from date, effective_to date, is_current boolean"
 
@@ -86,7 +88,7 @@ def test_spells_join_nested_and_nearby_spans(spark):
     spans = [(0, 100), (10, 20), (130, 130), (160.001, 170), (160.001, 170)]
     rows = ({"id": "a", "first_seen": at(first), "last_seen": at(last), "n": 1} for first, last in spans)
     columns = "id string, first_seen timestamp_ntz, last_seen timestamp_ntz, n long"
-    merged = merge_spells(frame(spark, rows, columns), "id", "n", max_pause_seconds=1800)
+    merged = merge_spells(frame(spark, rows, columns), ["id"], "n", max_pause_seconds=1800)
     assert tuples(merged) == [("a", at(0), at(130), 3), ("a", at(160.001), at(170), 2)]
 
 
@@ -172,3 +174,17 @@ def test_clipping_repeats_until_nothing_goes_and_keeps_the_exact_boundary(spark)
     for values, clipped in rows.select("values", clip_outliers(F.col("values"), 3)).collect():
         assert (clipped.kept, clipped.passes) == clip(values)
     assert [clip(values)[1] for values in series] == [0, 0, 0, 1, 15]
+
+
+def test_a_sieve_loses_no_row_and_holds_back_nearly_all_strangers(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS key", "id AS _bits")
+    passed, held_back = sift(rows, spark.range(0, 9000, 50).selectExpr("int(id) AS key"), ["key"])
+    assert passed.columns == rows.columns and tuples(passed.union(held_back)) == tuples(rows)
+    assert {(key,) for key in range(0, 5000, 50)} <= set(tuples(passed, "key")) and passed.count() < 110
+
+
+def test_totals_and_ranks_span_the_splits_of_a_group(spark):
+    rows = spark.range(3000).selectExpr("id", "least(id, 2) AS key")
+    totals = with_group_totals(rows, ["key"], "id", size=(F.sum, F.lit(1)), last=(F.max, F.col("id")))
+    assert tuples(totals, "key", "size", "last") == [(0, 1, 0), (1, 1, 1), *[(2, 2998, 2999)] * 2998]
+    assert tuples(with_group_rank(rows, "key", ["id"], "rank"), "key", "rank") == [(0, 0), (1, 0), *((2, n) for n in range(2998))]

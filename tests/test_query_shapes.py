@@ -24,6 +24,8 @@ from tillhouse.schemas import BRONZE
 from tillhouse.session import scoped_settings
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
+from tillhouse.warehouse.publish import Publication
+from tillhouse.warehouse.tables import Warehouse
 
 # Makes a few megabytes look as a huge table does: nothing is broadcast, and a hot key overfills a task.
 AS_IF_HUGE = {
@@ -115,6 +117,23 @@ def test_a_huge_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
     assert len(table.read([0]).inputFiles()) > 1
 
 
+def test_the_rows_that_a_merge_shuffles_stay_flat_when_the_table_grows_tenfold(spark, tmp_path, monkeypatch):
+    def keys(first: int, end: int) -> DataFrame:
+        return spark.range(first, end).selectExpr("md5(string(id)) AS key")
+
+    def shuffled_rows(_: Table, rows: DataFrame) -> int:
+        assert len(rows.collect()) == 400
+        join = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+        return sum(int(str(join.apply(side).getRuntimeStatistics().rowCount().get())) for side in range(join.size()))
+
+    stored = {size: Table(spark, str(tmp_path / str(size)), keys(0, 0).schema, key=["key"]) for size in (10_000, 100_000)}
+    for size, table in stored.items():
+        table.append(keys(0, size))
+    monkeypatch.setattr(Table, "append", shuffled_rows)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [table.insert_missing(keys(-400, 100)) for table in stored.values()] == [600, 600]
+
+
 def test_date_filters_prune_the_stored_facts_partitions(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path))
     merge_new_orders(frame(spark, bronze_rows(sale("a")), BRONZE), lake.silver)
@@ -123,3 +142,10 @@ def test_date_filters_prune_the_stored_facts_partitions(spark, tmp_path):
     kpis = dashboard.kpis(star, Period(date(2024, 3, 1), date(2024, 3, 31)))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 20240301[^\]]*<= 20240331", physical_plan(kpis))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 20240409", physical_plan(views.recent_transactions(star, NOON)))
+
+    mart, published = Warehouse(spark, str(tmp_path)).marts["fact_sales"], Publication(spark, "pruned", lake.path("db"))
+    mart.replace(star.fact_sales)
+    published.publish(star)
+    for facts in (mart.read(), published.read("fact_sales")):
+        assert re.search(r"PartitionFilters: \[[^\]]*= 20240410", physical_plan(facts.where("date_key = 20240410")))
+    assert re.search(r"PartitionFilters: \[[^\]]*date_key#\d+ >= ", physical_plan(published.read("v_recent_transactions")))

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import inspect
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.odd_snapshot import odd_tables
-from tests.support import NOON, assert_same_rows, frame, tuples
+from tests.support import NOON, assert_same_rows, bronze_rows, frame, sale, tuples
+from tillhouse.functions.times import utc_now
 from tillhouse.jobs.medallion import build_silver
 from tillhouse.layers.dates import Period
 from tillhouse.layers.gold import build_gold
 from tillhouse.layers.lakehouse import Lakehouse
+from tillhouse.plans.reports import adhoc_star_query
 from tillhouse.reports import dashboard, trends, views
 from tillhouse.reports.star import DerivedStar, StoredStar
 from tillhouse.schemas import BRONZE, DIM_PRODUCT
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.publish import publish_star, store_views
+from tillhouse.warehouse.publish import VIEWS, Publication
 
 MARCH = Period(date(2024, 3, 1), date(2024, 3, 31))
 
@@ -96,22 +99,51 @@ def test_sql_parameters_are_plain_data(stored):
     assert stored.sql(statement, {"store": "' OR '1' = '1", "others": ["') OR (true"]}).first()[0] == 0
 
 
-def test_publishing_twice_accounts_for_every_sale_once(spark, stored, tmp_path):
+def test_a_missing_sql_parameter_is_an_error(spark, awkward):
+    with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
+        adhoc_star_query(spark, awkward, "SELECT * FROM dim_store WHERE array_contains(:regions, region)")
+
+
+def test_publishing_twice_accounts_for_every_sale_once_and_gives_other_sessions_the_views(spark, stored, tmp_path):
+    publication = Publication(spark, "published", str(tmp_path))
+    publication.set_clock(NOON)
     for _ in range(2):
-        published = publish_star(stored, "published", str(tmp_path), NOON)
+        publication.publish(stored)
+    published = publication.star()
     accepted, rejected = published.fact_sales.count(), spark.table("published.fact_sales_rejected").count()
     assert accepted and rejected and accepted + rejected == stored.fact_sales.count()
     for table in (published.fact_sales, published.dim_product, published.dim_store):
         assert table.where("_loaded_at IS NULL").isEmpty()
     for view in ("v_top_products", "v_store_performance"):
-        assert spark.sql(f"SELECT sum(total_orders) FROM {view}").first()[0] == accepted
-    for view in ("v_daily_revenue", "v_revenue_by_region_month", "v_payment_analysis", "v_recent_transactions"):
-        assert not spark.table(view).isEmpty()
-
+        assert spark.sql(f"SELECT sum(total_orders) FROM published.{view}").first()[0] == accepted
 
-def test_stored_views_are_there_for_other_sessions(spark, stored, tmp_path):
-    published = publish_star(stored, "shared", str(tmp_path), NOON)
-    store_views(published, "shared", str(tmp_path), NOON)
     other_session = spark.newSession()
     for name, view in views.standing_views(published, NOON).items():
-        assert_same_rows(other_session.table(f"shared.{name}").collect(), view.collect())
+        defined, rows = other_session.table(f"published.{name}"), view.collect()
+        assert rows and defined.dtypes == view.dtypes
+        assert_same_rows(defined.collect(), rows)
+
+
+def test_published_views_follow_new_sales_and_the_clock_and_other_days_stay(spark, tmp_path):
+    lake, publication = Lakehouse(spark, str(tmp_path / "lake")), Publication(spark, "live", str(tmp_path / "live"))
+
+    def sell(*sales: dict) -> int:
+        build_silver(lake, NOON.date(), frame(spark, bronze_rows(*sales), BRONZE))
+        build_gold(lake)
+        return publication.catch_up(lake)["fact_sales"]
+
+    def recent_sales() -> int:
+        return sum(hour.transaction_count for hour in publication.read("v_recent_transactions").collect())
+
+    assert sell(sale("a"), sale("old", transaction_timestamp="2024-01-01T09:00:00")) == 2
+    old_files = publication.tables["fact_sales"].read([20240101]).inputFiles()
+    assert sell(sale("b"), sale("just now", transaction_timestamp=utc_now().isoformat()), sale("x", store_id=None)) == 3
+    assert publication.catch_up(lake)["fact_sales"] == 0
+    assert publication.tables["fact_sales"].read([20240101]).inputFiles() == old_files
+    assert tuples(publication.read("v_store_performance"), "total_orders") == [(4,)]
+    assert tuples(publication.read("fact_sales_rejected"), "order_id") == [("x",)]
+
+    assert {spark.catalog.getTable(f"live.{name}").tableType for name in VIEWS} == {"VIEW"}
+    assert recent_sales() == 1
+    publication.set_clock(NOON + timedelta(hours=24))
+    assert recent_sales() == 3

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import uuid
 from contextlib import contextmanager
 from datetime import timedelta
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -14,14 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.odd_snapshot import odd_tables
 from tests.support import NOON, assert_matches_sql, frame, message, sale, tuples, write_parquet, write_snapshot
 from tillhouse.functions.times import in_utc
+from tillhouse.layers.dead_letters import replay_dead_letters
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.plans import snapshot
 from tillhouse.plans.sql import statement
 from tillhouse.schemas import BRONZE, RAW_TRANSACTIONS, STAGE_RECORD, TOPIC_MESSAGE
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topic import archived_messages, from_kafka_records, kafka_options, parquet_stream
+from tillhouse.streaming import totals
 from tillhouse.streaming.ingest import start_bronze_ingest, start_stage_ingest
 from tillhouse.streaming.monitors import IngestHealth, PriceCheck, StoreActivity
+from tillhouse.streaming.orders import OrderLog
 from tillhouse.streaming.sales import HourlyClose, HourlyRevenue, LiveSilver, TrailingVolume
 from tillhouse.streaming.stores import LiveStores
 from tillhouse.warehouse.stage import load_history
@@ -174,6 +179,61 @@ def test_a_late_message_joins_two_spells_across_midnight(lake, topic):
     assert tuples(job.read()) == [("S-1", NOON + timedelta(minutes=700), NOON + timedelta(minutes=760), 3)]
 
 
+def test_an_old_message_leaves_the_spells_of_other_days_as_written(lake, topic):
+    job, later_days = StoreActivity(lake), [NOON.date() + timedelta(days) for days in (1, 2)]
+    job.start(topic.send(*(message(day, None, minute=day * 1440) for day in range(3)))).awaitTermination()
+    files = set(job.spells.read(later_days).inputFiles())
+    job.start(topic.send(message(9, None, minute=10))).awaitTermination()
+    assert set(job.spells.read(later_days).inputFiles()) == files
+    assert tuples(job.read(), "first_seen", "message_count") == [(NOON + timedelta(n), 1 + (n == 0)) for n in range(3)]
+
+
+def test_totals_can_be_read_while_batches_are_added_and_folded(lake, topic, monkeypatch):
+    monkeypatch.setattr(totals, "FOLD_AFTER_BATCHES", 4)
+    job, messages = IngestHealth(lake), [topic.send(message(n, sale("a"))) for n in range(10)][-1]
+    query, counts = job.start(messages), []
+    while query.isActive:
+        counts.append(sum(hour.message_count for hour in job.read().collect()))
+    query.awaitTermination()
+    assert counts == sorted(counts) and len(set(counts)) > 2
+    assert tuples(job.read(), "message_count") == [(10,)]
+    assert len(list(Path(lake.path("ingest_health")).glob("*/batch=*"))) == 4 + 2
+
+
+def test_a_displaced_order_is_looked_up_only_in_its_own_batches_whatever_the_clock_did(spark, tmp_path):
+    columns = "order_id string, kafka_timestamp int, kafka_partition int, kafka_offset int, batch_ms long, other_batches array<long>"
+
+    def batch(hour: float, order_id: str, sent: int, *other_hours: float):
+        times = {"batch_ms": int(hour * 3_600_000), "other_batches": [int(other * 3_600_000) for other in other_hours]}
+        return frame(spark, [{"order_id": order_id, "kafka_timestamp": sent, **times}], columns)
+
+    log = OrderLog(spark, str(tmp_path / "log"), batch(0, "", 0).schema)
+    for hour, order_id in ((10, "old"), (10.5, "b"), (50, "c"), (90, "d")):
+        assert not log.record(batch(hour, order_id, 5)).any_displaced
+    assert len(log.table.read([10]).inputFiles()) == 1
+    # The hour in between is deliberately corrupted, so that opening it fails the test.
+    next(Path(log.table.path, "batch_hour=50").glob("*.parquet")).write_text("not Parquet")
+    for successor in (batch(90.5, "old", 1, 10), batch(9, "d", 1, 90)):
+        changes = log.record(successor)
+        assert tuples(changes.signed(), "kafka_timestamp", "sign") == [(1, 1), (5, -1)]
+
+
+def test_a_sale_without_an_order_id_is_recovered_once(lake, topic):
+    lost, other = sale(None, store_id="S-2", total_amount=7.0), sale(None, store_id="S-3")
+    sent = [sale("a"), sale(None), lost, lost, sale(None, transaction_timestamp="n/a"), "heartbeat", other]
+    messages = [message(offset, value, minute=-offset) for offset, value in enumerate(sent)]
+    start_bronze_ingest(topic.send(*messages, messages[3]), lake).awaitTermination()
+    dead_letters = tuples(lake.dead_letter.read())
+
+    outcomes, again = (tuples(replay_dead_letters(lake), "kafka_offset", "outcome", "order_id") for _ in range(2))
+    assert [outcome for _, outcome, _ in outcomes] == ["known", "repeat", "replayed", "unusable", "unusable", "replayed"]
+    assert again == outcomes and tuples(lake.dead_letter.read()) == dead_letters
+    new_ids = [(offset, str(uuid.UUID(order_id))) for offset, _, order_id in outcomes if order_id]
+    assert tuples(lake.bronze.read(), "kafka_offset", "order_id") == [(0, "a"), *new_ids]
+    hashed = sha256(f"{new_ids[0][1]}||P-1||S-2||{NOON.isoformat()}".encode()).hexdigest()
+    assert tuples(lake.bronze.read().where("kafka_offset = 3"), "row_hash", "total_amount") == [(hashed, 7.0)]
+
+
 def test_stage_ingest_takes_split_deliveries_in_any_order(spark, data_dir, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "stage"
     latest_first = sorted(TABLES["stage_records"], key=lambda record: record["landed_at"], reverse=True)
@@ -194,3 +254,8 @@ def test_kafka_records_become_topic_messages(spark):
     assert messages.schema.toNullable() == TOPIC_MESSAGE
     assert tuples(messages) == [(b"k", b"v", "t", 1, 2, NOON)]
     assert kafka_options("broker", "t", max_messages=5)["maxOffsetsPerTrigger"] == "5"
+
+
+def test_no_kafka_message_is_passed_over_unless_that_is_allowed():
+    assert kafka_options("broker", "t").items() >= {"startingOffsets": "earliest", "failOnDataLoss": "true"}.items()
+    assert kafka_options("broker", "t", allow_loss=True)["failOnDataLoss"] == "false"

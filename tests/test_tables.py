@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, tuples, write_parquet
 from tillhouse.schemas import DATE, INT, TEXT, SchemaError, schema
 from tillhouse.session import scoped_settings
+from tillhouse.sources import tables
+from tillhouse.sources.increments import increment
 from tillhouse.sources.scratch import materialized, shared_root
 from tillhouse.sources.tables import Table, UnfinishedRewrite
 
@@ -62,6 +65,7 @@ def test_replacing_rows_may_empty_partitions_and_leaves_others_alone(spark, tabl
     untouched = data_files(table, f"day={FRIDAY}")
     table.replace_rows(rows_of(spark, START[0], START[2]), rows_of(spark, ("a", TUESDAY, 7), ("c", TUESDAY, 8)))
     assert tuples(table.read()) == [("a", TUESDAY, 7), START[1], ("c", TUESDAY, 8), START[3]]
+    assert tuples(spark.read.parquet(table.path), *ROW.names) == tuples(table.read())
     assert data_files(table, f"day={FRIDAY}") == untouched
     assert list(Path(table.path).parent.iterdir()) == [Path(table.path)]
 
@@ -76,13 +80,41 @@ def test_the_next_writer_finishes_a_rewrite_that_stopped_halfway(spark, table, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_write", write_one_partition_and_stop)
         table.replace_rows(rows_of(spark, START[0]), rows_of(spark, ("a", TUESDAY, 7)))
+    monkeypatch.setattr(tables, "READER_PATIENCE_SECONDS", 0.2)
     with pytest.raises(UnfinishedRewrite):
         table.read()
+    assert tuples(table.read([FRIDAY])) == [START[3]]
     table.append(rows_of(spark, ("e", TUESDAY, 5)))
     table.append(rows_of(spark, ("f", MONDAY, 6)))
     assert tuples(table.read()) == [("a", TUESDAY, 7), *START[1:], ("e", TUESDAY, 5), ("f", MONDAY, 6)]
 
 
+def test_a_reader_waits_for_a_rewrite_that_is_under_way(table, monkeypatch):
+    publish, seen = Table._publish, []
+    reader = threading.Thread(target=lambda: seen.extend(tuples(table.snapshot(), "value")))
+
+    def publish_while_someone_reads(*arguments):
+        reader.start()
+        return publish(*arguments)
+
+    monkeypatch.setattr(Table, "_publish", publish_while_someone_reads)
+    table.rewrite(lambda rows: rows.withColumn("value", F.lit(9)), [MONDAY, TUESDAY])
+    reader.join()
+    assert seen == [(3,), (4,), (9,), (9,)]
+
+
+def test_an_increment_is_what_no_completed_reader_has_seen(spark, table, tmp_path):
+    def taken_in() -> tuple:
+        with increment(table, Table(spark, str(tmp_path / "target"), ROW)) as news:
+            return [name for (name,) in tuples(news.new_rows(), "id")], news.partitions(), news.only_added
+
+    assert [taken_in(), taken_in()] == [(["a", "b", "c", "d"], None, False), ([], [], True)]
+    table.append(rows_of(spark, ("e", None, 5)))
+    assert taken_in() == (["e"], [None], True)
+    table.replace_rows(rows_of(spark, START[0]), rows_of(spark, ("a", TUESDAY, 1)))
+    assert taken_in() == (["a", "b"], [MONDAY, TUESDAY], False)
+
+
 def test_the_files_of_a_killed_write_are_not_published_by_the_next(spark, table):
     row = ("e", MONDAY, 5)
     finished_task = Path(table.path, "_temporary", "0", "task_202404010000_0001_m_000000")
@@ -103,15 +135,16 @@ def test_a_refused_rewrite_changes_nothing(table):
 
 
 def test_replace_covers_the_whole_table_whatever_the_session_prefers(spark, table):
-    table.replace_partitions(rows_of(spark, ("x", MONDAY, 0)))
-    assert tuples(table.read()) == [*START[1:], ("x", MONDAY, 0)]
+    table.replace(rows_of(spark, ("x", MONDAY, 0)), [MONDAY, None])
+    assert tuples(table.read()) == [START[1], START[3], ("x", MONDAY, 0)]
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(rows_of(spark, ("y", MONDAY, 0)))
     assert tuples(table.read()) == [("y", MONDAY, 0)]
 
 
-def test_a_replacement_that_fails_leaves_the_old_rows(spark, tmp_path):
-    dimension = Table(spark, str(tmp_path / "dimension"), ROW)
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, tmp_path, partition_by):
+    dimension = Table(spark, str(tmp_path / "dimension"), ROW, partition_by=partition_by)
     assert dimension.replace(rows_of(spark, *START)) == len(START)
     failing = rows_of(spark, START[0]).repartition(2).withColumn("value", F.raise_error("stopped for the test"))
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped for the test"):
@@ -131,13 +164,16 @@ def test_added_columns_are_discovered_and_old_files_stay(spark, table):
     assert tuples(table.evolved().read([MONDAY]), "id", "note") == [("a", None), ("e", "new")]
 
 
-def test_each_partition_gets_one_file_in_cluster_order(spark, tmp_path):
-    clustered = Table(spark, str(tmp_path), ROW, partition_by="day", cluster_by=["value"])
-    unordered = rows_of(spark, *((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101) for n in range(100)))
-    clustered.append(unordered.repartition(5))
-    files = [pq.ParquetFile(path).read()["value"].to_pylist() for path in data_files(clustered)]
-    assert len(files) == 2
-    assert all(values == sorted(values) for values in files)
+def test_the_files_of_a_clustered_table_hold_disjoint_sorted_ranges(spark, tmp_path):
+    clustered = Table(spark, str(tmp_path), ROW, key=["id"], partition_by="day", cluster_by=["value"])
+    unordered = rows_of(spark, *((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101 if n % 5 < 2 else 50) for n in range(2000)))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        clustered.append(unordered.repartition(5))
+    for day in (MONDAY, TUESDAY):
+        files = sorted(pq.ParquetFile(path).read()["value"].to_pylist() for path in data_files(clustered, f"day={day}"))
+        end_to_end = [value for values in files for value in values]
+        assert end_to_end == sorted(end_to_end)
+        assert sum(50 in values for values in files) > 1
 
 
 def test_writes_leave_the_session_settings_as_they_were(spark, table):

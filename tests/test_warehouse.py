@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import TimestampType
 
@@ -12,6 +15,7 @@ from tests.odd_snapshot import CSV_FILES
 from tests.support import NOON, frame, sale, tuples, write_parquet
 from tillhouse.schemas import EVENT, RAW_TRANSACTIONS, STAGED_FIELDS, TIME, schema, types_of
 from tillhouse.sources import landing
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.ingest import start_stage_ingest
 from tillhouse.warehouse import files, marts, stage
 from tillhouse.warehouse.tables import LISTS, Warehouse
@@ -67,6 +71,35 @@ def test_a_stage_may_be_empty_or_hold_typed_files(spark, warehouse, inbox, time_
     assert tuples(warehouse.raw.read(), "quantity", "total_amount", "transaction_timestamp") == [(2, 1e7, NOON)]
 
 
+def test_a_stream_that_starts_empty_loads_typed_and_text_files_past_damaged_ones(spark, warehouse, inbox, tmp_path):
+    landing_soon = tmp_path / "new"
+    landing_soon.mkdir()
+    for name, price in {"text": " 19.99", "double": 19.99, "decimal": Decimal("19.99")}.items():
+        pq.write_table(pa.table({"order_id": [name], "unit_price": [price]}), landing_soon / name)
+    # Deliberately damaged files: one is cut off, one has a good footer but ruined pages, and one is empty.
+    intact = (landing_soon / "text").read_bytes()
+    for name, content in {"cut": intact[:-20], "ruined": intact[:4] + b"\xff" * 40 + intact[44:], "void": b""}.items():
+        (landing_soon / name).write_bytes(content)
+        os.utime(landing_soon / name, (100, 100))
+
+    query = start_stage_ingest(landing.stream_stage(spark, str(inbox)), warehouse, "1 second")
+    query.processAllAvailable()
+    landing_soon.rename(inbox / "new")
+    query.processAllAvailable()
+    query.stop()
+    assert tuples(warehouse.raw.read(), "order_id", "unit_price") == [(name, 19.99) for name in ("decimal", "double", "text")]
+
+    (inbox / "new" / "cut").write_bytes(intact)
+    unseen = landing.read_stage(spark, str(inbox), warehouse.deliveries.read())
+    assert stage.load_records(unseen, warehouse) == {"loaded": 1, "rejected": 0}
+    assert tuples(stage.delivery_history(warehouse), "status", "file_name", "rows_loaded") == [
+        *(("loaded", f"new/{name}", 1) for name in ("cut", "decimal", "double", "text")),
+        *(("unreadable", f"new/{name}", 0) for name in ("cut", "ruined", "void")),
+    ]
+    assert tuples(stage.load_history(warehouse).where("status != 'loaded'"), "file_name") == [("new/ruined",), ("new/void",)]
+    assert landing.read_stage(spark, str(inbox), warehouse.deliveries.read()).isEmpty()
+
+
 def test_unreadable_exports_are_reported_and_good_ones_load_once(spark, warehouse, inbox):
     # One whole file and one that is deliberately cut off, both made up for this test.
     text = json.dumps([sale("a"), sale("a")], indent=2)
@@ -75,7 +108,40 @@ def test_unreadable_exports_are_reported_and_good_ones_load_once(spark, warehous
     for loaded in (2, 0):
         assert files.load_exports(landing.read_exports(spark, str(inbox)), warehouse)["loaded"] == loaded
     assert tuples(warehouse.exported_sales.read(), "file_name", "order_id") == [("whole.json", "a")] * 2
-    assert tuples(warehouse.unreadable_exports.read(), "file_name") == [("cut.json",)]
+    assert tuples(files.unreadable_exports(warehouse), "file_name") == [("blank.json",), ("cut.json",)]
+
+
+def send_export(spark, warehouse, path, second: int, *order_ids: str, cut: int | None = None) -> dict[str, int]:
+    """Land a made-up export, deliberately cut off if asked, and load its folder."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text(json.dumps([sale(order_id) for order_id in order_ids])[:cut])
+    os.utime(path, (second, second))
+    return files.load_exports(landing.read_exports(spark, str(path.parent), warehouse.export_deliveries.read()), warehouse)
+
+
+def test_an_unreadable_export_stays_listed_until_it_comes_intact(spark, warehouse, inbox, tmp_path):
+    send_export(spark, warehouse, inbox / "a [1] + 5%.json", 100, "a", cut=9)
+    send_export(spark, warehouse, tmp_path / "other" / "b.json", 200, "b")
+    assert tuples(files.unreadable_exports(warehouse), "file_name", "characters") == [("a [1] + 5%.json", 9)]
+    send_export(spark, warehouse, inbox / "a [1] + 5%.json", 300, "a")
+    assert files.unreadable_exports(warehouse).isEmpty()
+    assert tuples(warehouse.exported_sales.read(), "order_id") == [("a",), ("b",)]
+
+
+def test_deliveries_of_one_export_are_never_spliced(spark, warehouse, inbox, monkeypatch):
+    append = Table.append
+
+    def append_and_stop(table, rows):
+        append(table, rows)
+        raise ConnectionError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", append_and_stop)
+        send_export(spark, warehouse, inbox / "a.json", 100, "stopped 1", "stopped 2")
+    send_export(spark, warehouse, inbox / "a.json", 200, "old 1")
+    resent = send_export(spark, warehouse, inbox / "a.json", 300, "new 1", "new 2")
+    assert resent == {"loaded": 0, "unreadable_files": 0, "skipped_files": 1}
+    assert tuples(warehouse.exported_sales.read(), "order_id") == [("old 1",)]
 
 
 def test_csv_files_replace_the_list_and_report_their_bad_lines(spark, warehouse, inbox):

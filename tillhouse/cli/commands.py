@@ -6,16 +6,19 @@ A command returns rows to show, something to print, or whether the data passed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cli.context import Context
 from tillhouse.cli.reports import REPORTS
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import utc_now
 from tillhouse.jobs.medallion import build_silver, correct_layers, run_all_layers
+from tillhouse.jobs.reconcile import reconcile_marts
 from tillhouse.jobs.refresh import RefreshRun, refresh_stages
-from tillhouse.layers.compaction import compact_bronze
+from tillhouse.layers import compaction
+from tillhouse.layers.dead_letters import replay_dead_letters
 from tillhouse.layers.gold import build_gold, refresh_daily_revenue
 from tillhouse.layers.products import full_history
 from tillhouse.layers.silver import MergeReport
@@ -29,8 +32,11 @@ from tillhouse.streaming.ingest import start_bronze_ingest, start_stage_ingest
 from tillhouse.streaming.runner import TopicJob
 from tillhouse.warehouse import files, stage
 from tillhouse.warehouse.marts import build_marts, check_models
-from tillhouse.warehouse.publish import publish_star, store_views
-from tillhouse.warehouse.tables import LISTS
+from tillhouse.warehouse.publish import Publication
+from tillhouse.warehouse.tables import LISTS, Warehouse
+
+# A batch that began before midnight may go on writing to that day for this long.
+LONGEST_BATCH = timedelta(hours=6)
 
 TOPIC_JOBS: dict[str, Callable[[Context], TopicJob]] = {
     "silver": lambda run: sales.LiveSilver(run.lake),
@@ -57,8 +63,14 @@ def stream(run: Context) -> DataFrame:
 
 
 def compact(run: Context) -> dict[str, list[str]]:
-    """Rewrite Bronze's small files. Stop the ingest first."""
-    return {"compacted_months": [f"{month:%Y-%m}" for month in compact_bronze(run.lake.bronze)]}
+    """Rewrite the small files of Bronze's finished days. The ingest may keep running."""
+    still_open = (utc_now() - LONGEST_BATCH).date()
+    return {"compacted_days": list(map(str, compaction.compact(run.lake.bronze, still_open, "ingestion_timestamp")))}
+
+
+def recover_sales(run: Context) -> DataFrame:
+    """Add the dead letters that lack only an order id to Bronze, and count the outcomes. Stop the ingest first."""
+    return replay_dead_letters(run.lake).groupBy("outcome").count()
 
 
 def silver(run: Context) -> MergeReport:
@@ -72,8 +84,8 @@ def gold(run: Context) -> dict[str, int]:
 
 
 def correct(run: Context) -> dict[str, int]:
-    """Replace amended orders by their newest version, in Silver and in the fact table."""
-    return correct_layers(run.bronze(), run.lake)
+    """Replace amended orders by their newest version, in Silver and in all that is built from it."""
+    return correct_layers(run.bronze(), run.lake, run.options.run_date)
 
 
 def product_history(run: Context) -> dict[str, int]:
@@ -82,10 +94,8 @@ def product_history(run: Context) -> dict[str, int]:
 
 
 def daily_revenue(run: Context) -> dict[str, int]:
-    """Refresh the stored daily revenue: all days, or those with orders processed --since a time."""
-    orders, since = run.silver(), run.options.since
-    new_orders = orders.where(F.col("processed_timestamp") >= time_literal(since)) if since else None
-    return {"refreshed_days": refresh_daily_revenue(orders, run.lake.daily_revenue, new_orders)}
+    """Refresh the days of the stored daily revenue that orders have entered or left."""
+    return {"refreshed_days": refresh_daily_revenue(run.lake)}
 
 
 def all_layers(run: Context) -> DataFrame:
@@ -118,7 +128,8 @@ def quarantine(run: Context) -> DataFrame:
 
 def load_stage(run: Context) -> dict[str, int]:
     """Load the staged Parquet files that are not yet in the raw table."""
-    return stage.load_stage(landing.read_stage(run.spark, run.options.folder), run.warehouse)
+    unseen = landing.read_stage(run.spark, run.options.folder, run.warehouse.deliveries.read())
+    return stage.load_records(unseen, run.warehouse)
 
 
 def follow_stage(run: Context) -> DataFrame:
@@ -130,7 +141,8 @@ def follow_stage(run: Context) -> DataFrame:
 
 def load_exports(run: Context) -> dict[str, int]:
     """Load JSON files that each hold an array of sales."""
-    return files.load_exports(landing.read_exports(run.spark, run.options.folder), run.warehouse)
+    unseen = landing.read_exports(run.spark, run.options.folder, run.warehouse.export_deliveries.read())
+    return files.load_exports(unseen, run.warehouse)
 
 
 def load_list(run: Context) -> dict[str, int]:
@@ -151,11 +163,16 @@ def check_marts(run: Context) -> bool:
     return passed
 
 
-def publish(run: Context) -> None:
-    """Publish the Gold star and its six views as tables of a database in Spark's catalog."""
+def compare_marts(run: Context) -> DataFrame:
+    """Feed Bronze through a trial copy of the warehouse, and explain by day why its revenue differs from Gold's."""
+    trial = Warehouse(run.spark, run.lake.path("trial_warehouse"))
+    return reconcile_marts(run.lake.bronze.read(), run.lake.fact_sales.read(), trial).orderBy("date_key", "outcome")
+
+
+def publish(run: Context) -> dict[str, int]:
+    """Publish the changed days of the Gold star, and its six views, in a database of Spark's catalog."""
     database = run.options.database
-    location = run.lake.path(database)
-    store_views(publish_star(run.star(), database, location), database, location)
+    return Publication(run.spark, database, run.lake.path(database)).catch_up(run.lake)
 
 
 def report(run: Context) -> DataFrame:

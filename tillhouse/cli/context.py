@@ -37,7 +37,9 @@ class Context:
         options = self.options
         if options.archive:
             return topic.archived_messages(self.spark, options.archive, options.max_files)
-        settings = topic.kafka_options(options.kafka, options.topic, options.starting_offsets, options.max_messages)
+        settings = topic.kafka_options(
+            options.kafka, options.topic, options.starting_offsets, options.max_messages, options.allow_data_loss
+        )
         return topic.kafka_messages(self.spark, settings)
 
     def trigger_interval(self) -> str | None:

@@ -28,7 +28,8 @@ def _topic(parser: ArgumentParser) -> None:
     origin.add_argument("--kafka", metavar="SERVERS", help="the brokers to read from")
     origin.add_argument("--archive", metavar="PATH", help="Parquet files of messages to read instead")
     parser.add_argument("--topic", default="till_events", help="the Kafka topic (default: %(default)s)")
-    parser.add_argument("--starting-offsets", default="latest", help="where a first run starts (default: %(default)s)")
+    parser.add_argument("--starting-offsets", default="earliest", help="of a first run (default: %(default)s)")
+    parser.add_argument("--allow-data-loss", action="store_true", help="go on if messages have expired unread")
     parser.add_argument("--max-messages", type=int, default=10_000, help="per batch from Kafka (default: %(default)s)")
     parser.add_argument("--max-files", type=int, help="per batch from an archive")
 
@@ -99,12 +100,13 @@ def build_parser() -> ArgumentParser:
     stream = add(commands.stream, _topic, _trigger)
     stream.add_argument("job", choices=commands.TOPIC_JOBS)
     add(commands.compact)
+    add(commands.recover_sales)
 
     add(commands.silver, _since, _run_date)
     add(commands.gold)
-    add(commands.correct, _since)
+    add(commands.correct, _since, _run_date)
     add(commands.product_history)
-    add(commands.daily_revenue, _since)
+    add(commands.daily_revenue)
     all_layers = add(commands.all_layers, _topic, _run_date)
     all_layers.add_argument("--replay", action="store_true", help="count each message as ingested when it was sent")
     refresh = add(commands.refresh, _run_date, _run_name)
@@ -122,6 +124,7 @@ def build_parser() -> ArgumentParser:
     load_list.add_argument("--list", required=True, choices=LISTS)
     add(commands.marts, _run_date)
     add(commands.check_marts, _run_name)
+    add(commands.compare_marts)
     publish = add(commands.publish)
     publish.add_argument("--database", default="analytics", help="default: %(default)s")
 

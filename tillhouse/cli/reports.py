@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.audits import ingest, listings, orders
 from tillhouse.cli.context import Context
+from tillhouse.functions.times import month_start
 from tillhouse.layers import products
 from tillhouse.models import categories, forecast, outliers, peer_groups
 from tillhouse.operators.history import check_versions
 from tillhouse.quality import anomalies, checks, profiles
 from tillhouse.reports import dashboard, estimates, returns, trends, views
 from tillhouse.schemas import EVENT, FACT_SALES, SILVER
-from tillhouse.warehouse import staging
+from tillhouse.warehouse import files, stage, staging
 
 
 def _offset_gaps(run: Context) -> DataFrame:
@@ -33,6 +34,11 @@ def _schema_conformance(run: Context) -> DataFrame:
     return silver.union(profiles.schema_conformance(run.lake.fact_sales.read(), {"fact_sales": FACT_SALES}))
 
 
+def _column_profile(run: Context) -> DataFrame:
+    by_month = run.bronze().withColumn("ingestion_month", month_start(F.col("ingestion_timestamp")))
+    return profiles.column_profile(by_month, EVENT.names, per="ingestion_month")
+
+
 def _daily_failures(run: Context) -> DataFrame:
     dated = run.silver().withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
     return checks.failure_rates(dated, checks.load_suite("silver")["silver"], per="ingestion_date")
@@ -67,7 +73,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "best-stores": lambda run: dashboard.best_stores(run.star(), run.period(), run.options.region),
     "hourly-volume": lambda run: dashboard.hourly_volume(run.star(), run.now()),
     # Quality and anomalies
-    "column-profile": lambda run: profiles.column_profile(run.bronze(), EVENT.names, per="ingestion_month"),
+    "column-profile": _column_profile,
     "schema-conformance": _schema_conformance,
     "daily-failures": _daily_failures,
     "volume-anomalies": lambda run: anomalies.volume_anomalies(run.silver(), run.period().last, *run.sensitivity()),
@@ -89,6 +95,8 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "orphans": lambda run: listings.orphans(run.silver(), run.lake.dim_product.read(), run.listed("stores")),
     "catalog-drift": lambda run: listings.catalog_drift(run.silver(), run.listed("products")),
     "directory-drift": lambda run: listings.directory_drift(run.silver(), run.listed("stores")),
+    "stage-deliveries": lambda run: stage.delivery_history(run.warehouse).orderBy(F.desc("landed_at")),
+    "unreadable-exports": lambda run: files.unreadable_exports(run.warehouse),
     "price-discrepancies": _price_discrepancies,
     "product-integrity": lambda run: check_versions(run.lake.dim_product.read(), "product_id", "product_key"),
     # Estimates

@@ -6,43 +6,48 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.layers.gold import build_gold, correct_facts
+from tillhouse.layers.gold import build_gold, correct_facts, refresh_daily_revenue
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.products import update_dimension
+from tillhouse.layers.products import refresh_products
 from tillhouse.layers.silver import MergeReport, apply_corrections, catch_up, merge_new_orders
 from tillhouse.reports.star import StoredStar
 from tillhouse.streaming.ingest import start_bronze_ingest
 
 
 def build_silver(lake: Lakehouse, run_date: date, bronze: DataFrame | None = None) -> MergeReport:
-    """Merge unknown orders into Silver, then update the product dimension from all of Silver.
+    """Merge unknown orders into Silver, then update the product dimension.
 
     The orders come from `bronze` if it is given, and otherwise from what was ingested since the last run.
     """
     report = catch_up(lake) if bronze is None else merge_new_orders(bronze, lake.silver)
-    update_dimension(lake.silver.read(), lake.dim_product, run_date)
+    refresh_products(lake, run_date)
     return report
 
 
-def correct_layers(bronze: DataFrame, lake: Lakehouse) -> dict[str, int]:
-    """Bring Silver and then the fact table to the newest version of each order, and count the changes.
+def correct_layers(bronze: DataFrame, lake: Lakehouse, run_date: date) -> dict[str, int]:
+    """Bring Silver to the newest version of each order, then the star and any stored daily revenue.
 
-    The fact is compared with Silver afresh, so a run that stopped between the two is completed by the next.
+    Each table is compared with Silver afresh, so a run that stopped between two is completed by the next.
     """
     corrections = apply_corrections(bronze, lake.silver)
+    rebuilt_days = correct_facts(lake)
+    refresh_products(lake, run_date)
+    build_gold(lake)
+    if lake.daily_revenue.exists():
+        refresh_daily_revenue(lake)
     return {
         "updated_orders": corrections.updated.count(),
         "inserted_orders": corrections.inserted,
-        "rebuilt_fact_days": correct_facts(lake),
+        "rebuilt_fact_days": rebuilt_days,
     }
 
 
 def run_all_layers(messages: DataFrame, lake: Lakehouse, run_date: date, replay: bool = False) -> StoredStar:
     """Take what a stream of `messages` has available through all layers, and return the stored star.
 
-    A `replay` dates its rows back to when they were sent, so all of Bronze has to be merged after one.
+    A `replay` dates its rows back to when they were sent.
     """
     start_bronze_ingest(messages, lake, replay=replay).awaitTermination()
-    build_silver(lake, run_date, lake.bronze.read() if replay else None)
+    build_silver(lake, run_date)
     build_gold(lake)
     return StoredStar.of(lake)

@@ -19,7 +19,7 @@ from tillhouse.functions.money import exact_sum
 from tillhouse.functions.times import utc_now
 from tillhouse.layers.gold import build_gold
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.products import update_dimension
+from tillhouse.layers.products import refresh_products
 from tillhouse.layers.silver import catch_up
 from tillhouse.quality.results import QualityStore
 from tillhouse.schemas import INT, TEXT, TIME, schema, texts
@@ -53,7 +53,7 @@ def refresh_stages(
 
     return {
         "silver": lambda: catch_up(lake),
-        "products": lambda: update_dimension(lake.silver.read(), lake.dim_product, run_date),
+        "products": lambda: refresh_products(lake, run_date),
         "gold": lambda: build_gold(lake),
         "marts": lambda: build_marts(raw, warehouse, run_date),
         "tests": test_models,

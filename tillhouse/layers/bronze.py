@@ -6,13 +6,13 @@ Nothing is ever dropped or corrected here, so the later layers can be rebuilt fr
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import joined_key
-from tillhouse.functions.times import month_start, time_literal, utc_now
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.schemas import EVENT, TEXT, schema, texts, types_of
 from tillhouse.sources.events import with_event
 from tillhouse.sources.tables import Table
@@ -22,8 +22,6 @@ MESSAGE_FIELDS = (*EVENT.names, "_is_duplicate")
 # What identifies a message; deliveries that agree in this are copies.
 TOPIC_POSITION = ["source_topic", "kafka_partition", "kafka_offset"]
 ROW_HASH_FIELDS = ("order_id", "product_id", "store_id", "transaction_timestamp")
-# How far the clock of the file system may be behind that of the ingest.
-CLOCK_TOLERANCE = timedelta(hours=1)
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -53,7 +51,7 @@ def stamp(parsed: DataFrame, ingested_at: Column, batch_id: str | None = None) -
             "batch_id": F.lit(batch_id).cast("string"),
             "source_system": F.lit(SOURCE_SYSTEM),
             "row_hash": joined_key(*ROW_HASH_FIELDS),
-            "ingestion_month": month_start(ingested_at),
+            "ingestion_date": ingested_at.cast("date"),
         }
     )
 
@@ -75,13 +73,9 @@ def backfill(messages: DataFrame, bronze: Table, batch_id: str, extra_fields: Se
 
 
 def ingested_since(bronze: Table, moment: datetime | None) -> DataFrame:
-    """The stored Bronze rows from `moment` on, or all of them.
-
-    No row is written before it is ingested, so neither older files nor earlier months are opened.
-    """
+    """The stored Bronze rows from `moment` on, or all of them. Earlier days are not opened."""
     if moment is None:
         return bronze.read()
     since = time_literal(moment)
-    in_later_month = F.coalesce(F.col("ingestion_month") >= month_start(since), F.lit(True))
-    recent_files = bronze.read(written_since=moment - CLOCK_TOLERANCE)
-    return recent_files.where(in_later_month & (F.col("ingestion_timestamp") >= since))
+    on_later_day = F.coalesce(F.col("ingestion_date") >= since.cast("date"), F.lit(True))
+    return bronze.read().where(on_later_day & (F.col("ingestion_timestamp") >= since))

@@ -1,31 +1,38 @@
-"""Rewriting the many small files that streaming appends leave in Bronze."""
+"""Rewriting the many small files that streaming appends leave in a table."""
 
 from __future__ import annotations
 
 import dataclasses
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_if
+from tillhouse.functions.times import month_start
 from tillhouse.session import scoped_settings
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Partition, Table
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
+# Bounds the size of a plan, of the copy, and of the work that a failure wastes.
+PARTITIONS_AT_ONCE = 32
 
-# Otherwise Spark runs a union of single-task months as one task.
-_MONTHS_IN_PARALLEL = {"spark.sql.unionOutputPartitioning": "false"}
+# Otherwise Spark runs a union of single-task partitions as one task.
+_PARTITIONS_IN_PARALLEL = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 class RowCountChanged(RuntimeError):
     """The compacted copy doesn't hold as many rows as the files that it was to replace."""
 
 
-def file_counts(table: Table) -> DataFrame:
-    """Per partition, its `files` and their `bytes`, from the listing alone."""
-    listing = table.spark.read.format("binaryFile").load(table.path)
-    return listing.groupBy(table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+def file_counts(table: Table, small_below: int = TARGET_FILE_BYTES // 2) -> DataFrame:
+    """Per partition, from the listing alone: its `files`, their `bytes`, and the `small_bytes` in small files."""
+    listing, length = table.spark.read.format("binaryFile").load(table.path), F.col("length")
+    return listing.groupBy(table.partition_by).agg(
+        F.count("*").alias("files"),
+        F.sum(length).alias("bytes"),
+        sum_if(length < small_below, length).alias("small_bytes"),
+    )
 
 
 def _same_row_count(old: DataFrame, new: DataFrame) -> None:
@@ -34,32 +41,38 @@ def _same_row_count(old: DataFrame, new: DataFrame) -> None:
         raise RowCountChanged(f"{expected} rows are stored, but the compacted copy has {found}")
 
 
-def compact_bronze(bronze: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the months that would fit into half their files or fewer, and return those months.
+def _rewrite_into(table: Table, files_needed: dict[Partition, int]) -> None:
+    def packed(rows: DataFrame) -> DataFrame:
+        column = F.col(table.partition_by)
+        return reduce(DataFrame.union, (rows.where(column == at).coalesce(files) for at, files in files_needed.items()))
+
+    with scoped_settings(table.spark, _PARTITIONS_IN_PARALLEL):
+        table.evolved(files_needed).rewrite(packed, list(files_needed), verify=_same_row_count, regroup=False)
+
 
-    Each month gets one task per file that its size calls for, and no row is shuffled. Columns that were
+def compact(table: Table, before: Partition, order: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+    """Rewrite the finished partitions that lie mostly in small files and would fit into half as many; return them.
+
+    Partitions from `before` on are left alone, so a stream may go on appending there. Each gets one task
+    per file that its size calls for, which sorts its rows by `order`; no row is shuffled. Columns that were
     added to the table later survive. The old files are given up only once a full copy with the same row
-    count exists, and the next writer finishes a compaction that stopped midway.
+    count exists, and the next compaction finishes one that stopped midway.
     """
-    bronze.recover()
-    if not bronze.exists():
+    table.recover()
+    if not table.exists():
         return []
-    months = file_counts(bronze).withColumn("needed", F.ceil(F.col("bytes") / target_file_bytes))
-    files_needed = dict(months.where("files >= 2 * needed").select("ingestion_month", "needed").collect())
-
-    def packed(rows: DataFrame) -> DataFrame:
-        parts = (rows.where(F.col("ingestion_month") == month).coalesce(files) for month, files in files_needed.items())
-        return reduce(DataFrame.union, parts)
-
-    in_time_order = dataclasses.replace(bronze.evolved(), cluster_by=["ingestion_timestamp"])
-    with scoped_settings(bronze.spark, _MONTHS_IN_PARALLEL):
-        in_time_order.rewrite(packed, list(files_needed), verify=_same_row_count, regroup=False)
-    return sorted(files_needed)
+    finished = file_counts(table, target_file_bytes // 2).where(F.col(table.partition_by) < before)
+    sized = finished.withColumn("needed", F.ceil(F.col("bytes") / target_file_bytes))
+    scattered = sized.where("files >= 2 * needed AND 2 * small_bytes >= bytes")
+    due = sorted(scattered.select(table.partition_by, "needed").collect())
+    for first in range(0, len(due), PARTITIONS_AT_ONCE):
+        _rewrite_into(dataclasses.replace(table, cluster_by=[order]), dict(due[first : first + PARTITIONS_AT_ONCE]))
+    return [partition for partition, _ in due]
 
 
 def month_summary(bronze: DataFrame) -> DataFrame:
     """Figures per ingestion month that a compaction must leave as they are."""
-    return bronze.groupBy("ingestion_month").agg(
+    return bronze.groupBy(month_start(F.col("ingestion_date")).alias("ingestion_month")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("quantity").alias("total_quantity"),

@@ -9,16 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import date_key, date_of_key, id_key, joined_key
+from tillhouse.functions.keys import date_key, date_key_of, date_of_key, id_key, joined_key
 from tillhouse.functions.money import exact_sum
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layers.dates import CALENDAR, date_dimension
 from tillhouse.layers.lakehouse import Lakehouse
-from tillhouse.layers.silver import SALE_ORDER
+from tillhouse.layers.silver import SALE_ORDER, latest_sales
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.schemas import DIM_STORE, FACT_SALES
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources.increments import increment
 
 log = logging.getLogger(__name__)
 
@@ -71,22 +71,8 @@ def store_dimension(silver: DataFrame) -> DataFrame:
 
 
 def refresh_stores(lake: Lakehouse) -> int:
-    """Rebuild the store dimension from the stored Silver, and return its rows.
-
-    A scan of one column finds each store's last day. Only those days are then read in full and sorted.
-    """
-    last_days = lake.silver.read().groupBy("store_id").agg(F.max("transaction_date").alias("transaction_date"))
-    return lake.dim_store.replace(store_dimension(lake.silver.read(lake.silver.partitions_of(last_days))))
-
-
-def insert_sales(
-    orders: DataFrame, fact_sales: Table, loaded_at: datetime | None = None, days: Sequence[int | None] | None = None
-) -> int:
-    """Insert the orders whose sale key the fact table lacks, and return their number.
-
-    If all of them fall on the date keys `days`, only those partitions are searched for their keys.
-    """
-    return fact_sales.insert_missing(with_load_time(fact_rows(orders), loaded_at), days)
+    """Rebuild the store dimension from each store's latest sale in the stored Silver, and return its rows."""
+    return lake.dim_store.replace(with_store_key(latest_sales(lake.silver, lake.latest_store_sales)))
 
 
 def _differing_days(lake: Lakehouse, columns: Sequence[str]) -> list[int | None]:
@@ -104,14 +90,14 @@ def _differing_days(lake: Lakehouse, columns: Sequence[str]) -> list[int | None]
 def merge_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:
     """Insert the sales of the stored Silver that the fact table lacks, and return their number.
 
-    Silver is partitioned by day as the fact is, so a first load needs no shuffle. A later one joins only
-    the days that differ: a sale's key includes its time, so it can be stored on no other day.
+    Silver is partitioned by day as the fact is, so a first load needs no shuffle. A later one reads only
+    Silver's new files and the keys of their days: a sale's key includes its time, so it is on no other day.
     """
-    lake.fact_sales.recover()
-    if not lake.fact_sales.exists():
-        return lake.fact_sales.append(with_load_time(fact_rows(lake.silver.read()), loaded_at), regroup=False)
-    days = _differing_days(lake, SALE_KEY_PARTS)
-    return insert_sales(lake.silver.read(map(date_of_key, days)), lake.fact_sales, loaded_at, days)
+    with increment(lake.silver, lake.fact_sales) as news:
+        sales, days = with_load_time(fact_rows(news.new_rows()), loaded_at), news.partitions()
+        if not lake.fact_sales.exists():
+            return lake.fact_sales.append(sales, regroup=False)
+        return lake.fact_sales.insert_missing(sales, days and map(date_key_of, days))
 
 
 def correct_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:
@@ -144,23 +130,19 @@ def build_gold(lake: Lakehouse) -> dict[str, int]:
     return counts
 
 
-def refresh_daily_revenue(
-    silver: DataFrame, daily: Table, new_orders: DataFrame | None = None, refreshed_at: datetime | None = None
-) -> int:
-    """Recompute the stored days that `new_orders` touch, or all days, and return their number.
+def refresh_daily_revenue(lake: Lakehouse, refreshed_at: datetime | None = None) -> int:
+    """Recompute the days that orders have entered or left since the last refresh, and return the rows written.
 
-    `silver` must hold the new orders already. Whole days are recomputed rather than added to, since
-    distinct stores don't add up and a repeated refresh must change nothing.
+    Whole days are recomputed rather than added to, since distinct stores don't add up and a repeated
+    refresh must change nothing. A day that lost its last order loses its row.
     """
-    orders = silver.where(CALENDAR.holds("transaction_date"))
-    if new_orders is not None:
-        in_calendar = new_orders.where(CALENDAR.holds("transaction_date"))
-        touched = daily.partitions_of(in_calendar.withColumnRenamed("transaction_date", "full_date"))
-        orders = orders.where(F.col("transaction_date").isin(touched))
-    days = orders.groupBy(F.col("transaction_date").alias("full_date")).agg(
-        F.count("*").alias("total_orders"),
-        exact_sum(F.col("total_amount")).alias("total_revenue"),
-        F.count_distinct("store_id").alias("active_stores"),
-        time_literal(refreshed_at or utc_now()).alias("refreshed_at"),
-    )
-    return daily.replace(days) if new_orders is None else daily.replace_partitions(days)
+    with increment(lake.silver, lake.daily_revenue) as news:
+        changed = news.partitions()
+        orders = lake.silver.read(changed).where(CALENDAR.holds("transaction_date"))
+        days = orders.groupBy(F.col("transaction_date").alias("full_date")).agg(
+            F.count("*").alias("total_orders"),
+            exact_sum(F.col("total_amount")).alias("total_revenue"),
+            F.count_distinct("store_id").alias("active_stores"),
+            time_literal(refreshed_at or utc_now()).alias("refreshed_at"),
+        )
+        return lake.daily_revenue.replace(days, changed)

@@ -5,33 +5,43 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.schemas import DATE, DOUBLE, LONG, TIME, extended, schema
+from tillhouse.schemas import DATE, DOUBLE, LONG, TIME, extended, schema, types_of
 from tillhouse.sources.tables import TableSet
 
-STORED_BRONZE = extended(schemas.BRONZE, ingestion_month=DATE)
+STORED_BRONZE = extended(schemas.BRONZE, ingestion_date=DATE)
 STORED_FACT = extended(schemas.FACT_SALES, _loaded_at=TIME)
-SILVER_MERGE = schema(
-    {"merged_at": TIME, "bronze_rows": LONG, "orders": LONG, "inserted": LONG, "ingested_until": TIME}
-)
+SILVER_MERGE = schema({"merged_at": TIME, "bronze_rows": LONG, "orders": LONG, "inserted": LONG})
 DAILY_REVENUE = schema(
     {"full_date": DATE, "total_orders": LONG, "total_revenue": DOUBLE, "active_stores": LONG, "refreshed_at": TIME}
 )
 
 
+def _latest_sale(*columns: str) -> StructType:
+    kinds = types_of(schemas.SILVER)
+    return schema({name: kinds[name] for name in (*columns, "transaction_timestamp", "order_id")})
+
+
+LATEST_PRODUCT_SALE = _latest_sale("product_id", "product_name", "category", "unit_price")
+LATEST_STORE_SALE = _latest_sale("store_id", *schemas.STORE_ATTRIBUTES)
+
+
 class Lakehouse(TableSet):
     """The layers' tables. Each lies in `<root>/<name>` unless `paths` names another place for it."""
 
     def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
         super().__init__(spark, root, paths)
-        self.bronze = self.table("bronze", STORED_BRONZE, partition_by="ingestion_month")
-        self.dead_letter = self.table("bronze_dead_letter", STORED_BRONZE, partition_by="ingestion_month")
+        self.bronze = self.table("bronze", STORED_BRONZE, partition_by="ingestion_date")
+        self.dead_letter = self.table("bronze_dead_letter", STORED_BRONZE, partition_by="ingestion_date")
         self.silver = self.table("silver", schemas.SILVER, key=["order_id"], partition_by="transaction_date")
         self.silver_merges = self.table("silver_merges", SILVER_MERGE)
         self.fact_sales = self.table(
             "fact_sales", STORED_FACT, key=["sale_key"], partition_by="date_key", cluster_by=["store_key"]
         )
+        self.latest_product_sales = self.table("latest_product_sales", LATEST_PRODUCT_SALE, key=["product_id"])
+        self.latest_store_sales = self.table("latest_store_sales", LATEST_STORE_SALE, key=["store_id"])
         self.dim_product = self.table("dim_product", schemas.DIM_PRODUCT)
         self.dim_store = self.table("dim_store", schemas.DIM_STORE)
         self.dim_date = self.table("dim_date", schemas.DIM_DATE)

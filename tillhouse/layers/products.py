@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.keys import joined_key
 from tillhouse.functions.text import number_text
 from tillhouse.layers.dates import CALENDAR
-from tillhouse.layers.silver import SALE_ORDER
+from tillhouse.layers.lakehouse import Lakehouse
+from tillhouse.layers.silver import SALE_ORDER, latest_sales
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.history import merge_versions, open_versions, versions_from_snapshots
 from tillhouse.operators.joins import join_as_of, validity_timeline
@@ -42,6 +43,11 @@ def update_dimension(silver: DataFrame, dimension: Table, run_date: date) -> Non
         dimension.rewrite(lambda history: merge_versions(history, latest, "product_id", PRODUCT_ATTRIBUTES))
 
 
+def refresh_products(lake: Lakehouse, run_date: date) -> None:
+    """Bring the dimension up to the stored Silver, of which only the new orders are read."""
+    update_dimension(latest_sales(lake.silver, lake.latest_product_sales), lake.dim_product, run_date)
+
+
 def current_prices(versions: DataFrame) -> DataFrame:
     """Each product's `catalog_unit_price`. Of several current rows the newest counts, then the dearest."""
     current = last_per_key(versions.where("is_current"), ["product_id"], ["effective_from", "current_unit_price"])

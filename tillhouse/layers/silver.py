@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import lower_cased, title_cased
 from tillhouse.functions.times import read_time, seconds_between, time_literal, utc_now
-from tillhouse.layers.bronze import ingested_since
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.schemas import SILVER
 from tillhouse.session import scoped_settings
+from tillhouse.sources.increments import increment
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import Table
 
@@ -119,54 +119,51 @@ def silver_orders(bronze: DataFrame, processed_at: datetime | None = None) -> Da
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The rows that a merge read, the orders left without duplicates, and those that were new.
-
-    `ingested_until` is the latest ingestion time among the rows that is not after the start of the merge.
-    """
+    """The rows that a merge read, the orders left without duplicates, and those that were new."""
 
     bronze_rows: int
     orders: int
     inserted: int
-    ingested_until: datetime | None
 
 
 def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> MergeReport:
     """Insert the orders that `silver` lacks and leave the known ones as they are.
 
-    The counts are taken while the rows pass by, so Bronze is read once. If Spark has to repeat tasks
-    after losing an executor, the first two may come out too high; `inserted` is always exact.
+    The counts are taken while the rows pass by. If Spark has to repeat tasks after losing an executor,
+    the first two may come out too high; `inserted` is always exact.
     """
-    processed_at = processed_at or utc_now()
-    before, after = Observation(), Observation()
-    rows, ingested = F.count("*").alias("rows"), F.col("ingestion_timestamp")
-    until = F.max(F.when(ingested <= time_literal(processed_at), ingested)).alias("until")
-    orders = silver_orders(bronze.observe(before, rows, until), processed_at).observe(after, rows)
+    before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
+    orders = silver_orders(bronze.observe(before, rows), processed_at).observe(after, rows)
     with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
-        inserted = silver.insert_missing(orders)
-    report = MergeReport(before.get["rows"], after.get["rows"], inserted, before.get["until"])
+        inserted = silver.insert_missing(orders, keys=bronze)
+    report = MergeReport(before.get["rows"], after.get["rows"], inserted)
     log.info("Silver merge: %s", report)
     return report
 
 
-def merged_until(lake: Lakehouse) -> datetime | None:
-    """The ingestion time before which all of the stored Bronze is in Silver; None before the first `catch_up`."""
-    if not (lake.silver.exists() and lake.silver_merges.exists()):
-        return None
-    return lake.silver_merges.read().agg(F.max("ingested_until")).first()[0]
-
-
-def catch_up(lake: Lakehouse) -> MergeReport:
-    """Merge what was ingested since the last completed catch-up, so that a run costs only what is new.
+def catch_up(lake: Lakehouse, processed_at: datetime | None = None) -> MergeReport:
+    """Merge the Bronze files that no completed catch-up has read, whatever times their rows carry.
 
-    The ingest may be running meanwhile. Of its batches that began before Bronze is listed, only the last
-    can be incomplete, so the next run starts with that one.
+    The ingest may be running meanwhile; files that appear after Bronze is listed are left for the next run.
     """
-    started = utc_now()
-    report = merge_new_orders(ingested_since(lake.bronze, merged_until(lake)), lake.silver, started)
+    started = processed_at or utc_now()
+    with increment(lake.bronze, lake.silver) as news:
+        report = merge_new_orders(news.new_rows(), lake.silver, started)
     lake.silver_merges.append_row(merged_at=started, **asdict(report))
     return report
 
 
+def latest_sales(silver: Table, latest: Table) -> DataFrame:
+    """Bring a table of the latest sale per product or store up to `silver`, and return its rows.
+
+    New orders are folded into it. Only after a correction, which can make a sale older, is all of Silver read.
+    """
+    with increment(silver, latest) as news:
+        sales = news.new_rows().select(latest.schema.names).union(latest.read()) if news.only_added else news.all_rows
+        latest.replace(last_per_key(sales.dropna(subset=list(latest.key)), latest.key, SALE_ORDER))
+    return latest.read()
+
+
 @dataclass(frozen=True)
 class Corrections:
     """The `order_id` of each order that was `updated`, and the number of orders `inserted`."""

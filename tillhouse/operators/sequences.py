@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,18 +68,18 @@ def find_gaps(rows: DataFrame, key: str, number: str, seen: str) -> DataFrame:
     )
 
 
-def merge_spells(spans: DataFrame, key: str, weight: str, max_pause_seconds: int) -> DataFrame:
+def merge_spells(spans: DataFrame, keys: Sequence[str], weight: str, max_pause_seconds: int) -> DataFrame:
     """Join each key's spans (`first_seen`, `last_seen`) that overlap or pause only briefly.
 
     A key's spans are sorted in one task, so summarize single events into clock slots first.
     """
-    in_order = Window.partitionBy(key).orderBy("first_seen", "last_seen")
+    in_order = Window.partitionBy(*keys).orderBy("first_seen", "last_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_seen") <= reached + F.expr(f"INTERVAL {max_pause_seconds} SECONDS")
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("_spell", F.sum("_opens").over(in_order))
-        .groupBy(key, "_spell")
+        .groupBy(*keys, "_spell")
         .agg(
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum(weight).alias(weight)
         )

@@ -10,24 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.jobs import medallion, refresh
 from tillhouse.layers import bronze, gold, products, silver
-from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.plans import snapshot
 from tillhouse.plans.snapshot import RUN_DATE
 from tillhouse.reports import views
 from tillhouse.schemas import FACT_SALES
-from tillhouse.sources.scratch import materialized
 
 # When the tills' messages gained the field `sales_channel`.
 SALES_CHANNEL_SINCE = datetime(2024, 4, 14)
 
 
-def _lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A new lakehouse over the snapshot's Bronze, whose Silver holds the orders that earlier runs have loaded."""
-    lake = snapshot.new_lakehouse(spark, bronze=snapshot.table_path(data_dir, "bronze_transactions"))
-    lake.silver.append(snapshot.read(spark, data_dir, "silver_loaded"))
-    return lake
-
-
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze written first without and then with `sales_channel`, read back as one table.
 
@@ -55,8 +46,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded Silver table after Bronze's unknown orders are `inserted`; known ones stay as they are."""
-    lake, now = _lakehouse_with_silver(spark, data_dir), utc_now()
-    silver.merge_new_orders(snapshot.bronze(spark, data_dir), lake.silver, now)
+    lake, now = snapshot.lakehouse_with_silver(spark, data_dir), utc_now()
+    silver.catch_up(lake, now)
     return lake.silver.read().withColumn("inserted", F.col("processed_timestamp") == time_literal(now))
 
 
@@ -65,7 +56,7 @@ def silver_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `change_kind` says whether an order was inserted, updated or left unchanged.
     """
-    lake, now = _lakehouse_with_silver(spark, data_dir), utc_now()
+    lake, now = snapshot.lakehouse_with_silver(spark, data_dir), utc_now()
     corrections = silver.apply_corrections(snapshot.bronze(spark, data_dir), lake.silver, now)
     change_kind = (
         F.when(F.col("was_updated"), "updated")
@@ -118,18 +109,17 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the loaded Silver, after the sales that Silver gains from Bronze are `inserted`."""
-    facts = snapshot.new_lakehouse(spark).fact_sales
-    loaded = snapshot.read(spark, data_dir, "silver_loaded")
-    gold.insert_sales(loaded, facts)
-
-    gained, now = snapshot.silver(spark, data_dir).join(loaded, "order_id", "left_anti"), utc_now()
-    gold.insert_sales(loaded.unionByName(gained), facts, now)
-    return facts.read().select(*FACT_SALES.names, (F.col("_loaded_at") == time_literal(now)).alias("inserted"))
+    lake = snapshot.lakehouse_with_silver(spark, data_dir)
+    gold.merge_facts(lake)
+    silver.catch_up(lake)
+    gold.merge_facts(lake, now := utc_now())
+    inserted = F.col("_loaded_at") == time_literal(now)
+    return lake.fact_sales.read().select(*FACT_SALES.names, inserted.alias("inserted"))
 
 
 def fact_sales_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the loaded Silver, after it has followed Silver to each order's newest version."""
-    lake = _lakehouse_with_silver(spark, data_dir)
+    lake = snapshot.lakehouse_with_silver(spark, data_dir)
     gold.merge_facts(lake)
     silver.apply_corrections(snapshot.bronze(spark, data_dir), lake.silver)
     gold.correct_facts(lake)
@@ -145,15 +135,12 @@ def dim_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily revenue of the loaded Silver, after only the days with new orders are `refreshed`."""
-    daily = snapshot.new_lakehouse(spark).daily_revenue
-    loaded = snapshot.read(spark, data_dir, "silver_loaded")
-    gold.refresh_daily_revenue(loaded, daily)
-
-    gained, now = snapshot.silver(spark, data_dir).join(loaded, "order_id", "left_anti"), utc_now()
-    needed = ["transaction_date", "total_amount", "store_id"]
-    with materialized(gained.select(needed)) as new_orders:
-        gold.refresh_daily_revenue(loaded.select(needed).union(new_orders), daily, new_orders, now)
-    return daily.read().withColumn("refreshed", F.col("refreshed_at") == time_literal(now)).drop("refreshed_at")
+    lake = snapshot.lakehouse_with_silver(spark, data_dir)
+    gold.refresh_daily_revenue(lake)
+    silver.catch_up(lake)
+    gold.refresh_daily_revenue(lake, now := utc_now())
+    refreshed = F.col("refreshed_at") == time_literal(now)
+    return lake.daily_revenue.read().withColumn("refreshed", refreshed).drop("refreshed_at")
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -168,7 +155,7 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str, run_date: date = R
 
     The figures are those of an unbroken run. Failing model tests fail the run but undo nothing.
     """
-    lake, warehouse = _lakehouse_with_silver(spark, data_dir), snapshot.new_warehouse(spark)
+    lake, warehouse = snapshot.lakehouse_with_silver(spark, data_dir), snapshot.new_warehouse(spark)
     lake.dim_product.append(snapshot.read(spark, data_dir, "product_versions"))
     raw = snapshot.read(spark, data_dir, "raw_transactions")
     stages = refresh.refresh_stages(lake, raw, warehouse, snapshot.new_quality_store(spark), run_date)

@@ -44,6 +44,7 @@ messages AS (
 -- Every readable time text, with the UTC time that it stands for.
 time_texts AS (
     SELECT transaction_timestamp AS time_text FROM bronze_transactions
+    UNION SELECT trim(transaction_timestamp, ' ') FROM bronze_transactions
     UNION SELECT transaction_timestamp FROM messages
     UNION SELECT trim(transaction_timestamp, ' ') FROM stage_records
 ),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers.dead_letters import replay_dead_letters
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.plans import snapshot
 from tillhouse.schemas import BRONZE
@@ -39,6 +40,11 @@ def bronze_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir).dead_letter.read().select(BRONZE.names)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each dead letter when the sales that only lack an order id are recovered into Bronze."""
+    return replay_dead_letters(_ingested(spark, data_dir))
+
+
 def raw_stage_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load history per file, after the staged files are loaded as a stream."""
     warehouse = snapshot.new_warehouse(spark)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits.listings import price_discrepancies
+from tillhouse.audits.warehouse import view_totals
 from tillhouse.functions.money import from_cents
-from tillhouse.layers.gold import with_store_key
+from tillhouse.jobs.medallion import build_silver
+from tillhouse.jobs.reconcile import reconcile_marts
+from tillhouse.layers.gold import build_gold, fact_rows, with_load_time, with_store_key
+from tillhouse.layers.products import refresh_products
 from tillhouse.plans import snapshot
 from tillhouse.plans.snapshot import NOW, RUN_DATE
 from tillhouse.reports.star import DerivedStar
@@ -20,6 +24,9 @@ from tillhouse.sources.scratch import materialize, materialized, scratch_folder
 from tillhouse.warehouse import files, marts, publish, stage, staging
 from tillhouse.warehouse.tables import LISTS, Warehouse
 
+# When the snapshot's loaded Silver was complete, and its Bronze begins.
+LOADED_UNTIL = datetime(2023, 10, 1)
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read(spark, data_dir, "raw_transactions")
@@ -48,6 +55,10 @@ def _loaded_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFram
     return warehouse.listed(list_name).read()
 
 
+def _new_publication(spark: SparkSession) -> publish.Publication:
+    return publish.Publication(spark, f"analytics_{uuid.uuid4().hex[:8]}", scratch_folder(spark, "analytics"))
+
+
 def raw_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw table after the staged files are loaded, without bad records and later deliveries."""
     return _with_stage_loaded(spark, data_dir).raw.read().select("file_name", "file_row", *RAW_TRANSACTIONS.names)
@@ -60,12 +71,12 @@ def raw_stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in the JSON export files, as loaded into their table. A file that is broken anywhere gives none."""
-    return _with_exports_loaded(spark, data_dir).exported_sales.read().drop("element_no")
+    return _with_exports_loaded(spark, data_dir).exported_sales.read().drop("element_no", "landed_date")
 
 
 def json_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files that could not be loaded and have to be sent again."""
-    return _with_exports_loaded(spark, data_dir).unreadable_exports.read()
+    return files.unreadable_exports(_with_exports_loaded(spark, data_dir))
 
 
 def product_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +160,39 @@ def gold_warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales without a product, a store or a readable time are not published but set aside.
     """
-    database, location = f"analytics_{uuid.uuid4().hex[:8]}", scratch_folder(spark, "analytics")
+    published = _new_publication(spark)
+    published.set_clock(NOW)
     with materialized(snapshot.silver(spark, data_dir).select(*DerivedStar.SOURCE_COLUMNS)) as silver:
-        published = publish.publish_star(DerivedStar(silver, RUN_DATE), database, location, NOW)
-    sales = published.sales()
+        published.publish(DerivedStar(silver, RUN_DATE))
+    sales = published.star().sales()
     return sales.groupBy("date_key", "store_key").agg(
         F.count("*").alias("sale_count"),
         F.count_distinct("product_key").alias("products"),
         from_cents(F.sum("cents")).alias("total_revenue"),
     )
+
+
+def warehouse_incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of the published views `before` and `after` Bronze's new orders are published.
+
+    Only the days with new sales are written again, and both readings come from the same view definitions.
+    """
+    lake, published = snapshot.lakehouse_with_silver(spark, data_dir), _new_publication(spark)
+
+    def reading(name: str, now: datetime) -> DataFrame:
+        build_gold(lake)
+        published.set_clock(now)
+        published.catch_up(lake)
+        return materialize(view_totals(published).select(F.lit(name).alias("reading"), "*"))
+
+    refresh_products(lake, LOADED_UNTIL.date())
+    before = reading("before", LOADED_UNTIL)
+    build_silver(lake, RUN_DATE)
+    return before.union(reading("after", NOW))
+
+
+def gold_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, why the marts' revenue differs from Gold's when both are built from the same Bronze."""
+    facts = snapshot.new_lakehouse(spark).fact_sales
+    facts.append(with_load_time(fact_rows(snapshot.silver(spark, data_dir))))
+    return reconcile_marts(snapshot.bronze(spark, data_dir), facts.read(), snapshot.new_warehouse(spark))

@@ -2,66 +2,133 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
-from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, conform, schema, texts, types_of
+from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, schema, texts
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.topic import WITH_SUBFOLDERS, parquet_stream
+from tillhouse.sources.shipping import ship_library
+from tillhouse.sources.topic import WITH_SUBFOLDERS, file_stream
+
+# One delivery of a file: its path within the folder, and when it was last written.
+DELIVERY_KEY = ["file_name", "landed_at"]
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Holds the whole line if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
 CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
 
 
-def _file_name(folder: Folder) -> Column:
+def _file_name(folder: Folder, uri: str = "_metadata.file_path") -> Column:
     """A file's path within the folder, so that files of one name in different subfolders stay apart."""
-    path = F.split(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), "/")
-    subfolders = F.slice(path, folder.depth() + 2, F.greatest(F.size(path) - folder.depth() - 2, F.lit(0)))
-    return F.concat_ws("/", subfolders, "_metadata.file_name").alias("file_name")
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"\A(/[^/]*){{0,{folder.depth()}}}/", "").alias("file_name")
 
 
 def _delivery(folder: Folder) -> list[Column]:
     return [_file_name(folder), as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
 
 
-def _stage_schema(stage: Folder) -> StructType:
-    """The staged fields with the types that the stage's files give them; text until a file has landed."""
+def _empty_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Spark lists files without bytes but gives them no row."""
+    spark = folder.spark
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    named = listed.select("uri", _file_name(folder, "uri"))
+    uris = [row.uri for row in named.join(files.select(_file_name(folder)), "file_name", "left_anti").collect()]
+    times = [Folder(spark, unquote(uri)).modified_millis() for uri in uris]
+    empty = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string()), "millis": pa.array(times, pa.int64())}))
+    landed_at = as_utc(F.timestamp_millis("millis")).alias("landed_at")
+    return empty.select(_file_name(folder, "uri"), landed_at, F.lit(b"").alias("content"))
+
+
+def read_files(spark: SparkSession, path: str, seen: DataFrame | None = None) -> DataFrame:
+    """`file_name`, `landed_at` and `content` of every file, empty ones too. Deliveries in `seen` are not opened."""
+    folder = Folder(spark, path)
+    files = spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load(path)
+    empty = _empty_files(files, folder)
+    if seen is not None:
+        empty = empty.join(seen, DELIVERY_KEY, "left_anti")
+        unseen = files.select(*_delivery(folder), "path").join(seen, DELIVERY_KEY, "left_anti").select("path")
+        literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", row.path) for row in unseen.collect()]
+        files = spark.read.format("binaryFile").load(literal_paths)
+    return files.select(*_delivery(folder), "content").union(empty)
+
+
+def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """`read_files` as a stream. Spark offers each path once and passes over empty files."""
+    return file_stream(spark, "binaryFile", path, BINARY_FILE, max_files).select(*_delivery(Folder(spark, path)), "content")
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    if pa.types.is_timestamp(values.type):
+        values = values.cast(pa.timestamp("us"), safe=False)
+    return values.cast(pa.string())
+
+
+def _staged_fields(content: pa.Buffer) -> Iterator[list[pa.Array]]:
+    """A Parquet file's staged fields as text, some thousand rows at a time. Absent ones are null."""
+    file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+    for batch in file.iter_batches(use_threads=False):
+        found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
+        yield [_as_text(found.get(name, pa.nulls(len(batch)))) for name in STAGED_FIELDS.names]
+
+
+def _is_readable(content: pa.Buffer) -> bool:
     try:
-        found = types_of(stage.spark.read.options(**WITH_SUBFOLDERS).parquet(stage.path).schema)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return STAGED_FIELDS
-    return schema({name: found.get(name, kind) for name, kind in types_of(STAGED_FIELDS).items()})
+        for _ in _staged_fields(content):
+            pass
+    except (pa.ArrowException, OSError, UnicodeError):
+        return False
+    return True
+
+
+def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(file: pa.StructScalar, numbers: pa.Array, fields: list[pa.Array]) -> pa.RecordBatch:
+        origin = [pa.repeat(file[name], len(numbers)) for name in DELIVERY_KEY]
+        return pa.record_batch([*origin, numbers, *fields], names=STAGE_RECORD.names)
+
+    for file in (file for batch in batches for file in batch.to_struct_array()):
+        content, first = file["content"].as_buffer(), 1
+        if not _is_readable(content):
+            yield records(file, pa.nulls(1, pa.int64()), [pa.nulls(1, pa.string())] * len(STAGED_FIELDS))
+            continue
+        for fields in _staged_fields(content):
+            yield records(file, pa.array(range(first, first + len(fields[0])), pa.int64()), fields)
+            first += len(fields[0])
+
 
+def stage_records(files: DataFrame) -> DataFrame:
+    """Whole Parquet files as `STAGE_RECORD` rows. Each file has its own column types, typed or text.
 
-def _as_stage_records(files: DataFrame, stage: Folder) -> DataFrame:
-    numbered = files.select(*_delivery(stage), (F.col("_metadata.row_index") + 1).alias("file_row"), "*")
-    zoned = [field.name for field in files.schema if field.dataType == TimestampType()]
-    return conform(numbered.withColumns({name: as_utc(F.col(name)) for name in zoned}), STAGE_RECORD)
+    Spark's reader needs one schema for all files and stops at a damaged one, so each file is decoded by
+    Arrow in the task that read it. A file that is damaged anywhere gives just one row, with a null `file_row`.
+    """
+    ship_library(files.sparkSession)
+    return files.select(*DELIVERY_KEY, "content").mapInArrow(_decode_files, STAGE_RECORD)
 
 
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of a stage as `STAGE_RECORD` rows. Fields may be typed or text, but alike in all files."""
-    stage = Folder(spark, folder)
-    return _as_stage_records(spark.read.schema(_stage_schema(stage)).options(**WITH_SUBFOLDERS).parquet(folder), stage)
+def read_stage(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
+    """The `stage_records` of a folder, but for the deliveries in `seen`."""
+    return stage_records(read_files(spark, folder, seen))
 
 
 def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """`read_stage` as a stream that picks up files as they land."""
-    stage = Folder(spark, folder)
-    return _as_stage_records(parquet_stream(spark, folder, _stage_schema(stage), max_files), stage)
+    """`read_stage` as a stream that picks up files as they land. The folder may be empty at first."""
+    return stage_records(stream_files(spark, folder, max_files))
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
     """JSON files as `EXPORT_FILE` rows. A file is only valid as a whole, so it is read as a whole."""
-    files = spark.read.options(**WITH_SUBFOLDERS).text(folder, wholetext=True)
-    return files.select(*_delivery(Folder(spark, folder)), F.col("value").alias("file_text"))
+    return read_files(spark, folder, seen).select(*DELIVERY_KEY, F.col("content").cast("string").alias("file_text"))
 
 
 def _text_fields(declared: StructType) -> StructType:

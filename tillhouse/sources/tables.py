@@ -1,36 +1,45 @@
 """Stored tables: Parquet folders with a declared schema and layout, and the ways jobs write to them.
 
 Every write goes through Spark's own writer and can be repeated after a failure. A table takes one
-writer at a time.
+writer at a time, except that some partitions may be rewritten while others are appended to.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import logging
 import secrets
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillhouse.functions.times import in_utc, time_literal
-from tillhouse.schemas import FLAG, conform, extended, types_of
+from tillhouse.functions.times import time_literal
+from tillhouse.operators.sieve import sift
+from tillhouse.schemas import DATE, conform, extended, types_of
 from tillhouse.session import scoped_settings
 from tillhouse.sources.folders import Folder, OwnFolder
+from tillhouse.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 Partition = date | int | None
 
-# Spark overwrites only the partitions that receive rows. One that loses its last row in a rewrite
-# receives a single empty row with this flag instead, which `Table.read` leaves out.
-VACANT = "_vacant"
+# How long a reader waits for a rewrite to end before it takes the writer for dead.
+READER_PATIENCE_SECONDS = 60
+_POLL_SECONDS = 0.1
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Marks on the copy that a rewrite makes: it is complete, and it has been written into the table.
+# On the copy that a rewrite makes: the folders that it replaces, that it is complete, and that it is in the table.
+_PARTITIONS = "_PARTITIONS"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -55,7 +64,7 @@ class Table:
     """One stored table.
 
     `key` identifies a row in merges. `partition_by` gives each value of a column its own folder, and
-    `cluster_by` orders the rows within each file, so that filters on those columns skip data.
+    with `cluster_by` each file of a write holds its own sorted range of those columns, so that filters skip files.
     """
 
     spark: SparkSession
@@ -66,39 +75,58 @@ class Table:
     cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return self._folder.has_data()
+        return self.folder.has_data()
 
-    def read(self, partitions: Iterable[Partition] | None = None, written_since: datetime | None = None) -> DataFrame:
-        """The rows stored now; none if nothing was written yet.
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows stored now; none if nothing was written yet. Given `partitions`, only their folders are listed.
 
-        Given `partitions`, only their folders are listed. Given `written_since`, older files are not opened.
+        If they are being rewritten, this waits for the writer.
         """
-        if self._unpublished_copies():
-            raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job has stopped, run it again")
-        paths = self._paths(partitions)
-        if not paths:
-            nulls = self._one_row().selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
-            return conform(nulls, self.schema).limit(0)
-
-        reader = self.spark.read.schema(self._stored_schema)
-        if partitions is not None:
-            reader = reader.option("basePath", self.path)
-        # By default Spark lists each partition folder in a task of its own.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            rows = reader.parquet(*paths)
-        if written_since:
-            rows = rows.where(F.col("_metadata.file_modification_time") >= in_utc(written_since))
-        return _without_vacancies(rows).select(self.schema.names)
+        names = self._folder_names(partitions)
+        deadline = time.monotonic() + READER_PATIENCE_SECONDS
+        while self._unpublished_copies(names):
+            if time.monotonic() > deadline:
+                raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job has stopped, run it again")
+            time.sleep(_POLL_SECONDS)
+        if names is None:
+            return self._scan([self.path] if self.exists() else [])
+        return self.read_entries(name for name in names if self.folder.has(name))
+
+    def read_entries(self, names: Iterable[str]) -> DataFrame:
+        """The rows in some files or folders, named from the table's folder down."""
+        return self._scan([f"{self.path}/{name}" for name in names], basePath=self.path)
+
+    def snapshot(self) -> DataFrame:
+        """A copy of a small table that a running stream keeps rewriting. It is taken again if a rewrite cuts in."""
+        deadline = time.monotonic() + READER_PATIENCE_SECONDS
+        while time.monotonic() < deadline:
+            try:
+                rows = self.read()
+                if set(rows.inputFiles()) == set(self.read().inputFiles()):
+                    return materialize(rows)
+            except (PySparkException, Py4JJavaError) as error:
+                if not any(sign in str(error) for sign in ("FILE_NOT_EXIST", "PATH_NOT_FOUND", "FileNotFound")):
+                    raise
+        raise UnfinishedRewrite(f"{self.path} is rewritten faster than it can be copied")
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder."""
+        return [self.partition_named(name) for name in self.folder.names(f"{self.partition_by}=*")]
+
+    def partition_named(self, folder_name: str) -> Partition:
+        value = folder_name.removeprefix(f"{self.partition_by}=")
+        if value == _NULL_PARTITION:
+            return None
+        return date.fromisoformat(value) if self.schema[self.partition_by].dataType == DATE else int(value)
 
     def with_columns(self, **added: DataType) -> Table:
         """The same table with further columns. Files that were written without them read them as null."""
         return dataclasses.replace(self, schema=extended(self.schema, **added))
 
-    def evolved(self) -> Table:
-        """The same table with all further columns that any of its files has."""
-        known = self._stored_schema.names
-        return self.with_columns(**{name: kind for name, kind in self._columns_found().items() if name not in known})
+    def evolved(self, partitions: Iterable[Partition] | None = None) -> Table:
+        """The same table with all further columns that any of its files, or of those in stored `partitions`, has."""
+        found = self._columns_found(partitions)
+        return self.with_columns(**{name: kind for name, kind in found.items() if name not in self.schema.names})
 
     def absent_columns(self) -> list[str]:
         """The declared columns that none of the files has, and that `read` therefore fills with nulls."""
@@ -109,42 +137,53 @@ class Table:
         """The partitions that `rows` fall into: one value per folder, never one per row."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> int:
+    def append(self, rows: DataFrame, regroup: bool = True, partitions: Iterable[Partition] | None = None) -> int:
         """Add rows and return their number.
 
         Without `regroup` they are written with no shuffle, which suits rows that come grouped by partition.
+        If they all fall into `partitions`, another job may be rewriting the others.
         """
-        self.recover()
-        return self._write(conform(rows, self.schema), "append", regroup=regroup)
+        self.recover(partitions)
+        return self._write(conform(rows, self.schema), "append", regroup)
 
     def append_row(self, **values: object) -> None:
         """Add a single row, such as an entry in a log."""
         literals = (time_literal(value) if isinstance(value, datetime) else F.lit(value) for value in values.values())
         self.append(self._one_row().select(*literals).toDF(*values))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table by rows that don't come from it, and return their number.
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> int:
+        """Replace the whole table, or its `partitions`, and return the number of rows written.
 
-        A table without partitions keeps its old rows until the new ones are complete.
+        The old rows stay until the new ones are complete. A partitioned table is written once, so `rows`
+        must not come from it; partitions that get none are left empty.
         """
         self.recover()
-        if self.exists() and not self.partition_by:
+        if not self.exists():
+            return self._write(conform(rows, self.schema), "overwrite")
+        if not self.partition_by:
             return self.rewrite(lambda _: rows)
-        return self._write(conform(rows, self.schema), "overwrite")
+        replaced = self._folder_names(self.partitions() if partitions is None else partitions)
+        return self._write(conform(rows, self.schema), "overwrite", replaced=replaced)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace only the partitions that `rows`, which don't come from this table, fall into."""
-        self.recover()
-        return self._write(conform(rows, self.schema), "overwrite", only_given_partitions=True)
+    def truncate(self) -> None:
+        """Overwrite a partitioned table with no rows."""
+        nothing = _writer(self._scan([]), "overwrite").option("partitionOverwriteMode", "static")
+        nothing.parquet(self.path, partitionBy=self.partition_by)
 
-    def insert_missing(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> int:
+    def insert_missing(
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, keys: DataFrame | None = None
+    ) -> int:
         """Append the rows whose key is not stored yet, and return their number.
 
         `rows` must hold each key once. If stored copies can lie only in `partitions`, no others are read.
+        Stored keys are sifted by the new ones before the join, so its shuffle follows `rows` and not the
+        table. That reads `rows` twice, unless `keys` is a cheaper source of all their keys.
         """
         self.recover()
-        stored_keys = self.read(partitions).select(*self.key)
-        return self.append(rows.join(stored_keys, list(self.key), "left_anti"))
+        if not self.exists():
+            return self.append(rows)
+        stored, _ = sift(self.read(partitions).select(*self.key), rows if keys is None else keys, self.key)
+        return self.append(rows.join(stored, list(self.key), "left_anti"))
 
     def replace_rows(self, old: DataFrame, new: DataFrame) -> None:
         """Take out the keys of `old` and put in `new` as one change, rewriting only their partitions."""
@@ -176,101 +215,105 @@ class Table:
             return 0
 
         stored = self.read(partitions)
-        copy = OwnFolder(self.spark, self._folder.parent.path, f"{self._folder.name}.rewrite")
+        copy = OwnFolder(self.spark, self.folder.parent.path, f"{self.folder.name}.rewrite")
         try:
             conform(change(stored), self.schema).write.mode("append").parquet(copy.path)
-            if partitions:
-                self._add_vacancies(copy, partitions)
+            copied = self.spark.read.schema(self.schema).parquet(copy.path)
             if verify:
-                verify(stored, _without_vacancies(self._read_copy(copy)))
+                verify(stored, copied)
         except BaseException:
             copy.remove()
             raise
+        if partitions:
+            copy.write_lines(_PARTITIONS, self._folder_names(partitions))
         copy.mark(_READY)
-        written = self._publish(self._read_copy(copy), regroup)
+        written = self._publish(copy, copied, regroup)
         copy.remove()
         return written
 
-    def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done. A writer calls this before it reads.
+    def recover(self, partitions: Iterable[Partition] | None = None) -> None:
+        """Finish a rewrite, of any of the `partitions`, that an earlier run left half done. Writers call this first.
 
         The copy is read with its own schema, since that run may have known more columns than this one.
         """
-        for copy in self._unpublished_copies():
-            self._publish(self.spark.read.option("mergeSchema", True).parquet(copy.path))
+        for copy in self._unpublished_copies(self._folder_names(partitions)):
+            self._publish(copy, self.spark.read.option("mergeSchema", True).parquet(copy.path))
             copy.mark(_PUBLISHED)
-
-    def arrange(self, rows: DataFrame, regroup: bool = True, counter: Observation | None = None) -> DataFrame:
-        """Bring `rows` into the table's layout.
-
-        Rebalancing gathers each partition into few files, yet lets Spark split a huge one over tasks.
-        The rows are counted after that shuffle, where a lost executor cannot make any count twice.
-        """
-        layout = [name for name in (self.partition_by, *self.cluster_by) if name]
-        if layout and regroup:
-            rows = rows.hint("rebalance", layout[0])
-        if counter:
-            rows = rows.observe(counter, F.count("*").alias("rows"))
-        return rows.sortWithinPartitions(*layout) if layout else rows
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return extended(self.schema, **{VACANT: FLAG}) if self.partition_by else self.schema
+            log.warning("Finished a stopped rewrite; its copy %s is no longer needed and can be removed", copy.path)
 
     @cached_property
-    def _folder(self) -> Folder:
+    def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     def _one_row(self) -> DataFrame:
         return self.spark.range(1, numPartitions=1)
 
-    def _columns_found(self) -> dict[str, DataType]:
+    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
+        if not paths:
+            nulls = self._one_row().selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
+            return conform(nulls, self.schema).limit(0)
+        # By default Spark lists each partition folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(self.schema.names)
+
+    def _columns_found(self, partitions: Iterable[Partition] | None = None) -> dict[str, DataType]:
         if not self.exists():
             return types_of(self.schema)
-        return types_of(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
+        paths = [f"{self.path}/{name}" for name in self._folder_names(partitions) or ()] or [self.path]
+        return types_of(self.spark.read.option("mergeSchema", True).parquet(*paths).schema)
 
-    def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
+    def _folder_names(self, partitions: Iterable[Partition | str] | None) -> list[str] | None:
         if partitions is None:
-            return [self.path] if self.exists() else []
-        names = (f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions)
-        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
+            return None
+        return [f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions]
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few files, yet split a huge one over tasks.
+
+        The key is the last part of a range, so even one value of the clustering columns can be split.
+        """
+        if self.cluster_by:
+            return rows.repartitionByRange(*self._layout, *self.key)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    @property
+    def _layout(self) -> list[str]:
+        return [name for name in (self.partition_by, *self.cluster_by) if name]
 
-    def _write(self, rows: DataFrame, mode: str, regroup: bool = True, only_given_partitions: bool = False) -> int:
-        counter = Observation()
-        writer = self.arrange(rows, regroup, counter).write.mode(mode).option(_WORK_FOLDER_NUMBER, secrets.randbits(31))
+    def _write(self, rows: DataFrame, mode: str, regroup: bool = True, replaced: Sequence[str] = ()) -> int:
+        """Write `rows`, then empty those of the `replaced` partition folders that got none.
+
+        The rows are counted after the shuffle, where a lost executor cannot make any count twice.
+        """
+        seen, figures = Observation(), [F.count("*").alias("rows")]
+        if replaced:
+            value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            figures.append(F.collect_set(value).alias("filled"))
+        arranged = (self._regrouped(rows) if regroup else rows).observe(seen, *figures)
+        writer = _writer(arranged.sortWithinPartitions(*self._layout) if self._layout else arranged, mode)
         if self.partition_by:
-            scope = "dynamic" if only_given_partitions else "static"
-            writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
+            writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
         with scoped_settings(rows.sparkSession, _EVEN_TASKS if self.partition_by else {}):
             writer.parquet(self.path)
-        return counter.get["rows"]
-
-    def _add_vacancies(self, copy: Folder, partitions: Sequence[Partition]) -> None:
-        """Give the copy a flagged row for each of the `partitions` that it has no rows for."""
-        filled = set(self.partitions_of(self._read_copy(copy)))
-        if strays := filled - set(partitions):
-            raise ValueError(f"the rewrite has rows for partitions that it did not read: {strays}")
-        emptied = [None if value is None else str(value) for value in partitions if value not in filled]
-        if not emptied:
-            return
-        values = F.lit(emptied).cast(f"array<{self.schema[self.partition_by].dataType.simpleString()}>")
-        vacancies = self._one_row().select(F.explode(values).alias(self.partition_by), F.lit(True).alias(VACANT))
-        vacancies.write.mode("append").parquet(copy.path)
-
-    def _unpublished_copies(self) -> list[Folder]:
-        beside = self._folder.parent
-        copies = (beside / name for name in beside.names(f"{self._folder.name}.rewrite-*"))
-        return [copy for copy in copies if copy.has(_READY) and not copy.has(_PUBLISHED)]
-
-    def _read_copy(self, copy: Folder) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(copy.path)
-
-    def _publish(self, copied: DataFrame, regroup: bool = True) -> int:
-        return self._write(copied, "overwrite", regroup, only_given_partitions=True)
-
-
-def _without_vacancies(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{VACANT} IS NULL").drop(VACANT) if VACANT in rows.columns else rows
+        for name in set(replaced) - set(self._folder_names(seen.get.get("filled", ()))):
+            _writer(self._scan([]).drop(self.partition_by), "overwrite").parquet(f"{self.path}/{name}")
+        return seen.get["rows"]
+
+    def _unpublished_copies(self, folder_names: Sequence[str] | None) -> list[Folder]:
+        beside = self.folder.parent
+        copies = (beside / name for name in beside.names(f"{self.folder.name}.rewrite-*"))
+        pending = [copy for copy in copies if copy.has(_READY) and not copy.has(_PUBLISHED)]
+        if folder_names is None:
+            return pending
+        return [copy for copy in pending if set(folder_names) & set(copy.lines(_PARTITIONS))]
+
+    def _publish(self, copy: Folder, copied: DataFrame, regroup: bool = True) -> int:
+        return self._write(copied, "overwrite", regroup, replaced=copy.lines(_PARTITIONS))
+
+
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    return rows.write.mode(mode).option(_WORK_FOLDER_NUMBER, secrets.randbits(31))
 
 
 class TableSet:

@@ -18,17 +18,17 @@ WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
 def kafka_options(
-    servers: str, topic: str, starting_offsets: str = "latest", max_messages: int = 10_000
+    servers: str, topic: str, starting_offsets: str = "earliest", max_messages: int = 10_000, allow_loss: bool = False
 ) -> dict[str, str]:
-    """Reader options for batches of at most `max_messages`.
+    """Reader options for batches of at most `max_messages`. By default no message is passed over.
 
-    Expired offsets don't stop the stream; the offset gap audit finds them later.
+    Offsets that expired unread stop the stream. With `allow_loss` it goes on, and the offset gap audit finds them.
     """
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(not allow_loss).lower(),
         "maxOffsetsPerTrigger": str(max_messages),
         "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
     }
@@ -51,7 +51,12 @@ def archived_messages(spark: SparkSession, path: str, max_files: int | None = No
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files under `path` as a stream, however old they are.
+    """The Parquet files under `path` as a stream."""
+    return file_stream(spark, "parquet", path, schema, max_files)
+
+
+def file_stream(spark: SparkSession, kind: str, path: str, schema: StructType | str, max_files: int | None) -> DataFrame:
+    """The files of one format under `path` as a stream, however old they are.
 
     Spark streams folders and patterns only, so the last name becomes a pattern and may be a file.
     """
@@ -59,4 +64,4 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **WITH_SUBFOLDERS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return reader.format(kind).load(posixpath.join(parent, f"{{{name}}}"))

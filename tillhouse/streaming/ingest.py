@@ -40,21 +40,21 @@ def _log_report(report: IngestReport) -> None:
     log.info("Bronze batch %s: %d valid, %d invalid", report.batch.label, report.valid, report.invalid)
 
 
-def _append_once(table: Table, rows: DataFrame, size: int, months: Sequence[date], batch: Batch) -> None:
+def _append_once(table: Table, rows: DataFrame, size: int, days: Sequence[date], batch: Batch) -> None:
     """Append those of a batch's `size` rows that an interrupted attempt at it has not stored.
 
     Positions are subtracted by their count, so a message that the topic really repeats stays repeated.
     """
-    table.recover()
+    table.recover(days)
     if batch.maybe_replayed and table.exists():
-        stored = table.read(months).where(F.col("batch_id") == batch.label)
+        stored = table.read(days).where(F.col("batch_id") == batch.label)
         written = stored.count()
         if written >= size:
             return
         if written:
             missing = rows.select(TOPIC_POSITION).exceptAll(stored.select(TOPIC_POSITION))
             rows = rows.dropDuplicates(TOPIC_POSITION).join(missing, TOPIC_POSITION)
-    table.append(rows, regroup=False)
+    table.append(rows, regroup=False, partitions=days)
 
 
 def start_bronze_ingest(
@@ -80,9 +80,9 @@ def start_bronze_ingest(
         with scoped_settings(rows.sparkSession, _BRIEF_CACHE):
             rows = rows.withColumn("batch_id", F.lit(batch.label)).persist()
         try:
-            routes = rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_month")).collect()
-            for valid, size, months in routes:
-                _append_once(bronze if valid else dead_letter, rows.where(is_valid() == valid), size, months, batch)
+            routes = rows.groupBy(is_valid()).agg(F.count("*"), F.collect_set("ingestion_date")).collect()
+            for valid, size, days in routes:
+                _append_once(bronze if valid else dead_letter, rows.where(is_valid() == valid), size, days, batch)
         finally:
             rows.unpersist()
         sizes = {valid: size for valid, size, _ in routes}

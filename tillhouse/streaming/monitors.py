@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,7 +113,8 @@ class PriceCheck(TopicJob):
 class StoreActivity(TopicJob):
     """Each store's spells of sending, so that silent stores show; a pause of over `max_pause_minutes` ends one.
 
-    A late message may extend a spell or join two, so no spell is ever treated as final.
+    A late message may extend a spell or join two, so no spell is ever treated as final. Spells are stored
+    cut at midnight and joined when read, so a batch reads and rewrites only the days of its own messages.
     """
 
     def __init__(self, home: TableSet, max_pause_minutes: int = 30):
@@ -140,27 +139,23 @@ class StoreActivity(TopicJob):
             self._extend_spells(spans, batch)
 
     def _extend_spells(self, spans: DataFrame, batch: Batch) -> None:
-        """Merge the new spans with the stored spells that end late enough to touch them."""
-        earliest, new_dates = spans.agg(F.min("first_seen"), F.collect_set("last_date")).first()
-        if not new_dates:
-            return
+        """Merge the new spans with the stored spells of their days, unless this batch has done so before."""
+        days = self.spells.partitions_of(spans)
         self.spells.recover()
-        reach = earliest - timedelta(seconds=self._pause_seconds)
-        in_reach = self.spells.read().where(F.col("last_date") >= reach.date())
-        from_this_batch = F.col("batch_id") == batch.label
-        merged_before, stored_dates = in_reach.agg(F.bool_or(from_this_batch), F.collect_set("last_date")).first()
-        if merged_before:
+        if batch.maybe_replayed and not self.spells.read(days).where(F.col("batch_id") == batch.label).isEmpty():
             return
 
         def extended(stored: DataFrame) -> DataFrame:
-            spells = merge_spells(stored.unionByName(spans), "store_id", "message_count", self._pause_seconds)
-            return self._stamped(spells, batch)
+            return self._stamped(self._merged(stored.unionByName(spans), "last_date"), batch)
+
+        self.spells.rewrite(extended, days)
 
-        self.spells.rewrite(extended, sorted({*new_dates, *stored_dates}))
+    def _merged(self, spans: DataFrame, *within: str) -> DataFrame:
+        return merge_spells(spans, ["store_id", *within], "message_count", self._pause_seconds)
 
     @staticmethod
     def _stamped(spells: DataFrame, batch: Batch) -> DataFrame:
         return spells.withColumns({"batch_id": F.lit(batch.label), "last_date": F.col("last_seen").cast("date")})
 
     def read(self) -> DataFrame:
-        return self.spells.read().drop("batch_id", "last_date")
+        return self._merged(self.spells.snapshot())

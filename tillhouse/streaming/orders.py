@@ -1,9 +1,9 @@
 """Turning a stream of messages into changes to the set of orders.
 
 An order is its earliest message. Offsets need not follow time, so a later batch may bring an earlier
-message, which then displaces the version that was passed on before. The state store knows which orders
-are new, and a log of what each batch passed on supplies the rare displaced versions. The work for a
-batch therefore depends on its own size, not on the length of the history.
+message, which then displaces the version that was passed on before. The state store knows in which batches
+an order came, and a log of what each batch passed on supplies the rare displaced versions. Only those
+batches are read, however long ago they were.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.layers.bronze import is_valid
+from tillhouse.layers.compaction import compact
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.sources.folders import Folder
+from tillhouse.schemas import LONG, extended, without
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.streaming.state import earliest_per_key
@@ -56,32 +59,36 @@ class OrderChanges:
             table.append(self.fresh)
 
 
-def _log_changes(winners: DataFrame, log: Folder) -> OrderChanges | None:
-    """Write a batch's winners to the log, and look up there the versions that they displace."""
-    span = Observation()
-    (
-        winners.observe(span, F.max("batch_ms").alias("now"), F.min("first_batch_ms").alias("since"))
-        .withColumn("batch_hour", F.expr(f"batch_ms div {_HOUR_MS}"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(log.path, mode="overwrite", partitionBy=["batch_hour", "batch_ms"])
-    )
-    now, since = span.get["now"], span.get["since"]
-    if now is None:
-        return None
+class OrderLog:
+    """The order versions that each batch passed on, by hour. A finished hour is compacted and sorted by batch.
 
-    def read(folders: list[str]) -> DataFrame:
-        paths = [f"{log.path}/{name}" for name in folders if log.has(name)]
-        return log.spark.read.schema(winners.schema).option("basePath", log.path).parquet(*paths)
+    A replayed batch is logged twice, which does no harm, since a lookup takes one row per order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, winner: StructType):
+        logged = extended(without(winner, "other_batches"), batch_hour=LONG)
+        self.table = Table(spark, path, logged, partition_by="batch_hour")
+
+    def record(self, winners: DataFrame) -> OrderChanges | None:
+        """Log one batch's stored `winners`, and look up the versions that they displace."""
+        named = winners.select("batch_ms", F.explode_outer("other_batches").alias("other"))
+        now, others = named.agg(F.max("batch_ms"), F.collect_set("other")).first()
+        if now is None:
+            return None
+        self._append(winners, now // _HOUR_MS)
 
-    current = read([f"batch_hour={now // _HOUR_MS}/batch_ms={now}"])
-    if since == now:
-        return OrderChanges(current, current.limit(0), current.limit(0), any_displaced=False)
+        is_known = F.size("other_batches") > 0
+        fresh, successors = (winners.where(kind).drop("other_batches") for kind in (~is_known, is_known))
+        if not others:
+            return OrderChanges(fresh, fresh.limit(0), fresh.limit(0), any_displaced=False)
+        earlier = self.table.read({batch // _HOUR_MS for batch in others}).where(F.col("batch_ms").isin(others))
+        displaced = first_per_key(earlier.join(successors, "order_id", "left_semi"), ["order_id"], SEND_ORDER)
+        return OrderChanges(fresh, displaced.drop("batch_hour"), successors, any_displaced=True)
 
-    hours = range(since // _HOUR_MS, now // _HOUR_MS + 1)
-    earlier = read([f"batch_hour={hour}" for hour in hours]).where(F.col("batch_ms").between(since, now - 1))
-    successors = current.where("first_batch_ms != batch_ms")
-    displaced = first_per_key(earlier.join(successors, "order_id", "left_semi"), ["order_id"], SEND_ORDER)
-    return OrderChanges(current.where("first_batch_ms = batch_ms"), displaced, successors, any_displaced=True)
+    def _append(self, winners: DataFrame, hour: int) -> None:
+        if not self.table.folder.has(f"batch_hour={hour}"):
+            compact(self.table, before=hour, order="batch_ms")
+        self.table.append(winners.withColumn("batch_hour", F.lit(hour)))
 
 
 def start_order_stream(
@@ -94,11 +101,12 @@ def start_order_stream(
 
     `parsed` needs `order_id` and the `SEND_ORDER` columns. All its columns are kept as state.
     """
-    log = Folder(parsed.sparkSession, f"{checkpoint}/order_log")
+    winners = earliest_per_key(parsed.where(is_valid()), "order_id", SEND_ORDER)
+    log = OrderLog(parsed.sparkSession, f"{checkpoint}/order_log", winners.schema)
 
-    def on_batch(winners: DataFrame, batch: Batch) -> None:
-        if changes := _log_changes(winners, log):
-            handle(changes, batch)
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        with materialized(rows) as stored:
+            if changes := log.record(stored):
+                handle(changes, batch)
 
-    winners = earliest_per_key(parsed.where(is_valid()), "order_id", SEND_ORDER)
     return start_stream(winners, on_batch, checkpoint, trigger_interval)

@@ -174,4 +174,4 @@ class HourlyClose(TopicJob):
         self.closed_hours.rewrite(due_or_closed)
 
     def read(self) -> DataFrame:
-        return self.closed_hours.read()
+        return self.closed_hours.snapshot()

@@ -2,7 +2,8 @@
 
 Copies may arrive any time apart, so no watermark can apply. Both operators are aggregations: unlike
 `dropDuplicates` on a stream, they cut a flood of copies down to one per task before the shuffle.
-Batches are told apart by their start time, which Spark keeps the same when it replays one.
+A batch is named by its start time, which Spark keeps the same when it replays one. Names are only ever
+compared for equality, so the clock may step back.
 """
 
 from __future__ import annotations
@@ -20,22 +21,20 @@ def _this_batch() -> Column:
 def unseen_rows(stream: DataFrame) -> DataFrame:
     """Pass on each distinct row once, in the first batch that has it."""
     stamped = stream.withColumn("batch_ms", _this_batch())
-    first_seen = stamped.groupBy(*stream.columns).agg(F.min("batch_ms").alias("batch_ms"))
-    return first_seen.where(F.col("batch_ms") == _this_batch()).drop("batch_ms")
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_ms") == F.max("batch_ms")).alias("in_one_batch"))
+    return seen.where("in_one_batch").drop("in_one_batch")
 
 
 def earliest_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Pass on a key's first row by `order` whenever a batch changes which row that is.
+    """Pass on a key's first row by `order` whenever a batch brings that row.
 
-    The row gains `batch_ms`, the time of this batch, and `first_batch_ms`, that of the first with its key.
+    The row gains `batch_ms`, the name of this batch, and `other_batches`, those of the earlier ones with its key.
     """
     payload = [name for name in stream.columns if name not in (key, *order)]
     winners = (
         stream.withColumn("batch_ms", _this_batch())
         .groupBy(key)
-        .agg(
-            F.min(F.struct(*order, "batch_ms", *payload)).alias("winner"),
-            F.min("batch_ms").alias("first_batch_ms"),
-        )
+        .agg(F.min(F.struct(*order, "batch_ms", *payload)).alias("winner"), F.collect_set("batch_ms").alias("batches"))
     )
-    return winners.select(key, "winner.*", "first_batch_ms").where(F.col("batch_ms") == _this_batch())
+    others = F.array_remove("batches", _this_batch()).alias("other_batches")
+    return winners.select(key, "winner.*", others).where(F.col("batch_ms") == _this_batch())

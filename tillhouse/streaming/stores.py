@@ -61,4 +61,4 @@ class LiveStores(TopicJob):
         self.table.rewrite(lambda stored: _newest(stored, news))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("recency", "listed")
+        return self.table.snapshot().drop("recency", "listed")

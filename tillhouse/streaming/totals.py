@@ -1,65 +1,58 @@
-"""Stored totals per time slot that batches add to."""
+"""Stored totals per time slot that batches add to, and that can be read at any moment."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillhouse.functions.times import month_start
-from tillhouse.schemas import DATE, LONG, TEXT, TIME, schema
-from tillhouse.sources.scratch import materialized
-from tillhouse.sources.tables import TableSet
+from tillhouse.schemas import LONG, TIME, schema
+from tillhouse.sources.tables import Table, TableSet
 from tillhouse.streaming.runner import Batch
 
+FOLD_AFTER_BATCHES = 60
+
 
 class RunningTotals:
-    """Integer `measures` per `slot` time and further `keys`, in a table partitioned by month.
+    """Integer `measures` per `slot` time and further `keys`.
 
-    The totals live in the table and not in the stream's state, so any slot can still be added to,
-    however old. Each row names the last batch that added to it, so a replayed batch adds nothing twice.
+    The totals live in a table and not in the stream's state, so any slot can still be added to, however
+    old. Each batch's sums are a partition of their own, which appears all at once, and a read adds the
+    partitions up. When there are many, they are folded into one, on the other of two sides. So no file
+    that a reader has listed is touched for the next `FOLD_AFTER_BATCHES` batches.
     """
 
     def __init__(
         self, home: TableSet, name: str, slot: str, measures: Sequence[str], keys: Mapping[str, DataType] | None = None
     ):
-        key = {slot: TIME, **(keys or {})}
-        columns = {**key, **dict.fromkeys(measures, LONG), "batch_id": TEXT, "month": DATE}
-        self.table = home.table(name, schema(columns), key=list(key), partition_by="month")
-        self._slot = slot
+        self._keys = {slot: TIME, **(keys or {})}
         self._measures = measures
+        columns = schema({**self._keys, **dict.fromkeys(measures, LONG), "batch": LONG})
+        self._sides = [Table(home.spark, f"{home.path(name)}/{side}", columns, partition_by="batch") for side in "ab"]
 
     def read(self) -> DataFrame:
         """The totals, without those from which everything was taken back."""
-        any_left = " OR ".join(f"{name} != 0" for name in self._measures)
-        return self.table.read().where(any_left).select(*self.table.key, *self._measures)
+        side, batches = self._side_in_use()
+        return self._summed(side.read(batches)).where(" OR ".join(f"{name} != 0" for name in self._measures))
 
     def add(self, amounts: DataFrame, batch: Batch) -> None:
-        """Add the measures of `amounts` by key, rewriting only the months that they touch."""
-        delta = (
-            amounts.groupBy(*self.table.key)
-            .agg(*(F.sum(name).alias(name) for name in self._measures))
-            .withColumns({"batch_id": F.lit(batch.label), "month": month_start(F.col(self._slot))})
-        )
-        self.table.recover()
-        if not self.table.exists():
-            self.table.append(delta)
+        """Add the measures of `amounts` by key. A replayed batch adds nothing twice."""
+        side, batches = self._side_in_use()
+        latest, sums = max(batches, default=-1), self._summed(amounts)
+        if batch.number < latest:
+            raise ValueError(f"{side.path} is ahead of the stream's checkpoint; start both afresh")
+        if batch.number == latest:
             return
-        with materialized(delta) as delta:
-            self.table.rewrite(lambda stored: self._added(stored, delta, batch), self.table.partitions_of(delta))
-
-    def _added(self, stored: DataFrame, delta: DataFrame, batch: Batch) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(delta.withColumn("is_new", F.lit(True)))
-        is_stored = ~F.col("is_new")
-        added_before = F.bool_or(is_stored & (F.col("batch_id") == batch.label))
+        if len(batches) >= FOLD_AFTER_BATCHES:
+            sums = self._summed(side.read(batches).drop("batch").unionByName(sums))
+            (side,) = (other for other in self._sides if other is not side)
+            side.truncate()
+        side.replace(sums.withColumn("batch", F.lit(batch.number)), [batch.number])
 
-        def total(measure: str) -> Column:
-            as_stored = F.sum(F.when(is_stored, F.col(measure)))
-            return F.when(added_before, as_stored).otherwise(F.sum(measure)).alias(measure)
+    def _side_in_use(self) -> tuple[Table, list[int]]:
+        return max(((side, side.partitions()) for side in self._sides), key=lambda found: max(found[1], default=-1))
 
-        return both.groupBy(*self.table.key, "month").agg(
-            *map(total, self._measures),
-            F.max_by("batch_id", "is_new").alias("batch_id"),
-        )
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._measures))

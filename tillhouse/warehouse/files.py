@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import read_number
+from tillhouse.operators.dedup import last_per_key
 from tillhouse.schemas import DOUBLE, EVENT
 from tillhouse.session import run_together, scoped_settings
 from tillhouse.sources.events import with_events
-from tillhouse.sources.landing import MISSHAPEN
+from tillhouse.sources.landing import DELIVERY_KEY, MISSHAPEN
+from tillhouse.sources.scratch import materialized
 from tillhouse.warehouse.tables import LISTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,27 +28,57 @@ def exported_sales(files: DataFrame) -> DataFrame:
     """One row per object in each `EXPORT_FILE`. A file that is broken anywhere gives no rows at all."""
     return (
         with_events(files, "file_text", EVENT)
-        .select("file_name", F.posexplode("events").alias("element_no", "event"))
-        .select("file_name", "element_no", "event.*")
+        .select("file_name", "landed_at", F.posexplode("events").alias("element_no", "event"))
+        .select("file_name", "element_no", "event.*", F.col("landed_at").cast("date").alias("landed_date"))
     )
 
 
+def _loaded_exports(warehouse: Warehouse) -> DataFrame:
+    return warehouse.export_deliveries.read().where("status = 'loaded'").select("file_name")
+
+
+def _take_out_leftovers(due: DataFrame, warehouse: Warehouse) -> None:
+    """A load that stopped may have stored some sales of a file, perhaps of another delivery, without recording it."""
+    sales = warehouse.exported_sales
+    leftovers = sales.read().select("file_name", "landed_date").distinct().join(due, "file_name", "left_semi")
+    sales.rewrite(lambda stored: stored.join(due, "file_name", "left_anti"), sales.partitions_of(leftovers))
+
+
 def load_exports(files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Add the files' sales to their table, list the unreadable files, and return both counts.
+    """Load `files`, each name at most once, and count the sales `loaded`, `unreadable_files` and `skipped_files`.
 
-    Those files are found without parsing again: they gave no sale and are no empty array.
+    The first readable delivery of a name is loaded whole; later ones are recorded as skipped. Unreadable
+    files are found without parsing again: they gave no sale and are no empty array.
     """
-    expected = files.where(~F.col("file_text").rlike(EMPTY_JSON_ARRAY))
-    sizes = expected.select("file_name", "landed_at", F.length("file_text").alias("characters"))
-    with scoped_settings(warehouse.spark, _FEW_FILES_AT_A_TIME):
-        loaded = warehouse.exported_sales.insert_missing(exported_sales(files))
-        readable = warehouse.exported_sales.read().select("file_name").distinct()
-        unreadable = warehouse.unreadable_exports.replace(sizes.join(readable, "file_name", "left_anti"))
-    counts = {"loaded": loaded, "unreadable_files": unreadable}
+    sales, deliveries, loaded_before = warehouse.exported_sales, warehouse.export_deliveries, _loaded_exports(warehouse)
+    sales.recover()
+    unseen = files.join(deliveries.read(), DELIVERY_KEY, "left_anti")
+    described = unseen.select(
+        *DELIVERY_KEY,
+        F.col("landed_at").cast("date").alias("landed_date"),
+        F.length("file_text").alias("characters"),
+        F.col("file_text").rlike(EMPTY_JSON_ARRAY).alias("is_empty_array"),
+    ).join(loaded_before.withColumn("is_resent", F.lit(True)), "file_name", "left")
+
+    with scoped_settings(warehouse.spark, _FEW_FILES_AT_A_TIME), materialized(described) as arrived:
+        _take_out_leftovers(arrived.where("is_resent IS NULL"), warehouse)
+        loaded = sales.append(exported_sales(unseen.join(loaded_before, "file_name", "left_anti")))
+        with_sales = sales.read(sales.partitions_of(arrived)).selectExpr("file_name", "true AS has_sales").distinct()
+        status = F.when(F.col("is_resent"), "skipped").when(F.expr("has_sales OR is_empty_array"), "loaded")
+        outcomes = arrived.join(with_sales, "file_name", "left").withColumn("status", status.otherwise("unreadable"))
+        files_by_status = dict(outcomes.groupBy("status").count().collect())
+        deliveries.append(outcomes)
+    counts = {"loaded": loaded, **{f"{name}_files": files_by_status.get(name, 0) for name in ("unreadable", "skipped")}}
     log.info("JSON exports: %s", counts)
     return counts
 
 
+def unreadable_exports(warehouse: Warehouse) -> DataFrame:
+    """The latest delivery of each file that has never come intact, and so has to be sent again."""
+    unresolved = warehouse.export_deliveries.read().join(_loaded_exports(warehouse), "file_name", "left_anti")
+    return last_per_key(unresolved, ["file_name"], ["landed_at"]).drop("status")
+
+
 def load_list(records: DataFrame, list_name: str, warehouse: Warehouse) -> dict[str, int]:
     """Replace a list, and its table of rejected lines, by CSV `records`; return both counts."""
     numbers = {field.name: read_number(F.col(field.name)) for field in LISTS[list_name] if field.dataType == DOUBLE}

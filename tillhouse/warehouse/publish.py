@@ -1,69 +1,119 @@
-"""Publishing the Gold star as named tables in Spark's catalog, for SQL users."""
+"""Publishing the Gold star as named tables in Spark's catalog, with the standing views on top, for SQL users.
+
+The views are definitions and store no rows, so they follow the tables and the clock. Other applications
+see the database only if they share a lasting catalog, such as a Hive metastore, with the publishing one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_now
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layers.gold import with_load_time
+from tillhouse.layers.lakehouse import STORED_FACT, Lakehouse
 from tillhouse.reports.star import TABLE_NAMES, Star, StoredStar
-from tillhouse.reports.views import register_views, standing_views
-from tillhouse.schemas import FACT_KEYS
+from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_KEYS, TEXT, TIME, extended, schema
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources.increments import increment
+from tillhouse.sources.tables import TableSet
+from tillhouse.warehouse.tables import FACT_LAYOUT
 
 REJECTED_SALES = "fact_sales_rejected"
-
-# The columns that each table is mostly filtered by.
-CLUSTERING = {
-    "fact_sales": ["date_key", "store_key"],
-    "dim_product": ["category", "is_current"],
-    "dim_store": ["region"],
+CLOCK = "report_clock"
+# Each reporting view, with its columns that count orders and sum revenue.
+VIEWS = {
+    "v_daily_revenue": ("total_orders", "total_revenue"),
+    "v_top_products": ("total_orders", "total_revenue"),
+    "v_store_performance": ("total_orders", "total_revenue"),
+    "v_revenue_by_region_month": ("total_orders", "total_revenue"),
+    "v_payment_analysis": ("order_count", "total_revenue"),
+    "v_recent_transactions": ("transaction_count", "hourly_revenue"),
 }
 
 
-def _save_all(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str) -> None:
-    def save(name: str, rows: DataFrame) -> None:
-        table = Table(spark, f"{location}/{name}", rows.schema, cluster_by=CLUSTERING.get(name, ()))
-        table.arrange(rows).write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=table.path)
-
-    run_together(spark, **{name: partial(save, name, rows) for name, rows in tables.items()})
-
-
-def publish_star(star: Star, database: str, location: str, now: datetime | None = None) -> StoredStar:
-    """Replace the star's tables in `database`, register the standing views on them, and return them.
-
-    Sales that lack a key go to `fact_sales_rejected`. `now` fixes the view of recent sales in time.
-    """
-    spark = star.fact_sales.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": location})
-
-    loaded_at = utc_now()
-    facts = with_load_time(star.fact_sales, loaded_at)
-    has_all_keys = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEYS))
-    tables = {
-        "fact_sales": facts.where(has_all_keys),
-        REJECTED_SALES: facts.where(~has_all_keys),
-        "dim_product": with_load_time(star.dim_product, loaded_at),
-        "dim_store": with_load_time(star.dim_store, loaded_at),
-        "dim_date": star.dim_date,
-    }
-    _save_all(spark, tables, database, location)
-
-    published = StoredStar(*(spark.table(f"{database}.{name}") for name in TABLE_NAMES))
-    register_views(published, now)
-    return published
-
-
-def store_views(published: StoredStar, database: str, location: str, now: datetime | None = None) -> None:
-    """Store the standing views as tables of `database`, where other sessions find them too.
-
-    The published star changes only with the next publication, so they stay right until then, and a
-    dashboard reads a few totals instead of summing all sales again.
-    """
-    _save_all(published.fact_sales.sparkSession, standing_views(published, now), database, location)
+class Publication(TableSet):
+    """One database in the catalog, whose tables lie under `location`."""
+
+    def __init__(self, spark: SparkSession, database: str, location: str):
+        super().__init__(spark, location)
+        self._database = "`" + database.replace("`", "``") + "`"
+        product, store = extended(DIM_PRODUCT, product_version_key=TEXT), DIM_STORE
+        layouts = {
+            "fact_sales": (STORED_FACT, FACT_LAYOUT),
+            REJECTED_SALES: (STORED_FACT, {"partition_by": "date_key"}),
+            "dim_product": (
+                extended(product, _loaded_at=TIME),
+                {"key": ["product_key"], "cluster_by": ["category", "is_current"]},
+            ),
+            "dim_store": (extended(store, _loaded_at=TIME), {"key": ["store_key"], "cluster_by": ["region"]}),
+            "dim_date": (DIM_DATE, {}),
+            CLOCK: (schema({"stopped_at": TIME}), {}),
+        }
+        self.tables = {name: self.table(name, columns, **layout) for name, (columns, layout) in layouts.items()}
+
+    def read(self, name: str) -> DataFrame:
+        """A table or view, as the catalog offers it."""
+        return self.spark.table(f"{self._database}.{name}")
+
+    def star(self) -> StoredStar:
+        return StoredStar(*map(self.read, TABLE_NAMES))
+
+    def publish(self, star: Star, days: Sequence[int | None] | None = None) -> dict[str, int]:
+        """Replace the dimensions, and the sales of the date keys `days` or of all; return the rows written per table.
+
+        Sales that lack a key go to `fact_sales_rejected`. A day is written whole, so that its files hold
+        disjoint ranges of stores, and it keeps its old rows until the new ones are complete.
+        """
+        loaded_at, tables = utc_now(), self.tables
+        facts = with_load_time(star.fact_sales, loaded_at)
+        if days is not None:
+            facts = facts.where(F.coalesce(F.col("date_key").isin(list(days)), F.isnull("date_key") & (None in days)))
+        has_all_keys = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEYS))
+        # Dimensions go first, so that no published sale ever lacks its store or product.
+        counts = run_together(
+            self.spark,
+            dim_product=lambda: tables["dim_product"].replace(with_load_time(star.dim_product, loaded_at)),
+            dim_store=lambda: tables["dim_store"].replace(with_load_time(star.dim_store, loaded_at)),
+            dim_date=lambda: tables["dim_date"].replace(star.dim_date),
+            fact_sales_rejected=lambda: tables[REJECTED_SALES].replace(facts.where(~has_all_keys), days),
+        )
+        self._register(*counts)
+        counts["fact_sales"] = tables["fact_sales"].replace(facts.where(has_all_keys), days)
+        self._register("fact_sales")
+        self._define_views()
+        return counts
+
+    def catch_up(self, lake: Lakehouse) -> dict[str, int]:
+        """Publish the days on which the stored Gold fact has changed since the last completed catch-up."""
+        with increment(lake.fact_sales, self.tables["fact_sales"]) as news:
+            return self.publish(StoredStar.of(lake), news.partitions())
+
+    def set_clock(self, now: datetime | None) -> None:
+        """Make the views take `now` for the present, as when going over a past day. None is the real time."""
+        self.tables[CLOCK].replace(self.spark.range(1).select(F.lit(now and time_literal(now)).alias("stopped_at")))
+        self._register(CLOCK)
+
+    def _register(self, *names: str) -> None:
+        """Create what the catalog lacks, and tell it about new files."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION :path", {"path": self.root})
+        for name in names:
+            table, full_name = self.tables[name], f"{self._database}.{name}"
+            layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+            definition = f"{full_name} ({table.schema.toNullable().toDDL()}) USING parquet {layout}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": table.folder.full_path})
+            if table.partition_by:
+                self.spark.catalog.recoverPartitions(full_name)
+            self.spark.catalog.refreshTable(full_name)
+
+    def _define_views(self) -> None:
+        if not self.tables[CLOCK].exists():
+            self.set_clock(None)
+        self._register(CLOCK)
+        for name in ("sales_in_cents", *VIEWS):
+            select = (files(__package__) / "views" / f"{name}.sql").read_text(encoding="utf-8")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._database}.{name} AS\n{select.format(db=self._database)}")

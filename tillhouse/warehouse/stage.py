@@ -1,11 +1,13 @@
 """Loading staged files into the typed raw table.
 
-A file may land several times; only its earliest delivery counts. A bad record is set aside with the
-reason and doesn't stop its file. The staged files themselves are never touched.
+A file may land several times; only its earliest readable delivery counts. A bad record is set aside with
+the reason and doesn't stop its file, and a bad file doesn't stop the load. The staged files themselves are
+never touched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from tillhouse.functions.times import read_time, time_literal, utc_now
 from tillhouse.layers.bronze import SOURCE_SYSTEM
 from tillhouse.operators.columns import with_column_once
 from tillhouse.session import run_together
+from tillhouse.sources.landing import DELIVERY_KEY
 from tillhouse.sources.scratch import materialized
 from tillhouse.warehouse.tables import Warehouse
 
@@ -45,13 +48,11 @@ READERS = {
     "transaction_timestamp": read_time,
 }
 
-_DELIVERY = ["file_name", "landed_at"]
 
-
-def check_records(records: DataFrame) -> DataFrame:
-    """Add each staged record's `typed` values, and the `reason` for rejecting it, which is null for a good one."""
-    typed = F.struct(*(read(F.trim(name)).alias(name) for name, read in READERS.items()))
-    unreadable = (F.when(F.isnotnull(name) & F.isnull(f"typed.{name}"), f"unreadable {name}") for name in READERS)
+def check_records(records: DataFrame, as_text: Sequence[str] = tuple(READERS)) -> DataFrame:
+    """Add the `typed` values of the columns that come `as_text`, and the `reason` for rejecting a record, if any."""
+    typed = F.struct(*(READERS[name](F.trim(name)).alias(name) for name in as_text))
+    unreadable = (F.when(F.isnotnull(name) & F.isnull(f"typed.{name}"), f"unreadable {name}") for name in as_text)
     too_long = (F.when(F.length(name) > limit, f"over-long {name}") for name, limit in MAX_LENGTHS.items())
     converted = records.withColumns({"typed": typed, "landed_date": F.col("landed_at").cast("date")})
     return with_column_once(converted, "reason", F.coalesce(*unreadable, *too_long))
@@ -59,23 +60,22 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def _as_raw_rows(checked: DataFrame, now: Column) -> DataFrame:
     defaults = {"ingestion_timestamp": now, "source_system": F.lit(SOURCE_SYSTEM), "_loaded_at": now}
-    return checked.withColumns({name: F.col(f"typed.{name}") for name in READERS} | defaults)
+    typed = {name: F.col(f"typed.{name}") for name in checked.schema["typed"].dataType.names}
+    return checked.withColumns(typed | defaults)
 
 
 def _deliveries(checked: DataFrame) -> DataFrame:
-    return checked.groupBy(*_DELIVERY, "landed_date").agg(
-        F.min("file_row").alias("first_row"),
-        F.count("*").alias("rows_parsed"),
+    return checked.groupBy(*DELIVERY_KEY, "landed_date").agg(
+        F.coalesce(F.min("file_row"), F.lit(0)).alias("first_row"),
+        F.count("file_row").alias("rows_parsed"),
         F.count("reason").alias("rows_rejected"),
         F.min(F.when(F.isnotnull("reason"), F.col("file_row"))).alias("first_error_row"),
     )
 
 
 def _earliest(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.min("landed_date").alias("landed_date"),
-    )
+    readable = deliveries.where("rows_parsed > 0")
+    return readable.groupBy("file_name").agg(*(F.min(name).alias(name) for name in ("landed_at", "landed_date")))
 
 
 def _unload_overtaken(arrived: DataFrame, warehouse: Warehouse) -> None:
@@ -86,12 +86,12 @@ def _unload_overtaken(arrived: DataFrame, warehouse: Warehouse) -> None:
     overtaken = _earliest(warehouse.deliveries.read()).join(rivals, "file_name").where("rival_landed_at < landed_at")
     dates = warehouse.raw.partitions_of(overtaken)
     for table in (warehouse.raw, warehouse.raw_rejects):
-        table.rewrite(lambda rows: rows.join(overtaken, _DELIVERY, "left_anti"), dates)
+        table.rewrite(lambda rows: rows.join(overtaken, DELIVERY_KEY, "left_anti"), dates)
 
 
 def _store_records(checked: DataFrame, deliveries: DataFrame, warehouse: Warehouse, now: Column) -> dict[str, int]:
     """Store the records of `deliveries` that are not stored yet; only their landing dates are searched."""
-    due = checked.join(deliveries, _DELIVERY, "left_semi")
+    due = checked.join(deliveries, DELIVERY_KEY, "left_semi")
     dates = warehouse.raw.partitions_of(deliveries)
     return run_together(
         warehouse.spark,
@@ -106,8 +106,7 @@ def load_records(records: DataFrame, warehouse: Warehouse, loaded_at: datetime |
     Portions may come in any order and more than once. The deliveries are recorded last, so a load
     that stops midway is simply completed by the next.
     """
-    checked = check_records(records)
-    with materialized(_deliveries(checked)) as arrived:
+    with materialized(check_records(records)) as checked, materialized(_deliveries(checked)) as arrived:
         if arrived.isEmpty():
             return {"loaded": 0, "rejected": 0}
         _unload_overtaken(arrived, warehouse)
@@ -120,25 +119,68 @@ def load_records(records: DataFrame, warehouse: Warehouse, loaded_at: datetime |
 
 def load_stage(records: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None) -> dict[str, int]:
     """Load whatever a whole stage holds, passing over the deliveries that earlier loads have seen."""
-    seen = warehouse.deliveries.read().select(*_DELIVERY)
-    return load_records(records.join(seen, _DELIVERY, "left_anti"), warehouse, loaded_at)
+    seen = warehouse.deliveries.read().select(*DELIVERY_KEY)
+    return load_records(records.join(seen, DELIVERY_KEY, "left_anti"), warehouse, loaded_at)
 
 
-def load_history(warehouse: Warehouse) -> DataFrame:
-    """Per file: how its loaded delivery went, and how many later deliveries were skipped."""
-    deliveries = (
-        warehouse.deliveries.read()
-        .groupBy(*_DELIVERY)
-        .agg(
-            F.sum("rows_parsed").alias("rows_parsed"),
-            F.sum("rows_rejected").alias("rows_rejected"),
-            F.min("first_error_row").alias("first_error_row"),
-        )
+def load_bronze(bronze: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None) -> dict[str, int]:
+    """Replace the raw table and its rejects by all Bronze rows, repeats included, and return both counts.
+
+    Bronze's numbers are typed already, so only a time or an over-long text can reject a row.
+    """
+    now = time_literal(loaded_at or utc_now())
+    origin = {"file_name": F.lit(None), "file_row": F.lit(None), "landed_at": now}
+    checked = check_records(bronze.withColumns(origin), as_text=["transaction_timestamp"])
+    return run_together(
+        warehouse.spark,
+        loaded=lambda: warehouse.raw.replace(_as_raw_rows(checked.where("reason IS NULL"), now)),
+        rejected=lambda: warehouse.raw_rejects.replace(checked.where("reason IS NOT NULL")),
     )
-    files = deliveries.groupBy("file_name").agg(
-        F.min(F.struct("landed_at", "rows_parsed", "rows_rejected", "first_error_row")).alias("loaded"),
-        (F.count("*") - 1).alias("skipped_deliveries"),
+
+
+def _delivery_outcomes(warehouse: Warehouse) -> DataFrame:
+    parts = warehouse.deliveries.read()
+    deliveries = parts.groupBy(*DELIVERY_KEY).agg(
+        F.sum("rows_parsed").alias("rows_parsed"),
+        F.sum("rows_rejected").alias("rows_rejected"),
+        F.min("first_error_row").alias("first_error_row"),
     )
+    status = F.expr(
+        """CASE WHEN rows_parsed = 0 THEN 'unreadable' WHEN landed_at > first_readable THEN 'skipped'
+                WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_rejected = rows_parsed THEN 'failed' ELSE 'partial' END"""
+    )
+    firsts = _earliest(parts).selectExpr("file_name", "landed_at AS first_readable")
+    return deliveries.join(firsts, "file_name", "left").select(*deliveries.columns, status.alias("status"))
+
+
+def delivery_history(warehouse: Warehouse) -> DataFrame:
+    """Per delivery: its status, and what the raw table and the rejects hold of it."""
+    stored = warehouse.raw.read().groupBy(*DELIVERY_KEY)
+    loaded = stored.agg(
+        F.count("*").alias("rows_loaded"),
+        F.sum("quantity").alias("total_quantity"),
+        F.max("transaction_timestamp").alias("last_sale"),
+    )
+    return (
+        _delivery_outcomes(warehouse)
+        .join(loaded, DELIVERY_KEY, "left")
+        .selectExpr(
+            *DELIVERY_KEY,
+            "status",
+            "coalesce(rows_loaded, 0) AS rows_loaded",
+            "if(status = 'skipped', 0, rows_rejected) AS rows_rejected",
+            "total_quantity",
+            "last_sale",
+        )
+    )
+
+
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """Per file: how its loaded delivery went, or that none was readable, and how many later ones were skipped."""
+    status = F.col("status")
+    outcome = F.struct(status == "unreadable", "landed_at", "rows_parsed", "rows_rejected", "first_error_row", status)
+    deliveries = _delivery_outcomes(warehouse).groupBy("file_name")
+    files = deliveries.agg(F.min(outcome).alias("loaded"), F.count_if(status == "skipped").alias("skipped_deliveries"))
     return files.select("*", "loaded.*").selectExpr(
         "file_name",
         "landed_at",
@@ -146,6 +188,6 @@ def load_history(warehouse: Warehouse) -> DataFrame:
         "rows_parsed - rows_rejected AS rows_loaded",
         "rows_rejected",
         "first_error_row",
-        "CASE rows_rejected WHEN 0 THEN 'loaded' WHEN rows_parsed THEN 'failed' ELSE 'partial' END AS status",
+        "status",
         "skipped_deliveries",
     )

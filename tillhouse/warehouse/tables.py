@@ -14,6 +14,7 @@ STORED_RAW = schema({**STAGE_ORIGIN, **types_of(schemas.RAW_TRANSACTIONS), "land
 REJECTED_RECORD = extended(schemas.STAGE_RECORD, reason=TEXT, landed_date=DATE)
 
 # The records of one delivery that arrived together; `first_row` tells apart the parts of a split one.
+# An unreadable delivery has no parsed rows.
 DELIVERY = schema(
     {
         "file_name": TEXT,
@@ -26,8 +27,11 @@ DELIVERY = schema(
     }
 )
 
-EXPORTED_SALE = schema({"file_name": TEXT, "element_no": INT, **types_of(schemas.EVENT)})
-UNREADABLE_EXPORT = schema({"file_name": TEXT, "landed_at": TIME, "characters": INT})
+EXPORTED_SALE = schema({"file_name": TEXT, "element_no": INT, **types_of(schemas.EVENT), "landed_date": DATE})
+EXPORT_DELIVERY = schema({"file_name": TEXT, "landed_at": TIME, "characters": INT, "status": TEXT})
+
+# Sales are mostly filtered by date and store.
+FACT_LAYOUT = {"key": ["sale_key"], "partition_by": "date_key", "cluster_by": ["store_key"]}
 
 # The hand-kept lists that arrive as CSV.
 LISTS = {"products": schemas.PRODUCT_LIST, "stores": schemas.STORE_LIST}
@@ -42,10 +46,10 @@ class Warehouse(TableSet):
         self.raw = self.table("raw_transactions", STORED_RAW, **by_origin)
         self.raw_rejects = self.table("raw_rejects", REJECTED_RECORD, **by_origin)
         self.deliveries = self.table("raw_deliveries", DELIVERY, key=["file_name", "landed_at", "first_row"])
-        self.exported_sales = self.table("exported_sales", EXPORTED_SALE, key=["file_name", "element_no"])
-        self.unreadable_exports = self.table("unreadable_exports", UNREADABLE_EXPORT)
+        self.exported_sales = self.table("exported_sales", EXPORTED_SALE, partition_by="landed_date")
+        self.export_deliveries = self.table("export_deliveries", EXPORT_DELIVERY)
         self.marts = {
-            "fact_sales": self.table("mart_fact_sales", schemas.FACT_SALES, cluster_by=["date_key", "store_key"]),
+            "fact_sales": self.table("mart_fact_sales", schemas.FACT_SALES, **FACT_LAYOUT),
             "dim_product": self.table("mart_dim_product", schemas.DIM_PRODUCT),
             "dim_store": self.table("mart_dim_store", schemas.DIM_STORE),
             "dim_date": self.table("mart_dim_date", schemas.DIM_DATE),
