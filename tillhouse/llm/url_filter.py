@@ -1,10 +1,10 @@
 """A URL filter: fixed rules, and for all other URLs the ratio of two character language models.
 
 One model is of accepted URLs and one of rejected ones. Each is a Markov model over the bytes of a URL
-with Witten-Bell smoothing. Its order varies: a character keeps a long context only where the corpus
-supports it, and the probability of the others passes to the next shorter one. A URL's score is the
-difference of its log-likelihoods per character, so length does not count. A logistic curve, fitted on
-held-out URLs, turns the score into the probability that the URL should be blocked.
+with Witten-Bell smoothing. Its order varies: a context is kept only where it predicts clearly better than
+the next shorter one, which otherwise takes its place. A URL's score is the difference of its
+log-likelihoods per character, so length does not count. A logistic curve, fitted on held-out URLs, turns
+the score into the probability that the URL should be blocked.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import Batches, flat_bytes, map_batches, offsets_of, run_offsets, ship_library, text_slices
+from tillhouse.llm.tasks import Batches, flat_bytes, map_batches, offsets_of, run_offsets, text_slices
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 # An n-gram is packed into one integer, nine bits a symbol: 1 before the URL, 2 after it, and the bytes from 3.
@@ -47,10 +48,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """`max_order` characters of context at most, and `max_grams` n-grams per model, which bounds the broadcast."""
+    """`max_order` characters of context at most, and `max_grams` n-grams per order, which bounds the broadcast."""
 
     max_order: int = 5
-    max_grams: int = 500_000
+    max_grams: int = 200_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_order <= 6:
@@ -100,8 +101,26 @@ class CharacterModel:
         return np.add.reduceat(np.log(self.probabilities(urls)), offsets_of(symbols)[:-1]) / symbols
 
 
+def _informative(counts: DataFrame) -> DataFrame:
+    """The n-grams, with their `weight`, of the contexts that gain more likelihood than their parameters cost (BIC).
+
+    Both models get a context that either needs, so that their ratio reflects the data and not their shapes.
+    """
+    context = F.shiftright("gram", SYMBOL_BITS)
+    in_class = Window.partitionBy("blocked", context)
+    seen, kinds = F.sum("n").over(in_class), F.count("*").over(in_class)
+    rated = counts.withColumns({"chance": F.col("n") / seen, "weight": F.col("n") / (seen + kinds), "kinds": kinds})
+    context_bits = f"int((length(bin(gram)) - 1) div {SYMBOL_BITS} * {SYMBOL_BITS})"
+    longer = rated.withColumn("shorter", F.expr(f"gram & (shiftleft(1L, {context_bits}) - 1)"))
+    shorter = rated.selectExpr("blocked", "gram AS shorter", "chance AS shorter_chance", "kinds AS parameters")
+    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("shorter_chance"))).over(in_class)
+    pays = (context == 0) | (gain > F.col("parameters") * F.log("symbols") / 2)
+    compared = longer.join(shorter, ["blocked", "shorter"], "left").withColumn("pays", pays)
+    return compared.withColumn("pays", F.bool_or("pays").over(Window.partitionBy(context))).where("pays")
+
+
 def _character_models(examples: DataFrame, training: Training) -> dict[bool, CharacterModel]:
-    """Count the n-grams of all examples. One stays if it is seen twice and makes up `1 / max_grams` of its class."""
+    """Count the n-grams of all examples. An informative one stays if it makes up `1 / max_grams` of its order."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, URL_SLICE_BYTES):
@@ -112,11 +131,10 @@ def _character_models(examples: DataFrame, training: Training) -> dict[bool, Cha
 
     partial = map_batches(examples, count, "blocked boolean, gram long, n long")
     counts = materialize(partial.groupBy("blocked", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("blocked").agg(F.sum("n").alias("total"))
-    context = Window.partitionBy("blocked", F.shiftright("gram", SYMBOL_BITS))
-    weighted = counts.withColumn("weight", F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))
-    supported = (F.col("n") >= 2) & (F.col("n") >= F.col("total") / training.max_grams)
-    kept = weighted.join(F.broadcast(totals), "blocked").where(supported).select("blocked", "gram", "weight").toArrow()
+    totals = counts.groupBy("blocked").agg((F.sum("n") / (training.max_order + 1)).alias("symbols"))
+    common = F.col("n") >= F.col("symbols") / training.max_grams
+    weighted = _informative(counts.join(F.broadcast(totals), "blocked"))
+    kept = weighted.where(common).select("blocked", "gram", "weight").toArrow()
     side, grams, weights = (column.to_numpy() for column in kept.columns)
     return {of: CharacterModel(grams[side == of], weights[side == of], training.max_order) for of in (False, True)}
 
