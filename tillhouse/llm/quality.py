@@ -48,7 +48,7 @@ FOLDS = 3
 class Risk:
     """The guarantee, and how many bad documents a nominal cutoff must catch for each good one that it loses."""
 
-    false_rejection: float = 0.02
+    false_rejection: float = 0.05
     confidence: float = 0.95
     cost_of_good: int = 20
 
