@@ -34,7 +34,7 @@ REPEAT_WINDOW = 3
 # Each rule limits a share, given as part and whole.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
-    "non_letters": ("n_non_letters", "word_chars"),
+    "punctuation": ("n_punctuation", "word_chars"),
     "capitals": ("n_capitals", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
@@ -87,7 +87,7 @@ def _counts(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_capitals": chars(matches(r"\p{Lu}+")),
-            "n_non_letters": chars(matches(r"[^\p{L}\s\p{M}]+")),
+            "n_punctuation": chars(matches(r"[^\p{L}\s\p{M}\p{N}]+")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
