@@ -7,7 +7,7 @@ import re
 from hashlib import sha256
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, shared_texts
-from tests.support import shared_tables, tuples
+from tests.support import frame, shared_tables, tuples
 from tillhouse.llm import plans
 from tillhouse.llm.personal_data import Bootstrap, find_personal_data, find_seeds, redact
 
@@ -76,6 +76,14 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_step_by_step(spark):
     assert learned(Bootstrap()) == sorted((number, "phone") for number in [*local, "030/4455"] * 2)
 
 
+def test_known_values_of_a_new_kind_lead_to_held_out_ones_in_the_shared_documents(spark):
+    texts = shared_texts("sf0.01")
+    tokens = sorted({token.lower() for text in texts.values() for token in re.findall(r'= "(\w{40})"', text)})
+    known = frame(spark, ({"value": token, "kind": "token"} for token in tokens[2:]), "value string, kind string")
+    spans = find_personal_data(corpus(spark, texts), known=known).where("kind = 'identifier'").collect()
+    assert sorted({texts[span.doc_id][span.start : span.end].lower() for span in spans}) == tokens
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
         "🙂 é ann@example.org, 10.0.0.1": "🙂 é [EMAIL], [IP]",

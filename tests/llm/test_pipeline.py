@@ -5,20 +5,18 @@ from __future__ import annotations
 import zlib
 
 import pytest
-from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.support import by_id, id_bytes, plain_ids, prose, word_vocabulary
+from tests.llm.support import by_id, id_bytes, plain_ids, prose
 from tests.support import frame, tuples, write_parquet
 from tillhouse.llm import plans
+from tillhouse.schemas import INT, LONG, TEXT, schema, texts
 from tillhouse.sources.scratch import materialize
 
 # Names that the operators also use for columns of their own.
 CLASHING = ["count", "row", "edits", "kept", "keep_id", "size", "kind", "start", "stratum", "_word", "_bits", "_salt"]
-DOCUMENT = StructType.fromDDL(
-    ", ".join(["source string, doc_id long, text string, lang string, n_chars long", *(f"{n} string" for n in CLASHING)])
-)
-LABEL = StructType.fromDDL("doc_id long, quality int")
+DOCUMENT = schema({"source": TEXT, "doc_id": LONG, **texts("text", "lang"), "n_chars": LONG, **texts(*CLASHING)})
+LABEL = schema({"doc_id": LONG, "quality": INT})
 
 ARTICLE, LETTER = prose(1, 300), f"{prose(2, 80)} write to ann@example.org today"
 TEXTS = [

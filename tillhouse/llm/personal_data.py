@@ -158,19 +158,23 @@ def _discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataF
     return found
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """One row per span: `doc_id`, `kind`, `start`, `end` (code points, end excluded), `like` and `belief`.
 
-    Seeds always stay, with a belief of 1. A discovered value is reported wherever it stands clear of a seed,
-    as kind `identifier`, with the seed kind that it is `like`; ties go to the last kind in the alphabet.
-    Null and empty texts have no spans. Other odd rows are as `documents` defines.
+    The fixed rules' findings always stay, with a belief of 1. `known` (`value`, `kind`) adds seeds of
+    other kinds, such as some customer numbers. A known or discovered value is reported wherever it stands
+    clear of the fixed findings, as kind `identifier`, with the kind that it is `like`; a tie goes to the last
+    in the alphabet. Null and empty texts have no spans. Other odd rows are as `documents` defines.
     """
     span = ["doc_id", "kind", "start", "end"]
     all_mentions = _apart_from_seeds(_mentions(docs, {**SEEDS, LEARNED: CANDIDATE}))
     mentions = materialize(all_mentions.select(*span, F.lower("value").alias("value"), _patterns().alias("patterns")))
     certain = mentions.where(F.col("kind") != LEARNED).withColumns({"like": F.col("kind"), "belief": F.lit(1.0)})
-    seeds = materialize(certain.select("value", "like", "belief").distinct())
-    learned = mentions.where(F.col("kind") == LEARNED).join(_discover(_graph(mentions, bootstrap), seeds, bootstrap), "value")
+    given = certain if known is None else certain.select("value", "kind").union(known.select("value", "kind").dropna())
+    by_value = given.groupBy(F.lower("value").alias("value"))
+    seeds = materialize(by_value.agg(F.max("kind").alias("like"), F.lit(1.0).alias("belief")))
+    believed = seeds.unionByName(_discover(_graph(mentions, bootstrap), seeds, bootstrap))
+    learned = mentions.where(F.col("kind") == LEARNED).join(believed, "value")
     return certain.select(*span, "like", "belief").union(learned.select(*span, "like", "belief"))
 
 
@@ -205,10 +209,11 @@ def _edited(text: Column, edits: Column) -> Column:
     return F.when(edits.isNull(), text).otherwise(let(F.split(text, ""), pieces))
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """All documents with their own columns, and a tag such as `[EMAIL]` in the place of each span. Null stays null."""
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "replacement")))
-    edits = materialize(masks(find_personal_data(docs, bootstrap)).groupBy("doc_id").agg(in_order.alias("edits")))
+    spans = find_personal_data(docs, bootstrap, known)
+    edits = materialize(masks(spans).groupBy("doc_id").agg(in_order.alias("edits")))
     doubtful, clean = sift(distinct_documents(docs), edits, ["doc_id"])
     joined = doubtful.select("doc_id", F.struct("*").alias("row")).join(edits, "doc_id", "left")
     rewritten = F.col("row").withField("text", _edited(F.col("row.text"), F.col("edits")))
