@@ -40,6 +40,11 @@ def test_reworded_notices_match_and_scattered_words_do_not(spark):
     ]
 
 
+def test_a_notice_repeated_thousands_of_times_is_covered_from_end_to_end(spark):
+    passages = tuples(find_licenses(corpus(spark, ["All rights reserved. " * 5000])), "start_word", "end_word")
+    assert {word for start, end in passages for word in range(start, end)} == set(range(15_000))
+
+
 def test_the_bands_cover_the_least_similar_window_that_can_match(spark):
     scan = Scan()
     for template in templates(spark, NOTICES, scan).collect():

@@ -28,6 +28,7 @@ from tillhouse.sources.scratch import materialize
 
 # Catalogues up to this many characters are broadcast; for larger ones Spark chooses the joins.
 BROADCAST_CHARS = 100_000
+STRETCH_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -99,38 +100,42 @@ def _windows(hits: DataFrame) -> DataFrame:
     )
 
 
-def _best_readings(matches: Column) -> Column:
-    """Where the passages of two matches overlap, as with two versions of a notice, the better contained one stays."""
+def _beats(other: Column, match: Column) -> Column:
+    """Whether `other` covers most of the passage of `match`, as another version of a notice does, and fits better."""
 
-    def merit(match: Column) -> Column:
-        return F.struct(match["containment"].alias("share"), (match["end_word"] - match["start_word"]).alias("words"))
+    def words(of: Column) -> Column:
+        return of["end_word"] - of["start_word"]
 
-    def beats(other: Column, match: Column) -> Column:
-        shared = F.least(other["end_word"], match["end_word"]) - F.greatest(other["start_word"], match["start_word"])
-        return (2 * shared > match["end_word"] - match["start_word"]) & (merit(other) > merit(match))
+    def merit(of: Column) -> Column:
+        return F.struct(of["containment"].alias("containment"), words(of).alias("words"))
 
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))
+    shared = F.least(other["end_word"], match["end_word"]) - F.greatest(other["start_word"], match["start_word"])
+    return (2 * shared > words(match)) & (merit(other) > merit(match))
 
 
-def _resolved(matches: DataFrame) -> DataFrame:
-    """Matches are compared only within a stretch of overlapping ones."""
-    in_order = Window.partitionBy("doc_id").orderBy("start_word")
-    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = matches.withColumn("opens", F.col("start_word") >= F.coalesce(reached, F.lit(0)))
-    match = F.struct("license", "start_word", "end_word", "containment")
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """The matches that no other beats. A rival must hold a match's middle word, so they meet in that word's stretch."""
+
+    def stretch(word: Column) -> Column:
+        return F.floor(word / STRETCH_WORDS)
+
+    def stands(match: Column) -> Column:
+        is_judged_here = stretch((match["start_word"] + match["end_word"]) / 2) == F.col("stretch")
+        return is_judged_here & ~F.exists("matches", lambda other: _beats(other, match))
+
     return (
-        opened.withColumn("stretch", F.count_if("opens").over(in_order))
+        matches.withColumn("stretch", F.explode(F.sequence(stretch(F.col("start_word")), stretch(F.col("end_word")))))
         .groupBy("doc_id", "stretch")
-        .agg(F.collect_set(match).alias("matches"))
-        .select("doc_id", F.inline(_best_readings(F.col("matches"))))
+        .agg(F.collect_set(F.struct("license", "start_word", "end_word", "containment")).alias("matches"))
+        .select("doc_id", F.inline(F.filter("matches", stands)))
     )
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, scan: Scan = Scan()) -> DataFrame:
     """One row per notice found: `doc_id`, `license`, `start_word`, `end_word` (excluded) and `containment`.
 
-    If two licenses fit a passage equally well, both are reported. Null and empty texts have no rows, and
-    other odd rows are as `documents` defines.
+    If two licenses fit a passage equally well, both are reported. A notice that is repeated within one
+    window is one passage. Null and empty texts have no rows, and other odd rows are as `documents` defines.
     """
     catalogue = materialize(templates(docs.sparkSession, notices, scan))
     is_small = sum(len(text) for some in notices.values() for text in some) <= BROADCAST_CHARS
@@ -155,4 +160,4 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
         (F.array_max(inside["place"]) + scan.shingle_words).alias("end_word"),
         (contained / F.size("shingles")).alias("containment"),
     )
-    return _resolved(verified)
+    return _best_readings(verified)
