@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 import pytest
 
 import corpus_pipeline
@@ -73,7 +71,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tables):
     assert by_id(docs, "text", "n_chars")[4] == (masked, len(masked))
 
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
-    assert tuples(placed.where("doc_id = 4"), "ids_crc32") == [(zlib.crc32(id_bytes([*plain_ids(masked), 0])),)]
+    assert tuples(placed.where("doc_id = 4"), "ids") == [(id_bytes([*plain_ids(masked), 0]),)]
 
 
 def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tables):
@@ -85,7 +83,7 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tables)
 
 def test_an_empty_corpus_runs_through(spark, empty_tables):
     placed = corpus_pipeline.run(spark, empty_tables)
-    assert placed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert placed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert placed.collect() == []
 
 

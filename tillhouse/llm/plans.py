@@ -148,16 +148,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(docs).join(texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256")), "doc_id")
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` goes in the training sequences, with a checksum in the place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their `ids` and a checksum of those."""
     vocabulary = TokenizerFile.read(vocabulary_path(WORD_VOCABULARY))
     pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `sequence_layout` of the whole corpus."""
-    return sequence_layout(read_table(spark, data_dir))
+    """Where each piece of the corpus goes in the training sequences. Only checksums are carried, not the ids."""
+    return packing.place(training_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
