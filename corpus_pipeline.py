@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences.
+"""From raw documents to the token ids of training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the documents' own columns, whatever these are. `tillhouse.llm.documents` defines
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import drop_copies
 from tillhouse.llm.jaccard import Similarity, drop_near_copies
+from tillhouse.llm.packing import place
 from tillhouse.llm.personal_data import redact
-from tillhouse.llm.plans import read_table, sequence_layout
+from tillhouse.llm.plans import SEQUENCE_TOKENS, read_table, training_pieces
 from tillhouse.llm.quality import drop_poor
 from tillhouse.sources.scratch import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Cutoffs are fitted on these documents' labels."""
+    """Drop what the quality rules reject, null and empty texts too. Cutoffs are fitted on the table `labels`."""
     return drop_poor(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -29,12 +30,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80% of their five-word shingles, keep the smallest `doc_id`. Texts without words stay."""
+    """Of each group linked by 80% of their five-word shingles, keep the smallest `doc_id`. Blank texts stay."""
     return drop_near_copies(docs, Similarity(words=5, threshold=0.8))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with tags in the place of personal data and `n_chars`, if it has one, brought up to date."""
+    """Keep every document, with tags in the place of personal data and any `n_chars` brought up to date."""
     masked = redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -42,8 +43,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens. An empty text is its end id alone."""
-    return sequence_layout(docs)
+    """Every piece's ids and its place in a sequence of 2,048 tokens. An empty text is its end id alone."""
+    return place(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -56,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder as Parquet and read again."""
+    """Apply all stages to the table `documents`, writing each result to the shared folder as Parquet."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
