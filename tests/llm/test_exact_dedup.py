@@ -19,7 +19,7 @@ def test_chunk_hashes_add_up_to_the_polynomial_of_the_whole_text(spark, chunk_by
     method = Fingerprint(chunk_bytes=chunk_bytes)
 
     def whole(data: bytes) -> tuple:
-        sums = (sum(byte * pow(base, at, prime) for at, byte in enumerate(data)) % prime for base, prime in method.fields)
+        sums = (sum(byte * pow(base, at, p) for at, byte in enumerate(data)) % p for base, p in method.fields)
         return len(data), *sums
 
     found = by_id(fingerprints(texts(corpus(spark, ODD_TEXTS)), method), "n_bytes", *method.columns)
@@ -40,4 +40,5 @@ def test_colliding_fingerprints_are_told_apart(spark):
 
 
 def test_the_shared_documents_match_their_sql(spark):
-    assert_same_rows(plans.exact_copies(spark, shared_tables("sf0.001")).collect(), documents_sql(plans.EXACT_COPIES_SQL))
+    found = plans.exact_copies(spark, shared_tables("sf0.001"))
+    assert_same_rows(found.collect(), documents_sql(plans.EXACT_COPIES_SQL))

@@ -31,7 +31,7 @@ TEXTS = [
     (9, "a lesser text under the same id"),
     (None, prose(4, 100)),
 ]
-ROWS = [{"doc_id": n, "text": text, "n_chars": text and len(text) or 0, **{c: c for c in CLASHING}} for n, text in TEXTS]
+ROWS = [{"doc_id": n, "text": text, "n_chars": len(text or ""), **dict(zip(CLASHING, CLASHING))} for n, text in TEXTS]
 PER_DOCUMENT = [
     plans.license_scan,
     plans.token_file_round_trip,

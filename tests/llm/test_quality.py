@@ -71,7 +71,8 @@ def test_a_stratum_unlike_the_others_gets_cutoffs_that_keep_its_good_documents(s
     add(20, "rare", True, (0, 20), [1])
     add(20, "rare", False, (600, 900), [1], labelled=False)
     measured = frame(spark, rows, f"{MEASURED}, good boolean").withColumnRenamed("good", "truth")
-    cutoffs = Cutoffs.fit(measured, frame(spark, rows + rows[:9], "doc_id long, quality int"), Risk(false_rejection=0.02))
+    labels = frame(spark, rows + rows[:9], "doc_id long, quality int")
+    cutoffs = Cutoffs.fit(measured, labels, Risk(false_rejection=0.02))
 
     assert list(cutoffs.nominal) == ["symbols"] and 100 <= cutoffs.nominal["symbols"] <= 130
     widening = dict(tuples(cutoffs.strata, "stratum", "widening"))
@@ -87,5 +88,6 @@ def test_the_fitted_rules_catch_the_junk_that_the_base_rules_let_through(spark):
     data_dir = shared_tables("sf0.1")
     judged = plans.quality_verdicts(spark, data_dir).join(plans.read_table(spark, data_dir, "labels"), "doc_id")
     assert judged.where("base_failed AND kept").isEmpty()
-    kept = dict(judged.where("certified AND NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = judged.where("certified AND NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1

@@ -30,7 +30,8 @@ def test_counts_follow_long_runs_of_random_edits(name):
         tree = CountTree.over(next(leaves_of(words, pa.array([text]))))
         for _ in range(15):
             starts = sorted(chance.randint(0, len(text)) for _ in range(chance.randint(1, 6)))
-            ends = [min(start + chance.choice([0, 1, 2, 150]), stop) for start, stop in zip(starts, [*starts[1:], len(text)])]
+            stops = [*starts[1:], len(text)]
+            ends = [min(start + chance.choice([0, 1, 2, 150]), stop) for start, stop in zip(starts, stops)]
             edits = [edit(start, end, scrap(chance.choice([0, 1, 2, 90]))) for start, end in zip(starts, ends)]
             expected = text
             for one in reversed(edits):

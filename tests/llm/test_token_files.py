@@ -59,4 +59,5 @@ def test_documents_come_back_across_chunks_and_shards(spark, tmp_path):
 
 def test_checksums_of_the_shared_documents(spark):
     expected = {doc_id: (start, n, zlib.crc32(ids)) for doc_id, (start, n, ids) in stream_of(shared_texts()).items()}
-    assert by_id(plans.token_file_round_trip(spark, shared_tables("sf0.001")), "start", "n_tokens", "ids_crc32") == expected
+    found = plans.token_file_round_trip(spark, shared_tables("sf0.001"))
+    assert by_id(found, "start", "n_tokens", "ids_crc32") == expected

@@ -17,7 +17,8 @@ PAGE = "page_id long, url string, host string, verdict string"
 
 
 def pages(spark, urls):
-    return frame(spark, ({"page_id": n, "url": url, "host": "clash", "verdict": "clash"} for n, url in enumerate(urls)), PAGE)
+    rows = ({"page_id": n, "url": url, "host": "clash", "verdict": "clash"} for n, url in enumerate(urls))
+    return frame(spark, rows, PAGE)
 
 
 def labelled_urls(seed: int, count: int) -> list[dict]:
@@ -74,7 +75,8 @@ def test_unseen_urls_are_judged_well_and_with_honest_probabilities(spark, model)
 
 def test_odd_rows_and_missing_examples(spark, model):
     odd = pages(spark, [None, "", "http://a.net/", "http://a.net/", "http://" + "é" * 600_000])
-    assert tuples(judge_urls(odd, plans.URL_RULES), "page_id", "verdict") == list(enumerate([ALLOW, ALLOW, BLOCK, BLOCK, ALLOW]))
+    verdicts = tuples(judge_urls(odd, plans.URL_RULES), "page_id", "verdict")
+    assert verdicts == list(enumerate([ALLOW, ALLOW, BLOCK, BLOCK, ALLOW]))
     assert judge_urls(odd.union(odd), [], model).where("block_probability BETWEEN 0 AND 1").count() == 10
     assert judge_urls(pages(spark, []), plans.URL_RULES).collect() == []
 

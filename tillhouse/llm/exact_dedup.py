@@ -86,7 +86,7 @@ def fingerprints(rows: DataFrame, method: Fingerprint = Fingerprint()) -> DataFr
 
 def _unlike_their_survivor(proposed: DataFrame, rows: DataFrame, chunk_bytes: int) -> DataFrame:
     """The documents with a chunk that differs from their survivor's, which is sent to each split of its group."""
-    copies = proposed.where(F.col("doc_id") != F.col("keep_id")).select("doc_id", "keep_id", salt("doc_id").alias("split"))
+    copies = proposed.where("doc_id != keep_id").select("doc_id", "keep_id", salt("doc_id").alias("split"))
     survivors = copies.select(F.col("keep_id").alias("doc_id"), "keep_id", "split").distinct()
     found = _chunks(look_up(copies, rows), chunk_bytes, "doc_id", "keep_id", "split")
     expected = _chunks(look_up(survivors, rows), chunk_bytes, "keep_id", "split").withColumnRenamed("chunk", "expected")

@@ -105,7 +105,8 @@ def _lone_columns(rows: DataFrame, words: int, blocks: int) -> DataFrame:
         order = np.argsort(columns)
         runs = run_offsets(columns[order] >> 1)
         once = order[runs[:-1][np.diff(runs) == 1]]
-        owners, counts = np.unique(unpacked(block["owners"], np.int64)[once[columns[once] & 1 == 0]], return_counts=True)
+        lone = once[columns[once] & 1 == 0]
+        owners, counts = np.unique(unpacked(block["owners"], np.int64)[lone], return_counts=True)
         # Ids may all be multiples of something, so they are scrambled before they are dealt.
         targets = owners % 1_000_000_007 * 48_271 % 2_147_483_647 % blocks
         order = np.argsort(targets, kind="stable")

@@ -71,7 +71,9 @@ def templates(spark: SparkSession, notices: Mapping[str, Sequence[str]], scan: S
     columns = (F.lit([entry[place] for entry in entries]).cast("array<string>") for place in (0, 1))
     listed = spark.range(0, 1, 1, 1).select(F.posexplode(F.arrays_zip(*columns)).alias("template", "entry"))
     shingled = listed.select(
-        "template", F.col("entry.0").alias("license"), F.array_distinct(scan.shingles(F.col("entry.1"))).alias("shingles")
+        "template",
+        F.col("entry.0").alias("license"),
+        F.array_distinct(scan.shingles(F.col("entry.1"))).alias("shingles"),
     )
     too_short = F.raise_error(F.format_string("a notice of %s is shorter than a shingle", "license"))
     size = F.when(F.size("shingles") > 0, F.size("shingles")).otherwise(too_short)

@@ -158,7 +158,9 @@ def _discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataF
     return found
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """One row per span: `doc_id`, `kind`, `start`, `end` (code points, end excluded), `like` and `belief`.
 
     The fixed rules' findings always stay, with a belief of 1. `known` (`value`, `kind`) adds seeds of
@@ -179,7 +181,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), know
 
 
 def masks(spans: DataFrame) -> DataFrame:
-    """Disjoint edits (`doc_id`, `start`, `end`, `replacement`). Overlapping spans merge and take the first one's tag."""
+    """Disjoint edits (`doc_id`, `start`, `end`, `replacement`). Overlapping spans merge under the first one's tag."""
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.col("start") >= F.coalesce(reached, F.lit(0)))

@@ -45,8 +45,8 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), entries AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN entries USING (doc_id) GROUP BY doc_id
@@ -81,7 +81,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its `licenses`, and its `notices` as `license:start_word:end_word`, both comma-joined."""
     docs = read_table(spark, data_dir)
     label = F.concat_ws(":", "license", "start_word", "end_word").alias("label")
-    return _for_every_document(docs, find_licenses(docs), F.struct("start_word", "license", "containment", label)).select(
+    entry = F.struct("start_word", "license", "containment", label)
+    return _for_every_document(docs, find_licenses(docs), entry).select(
         "doc_id",
         F.size("found").cast("long").alias("n_notices"),
         F.array_join(F.sort_array(F.array_distinct("found.license")), ",").alias("licenses"),

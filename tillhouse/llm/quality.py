@@ -66,7 +66,8 @@ def _repeated_words(words: Column) -> Column:
             return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
 
         starts = F.filter(ordered, has_twin)["at"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
+        places = F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     return let(F.sort_array(windows), covered)
 
