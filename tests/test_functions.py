@@ -148,7 +148,9 @@ def holds_only_objects(value) -> bool:
     return all(map(is_object, value if isinstance(value, list) else [value]))
 
 
-@pytest.mark.parametrize(("parse", "copies", "shape"), [(with_event, 0, is_object), (with_events, 2, holds_only_objects)])
+@pytest.mark.parametrize(
+    ("parse", "copies", "shape"), [(with_event, 0, is_object), (with_events, 2, holds_only_objects)]
+)
 def test_well_formed_means_what_it_means_to_python(spark, parse, copies, shape):
     # Deliberately corrupted texts, made up for this test.
     chance, texts = random.Random(7), []

@@ -139,10 +139,12 @@ def test_products_gold_and_daily_revenue_open_no_old_silver_file(lake, bronze):
 
     merge_new_orders(bronze(sale("a")), lake.silver)
     refresh_all()
-    merge_new_orders(bronze(sale("b", product_id="P-2", store_id="S-2", transaction_timestamp=NEXT_MORNING)), lake.silver)
+    unlike = sale("b", product_id="P-2", store_id="S-2", transaction_timestamp=NEXT_MORNING)
+    merge_new_orders(bronze(unlike), lake.silver)
     spoil(lake.silver, TODAY)
     refresh_all()
-    assert {table.read().count() for table in (lake.fact_sales, lake.dim_product, lake.dim_store, lake.daily_revenue)} == {2}
+    for table in (lake.fact_sales, lake.dim_product, lake.dim_store, lake.daily_revenue):
+        assert table.read().count() == 2
 
 
 def test_each_store_goes_by_its_own_last_day_or_else_its_undated_sales(lake, bronze):
@@ -191,13 +193,15 @@ def test_the_fact_follows_corrections_and_keeps_its_other_days(lake, bronze):
 
 
 def test_after_a_correction_all_tables_and_views_agree(spark, lake, bronze):
-    build_silver(lake, TODAY, bronze(sale("kept"), sale("moved", store_name="Ahead", transaction_timestamp=NEXT_MORNING)))
+    ahead = sale("moved", store_name="Ahead", transaction_timestamp=NEXT_MORNING)
+    build_silver(lake, TODAY, bronze(sale("kept"), ahead))
     build_gold(lake)
     refresh_daily_revenue(lake)
     amended = bronze(sale("moved", ingestion_timestamp=EVENING), sale("new", store_id="S-2", product_id="P-2"))
     correct_layers(amended, lake, TOMORROW)
 
-    assert [spark.read.parquet(table.path).count() for table in (lake.silver, lake.fact_sales, lake.daily_revenue)] == [3, 3, 1]
+    for table, rows in ((lake.silver, 3), (lake.fact_sales, 3), (lake.daily_revenue, 1)):
+        assert spark.read.parquet(table.path).count() == rows
     assert tuples(lake.daily_revenue.read().drop("refreshed_at")) == [(TODAY, 3, 30.0, 2)]
     star = StoredStar.of(lake)
     assert tuples(views.daily_revenue(star), "full_date", "total_orders") == [(TODAY, 3)]
@@ -224,7 +228,8 @@ def test_compaction_keeps_repeats_and_added_columns_and_skips_tidy_and_open_days
     widened.append(stored(sale("b")).withColumn("sales_channel", F.lit("web")))
     before = tuples(widened.read())
 
-    assert [compact(lake.bronze, day, "ingestion_timestamp") for day in (TODAY, TOMORROW, TOMORROW)] == [[], [TODAY], []]
+    compacted = [compact(lake.bronze, day, "ingestion_timestamp") for day in (TODAY, TOMORROW, TOMORROW)]
+    assert compacted == [[], [TODAY], []]
     assert tuples(widened.read()) == before
     assert tuples(file_counts(lake.bronze), "ingestion_date", "files") == [(yesterday, 1), (TODAY, 1)]
     assert ingested_since(lake.bronze, NOON).count() == 3

@@ -87,7 +87,7 @@ def test_peer_groups_with_few_mixes_or_mixes_that_differ_only_in_rare_categories
 
 def test_planted_peer_groups_are_found_although_only_the_rarest_categories_tell_them_apart(spark):
     baskets = {f"S-{store:02}": [*range(128), *[1000 + store % 4] * 40, store] for store in range(24)}
-    orders = ({"store_id": store, "category": str(category)} for store, basket in baskets.items() for category in basket)
+    orders = ({"store_id": store, "category": str(kind)} for store, basket in baskets.items() for kind in basket)
     labels = [label for _, label in tuples(peer_groups(frame(spark, orders, SILVER)), "store_id", "cluster_id")]
     assert sorted(labels[:4]) == [0, 1, 2, 3] and labels == labels[:4] * 6
 

@@ -187,4 +187,5 @@ def test_totals_and_ranks_span_the_splits_of_a_group(spark):
     rows = spark.range(3000).selectExpr("id", "least(id, 2) AS key")
     totals = with_group_totals(rows, ["key"], "id", size=(F.sum, F.lit(1)), last=(F.max, F.col("id")))
     assert tuples(totals, "key", "size", "last") == [(0, 1, 0), (1, 1, 1), *[(2, 2998, 2999)] * 2998]
-    assert tuples(with_group_rank(rows, "key", ["id"], "rank"), "key", "rank") == [(0, 0), (1, 0), *((2, n) for n in range(2998))]
+    ranks = tuples(with_group_rank(rows, "key", ["id"], "rank"), "key", "rank")
+    assert ranks == [(0, 0), (1, 0), *((2, n) for n in range(2998))]

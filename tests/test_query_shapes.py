@@ -126,7 +126,7 @@ def test_the_rows_that_a_merge_shuffles_stay_flat_when_the_table_grows_tenfold(s
         join = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
         return sum(int(str(join.apply(side).getRuntimeStatistics().rowCount().get())) for side in range(join.size()))
 
-    stored = {size: Table(spark, str(tmp_path / str(size)), keys(0, 0).schema, key=["key"]) for size in (10_000, 100_000)}
+    stored = {n: Table(spark, str(tmp_path / str(n)), keys(0, 0).schema, key=["key"]) for n in (10_000, 100_000)}
     for size, table in stored.items():
         table.append(keys(0, size))
     monkeypatch.setattr(Table, "append", shuffled_rows)
@@ -148,4 +148,5 @@ def test_date_filters_prune_the_stored_facts_partitions(spark, tmp_path):
     published.publish(star)
     for facts in (mart.read(), published.read("fact_sales")):
         assert re.search(r"PartitionFilters: \[[^\]]*= 20240410", physical_plan(facts.where("date_key = 20240410")))
-    assert re.search(r"PartitionFilters: \[[^\]]*date_key#\d+ >= ", physical_plan(published.read("v_recent_transactions")))
+    recent = published.read("v_recent_transactions")
+    assert re.search(r"PartitionFilters: \[[^\]]*date_key#\d+ >= ", physical_plan(recent))

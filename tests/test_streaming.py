@@ -201,7 +201,8 @@ def test_totals_can_be_read_while_batches_are_added_and_folded(lake, topic, monk
 
 
 def test_a_displaced_order_is_looked_up_only_in_its_own_batches_whatever_the_clock_did(spark, tmp_path):
-    columns = "order_id string, kafka_timestamp int, kafka_partition int, kafka_offset int, batch_ms long, other_batches array<long>"
+    position = "kafka_timestamp int, kafka_partition int, kafka_offset int"
+    columns = f"order_id string, {position}, batch_ms long, other_batches array<long>"
 
     def batch(hour: float, order_id: str, sent: int, *other_hours: float):
         times = {"batch_ms": int(hour * 3_600_000), "other_batches": [int(other * 3_600_000) for other in other_hours]}
@@ -226,7 +227,7 @@ def test_a_sale_without_an_order_id_is_recovered_once(lake, topic):
     dead_letters = tuples(lake.dead_letter.read())
 
     outcomes, again = (tuples(replay_dead_letters(lake), "kafka_offset", "outcome", "order_id") for _ in range(2))
-    assert [outcome for _, outcome, _ in outcomes] == ["known", "repeat", "replayed", "unusable", "unusable", "replayed"]
+    assert [row[1] for row in outcomes] == ["known", "repeat", "replayed", "unusable", "unusable", "replayed"]
     assert again == outcomes and tuples(lake.dead_letter.read()) == dead_letters
     new_ids = [(offset, str(uuid.UUID(order_id))) for offset, _, order_id in outcomes if order_id]
     assert tuples(lake.bronze.read(), "kafka_offset", "order_id") == [(0, "a"), *new_ids]

@@ -166,7 +166,8 @@ def test_added_columns_are_discovered_and_old_files_stay(spark, table):
 
 def test_the_files_of_a_clustered_table_hold_disjoint_sorted_ranges(spark, tmp_path):
     clustered = Table(spark, str(tmp_path), ROW, key=["id"], partition_by="day", cluster_by=["value"])
-    unordered = rows_of(spark, *((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101 if n % 5 < 2 else 50) for n in range(2000)))
+    mostly_fifty = ((str(n), [MONDAY, TUESDAY][n % 2], n * 37 % 101 if n % 5 < 2 else 50) for n in range(2000))
+    unordered = rows_of(spark, *mostly_fifty)
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         clustered.append(unordered.repartition(5))
     for day in (MONDAY, TUESDAY):

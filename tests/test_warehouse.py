@@ -87,7 +87,8 @@ def test_a_stream_that_starts_empty_loads_typed_and_text_files_past_damaged_ones
     landing_soon.rename(inbox / "new")
     query.processAllAvailable()
     query.stop()
-    assert tuples(warehouse.raw.read(), "order_id", "unit_price") == [(name, 19.99) for name in ("decimal", "double", "text")]
+    prices = tuples(warehouse.raw.read(), "order_id", "unit_price")
+    assert prices == [(name, 19.99) for name in ("decimal", "double", "text")]
 
     (inbox / "new" / "cut").write_bytes(intact)
     unseen = landing.read_stage(spark, str(inbox), warehouse.deliveries.read())
@@ -96,7 +97,8 @@ def test_a_stream_that_starts_empty_loads_typed_and_text_files_past_damaged_ones
         *(("loaded", f"new/{name}", 1) for name in ("cut", "decimal", "double", "text")),
         *(("unreadable", f"new/{name}", 0) for name in ("cut", "ruined", "void")),
     ]
-    assert tuples(stage.load_history(warehouse).where("status != 'loaded'"), "file_name") == [("new/ruined",), ("new/void",)]
+    unresolved = stage.load_history(warehouse).where("status != 'loaded'")
+    assert tuples(unresolved, "file_name") == [("new/ruined",), ("new/void",)]
     assert landing.read_stage(spark, str(inbox), warehouse.deliveries.read()).isEmpty()
 
 
@@ -116,7 +118,8 @@ def send_export(spark, warehouse, path, second: int, *order_ids: str, cut: int |
     path.parent.mkdir(exist_ok=True)
     path.write_text(json.dumps([sale(order_id) for order_id in order_ids])[:cut])
     os.utime(path, (second, second))
-    return files.load_exports(landing.read_exports(spark, str(path.parent), warehouse.export_deliveries.read()), warehouse)
+    unseen = landing.read_exports(spark, str(path.parent), warehouse.export_deliveries.read())
+    return files.load_exports(unseen, warehouse)
 
 
 def test_an_unreadable_export_stays_listed_until_it_comes_intact(spark, warehouse, inbox, tmp_path):

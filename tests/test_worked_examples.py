@@ -74,7 +74,8 @@ def test_recent_sales_begin_exactly_a_day_before(star):
 def test_the_top_ten_of_a_category_keep_a_tie_for_tenth_place_and_no_more(spark):
     amounts = [120, 110, 100, 90, 80, 70, 60, 50, 40, 30, 30, 29.99]
     sales = [{"product_id": f"P-{place:02}", "total_amount": float(amount)} for place, amount in enumerate(amounts, 1)]
-    star = DerivedStar(orders(spark, *sales, {"product_id": "P-99", "category": "Toys", "total_amount": 1.0}), NOON.date())
+    toy = {"product_id": "P-99", "category": "Toys", "total_amount": 1.0}
+    star = DerivedStar(orders(spark, *sales, toy), NOON.date())
     ranks = tuples(trends.top_products_per_category(star), "product_id", "category_rank")
     assert ranks == [*((f"P-{place:02}", place) for place in range(1, 11)), ("P-11", 10), ("P-99", 1)]
 
@@ -82,7 +83,7 @@ def test_the_top_ten_of_a_category_keep_a_tie_for_tenth_place_and_no_more(spark)
 def test_store_anomalies_have_a_direction_and_a_severity(spark):
     # Thirty days of 90 and 110 in turn have a mean of 100 and a standard deviation of 10.
     first, last_amounts = date(2024, 1, 1), {"a": 75.0, "b": 65.0, "c": 130.0, "d": 130.5, "e": 120.0, "f": 80.0}
-    usual = [sold(first + timedelta(n), [90.0, 110.0][n % 2], store_id=store) for store in last_amounts for n in range(30)]
+    usual = [sold(first + timedelta(n), 90.0 + n % 2 * 20, store_id=store) for store in last_amounts for n in range(30)]
     last = [sold(first + timedelta(45), amount, store_id=store) for store, amount in last_amounts.items()]
     found = store_revenue_anomalies(orders(spark, *usual, *last)).drop("sale_date", "revenue")
     expected = [

@@ -13,7 +13,7 @@ from tillhouse.layers.bronze import TOPIC_POSITION, stamp
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.sieve import sift
-from tillhouse.schemas import types_of
+from tillhouse.schemas import types_of, without
 from tillhouse.sources.scratch import materialize
 
 SALE = ["product_id", "store_id", "transaction_timestamp"]
@@ -31,7 +31,9 @@ def _in_bronze(sales: DataFrame, bronze: DataFrame) -> DataFrame:
     """Whether Bronze has each sale as `ingested`, and as `recovered`. Its other rows are not shuffled."""
     is_recovered = F.col("batch_id").startswith(RECOVERED)
     stored, _ = sift(bronze.select(*SALE, "batch_id"), sales, SALE)
-    return stored.groupBy(SALE).agg(F.bool_or(~is_recovered).alias("ingested"), F.bool_or(is_recovered).alias("recovered"))
+    return stored.groupBy(SALE).agg(
+        F.bool_or(~is_recovered).alias("ingested"), F.bool_or(is_recovered).alias("recovered")
+    )
 
 
 def replay_dead_letters(lake: Lakehouse) -> DataFrame:
@@ -51,7 +53,7 @@ def replay_dead_letters(lake: Lakehouse) -> DataFrame:
     replayed = materialize(firsts.withColumn("order_id", _derived_order_id()))
 
     now = utc_now()
-    added_fields = {name: kind for name, kind in types_of(dead_letters.schema).items() if name not in lake.bronze.schema.names}
+    added_fields = types_of(without(dead_letters.schema, *lake.bronze.schema.names))
     due = stamp(replayed.where("recovered IS NOT TRUE"), time_literal(now), f"{RECOVERED}{now:%Y%m%d%H%M%S}")
     lake.bronze.with_columns(**added_fields).append(due)
 

@@ -66,8 +66,10 @@ def _contenders_by_block(contenders: DataFrame, key: str, start: str) -> DataFra
     reach = F.sequence(_block_number("_hidden_until"), _block_number(F.least("_end", "_last_change")))
     spread = contenders.withColumn("_last_change", last_change).withColumn("_block", F.explode(reach))
     first_day = F.col("_block") * BLOCK_DAYS
-    days = F.array(F.greatest(F.unix_date("_hidden_until"), first_day), F.least(F.unix_date("_end"), first_day + BLOCK_DAYS))
-    return last_per_key(spread.withColumn("_days", days), [key, "_block", "_days"], [start]).drop("_days", "_last_change")
+    since = F.greatest(F.unix_date("_hidden_until"), first_day)
+    until = F.least(F.unix_date("_end"), first_day + BLOCK_DAYS)
+    clipped = spread.withColumn("_days", F.array(since, until))
+    return last_per_key(clipped, [key, "_block", "_days"], [start]).drop("_days", "_last_change")
 
 
 def _block(day: str) -> Column:

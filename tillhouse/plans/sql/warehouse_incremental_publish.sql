@@ -1,4 +1,6 @@
-WITH readings (reading, since) AS (VALUES ('before', TIMESTAMP '2023-09-30'), ('after', TIMESTAMP '2024-04-09 16:00:00')),
+WITH readings (reading, since) AS (
+    VALUES ('before', TIMESTAMP '2023-09-30'), ('after', TIMESTAMP '2024-04-09 16:00:00')
+),
 published AS (
     SELECT *, total_amount::DECIMAL(18, 2) AS amount, year(transaction_date) BETWEEN 2020 AND 2030 AS in_calendar,
            strftime(transaction_date, '%Y%m') AS month,

@@ -65,7 +65,8 @@ def read_files(spark: SparkSession, path: str, seen: DataFrame | None = None) ->
 
 def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """`read_files` as a stream. Spark offers each path once and passes over empty files."""
-    return file_stream(spark, "binaryFile", path, BINARY_FILE, max_files).select(*_delivery(Folder(spark, path)), "content")
+    files = file_stream(spark, "binaryFile", path, BINARY_FILE, max_files)
+    return files.select(*_delivery(Folder(spark, path)), "content")
 
 
 def _as_text(values: pa.Array) -> pa.Array:

@@ -55,7 +55,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
     return file_stream(spark, "parquet", path, schema, max_files)
 
 
-def file_stream(spark: SparkSession, kind: str, path: str, schema: StructType | str, max_files: int | None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, kind: str, path: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
     """The files of one format under `path` as a stream, however old they are.
 
     Spark streams folders and patterns only, so the last name becomes a pattern and may be a file.

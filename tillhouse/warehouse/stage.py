@@ -147,7 +147,8 @@ def _delivery_outcomes(warehouse: Warehouse) -> DataFrame:
     )
     status = F.expr(
         """CASE WHEN rows_parsed = 0 THEN 'unreadable' WHEN landed_at > first_readable THEN 'skipped'
-                WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_rejected = rows_parsed THEN 'failed' ELSE 'partial' END"""
+                WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_rejected = rows_parsed THEN 'failed'
+                ELSE 'partial' END"""
     )
     firsts = _earliest(parts).selectExpr("file_name", "landed_at AS first_readable")
     return deliveries.join(firsts, "file_name", "left").select(*deliveries.columns, status.alias("status"))
