@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, plain_ids, shared_texts, word_vocabulary
+from tests.llm.support import ODD_TEXTS, by_id, corpus, plain_ids, prose, shared_texts, word_vocabulary
 from tests.support import frame, shared_tables
 from tillhouse.llm import byte_bpe, plans
 from tillhouse.llm.tokens import Encoder, vocabulary_path
@@ -17,10 +17,10 @@ from tillhouse.llm.tokens import Encoder, vocabulary_path
 VOCABULARY = byte_bpe.RankFile.read(vocabulary_path(plans.BYTE_VOCABULARY))
 RANKS = VOCABULARY.ranks()
 LIBRARY = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-BLANK_HEAVY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aS's1.é漢🙂", max_size=25), max_size=5)
+BLANK_HEAVY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aS's1.,é漢🙂", max_size=25), max_size=5)
 ENCODERS = {
-    "ranks": (Encoder(VOCABULARY.load(), capacity=50), LIBRARY.encode_ordinary),
-    "tokenizer": (Encoder(word_vocabulary().load(), capacity=50), plain_ids),
+    "ranks": (Encoder(VOCABULARY.load()), LIBRARY.encode_ordinary),
+    "tokenizer": (Encoder(word_vocabulary().load()), plain_ids),
 }
 
 
@@ -33,6 +33,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(kind, texts):
     assert pa.LargeListArray.from_arrays(encoded.text_ids, encoded.ids).to_pylist() == list(map(whole, texts))
 
 
+@pytest.mark.parametrize(("capacity", "encoded_again"), [(10**7, False), (200_000, True), (0, True)])
+def test_remembered_words_are_not_encoded_again_and_change_no_id(capacity, encoded_again):
+    asked = []
+    encoder = Encoder(lambda words: asked.extend(words) or map(LIBRARY.encode_ordinary, words), capacity)
+    for seed in (1, 2, 3, 1, 1):
+        text = prose(seed, 9000, vocabulary=12_000)
+        assert encoder.encode(pa.array([text])).ids.tolist() == LIBRARY.encode_ordinary(text)
+    assert (len(asked) > len(set(asked))) == encoded_again
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3}
     assert byte_bpe.merge_bytes(b"aaa", ranks) == [2, 0]
@@ -64,5 +74,6 @@ def test_digests_of_the_shared_documents(spark):
         ids = LIBRARY.encode_ordinary(text)
         return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
-    found = by_id(plans.byte_bpe_round_trip(spark, shared_tables("sf0.001")), "n_tokens", "ids_sha256", "decoded_sha256")
+    result = plans.byte_bpe_round_trip(spark, shared_tables("sf0.001"))
+    found = by_id(result, "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == {doc_id: digests(text) for doc_id, text in shared_texts().items()}

@@ -21,7 +21,7 @@ from tillhouse.llm.tokens import Encoder, Vocabulary, encoder
 from tillhouse.sources.scratch import materialize
 
 WORDS_PER_LEAF = 16
-# A leaf begins at a word, and stays a safe place to cut while its first two characters stand.
+# A leaf stays a safe place to cut while its first two characters and the one before stand.
 BOUNDARY_CHARS = 2
 TREE = "n_tokens long, char_sums array<int>, token_sums array<int>"
 CHARS, TOKENS = 0, 1
@@ -110,7 +110,7 @@ def edit_text(text: str, tree: CountTree, edits: Iterable[Mapping], words: Encod
     untouched, region, done, encoded = len(text), "", [], 0
     for start, end, replacement in reversed(list(_disjoint(edits, len(text)))):
         first, low, _ = tree.leaf_at(start - BOUNDARY_CHARS)
-        last, _, high = tree.leaf_at(max(start, end - 1))
+        last, _, high = tree.leaf_at(end)
         known = text[low:untouched] + region
         done.append(known[high - low :])
         untouched, region = low, known[: start - low] + replacement + known[end - low : high - low]

@@ -1,12 +1,14 @@
 """Turning batches of texts into token ids, encoding each distinct word once.
 
-The supported tokenizers never let a token reach back across the last blank before a word. A text can
-therefore be cut there, and its ids are those of the parts, end to end. Here such a part is a *word*.
+The supported tokenizers never let a token reach back across the last blank before a word, nor join a letter
+with the full stop or comma after it. A text can therefore be cut there, and its ids are those of the parts,
+end to end. Here such a part is a *word*.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,6 +18,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.tasks import as_bytes, flat_bytes, packed
@@ -23,15 +26,18 @@ from tillhouse.llm.tasks import as_bytes, flat_bytes, packed
 EncodeWords = Callable[[list[str]], Iterable[list[int]]]
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED_WORD = 40
-WORDS_PER_CALL = 4096
+# About a million words with their ids.
+REMEMBERED_BYTES = 32 << 20
+FEW_WORDS = 4096
+WORDS_PER_CALL = 256
 
 _BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _BLANK = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 # White space outside ASCII begins with one of these four bytes in UTF-8.
 _NEVER_BLANK = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-_TRIAL_WORDS = ["It's", " 42 ", " naïve,\n", "\nWords", "\t(end). "]
+_KNOWN_WORD = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_TRIAL_WORDS = ["It's", " 42 ", " naïve", ",\n", "\nWords", "\t(end", ".) "]
 
 
 class Vocabulary(Protocol):
@@ -78,10 +84,13 @@ class TokenizerFile:
 
 
 def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The byte offsets that delimit words. Whether a word begins somewhere depends on the next two characters only."""
+    """The byte offsets that delimit words. Each depends only on the character before it and the two after it."""
     begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = _BLANK[data[:-1]] & _NEVER_BLANK[data[1:]]
+    controls = np.flatnonzero(data[:-1] <= 0x20)
+    begins[controls[_BLANK[data[controls]] & _NEVER_BLANK[data[controls + 1]]]] = True
     begins[text_offsets[text_offsets > 0] - 1] = False
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    begins[stops[_LETTER[data[stops - 1]]]] = True
     begins[text_offsets] = True
     return np.flatnonzero(begins)
 
@@ -106,32 +115,41 @@ class Encoded:
 
 
 class Encoder:
-    """Encodes whole texts and remembers a bounded number of short words."""
+    """Encodes whole texts, and remembers words up to `capacity` bytes in Arrow arrays, a quarter of a dict's size."""
 
-    def __init__(self, encode_words: EncodeWords, capacity: int = REMEMBERED_WORDS):
+    def __init__(self, encode_words: EncodeWords, capacity: int = REMEMBERED_BYTES):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place].decode() for place in missing])):
-            found[place] = pack(f"<{len(ids)}I", *ids)
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = found[place]
-        if len(self._known) > self._capacity:
-            # Common words turn up early, so the latest entries are the ones to give up.
-            while len(self._known) > self._capacity * 3 // 4:
-                self._known.popitem()
-        return found
+        self._known: list[pa.RecordBatch] = []
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        encoded = self._encode_words([word.decode() for word in as_bytes(words)])
+        return pa.array([pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some distinct words. A few are encoded sooner than all known ones are searched."""
+        if len(words) <= FEW_WORDS:
+            return self._encoded(words)
+        known = pa.Table.from_batches(self._known, _KNOWN_WORD)
+        found = known.filter(pc.is_in(known["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        new = pa.record_batch([missing, self._encoded(missing)], schema=_KNOWN_WORD)
+        self._remember(new)
+        every = pa.Table.from_batches([*found.to_batches(), new])
+        return every["ids"].combine_chunks().take(pc.index_in(words, every["word"]))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Common words turn up early, so the latest entries are the ones that make room."""
+        if new.nbytes <= self._capacity:
+            while sum(some.nbytes for some in self._known) + new.nbytes > self._capacity:
+                self._known.pop()
+            self._known.append(new)
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_offsets = flat_bytes(texts)
         offsets = word_offsets(data, text_offsets)
         words = packed(data, offsets).dictionary_encode()
-        distinct = pa.array(self._ids_of(as_bytes(words.dictionary)), pa.large_binary())
-        id_bytes, id_offsets = flat_bytes(distinct.take(words.indices))
+        id_bytes, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         text_words = np.searchsorted(offsets, text_offsets)
         return Encoded(id_bytes.view(ID_TYPE), id_offsets // ID_TYPE.itemsize, offsets, text_words)
 
