@@ -53,7 +53,7 @@ def ingest_stalls(bronze: DataFrame, patience_seconds: int = LATE_AFTER_SECONDS)
         F.max(ingested).alias("last_seen"),
         F.count("*").alias("delayed_messages"),
     )
-    stalls = merge_spells(slots, "kafka_partition", "delayed_messages", max_pause_seconds=0)
+    stalls = merge_spells(slots, ["kafka_partition"], "delayed_messages", max_pause_seconds=0)
     return stalls.withColumnsRenamed({"first_seen": "first_sent", "last_seen": "caught_up_at"})
 
 

@@ -49,7 +49,7 @@ class RunningTotals:
             sums = self._summed(side.read(batches).drop("batch").unionByName(sums))
             (side,) = (other for other in self._sides if other is not side)
             side.truncate()
-        side.replace(sums.withColumn("batch", F.lit(batch.number)), [batch.number])
+        side.replace_partitions(sums.withColumn("batch", F.lit(batch.number)))
 
     def _side_in_use(self) -> tuple[Table, list[int]]:
         return max(((side, side.partitions()) for side in self._sides), key=lambda found: max(found[1], default=-1))
