@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from hashlib import sha256
 
 import pyarrow as pa
@@ -33,10 +34,23 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(kind, texts):
     assert pa.LargeListArray.from_arrays(encoded.text_ids, encoded.ids).to_pylist() == list(map(whole, texts))
 
 
+@pytest.mark.parametrize("kind", ENCODERS)
+def test_thousands_of_odd_words_encode_as_their_whole_texts_do(kind):
+    (encoder, whole), chance = ENCODERS[kind], random.Random(2)
+    texts = ["".join(chance.choices("    \n\t\r\x1c\x85\xa0\u2003\u0301^aSe's1.,éΣ漢🙂", k=400)) for _ in range(300)]
+    encoded = encoder.encode(pa.array(texts))
+    assert pa.LargeListArray.from_arrays(encoded.text_ids, encoded.ids).to_pylist() == list(map(whole, texts))
+
+
 @pytest.mark.parametrize(("capacity", "encoded_again"), [(10**7, False), (200_000, True), (0, True)])
 def test_remembered_words_are_not_encoded_again_and_change_no_id(capacity, encoded_again):
     asked = []
-    encoder = Encoder(lambda words: asked.extend(words) or map(LIBRARY.encode_ordinary, words), capacity)
+
+    def encode_and_note(texts: list[str]) -> list[list[int]]:
+        asked.extend(word for text in texts for word in re.findall(r" ?\w+", text))
+        return list(map(LIBRARY.encode_ordinary, texts))
+
+    encoder = Encoder(encode_and_note, capacity)
     for seed in (1, 2, 3, 1, 1):
         text = prose(seed, 9000, vocabulary=12_000)
         assert encoder.encode(pa.array([text])).ids.tolist() == LIBRARY.encode_ordinary(text)

@@ -12,6 +12,7 @@ import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from struct import pack
 from typing import Protocol
@@ -29,13 +30,17 @@ ID_TYPE = np.dtype("<u4")
 # About a million words with their ids.
 REMEMBERED_BYTES = 32 << 20
 FEW_WORDS = 4096
-WORDS_PER_CALL = 256
+WORDS_PER_RUN = 128
+TEXTS_PER_CALL = 16
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _BLANK = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 # White space outside ASCII begins with one of these four bytes in UTF-8.
 _NEVER_BLANK = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# A rare word of one token, and the words that lack it and begin with a blank at which a text can be cut.
+_MARK = b" ^"
+_FITS_IN_A_RUN = r"^[ \t\n][^\x00-\x20\xC2\xE1-\xE3^][^^]*$"
 _KNOWN_WORD = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _TRIAL_WORDS = ["It's", " 42 ", " naïve", ",\n", "\nWords", "\t(end", ".) "]
 
@@ -76,8 +81,8 @@ class TokenizerFile:
         tokenizer.no_padding()
 
         def encode(words: list[str]) -> Iterator[list[int]]:
-            for first in range(0, len(words), WORDS_PER_CALL):
-                some = words[first : first + WORDS_PER_CALL]
+            for first in range(0, len(words), TEXTS_PER_CALL):
+                some = words[first : first + TEXTS_PER_CALL]
                 yield from (word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
         return encode
@@ -122,18 +127,33 @@ class Encoder:
         self._capacity = capacity
         self._known: list[pa.RecordBatch] = []
 
-    def _encoded(self, words: pa.Array) -> pa.Array:
-        encoded = self._encode_words([word.decode() for word in as_bytes(words)])
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        encoded = self._encode_words([word.decode(errors="replace") for word in as_bytes(words)])
         return pa.array([pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
 
+    def _in_runs(self, words: pa.Array) -> pa.Array:
+        """Starting on a text costs a tokenizer more than a word does, so words go in runs with a mark after each."""
+        each = as_bytes(words)
+        runs = (_MARK.join(each[first : first + WORDS_PER_RUN]) + _MARK for first in range(0, len(each), WORDS_PER_RUN))
+        encoded = self._encode_words([run.decode(errors="replace") for run in runs])
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        (mark,) = self._encode_words([_MARK.decode()])
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of some distinct words. A few are encoded sooner than all known ones are searched."""
         if len(words) <= FEW_WORDS:
-            return self._encoded(words)
+            return self._one_by_one(words)
         known = pa.Table.from_batches(self._known, _KNOWN_WORD)
         found = known.filter(pc.is_in(known["word"], words))
         missing = words.filter(pc.invert(pc.is_in(words, found["word"])))
-        new = pa.record_batch([missing, self._encoded(missing)], schema=_KNOWN_WORD)
+        fits = pc.match_substring_regex(missing, _FITS_IN_A_RUN)
+        plain, odd = missing.filter(fits), missing.filter(pc.invert(fits))
+        columns = [plain, odd], [self._in_runs(plain), self._one_by_one(odd)]
+        new = pa.record_batch(list(map(pa.concat_arrays, columns)), schema=_KNOWN_WORD)
         self._remember(new)
         every = pa.Table.from_batches([*found.to_batches(), new])
         return every["ids"].combine_chunks().take(pc.index_in(words, every["word"]))
