@@ -11,8 +11,9 @@ from tillhouse.llm import plans
 from tillhouse.schemas import INT, LONG, TEXT, schema, texts
 from tillhouse.sources.scratch import materialize
 
-# Names that the operators also use for columns of their own.
+# Names that the operators also use for columns of their own, and one that reads like a nested field.
 CLASHING = ["count", "row", "edits", "kept", "keep_id", "size", "kind", "start", "stratum", "_word", "_bits", "_salt"]
+CLASHING += ["row.text"]
 DOCUMENT = schema({"source": TEXT, "doc_id": LONG, **texts("text", "lang"), "n_chars": LONG, **texts(*CLASHING)})
 LABEL = schema({"doc_id": LONG, "quality": INT})
 
@@ -64,7 +65,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tables):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, tables))
         assert docs.dtypes == frame(spark, [], DOCUMENT).dtypes
-        assert set(tuples(docs, *CLASHING)) == {tuple(CLASHING)}
+        assert {row[-len(CLASHING) :] for row in docs.collect()} == {tuple(CLASHING)}
         kept.append(sorted(by_id(docs, "text")))
     assert kept == [[1, 2, 3, 4, 9], [1, 3, 4, 9], [1, 4, 9], [1, 4, 9]]
     masked = LETTER.replace("ann@example.org", "[EMAIL]")

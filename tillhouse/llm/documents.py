@@ -30,7 +30,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return named
     doubtful, single = sift(named, repeated, ["doc_id"])
-    chosen = doubtful.groupBy("doc_id").agg(F.max_by(F.struct(*doubtful), _text()).alias("row"))
+    chosen = doubtful.groupBy("doc_id").agg(F.max_by(F.struct("*"), _text()).alias("row"))
     return materialize(single.union(chosen.select("row.*")))
 
 

@@ -211,12 +211,21 @@ def _edited(text: Column, edits: Column) -> Column:
     return F.when(edits.isNull(), text).otherwise(let(F.split(text, ""), pieces))
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
-    """All documents with their own columns, and a tag such as `[EMAIL]` in the place of each span. Null stays null."""
+def redact(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None, length: str | None = None
+) -> DataFrame:
+    """All documents with their own columns, and a tag such as `[EMAIL]` in the place of each span.
+
+    A document without spans stays exactly as it is, a null text too. In the others, the column `length`
+    is set to the new number of characters.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "replacement")))
     spans = find_personal_data(docs, bootstrap, known)
     edits = materialize(masks(spans).groupBy("doc_id").agg(in_order.alias("edits")))
     doubtful, clean = sift(distinct_documents(docs), edits, ["doc_id"])
     joined = doubtful.select("doc_id", F.struct("*").alias("row")).join(edits, "doc_id", "left")
-    rewritten = F.col("row").withField("text", _edited(F.col("row.text"), F.col("edits")))
-    return clean.union(joined.select(F.inline(F.array(rewritten))))
+    row = F.col("row").withField("text", F.col("text"))
+    if length:
+        row = row.withField(length, F.length("text").cast(docs.schema[length].dataType))
+    edited = joined.withColumn("text", _edited(F.col("row.text"), F.col("edits")))
+    return clean.union(edited.select(F.inline(F.array(F.when(F.isnull("edits"), F.col("row")).otherwise(row)))))
