@@ -8,7 +8,6 @@ what every stage does with nulls, repeated rows and empty tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import drop_copies
 from tillhouse.llm.jaccard import Similarity, drop_near_copies
@@ -36,10 +35,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with tags in the place of personal data and any `n_chars` brought up to date."""
-    masked = redact(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return redact(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
