@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,8 @@ class Increment:
     def __init__(self, source: Table, taken_in: set[str]):
         self._source = source
         self.all_rows = source.read()
-        self.files = {"/".join(path.split("/")[-2:]) for path in self.all_rows.inputFiles()}
+        depth = source.folder.depth()
+        self.files = {"/".join(urlsplit(uri).path.split("/")[depth + 1 :]) for uri in self.all_rows.inputFiles()}
         self._taken_in = taken_in
 
     @property
