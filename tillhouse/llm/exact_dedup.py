@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import look_up, texts, without
 from tillhouse.llm.expressions import let
-from tillhouse.llm.tasks import Batches, flat_bytes, map_batches
+from tillhouse.llm.tasks import Batches, flat_bytes, map_batches, store
 from tillhouse.operators.groups import salt, with_group_totals
 from tillhouse.sources.scratch import materialize
 
@@ -105,7 +105,7 @@ def copy_groups(docs: DataFrame, method: Fingerprint = Fingerprint()) -> DataFra
     proposed copies and the later chunks of long ones are shuffled, and large groups are split throughout.
     """
     rows, keys = texts(docs), ["n_bytes", *method.columns]
-    unsettled, settled = materialize(fingerprints(rows, method)), []
+    unsettled, settled = store(fingerprints(rows, method)), []
     while True:
         groups = materialize(_grouped(unsettled, keys))
         collided = materialize(_unlike_their_survivor(groups, rows, method.chunk_bytes))

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.documents import look_up, texts, without
 from tillhouse.llm.incidence import RowBlock, linked_rows, local_roots, shingle_sets
-from tillhouse.llm.tasks import Batches, map_batches, map_groups, packed, run_offsets, text_slices, unpacked
+from tillhouse.llm.tasks import Batches, map_batches, map_groups, packed, run_offsets, store, text_slices, unpacked
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.sieve import sift
 from tillhouse.session import SHUFFLE_PARTITIONS
@@ -70,7 +70,7 @@ def _equal_sets(rows: DataFrame, words: int) -> DataFrame:
             sizes, digests = pa.array(map(len, sets), pa.int64()), pa.array(map(xxh3_128_digest, sets), pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "digest": digests})
 
-    digests = materialize(map_batches(rows, work, "doc_id long, size long, digest binary"))
+    digests = store(map_batches(rows, work, "doc_id long, size long, digest binary"))
     totals = {"row_id": (F.min, F.col("doc_id")), "copies": (F.sum, F.lit(1))}
     return materialize(with_group_totals(digests, ["digest"], "doc_id", **totals).drop("digest"))
 
@@ -135,17 +135,13 @@ def _linkable_rows(rows: DataFrame, members: DataFrame, similarity: Similarity)
             sets = pa.array(shingle_sets(batch["text"], similarity.words), pa.list_(pa.int64()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "copies": batch["copies"], "columns": sets})
 
-    their_texts = look_up(materialize(linkable.select("doc_id", "copies")), rows)
-    return materialize(map_batches(their_texts, work, "doc_id long, copies long, columns array<long>"))
+    their_texts = look_up(store(linkable.select("doc_id", "copies")), rows)
+    return store(map_batches(their_texts, work, "doc_id long, copies long, columns array<long>"))
 
 
-def _with_frequency(entries: DataFrame, at_least: int) -> DataFrame:
-    """The entries of columns that have `at_least` so many, with that `count`.
-
-    The counts are stored first, which lets Spark split a hot column in the join.
-    """
-    counts = materialize(entries.groupBy("column").count().where(F.col("count") >= at_least))
-    return sift(entries, counts, ["column"])[0].join(counts, "column")
+def _column_counts(entries: DataFrame, at_least: int) -> DataFrame:
+    """The columns with `at_least` so many entries. They are stored, which lets Spark split a hot one in a join."""
+    return materialize(entries.groupBy("column").count().where(F.col("count") >= at_least))
 
 
 def _shared_prefixes(matrix: DataFrame, ratio: Fraction) -> DataFrame:
@@ -153,16 +149,18 @@ def _shared_prefixes(matrix: DataFrame, ratio: Fraction) -> DataFrame:
 
     `largest_partner` is the greatest size of a row that can link if this is the first column they share.
     """
-    entries = _with_frequency(matrix.select("doc_id", F.explode("columns").alias("column")), FREQUENT)
+    entries = matrix.select("doc_id", F.explode("columns").alias("column"))
+    counts = _column_counts(entries, FREQUENT)
+    counted = sift(entries, counts, ["column"])[0].join(counts, "column")
     in_order = F.sort_array(F.collect_list(F.struct("count", "column")))["column"]
-    rows = matrix.join(entries.groupBy("doc_id").agg(in_order.alias("frequent")), "doc_id", "left")
+    rows = matrix.join(counted.groupBy("doc_id").agg(in_order.alias("frequent")), "doc_id", "left")
     frequent, size = F.coalesce("frequent", F.array()), F.size("columns")
     ordered = F.concat(F.array_except("columns", frequent), frequent)
     prefix = F.slice(ordered, 1, (_times(size, 1 - ratio) + 1).cast("int"))
     prefixes = rows.select("doc_id", size.alias("size"), F.posexplode(prefix).alias("place", "column"))
     partner = _times(F.col("size") - F.col("place"), 1 + 1 / ratio) - F.col("size")
     stored = materialize(prefixes.select("doc_id", "size", "column", partner.alias("largest_partner")))
-    return materialize(_with_frequency(stored, 2))
+    return materialize(stored.join(_column_counts(stored, 2), "column"))
 
 
 def _meetings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:

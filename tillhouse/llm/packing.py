@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts
-from tillhouse.llm.tasks import Batches, map_batches, packed, places_within, text_slices
+from tillhouse.llm.tasks import Batches, map_batches, packed, places_within, store, text_slices
 from tillhouse.llm.tokens import Vocabulary, encoder
 from tillhouse.operators.groups import with_group_rank
-from tillhouse.sources.scratch import materialize
 
 
 class Slots(NamedTuple):
@@ -94,7 +93,7 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces are named by `doc_id` and `piece`, which also settle ties, so the result does not depend on
     partitioning. A `length` that is null or outside 1 to `capacity` is refused.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = store(pieces.drop("sequence_id", "offset"))
     length = F.col("length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

@@ -11,10 +11,11 @@ from tillhouse.llm.exact_dedup import copy_groups
 from tillhouse.llm.jaccard import Similarity, near_copy_groups
 from tillhouse.llm.licenses import find_licenses
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.tasks import store
 from tillhouse.llm.token_files import TokenFiles
 from tillhouse.llm.tokens import TokenizerFile, vocabulary_path
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -114,7 +115,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after its personal data is masked, and how much was encoded again."""
     docs, vocabulary = read_table(spark, data_dir), TokenizerFile.read(vocabulary_path(WORD_VOCABULARY))
-    trees = materialize(token_counts.count_tokens(docs, vocabulary))
+    trees = store(token_counts.count_tokens(docs, vocabulary))
     edited = token_counts.apply_edits(docs, trees, personal_data.masks(personal_data.find_seeds(docs)), vocabulary)
     before = trees.select("doc_id", F.col("n_tokens").alias("n_tokens_before"))
     return before.join(edited, "doc_id", "left").select(

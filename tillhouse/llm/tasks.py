@@ -9,23 +9,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.session import scoped_settings
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+# Spark's default is 64 MB, of which the JVM holds two copies outside its heap and the Python worker a third.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
+
+def _share_one_heap() -> None:
+    """With an allocator each, Arrow and NumPy would both hold on to their own peak."""
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Stream each partition through `work`."""
+    """Stream each partition through `work`. Python workers outlive their tasks, so freed memory is given back."""
+
+    def task(batches: Batches) -> Batches:
+        _share_one_heap()
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Hand each group to `work` whole. The caller must have bounded the groups."""
+
+    def task(group):
+        _share_one_heap()
+        return work(group)
+
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+    return rows.groupBy(*keys).applyInArrow(task, schema)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that are made by sending texts through Python."""
+    with scoped_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialize(rows)
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

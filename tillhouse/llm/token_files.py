@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts
-from tillhouse.llm.tasks import Batches, map_batches, packed, text_slices
+from tillhouse.llm.tasks import SMALL_BATCHES, Batches, map_batches, packed, text_slices
 from tillhouse.llm.tokens import ID_TYPE, Vocabulary, encoder
+from tillhouse.session import scoped_settings
 
 CHUNK_IDS = 1 << 17
 # `offset` and `doc_offsets` count ids from the start of the shard; the latter has one more entry than `doc_ids`.
@@ -140,7 +141,8 @@ class TokenFiles:
             raise ValueError("a chunk must hold at least one id")
         ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         chunks = map_batches(ordered, lambda batches: _chunks_of(batches, vocabulary, end_id, chunk_ids), CHUNK)
-        chunks.write.options(**ROW_GROUP_OPTIONS).parquet(f"{self.path}/chunks", compression="none")
+        with scoped_settings(self.spark, SMALL_BATCHES):
+            chunks.write.options(**ROW_GROUP_OPTIONS).parquet(f"{self.path}/chunks", compression="none")
 
         size = F.sum("n_tokens")
         start = F.sum(size).over(Window.orderBy("shard")) - size
