@@ -1,3 +1,3 @@
 """Tillhouse: a retail sales lakehouse on PySpark, from till messages to reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

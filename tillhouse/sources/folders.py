@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def _unless_missing() -> Iterator[None]:
+    """End the block quietly if its path doesn't exist, as when a writer is just replacing it."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+            raise
+
+
 class Folder:
     """A path that can be inspected and marked, but not removed."""
 
@@ -48,8 +58,9 @@ class Folder:
         """The names of the entries that match a glob `pattern`; none if the folder doesn't exist."""
         if self._files.exists(self._location):
             matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-            for entry in self._files.listStatus(self._location, matching):
-                yield entry.getPath().getName()
+            with _unless_missing():
+                for entry in self._files.listStatus(self._location, matching):
+                    yield entry.getPath().getName()
 
     def has_data(self) -> bool:
         """Whether it holds anything besides the marks and work folders that Spark's readers pass over."""
@@ -70,13 +81,9 @@ class Folder:
 
     def lines(self, name: str) -> list[str]:
         """The lines of a small file; none if it doesn't exist."""
-        try:
-            with closing(self._files.open(self._hadoop_path(self._location, name))) as stream:
-                return stream.readAllBytes().decode().splitlines()
-        except Py4JJavaError:
-            if self.has(name):
-                raise
-            return []
+        with _unless_missing(), closing(self._files.open(self._hadoop_path(self._location, name))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+        return []
 
     def modified_millis(self) -> int:
         """When the path was last changed, in milliseconds since 1970."""

@@ -170,10 +170,9 @@ class Table:
         self.recover()
         return self._write(conform(rows, self.schema), "overwrite")
 
-    def truncate(self) -> None:
-        """Overwrite a partitioned table with no rows."""
-        nothing = _writer(self._scan([]), "overwrite").option("partitionOverwriteMode", "static")
-        nothing.parquet(self.path, partitionBy=self.partition_by)
+    def overwrite(self, rows: DataFrame) -> int:
+        """Write the table anew, with no folder left for its old partitions. It is incomplete until this returns."""
+        return self._write(conform(rows, self.schema), "overwrite", scope="static")
 
     def insert_missing(
         self, rows: DataFrame, partitions: Iterable[Partition] | None = None, keys: DataFrame | None = None
@@ -286,7 +285,9 @@ class Table:
     def _layout(self) -> list[str]:
         return [name for name in (self.partition_by, *self.cluster_by) if name]
 
-    def _write(self, rows: DataFrame, mode: str, regroup: bool = True, replaced: Sequence[str] = ()) -> int:
+    def _write(
+        self, rows: DataFrame, mode: str, regroup: bool = True, replaced: Sequence[str] = (), scope: str = "dynamic"
+    ) -> int:
         """Write `rows`, then empty those of the `replaced` partition folders that got none.
 
         The rows are counted after the shuffle, where a lost executor cannot make any count twice.
@@ -298,7 +299,7 @@ class Table:
         arranged = (self._regrouped(rows) if regroup else rows).observe(seen, *figures)
         writer = _writer(arranged.sortWithinPartitions(*self._layout) if self._layout else arranged, mode)
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
+            writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
         with scoped_settings(rows.sparkSession, _EVEN_TASKS if self.partition_by else {}):
             writer.parquet(self.path)
         for name in set(replaced) - set(self._folder_names(seen.get.get("filled", ()))):

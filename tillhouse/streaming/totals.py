@@ -13,6 +13,8 @@ from tillhouse.sources.tables import Table, TableSet
 from tillhouse.streaming.runner import Batch
 
 FOLD_AFTER_BATCHES = 60
+# Marks a side whose first partition, the sum of all that came before, is complete.
+_FOLDED = "_FOLDED"
 
 
 class RunningTotals:
@@ -45,14 +47,17 @@ class RunningTotals:
             raise ValueError(f"{side.path} is ahead of the stream's checkpoint; start both afresh")
         if batch.number == latest:
             return
-        if len(batches) >= FOLD_AFTER_BATCHES:
-            sums = self._summed(side.read(batches).drop("batch").unionByName(sums))
-            (side,) = (other for other in self._sides if other is not side)
-            side.truncate()
-        side.replace_partitions(sums.withColumn("batch", F.lit(batch.number)))
+        if 0 < len(batches) < FOLD_AFTER_BATCHES:
+            side.replace_partitions(sums.withColumn("batch", F.lit(batch.number)))
+            return
+        folded = self._summed(side.read(batches).drop("batch").unionByName(sums))
+        (other,) = (table for table in self._sides if table is not side)
+        other.overwrite(folded.withColumn("batch", F.lit(batch.number)))
+        other.folder.mark(_FOLDED)
 
     def _side_in_use(self) -> tuple[Table, list[int]]:
-        return max(((side, side.partitions()) for side in self._sides), key=lambda found: max(found[1], default=-1))
+        found = ((side, side.partitions() if side.folder.has(_FOLDED) else []) for side in self._sides)
+        return max(found, key=lambda entry: max(entry[1], default=-1))
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
         return amounts.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._measures))
