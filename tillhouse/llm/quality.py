@@ -18,18 +18,20 @@ Everything here is DataFrame code, and texts are read once and never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts, without
-from tillhouse.llm.expressions import let, word_windows
+from tillhouse.llm.expressions import let, window_hashes
 from tillhouse.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
+POSITION_BITS = 31
 
 # Each rule limits a share, given as part and whole.
 RULES = {
@@ -57,43 +59,62 @@ class Risk:
             raise ValueError("the rate must lie between 0 and 1, and the confidence between 0.5 and 1")
 
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key` with another. They must sort by it, which puts twins side by side."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice or more. Sorting puts equal windows side by side."""
-    windows = word_windows(words, REPEAT_WINDOW, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
+    """How many words lie in a window that the text has twice or more.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+    Windows are first sorted as plain integers, with a hash above their position. Only the few that share
+    a hash are then spelled out and compared, so a collision changes nothing.
+    """
 
-        starts = F.filter(ordered, has_twin)["at"]
-        places = F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND((1 << POSITION_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), at.alias("at"))
 
-    return let(F.sort_array(windows), covered)
+    hashed = window_hashes(words, REPEAT_WINDOW, lambda digest, at: F.shiftleft(digest, POSITION_BITS).bitwiseOR(at))
+    suspects = _with_twin(hashed, lambda entry: F.shiftright(entry, POSITION_BITS))
+    starts = _with_twin(F.transform(suspects, spelled), lambda window: window["words"])["at"]
+    places = F.transform(starts, lambda at: F.array(*(at + step for step in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _counts(text: Column) -> Column:
-    def matches(pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
+    def of(parts: Column) -> Column:
+        def chars_like(pattern: str) -> Column:
+            return F.length(parts["unusual"]) - F.length(F.regexp_replace(parts["unusual"], pattern, ""))
 
-    def chars(found: Column) -> Column:
-        return F.length(F.array_join(found, ""))
-
-    def of(words: Column, lines: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
         counts = {
             "n_words": F.size(words),
-            "word_chars": chars(words),
-            "n_symbols": chars(matches(r"[#*$%&|<>]+")),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": chars_like(r"[#*$%&|<>]+"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": let(words, _repeated_words),
             "n_lines": F.size(lines),
-            "n_capitals": chars(matches(r"\p{Lu}+")),
-            "n_punctuation": chars(matches(r"[^\p{L}\s\p{M}\p{N}]+")),
+            "n_capitals": chars_like(r"\p{Lu}+"),
+            "n_punctuation": chars_like(r"[^\p{L}\p{M}\p{N}]+"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(matches(r"\S+"), lambda words: let(lines_with_words, lambda lines: of(words, lines)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        # One pass removes the bulk of a text, which no rule counts, and leaves the rules little to search.
+        F.regexp_replace(text, r"[a-z\s]+", "").alias("unusual"),
+    )
+    return let(parts, of)
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
