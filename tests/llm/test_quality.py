@@ -5,12 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from unicodedata import category
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, shared_texts, words_of
 from tests.support import frame, shared_tables, tuples
-from tillhouse.llm import plans
+from tillhouse.llm import plans, quality
 from tillhouse.llm.quality import RULES, Cutoffs, Risk, measure, tolerated_rejections
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -40,6 +41,21 @@ def test_counts_equal_plain_ones(spark):
     assert by_id(measure(corpus(spark, some)), *BASE) == dict(enumerate(map(counted_plainly, some)))
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "POSITION_BITS", 60)
+    some = [prose(1, 400), prose(2, 400, vocabulary=12), "ab c d a bc d"]
+    assert by_id(measure(corpus(spark, some)), *BASE) == dict(enumerate(map(counted_plainly, some)))
+
+
+def test_capitals_and_punctuation_are_counted_in_every_script(spark):
+    def plainly(text: str | None) -> tuple[int, int]:
+        kinds = [category(char) for word in words_of(text) for char in word]
+        return kinds.count("Lu"), sum(kind[0] not in "LMN" for kind in kinds)
+
+    some = [*ODD_TEXTS, "«ÉTÉ» ¿Qué? Ж-1 ½ 𝐀!!", *shared_texts().values()]
+    assert by_id(measure(corpus(spark, some)), "n_capitals", "n_punctuation") == dict(enumerate(map(plainly, some)))
+
+
 def test_tolerated_rejections_are_those_of_the_exact_binomial_distribution(spark):
     def exactly(n: int, rate: Fraction = Fraction(1, 50), error: Fraction = Fraction(1, 80)) -> int:
         terms = (comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(n // 20 + 1))
@@ -91,3 +107,15 @@ def test_the_fitted_rules_catch_the_junk_that_the_base_rules_let_through(spark):
     by_label = judged.where("certified AND NOT base_failed").groupBy("quality")
     kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
+
+
+def test_the_guarantee_holds_for_labelled_documents_that_the_fit_never_saw(spark):
+    data_dir, risk = shared_tables("sf0.1"), Risk()
+    docs = plans.read_table(spark, data_dir)
+    sides = docs.select("doc_id", "lang", (F.pmod(F.crc32("text"), F.lit(2)) == 0).alias("held_out"))
+    labels = plans.read_table(spark, data_dir, "labels").join(sides, "doc_id")
+    judged = quality.judge_quality(docs, labels.where("NOT held_out"), risk=risk).where("NOT base_failed")
+    unseen = judged.join(labels.where("held_out"), "doc_id").groupBy("lang", "quality")
+    rejected = unseen.agg(F.expr("avg(int(NOT kept))")).collect()
+    assert max(share for _, good, share in rejected if good) <= risk.false_rejection
+    assert min(share for _, good, share in rejected if not good) >= 0.9
