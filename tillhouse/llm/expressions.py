@@ -13,14 +13,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def word_windows(words: Column, width: int, entry: Callable[[Column, Column], Column]) -> Column:
-    """`entry(words joined by a space, position)` for each run of `width` words. Bind `words` with `let` first."""
-    heads = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-    return F.transform(
-        heads, lambda head, at: entry(F.concat_ws(" ", head, *(words[at + step] for step in range(1, width))), at)
-    )
-
-
 def window_hashes(words: Column, width: int, entry: Callable[[Column, Column], Column]) -> Column:
     """`entry(64-bit hash, position)` for each run of `width` words. Bind `words` with `let` first."""
     heads = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts
-from tillhouse.llm.expressions import let, word_windows
+from tillhouse.llm.expressions import let, window_hashes
 from tillhouse.llm.license_notices import NOTICES
 from tillhouse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ class Scan:
     def shingles(self, text: Column) -> Column:
         """Hashes of the runs of words, in text order. Case, punctuation and comment marks do not count."""
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-        return let(words, lambda each: word_windows(each, self.shingle_words, lambda shingle, _: F.xxhash64(shingle)))
+        return let(words, lambda each: window_hashes(each, self.shingle_words, lambda digest, _: digest))
 
     def bands_for(self, similarity: Column) -> Column:
         """The fewest bands with `(1 - similarity ** rows_per_band) ** bands <= miss_probability`."""
