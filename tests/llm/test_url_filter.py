@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import prose
 from tests.support import frame, shared_tables, tuples
 from tillhouse.llm import plans
-from tillhouse.llm.url_filter import ALLOW, BLOCK, UrlModel, apply_rules, judge_urls
+from tillhouse.llm.url_filter import ALLOW, BLOCK, Training, UrlModel, apply_rules, judge_urls
 
 PAGE = "page_id long, url string, host string, verdict string"
 
@@ -73,6 +73,31 @@ def test_unseen_urls_are_judged_well_and_with_honest_probabilities(spark, model)
     assert abs(surprise[blocked].mean()) < 0.08 and abs(surprise[~blocked].mean()) < 0.08
 
 
+def test_a_hot_host_leaves_the_verdicts_of_rare_hosts_unchanged(spark):
+    chance = random.Random(3)
+    hosts = {"".join(chance.choices("bcdfgjkqruvwy", k=12)): verdict for verdict in [ALLOW, BLOCK] * 10}
+    rows = ({"url": f"https://{host}.example/{n}", "verdict": hosts[host]} for host in hosts for n in range(40))
+    rare = frame(spark, rows, "url string, verdict string")
+    hot = spark.range(20_000).selectExpr("concat('https://hot.example/', repeat('z', 800), id)", f"'{BLOCK}'")
+    unseen = pages(spark, [f"https://{host}.example/77" for host in hosts])
+    for labelled in (rare, rare.union(hot)):
+        judged = judge_urls(unseen, [], UrlModel.fit(labelled))
+        assert tuples(judged, "page_id", "verdict") == list(enumerate(hosts.values()))
+
+
+@pytest.mark.parametrize("head_grams", [0, 300])
+def test_the_joined_tail_gives_the_probabilities_of_the_whole_model(spark, model, head_grams):
+    labelled = frame(spark, labelled_urls(1, 8000), "url string, verdict string")
+    divided = UrlModel.fit(labelled, Training(head_grams=head_grams))
+    assert model.tail is None and divided.tail is not None
+    assert sum(len(side.grams) for side in divided.models.value.values()) <= head_grams
+    unseen = pages(spark, [None, "", "http://É" + "é" * 5000, *(row["url"] for row in labelled_urls(2, 200))])
+    whole, joined = (
+        tuples(judge_urls(unseen.union(unseen), [], each), "page_id", "block_probability") for each in (model, divided)
+    )
+    assert np.array(joined) == pytest.approx(np.array(whole), abs=1e-9)
+
+
 def test_odd_rows_and_missing_examples(spark, model):
     odd = pages(spark, [None, "", "http://a.net/", "http://a.net/", "http://" + "é" * 600_000])
     verdicts = tuples(judge_urls(odd, plans.URL_RULES), "page_id", "verdict")

@@ -5,6 +5,9 @@ with Witten-Bell smoothing. Its order varies: a context is kept only where it pr
 the next shorter one, which otherwise takes its place. A URL's score is the difference of its
 log-likelihoods per character, so length does not count. A logistic curve, fitted on held-out URLs, turns
 the score into the probability that the URL should be blocked.
+
+The models grow with the examples. Their head, the most frequent contexts, is broadcast. The tail is a stored
+table that is joined to the URLs' distinct n-grams, so where the two divide changes the cost and not the score.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -48,10 +52,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """`max_order` characters of context at most, and `max_grams` n-grams per order, which bounds the broadcast."""
+    """`max_order` characters of context at most, and `head_grams` n-grams broadcast; the others are joined."""
 
     max_order: int = 5
-    max_grams: int = 200_000
+    head_grams: int = 200_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_order <= 6:
@@ -71,6 +75,16 @@ def _grams(urls: pa.Array, max_order: int) -> Iterator[np.ndarray]:
         yield grams
 
 
+def _longest_grams(urls: pa.Array, max_order: int) -> np.ndarray:
+    *_, longest = _grams(urls, max_order)
+    return longest
+
+
+def _masks(max_order: int) -> list[int]:
+    """For each order from 0, the bits of a longest n-gram that are its n-gram of that order."""
+    return [(1 << SYMBOL_BITS * (order + 1)) - 1 for order in range(max_order + 1)]
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)
@@ -90,8 +104,12 @@ class CharacterModel:
 
     def probabilities(self, urls: pa.Array) -> np.ndarray:
         """Of each byte of the URLs and each URL's end, given what precedes it."""
+        return self.gram_probabilities(_longest_grams(urls, self.max_order))
+
+    def gram_probabilities(self, longest: np.ndarray) -> np.ndarray:
+        """Of the last symbol of each longest n-gram, given its others."""
         probability = 1 / ALPHABET
-        for grams in _grams(urls, self.max_order):
+        for grams in (longest & mask for mask in _masks(self.max_order)):
             passed_on = _look_up(self.contexts, self.left_over, grams >> SYMBOL_BITS, 1.0)
             probability = _look_up(self.grams, self.weights, grams, 0.0) + passed_on * probability
         return probability
@@ -119,8 +137,8 @@ def _informative(counts: DataFrame) -> DataFrame:
     return compared.withColumn("pays", F.bool_or("pays").over(Window.partitionBy(context))).where("pays")
 
 
-def _character_models(examples: DataFrame, training: Training) -> dict[bool, CharacterModel]:
-    """Count the n-grams of all examples. An informative one stays if it makes up `1 / max_grams` of its order."""
+def _model_grams(examples: DataFrame, training: Training) -> DataFrame:
+    """All informative n-grams of the examples, stored. `level` is the number of bits in their context's count."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, URL_SLICE_BYTES):
@@ -132,14 +150,31 @@ def _character_models(examples: DataFrame, training: Training) -> dict[bool, Cha
     partial = map_batches(examples, count, "blocked boolean, gram long, n long")
     counts = materialize(partial.groupBy("blocked", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("blocked").agg((F.sum("n") / (training.max_order + 1)).alias("symbols"))
-    common = F.col("n") >= F.col("symbols") / training.max_grams
     weighted = _informative(counts.join(F.broadcast(totals), "blocked"))
-    kept = weighted.where(common).select("blocked", "gram", "weight").toArrow()
-    side, grams, weights = (column.to_numpy() for column in kept.columns)
-    return {of: CharacterModel(grams[side == of], weights[side == of], training.max_order) for of in (False, True)}
+    level = F.length(F.bin(F.sum("n").over(Window.partitionBy(F.shiftright("gram", SYMBOL_BITS)))))
+    return materialize(weighted.select("blocked", "gram", "weight", level.alias("level")))
+
 
+def _head_and_tail(model: DataFrame, training: Training) -> tuple[dict[bool, CharacterModel], DataFrame | None]:
+    """The models of the highest levels that fit the broadcast, and a row per class and context of the rest, if any.
 
-def _score(models: Broadcast, text: Column) -> Column:
+    No context is more frequent than its shorter ones, so smoothing passes through the head before it meets the tail.
+    """
+    levels = sorted(model.groupBy("level").count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in levels)
+    highest_in_tail = next((row.level for row, size in zip(levels, sizes) if size > training.head_grams), 0)
+    in_head = F.col("level") > highest_in_tail
+    side, grams, weights = (column.to_numpy() for column in model.where(in_head).drop("level").toArrow().columns)
+    head = {of: CharacterModel(grams[side == of], weights[side == of], training.max_order) for of in (False, True)}
+    if not highest_in_tail:
+        return head, None
+    contexts = model.where(~in_head).groupBy("blocked", F.shiftright("gram", SYMBOL_BITS).alias("context"))
+    by_gram = F.map_from_entries(F.sort_array(F.collect_list(F.struct("gram", "weight"))))
+    left_over = F.aggregate(F.map_values("weights"), F.lit(1.0), lambda left, weight: left - weight)
+    return head, materialize(contexts.agg(by_gram.alias("weights")).withColumn("left_over", left_over))
+
+
+def _head_score(models: Broadcast, text: Column) -> Column:
     @F.arrow_udf("double")
     def log_likelihood_ratio(urls: pa.Array) -> pa.Array:
         accepted, rejected = models.value[False], models.value[True]
@@ -150,6 +185,51 @@ def _score(models: Broadcast, text: Column) -> Column:
     return log_likelihood_ratio(text)
 
 
+def _tail_shifts(grams: DataFrame, models: Broadcast, tail: DataFrame) -> DataFrame:
+    """For each longest `gram` with a context in the tail, the `shift` that the tail gives its log-likelihood ratio."""
+
+    def log_gain(blocked: bool) -> Column:
+        @F.arrow_udf("double")
+        def by_head(longest: pa.Array) -> pa.Array:
+            return pa.array(models.value[blocked].gram_probabilities(longest.to_numpy()))
+
+        steps, start = F.filter("steps", lambda step: step["blocked"] == blocked), by_head("gram")
+        whole = F.aggregate(steps, start, lambda chance, step: step["weight"] + step["left_over"] * chance)
+        return F.log(whole / start)
+
+    parts = F.array(*(F.col("gram").bitwiseAND(mask) for mask in _masks(models.value[True].max_order)))
+    wanted = grams.withColumn("part", F.explode(parts)).withColumn("context", F.shiftright("part", SYMBOL_BITS))
+    weight = F.coalesce(F.try_element_at("weights", "part"), F.lit(0.0)).alias("weight")
+    shortest_first = F.sort_array(F.collect_list(F.struct("context", "blocked", weight, "left_over")))
+    found = wanted.join(tail, "context").groupBy("gram").agg(shortest_first.alias("steps"))
+    # Decimals add up the same in any order, so equal URLs get equal scores.
+    return found.select("gram", (log_gain(True) - log_gain(False)).cast("decimal(18, 14)").alias("shift"))
+
+
+def _with_score(rows: DataFrame, text: Column, models: Broadcast, tail: DataFrame | None) -> DataFrame:
+    """The rows with the `_score` of their `text` under the whole models."""
+    if tail is None:
+        return rows.withColumn("_score", _head_score(models, text))
+    max_order = models.value[True].max_order
+
+    def rows_by_gram(batches: Batches) -> Batches:
+        for batch in text_slices(batches, URL_SLICE_BYTES):
+            grams = _longest_grams(batch["text"], max_order)
+            owners = np.repeat(batch["_row"].to_numpy(), np.diff(flat_bytes(batch["text"])[1]) + 1)
+            order = np.argsort(grams, kind="stable")
+            offsets = run_offsets(grams[order])
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), owners[order])
+            yield pa.record_batch({"gram": grams[order[offsets[:-1]]], "rows": lists})
+
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    uses = map_batches(numbered.select("_row", text.alias("text")), rows_by_gram, "gram long, rows array<long>")
+    shifts = materialize(_tail_shifts(uses.select("gram").distinct(), models, tail))
+    shifted = uses.join(shifts, "gram").select(F.explode("rows").alias("_row"), "shift")
+    totals = shifted.groupBy("_row").agg(F.sum("shift").cast("double").alias("_shift"))
+    score = _head_score(models, text) + F.coalesce("_shift", F.lit(0.0)) / (F.octet_length(text) + 1)
+    return numbered.join(totals, "_row", "left").withColumn("_score", score).drop("_row", "_shift")
+
+
 def _logistic_curve(scores: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt's method, whose softened targets keep them finite when the classes separate.
 
@@ -182,9 +262,10 @@ def _model_text(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models and the curve that calibrates their ratio."""
+    """The heads of the two character `models`, their `tail`, and the curve that calibrates their ratio."""
 
     models: Broadcast
+    tail: DataFrame | None
     slope: float
     intercept: float
 
@@ -199,18 +280,22 @@ class UrlModel:
         pairs = labelled.select(_model_text(F.col("url")).alias("text"), (F.col("verdict") == BLOCK).alias("blocked"))
         examples = materialize(pairs.dropna().distinct())
         held_out = F.pmod(F.xxhash64("text"), F.lit(HOLDOUT_ONE_IN)) == 0
-        fitted = _character_models(examples.where(~held_out), training)
-        models = labelled.sparkSession.sparkContext.broadcast(fitted)
-        if not all(len(model.grams) for model in fitted.values()):
-            return cls(models, 0.0, 0.0)
-        limited = F.greatest(F.lit(-SCORE_LIMIT), F.least(_score(models, F.col("text")), F.lit(SCORE_LIMIT)))
-        binned = examples.where(held_out).select(F.round(limited, 3).alias("score"), "blocked")
+        grams = _model_grams(examples.where(~held_out), training)
+        head, tail = _head_and_tail(grams, training)
+        models = labelled.sparkSession.sparkContext.broadcast(head)
+        if grams.select("blocked").distinct().count() < 2:
+            return cls(models, None, 0.0, 0.0)
+        scored = _with_score(examples.where(held_out), F.col("text"), models, tail)
+        limited = F.greatest(F.lit(-SCORE_LIMIT), F.least("_score", F.lit(SCORE_LIMIT)))
+        binned = scored.select(F.round(limited, 3).alias("score"), "blocked")
         histogram = binned.groupBy("score", "blocked").count().toArrow().sort_by("blocked").sort_by("score")
-        return cls(models, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
+        return cls(models, tail, *_logistic_curve(*(column.to_numpy() for column in histogram.columns)))
 
-    def block_probability(self, url: Column) -> Column:
-        """A null URL is judged as an empty one."""
-        return 1 / (1 + F.exp(-(self.slope * _score(self.models, _model_text(url)) + self.intercept)))
+    def with_block_probability(self, rows: DataFrame) -> DataFrame:
+        """The rows with the `block_probability` of their `url`. A null URL is judged as an empty one."""
+        scored = _with_score(rows, _model_text(F.col("url")), self.models, self.tail)
+        probability = 1 / (1 + F.exp(-(self.slope * F.col("_score") + self.intercept)))
+        return scored.withColumn("block_probability", probability).drop("_score")
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -239,6 +324,6 @@ def judge_urls(
     fitted on the URLs that the rules decide. Null and repeated rows each get a row, and other columns are not read.
     """
     ruled = apply_rules(pages, rules)
-    scored = ruled.withColumn("block_probability", (model or UrlModel.fit(ruled)).block_probability(F.col("url")))
+    scored = (model or UrlModel.fit(ruled)).with_block_probability(ruled)
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("url")
