@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, shared_texts
 from tests.support import shared_tables, tuples
@@ -40,6 +41,25 @@ def test_reworded_notices_match_and_scattered_words_do_not(spark):
     ]
 
 
+def test_a_stray_shingle_does_not_stretch_a_notice_over_its_neighbours(spark):
+    opening = "This work is licensed under the GNU General Public License, version 3. All rights reserved."
+    found = find_licenses(corpus(spark, [f"{opening} {NOTICES['Apache-2.0'][1]}"]))
+    assert tuples(found, "start_word", "end_word", "license") == [
+        (6, 12, "GPL-3.0"),
+        (12, 15, "LicenseRef-All-Rights-Reserved"),
+        (15, 46, "Apache-2.0"),
+    ]
+
+
+def test_any_two_full_notices_in_one_window_are_both_found_and_no_third(spark):
+    full = [(name, notices[-1], len(re.findall(r"[^\W_]+", notices[-1]))) for name, notices in NOTICES.items()]
+    some, expected = [], []
+    for (name, notice, words), (next_name, next_notice, next_words), gap in product(full, full, (0, 9, 30, 70)):
+        expected += [(len(some), 0, words, name), (len(some), words + gap, words + gap + next_words, next_name)]
+        some.append(f"{notice}\n{prose(gap, gap)}\n{next_notice}")
+    assert tuples(find_licenses(corpus(spark, some)), "doc_id", "start_word", "end_word", "license") == expected
+
+
 def test_a_notice_repeated_thousands_of_times_is_covered_from_end_to_end(spark):
     passages = tuples(find_licenses(corpus(spark, ["All rights reserved. " * 5000])), "start_word", "end_word")
     assert {word for start, end in passages for word in range(start, end)} == set(range(15_000))

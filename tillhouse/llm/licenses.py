@@ -9,6 +9,9 @@ A window of `w` shingles that holds `k` of a template's `m` has a Jaccard simila
 stated probability. Windows are sketched over the shingles that some template has: the others add to no
 containment, so leaving them out only raises the similarity, and ordinary prose needs no sketch at all.
 
+A match is narrowed from its window to the shortest passage that holds its shingles. Matches are rivals only
+where they read the same words, as two versions of a notice do, so neighbouring notices all stand.
+
 Everything here is DataFrame code, and texts are never shuffled.
 """
 
@@ -102,42 +105,94 @@ def _windows(hits: DataFrame) -> DataFrame:
     )
 
 
+def _linked(hits: Column) -> Column:
+    """In text order, each hit's `place`, and its shingle's `previous` place (or -1) and `next` one (or null)."""
+
+    def link(ordered: Column) -> Column:
+        def entry(hit: Column, at: Column) -> Column:
+            neighbours = (F.get(ordered, at + step) for step in (-1, 1))
+            before, after = (F.when(other["shingle"] == hit["shingle"], other["place"]) for other in neighbours)
+            previous = F.coalesce(before, F.lit(-1))
+            return F.struct(hit["place"].alias("place"), previous.alias("previous"), after.alias("next"))
+
+        return F.sort_array(F.transform(ordered, entry))
+
+    by_shingle = F.transform(hits, lambda hit: F.struct(hit["shingle"].alias("shingle"), hit["place"].alias("place")))
+    return let(F.sort_array(by_shingle), link)
+
+
+def _shortest_passages(linked: Column) -> Column:
+    """The `first` and `last` place of each shortest passage that holds all shingles of the `linked` hits.
+
+    A passage can leave its first hit behind only by reaching on to the next place of that shingle.
+    """
+
+    def advance(lasts: Column, hit: Column) -> Column:
+        last = F.element_at(lasts, -1)
+        reached = F.when(hit["next"].isNotNull(), F.greatest(last, hit["next"]))
+        return F.when(last.isNull(), lasts).otherwise(F.array_append(lasts, reached))
+
+    def passage(last: Column, at: Column) -> Column:
+        first = linked[at]["place"]
+        return F.struct((last - first).alias("length"), first.alias("first"), last.alias("last"))
+
+    def shortest(passages: Column) -> Column:
+        return F.filter(passages, lambda each: each["length"] == passages[0]["length"])
+
+    all_seen = F.array_max(F.filter(linked, lambda hit: hit["previous"] < 0)["place"])
+    lasts = F.array_compact(F.aggregate(linked, F.array(all_seen), advance))
+    return let(F.sort_array(F.transform(lasts, passage)), shortest)
+
+
+def _middle(match: Column) -> Column:
+    return match["evidence"][F.shiftright(F.size(match["evidence"]) - 1, 1)]
+
+
 def _beats(other: Column, match: Column) -> Column:
-    """Whether `other` covers most of the passage of `match`, as another version of a notice does, and fits better."""
+    """Whether `other` reads half or more of the evidence for `match`, with its middle, and fits better.
 
-    def words(of: Column) -> Column:
-        return of["end_word"] - of["start_word"]
+    Gaps count against a match, since the words of two neighbouring notices can add up to a third.
+    """
 
     def merit(of: Column) -> Column:
-        return F.struct(of["containment"].alias("containment"), words(of).alias("words"))
+        words = of["end_word"] - of["start_word"]
+        tightness = F.size(of["places"]) - words
+        return F.struct(of["containment"].alias("containment"), tightness.alias("tightness"), words.alias("words"))
 
-    shared = F.least(other["end_word"], match["end_word"]) - F.greatest(other["start_word"], match["start_word"])
-    return (2 * shared > words(match)) & (merit(other) > merit(match))
+    shared = F.array_intersect(other["places"], match["evidence"])
+    is_rival = F.array_contains(other["places"], _middle(match)) & (2 * F.size(shared) >= F.size(match["evidence"]))
+    return (merit(other) > merit(match)) & is_rival
 
 
 def _best_readings(matches: DataFrame) -> DataFrame:
-    """The matches that no other beats. A rival must hold a match's middle word, so they meet in that word's stretch."""
+    """The matches that no other beats. A rival must hold a match's middle word, so they meet in that word's stretch.
+
+    A match's `places` are those of all its hits, and its `evidence` is the first of them for each shingle.
+    """
+    reported = ["license", "start_word", "end_word", "containment"]
 
     def stretch(word: Column) -> Column:
         return F.floor(word / STRETCH_WORDS)
 
     def stands(match: Column) -> Column:
-        is_judged_here = stretch((match["start_word"] + match["end_word"]) / 2) == F.col("stretch")
+        is_judged_here = stretch(_middle(match)) == F.col("stretch")
         return is_judged_here & ~F.exists("matches", lambda other: _beats(other, match))
 
     return (
         matches.withColumn("stretch", F.explode(F.sequence(stretch(F.col("start_word")), stretch(F.col("end_word")))))
         .groupBy("doc_id", "stretch")
-        .agg(F.collect_set(F.struct("license", "start_word", "end_word", "containment")).alias("matches"))
+        .agg(F.collect_set(F.struct(*reported, "places", "evidence")).alias("matches"))
         .select("doc_id", F.inline(F.filter("matches", stands)))
+        .select("doc_id", *reported)
+        .distinct()
     )
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, scan: Scan = Scan()) -> DataFrame:
     """One row per notice found: `doc_id`, `license`, `start_word`, `end_word` (excluded) and `containment`.
 
-    If two licenses fit a passage equally well, both are reported. A notice that is repeated within one
-    window is one passage. Null and empty texts have no rows, and other odd rows are as `documents` defines.
+    If two licenses fit a passage equally well, both are reported. A notice that is repeated word for word
+    has a row each time. Null and empty texts have no rows, and other odd rows are as `documents` defines.
     """
     catalogue = materialize(templates(docs.sparkSession, notices, scan))
     is_small = sum(len(text) for some in notices.values() for text in some) <= BROADCAST_CHARS
@@ -158,8 +213,18 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     verified = candidates.where(contained >= F.col("needed")).select(
         "doc_id",
         "license",
-        F.array_min(inside["place"]).alias("start_word"),
-        (F.array_max(inside["place"]) + scan.shingle_words).alias("end_word"),
+        _linked(inside).alias("hits"),
         (contained / F.size("shingles")).alias("containment"),
     )
-    return _best_readings(verified)
+    first, last = F.col("first"), F.col("last")
+    within = F.filter("hits", lambda hit: hit["place"].between(first, last))
+    narrowed = verified.select("*", F.inline(_shortest_passages(F.col("hits")))).select(
+        "doc_id",
+        "license",
+        first.alias("start_word"),
+        (last + scan.shingle_words).alias("end_word"),
+        "containment",
+        within["place"].alias("places"),
+        F.filter(within, lambda hit: hit["previous"] < first)["place"].alias("evidence"),
+    )
+    return _best_readings(narrowed)
