@@ -76,6 +76,14 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_step_by_step(spark):
     assert learned(Bootstrap()) == sorted((number, "phone") for number in [*local, "030/4455"] * 2)
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    steps = [[f"+1 555 010 {1000 + n}" for n in range(400)]]
+    steps += [[f"ID-{step}-{n:03}" for n in range(size)] for step, size in enumerate((120, 50, 22, 8, 1), 1)]
+    some = [f"{cue} {value}" for cue, old, new in zip("abcde", steps, steps[1:]) for value in old + new]
+    spans = find_personal_data(corpus(spark, some)).where("kind = 'identifier'").collect()
+    assert {some[span.doc_id][span.start : span.end] for span in spans} == set().union(*steps[1:])
+
+
 def test_known_values_of_a_new_kind_lead_to_held_out_ones_in_the_shared_documents(spark):
     texts = shared_texts("sf0.01")
     tokens = sorted({token.lower() for text in texts.values() for token in re.findall(r'= "(\w{40})"', text)})

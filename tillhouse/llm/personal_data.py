@@ -16,6 +16,7 @@ Everything here is DataFrame code. Only the findings are shuffled, and the texts
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +50,10 @@ class Bootstrap:
 
     `doubt` is the number of wrong values that every pattern is assumed to have besides its own, and
     `decay` makes each step away from the seeds count for less, which stops the meaning from drifting.
+    Scoring goes on until no belief changes, unless a number of `turns` is given.
     """
 
-    turns: int = 3
+    turns: int | None = None
     min_confidence: float = 0.6
     doubt: float = 3.0
     decay: float = 0.95
@@ -143,17 +145,23 @@ def _graph(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """`value`, the kind that it is `like` and its `belief`. Both sides of each join are stored, so hot keys split."""
+    """`value`, the kind that it is `like` and its `belief`. Both sides of each join are stored, so hot keys split.
+
+    A turn without new values can still raise beliefs, and with them a pattern, so the turns end only when nothing
+    changes. They do end: a value keeps its highest belief, and beliefs are rounded and at most 1.
+    """
     found = seeds.limit(0)
-    for _ in range(bootstrap.turns):
+    for _ in islice(count(), bootstrap.turns):
         confidence = F.round(F.sum("belief") / (F.max("n_values") + bootstrap.doubt), 6).alias("confidence")
         scored = graph.join(seeds.unionByName(found), "value").groupBy("pattern", "like").agg(confidence)
         trusted = materialize(scored.where(F.col("confidence") >= bootstrap.min_confidence))
         belief = F.round(bootstrap.decay * (1 - F.product(1 - F.col("confidence"))), 6).alias("belief")
         reached = graph.join(trusted, "pattern").groupBy("value", "like").agg(belief)
-        likeliest = reached.groupBy("value").agg(F.max(F.struct("belief", "like")).alias("best"))
-        found = materialize(likeliest.join(seeds, "value", "left_anti").select("value", "best.*"))
-        if found.isEmpty():
+        both = reached.withColumn("settled", F.lit(False)).unionByName(found.withColumn("settled", F.lit(True)))
+        likeliest = both.groupBy("value").agg(F.max(F.struct("belief", "like", "settled")).alias("best"))
+        latest = materialize(likeliest.join(seeds, "value", "left_anti").select("value", "best.*"))
+        found = latest.drop("settled")
+        if latest.where(~F.col("settled")).isEmpty():
             break
     return found
 
