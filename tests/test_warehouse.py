@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 from tests.odd_snapshot import CSV_FILES
 from tests.support import NOON, frame, sale, tuples, write_parquet
 from tillhouse.schemas import EVENT, RAW_TRANSACTIONS, STAGED_FIELDS, TIME, schema, types_of
+from tillhouse.session import scoped_settings
 from tillhouse.sources import landing
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.ingest import start_stage_ingest
@@ -71,6 +72,28 @@ def test_a_stage_may_be_empty_or_hold_typed_files(spark, warehouse, inbox, time_
     assert tuples(warehouse.raw.read(), "quantity", "total_amount", "transaction_timestamp") == [(2, 1e7, NOON)]
 
 
+def test_files_too_large_to_read_whole_are_split_and_give_the_same_records(spark, inbox):
+    columns = {
+        "Order_Id": [f"order {n}" for n in range(3000)],
+        "quantity": [2.0] * 3000,
+        "unit_price": pa.array(range(3000), pa.uint32()),
+        "transaction_timestamp": pa.array([NOON] * 3000, pa.timestamp("ns")),
+    }
+    pq.write_table(pa.table(columns), inbox / "sound [1]", row_group_size=500)
+    # Deliberately damaged files: one is cut off, and one has ruined pages in its middle.
+    intact = (inbox / "sound [1]").read_bytes()
+    (inbox / "cut").write_bytes(intact[:-20])
+    (inbox / "ruined").write_bytes(intact[:10_000] + b"\xff" * 8000 + intact[18_000:])
+
+    whole = set(landing.read_stage(spark, str(inbox)).collect())
+    limits = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.sources.binaryFile.maxLength": "10000"}
+    with scoped_settings(spark, limits):
+        split = landing.read_stage(spark, str(inbox)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(split) == 3002 and {row[:-1] for row in split} == whole
+    assert {row.file_name for row in split if row.file_row is None} == {"cut", "ruined"}
+    assert len({row.task for row in split if row.file_row}) > 1
+
+
 def test_a_stream_that_starts_empty_loads_typed_and_text_files_past_damaged_ones(spark, warehouse, inbox, tmp_path):
     landing_soon = tmp_path / "new"
     landing_soon.mkdir()

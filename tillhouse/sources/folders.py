@@ -85,6 +85,12 @@ class Folder:
             return stream.readAllBytes().decode().splitlines()
         return []
 
+    def last_bytes(self, count: int) -> bytes:
+        """The end of the file at this path, or all of a shorter one."""
+        with closing(self._files.open(self._location)) as stream:
+            stream.seek(max(self._files.getFileStatus(self._location).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+
     def modified_millis(self) -> int:
         """When the path was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._location).getModificationTime()

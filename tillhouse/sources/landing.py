@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
-from tillhouse.schemas import STAGE_RECORD, STAGED_FIELDS, schema, texts
+from tillhouse.schemas import LONG, STAGE_RECORD, STAGED_FIELDS, schema, texts
+from tillhouse.session import scoped_settings
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shipping import ship_library
 from tillhouse.sources.topic import WITH_SUBFOLDERS, file_stream
 
@@ -23,6 +30,12 @@ from tillhouse.sources.topic import WITH_SUBFOLDERS, file_stream
 DELIVERY_KEY = ["file_name", "landed_at"]
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+_FILE_RECORD = schema({**texts("uri"), "file_row": LONG, **texts(*STAGED_FIELDS.names)})
+_DAMAGE = (pa.ArrowException, OSError, UnicodeError)
+
+# The name and type that a file gives each of the staged fields it has.
+Layout = tuple[tuple[str, pa.DataType], ...]
+
 # Holds the whole line if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
 CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
@@ -38,6 +51,14 @@ def _delivery(folder: Folder) -> list[Column]:
     return [_file_name(folder), as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")]
 
 
+def _listing(files: DataFrame, folder: Folder) -> DataFrame:
+    return files.select(*_delivery(folder), F.col("_metadata.file_path").alias("uri"), "length")
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def _empty_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Spark lists files without bytes but gives them no row."""
     spark = folder.spark
@@ -58,73 +79,146 @@ def read_files(spark: SparkSession, path: str, seen: DataFrame | None = None) ->
     if seen is not None:
         empty = empty.join(seen, DELIVERY_KEY, "left_anti")
         unseen = files.select(*_delivery(folder), "path").join(seen, DELIVERY_KEY, "left_anti").select("path")
-        literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", row.path) for row in unseen.collect()]
-        files = spark.read.format("binaryFile").load(literal_paths)
+        files = spark.read.format("binaryFile").load([_literal(row.path) for row in unseen.collect()])
     return files.select(*_delivery(folder), "content").union(empty)
 
 
-def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """`read_files` as a stream. Spark offers each path once and passes over empty files."""
-    files = file_stream(spark, "binaryFile", path, BINARY_FILE, max_files)
-    return files.select(*_delivery(Folder(spark, path)), "content")
-
-
 def _as_text(values: pa.Array) -> pa.Array:
     if pa.types.is_timestamp(values.type):
         values = values.cast(pa.timestamp("us"), safe=False)
     return values.cast(pa.string())
 
 
+def _staged_texts(columns: Mapping[str, pa.Array], rows: int) -> list[pa.Array]:
+    found = {name.lower(): values for name, values in columns.items()}
+    return [_as_text(found.get(name, pa.nulls(rows))) for name in STAGED_FIELDS.names]
+
+
 def _staged_fields(content: pa.Buffer) -> Iterator[list[pa.Array]]:
     """A Parquet file's staged fields as text, some thousand rows at a time. Absent ones are null."""
     file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
     for batch in file.iter_batches(use_threads=False):
-        found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
-        yield [_as_text(found.get(name, pa.nulls(len(batch)))) for name in STAGED_FIELDS.names]
+        yield _staged_texts(dict(zip(batch.schema.names, batch.columns)), len(batch))
 
 
 def _is_readable(content: pa.Buffer) -> bool:
     try:
         for _ in _staged_fields(content):
             pass
-    except (pa.ArrowException, OSError, UnicodeError):
+    except _DAMAGE:
         return False
     return True
 
 
 def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records(file: pa.StructScalar, numbers: pa.Array, fields: list[pa.Array]) -> pa.RecordBatch:
-        origin = [pa.repeat(file[name], len(numbers)) for name in DELIVERY_KEY]
-        return pa.record_batch([*origin, numbers, *fields], names=STAGE_RECORD.names)
+        return pa.record_batch([pa.repeat(file["uri"], len(numbers)), numbers, *fields], names=_FILE_RECORD.names)
 
     for file in (file for batch in batches for file in batch.to_struct_array()):
         content, first = file["content"].as_buffer(), 1
         if not _is_readable(content):
-            yield records(file, pa.nulls(1, pa.int64()), [pa.nulls(1, pa.string())] * len(STAGED_FIELDS))
+            yield records(file, pa.nulls(1, pa.int64()), _staged_texts({}, 1))
             continue
         for fields in _staged_fields(content):
             yield records(file, pa.array(range(first, first + len(fields[0])), pa.int64()), fields)
             first += len(fields[0])
 
 
+def _small_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Files that are one task's work anyway are decoded in it, so that their schemas need no probing beforehand."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        files = spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load([_literal(unquote(u)) for u in uris])
+    return files.selectExpr("_metadata.file_path AS uri", "content").mapInArrow(_decode_files, _FILE_RECORD)
+
+
+def _unreadable(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    nulls = [pa.nulls(len(uris), pa.int64()), *_staged_texts({}, len(uris))]
+    return spark.createDataFrame(pa.table([pa.array(uris, pa.string()), *nulls], names=_FILE_RECORD.names))
+
+
+def _layout(file: Folder) -> Layout | None:
+    """From the footer alone. None if that is damaged, or if a staged field has a type with no text form."""
+    ending = file.last_bytes(8)
+    if ending[4:] != b"PAR1":
+        return None
+    footer = pa.py_buffer(file.last_bytes(int.from_bytes(ending[:4], "little") + 8))
+    try:
+        fields = pq.ParquetFile(footer, coerce_int96_timestamp_unit="us").schema_arrow
+        _staged_texts({field.name: pa.nulls(0, field.type) for field in fields}, 0)
+    except _DAMAGE:
+        return None
+    staged = (field for field in fields if field.name.lower() in STAGED_FIELDS.names)
+    return tuple((field.name, field.type) for field in staged if not pa.types.is_null(field.type))
+
+
+def _read_as(kind: pa.DataType) -> DataType:
+    """Spark has no unsigned numbers, and reads times in nanoseconds only as numbers."""
+    if kind == pa.uint64():
+        return DecimalType(20)
+    if pa.types.is_unsigned_integer(kind) or (pa.types.is_timestamp(kind) and kind.unit == "ns"):
+        return LONG
+    return from_arrow_type(kind, prefer_timestamp_ntz=True)
+
+
+def _large_records(spark: SparkSession, uris: Sequence[str], layout: Layout | None) -> DataFrame:
+    """Files of one layout, split over tasks by Spark's reader. That stops at a damaged one, which halving finds."""
+
+    def as_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            typed = {name: batch[name].cast(of) if pa.types.is_timestamp(of) else batch[name] for name, of in layout}
+            yield pa.record_batch([*batch.columns[:2], *_staged_texts(typed, len(batch))], names=_FILE_RECORD.names)
+
+    if layout is None:
+        return _unreadable(spark, uris)
+    reader = spark.read.schema(schema({name: _read_as(kind) for name, kind in layout})).options(**WITH_SUBFOLDERS)
+    rows = reader.option("parquet.page.verify-checksum.enabled", True).parquet(*(_literal(unquote(u)) for u in uris))
+    numbered = rows.selectExpr("_metadata.file_path AS uri", "_metadata.row_index + 1 AS file_row", "*")
+    try:
+        with scoped_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+            return materialize(numbered.mapInArrow(as_records, _FILE_RECORD))
+    except (PySparkException, Py4JJavaError) as error:
+        if not re.search(r"FAILED_READ_FILE\.(NO_HINT|CANNOT_READ_FILE_FOOTER)|ArrowInvalid", str(error)):
+            raise
+    if len(uris) == 1:
+        return _unreadable(spark, uris)
+    return _large_records(spark, uris[::2], layout).union(_large_records(spark, uris[1::2], layout))
+
+
 def stage_records(files: DataFrame) -> DataFrame:
-    """Whole Parquet files as `STAGE_RECORD` rows. Each file has its own column types, typed or text.
+    """Parquet files, listed by delivery, `uri` and `length`, as `STAGE_RECORD` rows.
 
-    Spark's reader needs one schema for all files and stops at a damaged one, so each file is decoded by
-    Arrow in the task that read it. A file that is damaged anywhere gives just one row, with a null `file_row`.
+    Each file has its own column types, typed or text. One beyond Spark's split size is shared between tasks by
+    row groups. A file that is damaged anywhere gives just one row, with a null `file_row`.
     """
-    ship_library(files.sparkSession)
-    return files.select(*DELIVERY_KEY, "content").mapInArrow(_decode_files, STAGE_RECORD)
+    spark = files.sparkSession
+    ship_library(spark)
+    listed = files.select(*DELIVERY_KEY, "uri", "length").toArrow()
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    small, large = [], defaultdict(list)
+    for uri, length in zip(listed["uri"].to_pylist(), listed["length"].to_pylist()):
+        (small if length <= split_bytes else large[_layout(Folder(spark, unquote(uri)))]).append(uri)
+    parts = (_large_records(spark, uris, layout) for layout, uris in large.items())
+    records = reduce(DataFrame.union, parts, _small_records(spark, small))
+    origins = spark.createDataFrame(listed, files.select(listed.column_names).schema)
+    return records.join(F.broadcast(origins), "uri").select(STAGE_RECORD.names)
 
 
 def read_stage(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
-    """The `stage_records` of a folder, but for the deliveries in `seen`."""
-    return stage_records(read_files(spark, folder, seen))
+    """The `stage_records` of a folder, but for the deliveries in `seen`. An empty file counts as damaged."""
+    stage, files = Folder(spark, folder), spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load(folder)
+    listed, empty = _listing(files, stage), _empty_files(files, stage).select(DELIVERY_KEY)
+    if seen is not None:
+        listed, empty = (some.join(seen, DELIVERY_KEY, "left_anti") for some in (listed, empty))
+    return stage_records(listed).unionByName(empty, allowMissingColumns=True)
 
 
 def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """`read_stage` as a stream that picks up files as they land. The folder may be empty at first."""
-    return stage_records(stream_files(spark, folder, max_files))
+    """A stream that lists files for `stage_records` as they land. The folder may be empty at first.
+
+    Spark offers each path once and passes over empty files.
+    """
+    return _listing(file_stream(spark, "binaryFile", folder, BINARY_FILE, max_files), Folder(spark, folder))
 
 
 def read_exports(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.layers.bronze import MESSAGE_FIELDS, TOPIC_POSITION, is_valid, pa
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.schemas import texts
 from tillhouse.session import scoped_settings
+from tillhouse.sources.landing import stage_records
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.warehouse.stage import load_records
@@ -92,10 +93,10 @@ def start_bronze_ingest(
 
 
 def start_stage_ingest(records: DataFrame, warehouse: Warehouse, trigger_interval: str | None = None) -> StreamingQuery:
-    """Load a stream of staged records as they land, by the same rules and history as a manual load."""
+    """Load a stream of staged records, or of listed files, by the same rules and history as a manual load."""
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        counts = load_records(rows, warehouse)
+        counts = load_records(rows if "file_row" in rows.columns else stage_records(rows), warehouse)
         log.info("Stage batch %s: %s", batch.label, counts)
 
     return start_stream(records, load, warehouse.checkpoint("stage"), trigger_interval)
