@@ -78,7 +78,8 @@ def test_a_hot_host_leaves_the_verdicts_of_rare_hosts_unchanged(spark):
     hosts = {"".join(chance.choices("bcdfgjkqruvwy", k=12)): verdict for verdict in [ALLOW, BLOCK] * 10}
     rows = ({"url": f"https://{host}.example/{n}", "verdict": hosts[host]} for host in hosts for n in range(40))
     rare = frame(spark, rows, "url string, verdict string")
-    hot = spark.range(20_000).selectExpr("concat('https://hot.example/', repeat('z', 800), id)", f"'{BLOCK}'")
+    either = f"if(id % 2 = 0, '{ALLOW}', '{BLOCK}')"
+    hot = spark.range(40_000).selectExpr("concat('https://hot.example/', repeat('z', 800), id)", either)
     unseen = pages(spark, [f"https://{host}.example/77" for host in hosts])
     for labelled in (rare, rare.union(hot)):
         judged = judge_urls(unseen, [], UrlModel.fit(labelled))
