@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, bronze_rows, frame, sale, tuples
 from tillhouse.jobs.medallion import build_silver, correct_layers
+from tillhouse.layers import silver
 from tillhouse.layers.bronze import ingested_since
 from tillhouse.layers.compaction import compact, file_counts
 from tillhouse.layers.gold import build_gold, refresh_daily_revenue, refresh_stores
@@ -21,6 +23,7 @@ from tillhouse.reports import views
 from tillhouse.reports.star import StoredStar
 from tillhouse.schemas import BRONZE, TEXT
 from tillhouse.sources.tables import Table
+from tillhouse.warehouse.publish import Publication
 
 TODAY, TOMORROW = NOON.date(), NOON.date() + timedelta(1)
 NEXT_MORNING = f"{TOMORROW}T09:00:00"
@@ -92,6 +95,39 @@ def test_reruns_add_only_what_is_new_to_silver_products_and_gold(lake, bronze):
     ]
 
 
+def test_only_orders_with_a_rival_are_shuffled_by_their_id(lake, bronze, monkeypatch):
+    first_arrivals, shuffled = silver.first_arrivals, []
+
+    def noted(rows):
+        shuffled.extend(tuples(rows, "order_id"))
+        return first_arrivals(rows)
+
+    merge_new_orders(bronze(sale("stored")), lake.silver)
+    monkeypatch.setattr(silver, "first_arrivals", noted)
+    amended = (sale(name, quantity=9, transaction_timestamp=NEXT_MORNING) for name in ("stored", "twice", None))
+    sales = bronze(sale("twice"), sale(None), *amended, *(sale(f"once {n}") for n in range(500)))
+    assert merge_new_orders(sales, lake.silver) == MergeReport(bronze_rows=505, orders=503, inserted=502)
+    assert shuffled == [(None,), (None,), ("stored",), ("twice",), ("twice",)]
+    assert tuples(lake.silver.read().groupBy("quantity", "transaction_date").count()) == [(2, TODAY, 503)]
+
+
+def test_orders_whose_ids_hash_alike_are_all_merged(lake, bronze, monkeypatch):
+    monkeypatch.setattr(silver, "_with_id_hash", lambda rows: rows.withColumn("_id_hash", F.length("order_id")))
+    merge_new_orders(bronze(sale("a")), lake.silver)
+    assert merge_new_orders(bronze(*map(sale, ("a", "b", "c", "long"))), lake.silver) == MergeReport(4, 4, 3)
+    assert tuples(lake.silver.read(), "order_id") == [("a",), ("b",), ("c",), ("long",)]
+
+
+def test_stored_and_published_sale_keys_take_far_less_room_than_their_digits(spark, lake, bronze):
+    merge_new_orders(bronze(*(sale(str(n)) for n in range(4000))), lake.silver)
+    build_gold(lake)
+    published = Publication(spark, "compressed", lake.path("db")).tables["fact_sales"]
+    published.replace(lake.fact_sales.read())
+    for table in (lake.fact_sales, published):
+        keys = [pq.read_metadata(path).row_group(0).column(0) for path in Path(table.path).rglob("*.parquet")]
+        assert 4000 * 32 < sum(chunk.total_compressed_size for chunk in keys) < 4000 * 40
+
+
 def test_the_layers_can_be_built_before_any_message_came(lake):
     assert build_silver(lake, TODAY) == MergeReport(0, 0, 0)
     assert build_gold(lake) == {"fact_sales": 0, "dim_store": 0, "dim_date": 4018}

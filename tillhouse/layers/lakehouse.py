@@ -13,6 +13,8 @@ from tillhouse.sources.tables import TableSet
 
 STORED_BRONZE = extended(schemas.BRONZE, ingestion_date=DATE)
 STORED_FACT = extended(schemas.FACT_SALES, _loaded_at=TIME)
+# The fact's keys are hashes in hexadecimal, which Zstandard halves and Snappy cannot shrink.
+FACT_COMPRESSION = "zstd"
 SILVER_MERGE = schema({"merged_at": TIME, "bronze_rows": LONG, "orders": LONG, "inserted": LONG})
 DAILY_REVENUE = schema(
     {"full_date": DATE, "total_orders": LONG, "total_revenue": DOUBLE, "active_stores": LONG, "refreshed_at": TIME}
@@ -38,7 +40,12 @@ class Lakehouse(TableSet):
         self.silver = self.table("silver", schemas.SILVER, key=["order_id"], partition_by="transaction_date")
         self.silver_merges = self.table("silver_merges", SILVER_MERGE)
         self.fact_sales = self.table(
-            "fact_sales", STORED_FACT, key=["sale_key"], partition_by="date_key", cluster_by=["store_key"]
+            "fact_sales",
+            STORED_FACT,
+            key=["sale_key"],
+            partition_by="date_key",
+            cluster_by=["store_key"],
+            compression=FACT_COMPRESSION,
         )
         self.latest_product_sales = self.table("latest_product_sales", LATEST_PRODUCT_SALE, key=["product_id"])
         self.latest_store_sales = self.table("latest_store_sales", LATEST_STORE_SALE, key=["store_id"])

@@ -18,6 +18,7 @@ from tillhouse.functions.text import lower_cased, title_cased
 from tillhouse.functions.times import read_time, seconds_between, time_literal, utc_now
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.operators.dedup import first_per_key, last_per_key
+from tillhouse.operators.sieve import sift
 from tillhouse.schemas import SILVER
 from tillhouse.session import scoped_settings
 from tillhouse.sources.increments import increment
@@ -126,17 +127,36 @@ class MergeReport:
     inserted: int
 
 
+def _with_id_hash(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("_id_hash", F.xxhash64(F.col("order_id").cast("string")))
+
+
+def _repeated_hashes(bronze: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The `_id_hash` of each order that `bronze` holds more than once, or that is stored already."""
+    maybe_resent, _ = sift(stored_ids, bronze, ["order_id"])
+    hashes = _with_id_hash(bronze.selectExpr("string(order_id) AS order_id").union(maybe_resent))
+    return hashes.groupBy("_id_hash").count().where("count > 1").select("_id_hash")
+
+
 def merge_new_orders(bronze: DataFrame, silver: Table, processed_at: datetime | None = None) -> MergeReport:
     """Insert the orders that `silver` lacks and leave the known ones as they are.
 
+    Hashes of the ids show which rows may have a rival, in Bronze or in Silver. Only those are shuffled
+    by order and compared exactly; the others go straight to their day.
+
     The counts are taken while the rows pass by. If Spark has to repeat tasks after losing an executor,
     the first two may come out too high; `inserted` is always exact.
     """
-    before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
-    orders = silver_orders(bronze.observe(before, rows), processed_at).observe(after, rows)
-    with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
-        inserted = silver.insert_missing(orders, keys=bronze)
-    report = MergeReport(before.get["rows"], after.get["rows"], inserted)
+    silver.recover()
+    stored_ids, processed_at = silver.read().select("order_id"), processed_at or utc_now()
+    before, after, alone, rows = Observation(), Observation(), Observation(), F.count("*").alias("rows")
+    with materialized(_repeated_hashes(bronze, stored_ids)) as repeated:
+        contested, unrivalled = sift(_with_id_hash(bronze), repeated, ["_id_hash"])
+        firsts = silver_orders(contested.observe(before, rows), processed_at).observe(after, rows)
+        singles = _stamped(cleaned(unrivalled), processed_at).observe(alone, rows)
+        with scoped_settings(bronze.sparkSession, _KEEP_EMPTY_STAGES):
+            inserted = silver.insert_missing(firsts, keys=contested, surely_new=singles)
+    report = MergeReport(before.get["rows"] + alone.get["rows"], after.get["rows"] + alone.get["rows"], inserted)
     log.info("Silver merge: %s", report)
     return report
 

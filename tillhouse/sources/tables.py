@@ -65,6 +65,7 @@ class Table:
 
     `key` identifies a row in merges. `partition_by` gives each value of a column its own folder, and
     with `cluster_by` each file of a write holds its own sorted range of those columns, so that filters skip files.
+    `compression` names a Parquet codec to use instead of the session's.
     """
 
     spark: SparkSession
@@ -73,6 +74,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    compression: str | None = None
 
     def exists(self) -> bool:
         return self.folder.has_data()
@@ -175,19 +177,26 @@ class Table:
         return self._write(conform(rows, self.schema), "overwrite", scope="static")
 
     def insert_missing(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, keys: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        keys: DataFrame | None = None,
+        surely_new: DataFrame | None = None,
     ) -> int:
         """Append the rows whose key is not stored yet, and return their number.
 
         `rows` must hold each key once. If stored copies can lie only in `partitions`, no others are read.
         Stored keys are sifted by the new ones before the join, so its shuffle follows `rows` and not the
         table. That reads `rows` twice, unless `keys` is a cheaper source of all their keys.
+        Further rows that are `surely_new` go into the same write without a join.
         """
         self.recover()
-        if not self.exists():
-            return self.append(rows)
-        stored, _ = sift(self.read(partitions).select(*self.key), rows if keys is None else keys, self.key)
-        return self.append(rows.join(stored, list(self.key), "left_anti"))
+        if self.exists():
+            stored, _ = sift(self.read(partitions).select(*self.key), rows if keys is None else keys, self.key)
+            rows = rows.join(stored, list(self.key), "left_anti")
+        if surely_new is not None:
+            rows = rows.unionByName(surely_new)
+        return self.append(rows)
 
     def replace_rows(self, old: DataFrame, new: DataFrame) -> None:
         """Take out the keys of `old` and put in `new` as one change, rewriting only their partitions."""
@@ -301,7 +310,7 @@ class Table:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
         with scoped_settings(rows.sparkSession, _EVEN_TASKS if self.partition_by else {}):
-            writer.parquet(self.path)
+            writer.parquet(self.path, compression=self.compression)
         for name in set(replaced) - set(self._folder_names(seen.get.get("filled", ()))):
             _writer(self._scan([]).drop(self.partition_by), "overwrite").parquet(f"{self.path}/{name}")
         return seen.get["rows"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layers.gold import with_load_time
-from tillhouse.layers.lakehouse import STORED_FACT, Lakehouse
+from tillhouse.layers.lakehouse import FACT_COMPRESSION, STORED_FACT, Lakehouse
 from tillhouse.reports.star import TABLE_NAMES, Star, StoredStar
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_KEYS, TEXT, TIME, extended, schema
 from tillhouse.session import run_together
@@ -44,7 +44,7 @@ class Publication(TableSet):
         self._database = "`" + database.replace("`", "``") + "`"
         product, store = extended(DIM_PRODUCT, product_version_key=TEXT), DIM_STORE
         layouts = {
-            "fact_sales": (STORED_FACT, FACT_LAYOUT),
+            "fact_sales": (STORED_FACT, {**FACT_LAYOUT, "compression": FACT_COMPRESSION}),
             REJECTED_SALES: (STORED_FACT, {"partition_by": "date_key"}),
             "dim_product": (
                 extended(product, _loaded_at=TIME),
