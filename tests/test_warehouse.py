@@ -63,6 +63,35 @@ def test_files_of_one_name_in_different_subfolders_all_load(spark, warehouse, in
     assert tuples(warehouse.raw.read(), "file_name", "order_id") == [(name, name) for name in names]
 
 
+def test_many_small_files_share_the_tasks_that_list_and_load_them(spark, warehouse, inbox):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    names = sorted(f"{n}/sales.parquet" for n in range(40 + 4 * cores))
+    for name in names:
+        write_parquet(inbox / name, [{"order_id": name}], STAGED_FIELDS)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        settings = spark.conf.getAll
+        listed = landing.stream_stage(spark, str(inbox))
+        query = start_stage_ingest(listed, warehouse)
+        query.awaitTermination()
+        assert listed.sparkSession is spark and spark.conf.getAll == settings
+    assert tuples(warehouse.raw.read(), "file_name", "order_id") == [(name, name) for name in names]
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    steps = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    assert max(step.numTasks for step in steps if step) <= max(2 * cores, 16)
+
+
+def test_small_files_are_handed_on_together_and_bulky_ones_in_parts(inbox, monkeypatch):
+    write_parquet(inbox / "sales", [{"order_id": "a"}, {"order_id": "b"}], STAGED_FIELDS)
+    intact = (inbox / "sales").read_bytes()
+    # The middle file is deliberately cut off.
+    landed = pa.record_batch({"uri": ["one", "cut", "two"], "content": [intact, intact[:-20], intact]})
+    (together,) = landing._decode_files([landed])
+    assert together["file_row"].to_pylist() == [1, 2, None, 1, 2]
+    monkeypatch.setattr(landing, "_HELD_BYTES", 1)
+    parts = list(landing._decode_files([landed]))
+    assert len(parts) == 3 and pa.concat_batches(parts) == together
+
+
 @pytest.mark.parametrize("time_type", [TIME, TimestampType()], ids=["without a zone", "zoned"])
 def test_a_stage_may_be_empty_or_hold_typed_files(spark, warehouse, inbox, time_type):
     assert stage.load_stage(landing.read_stage(spark, str(inbox)), warehouse) == {"loaded": 0, "rejected": 0}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -66,6 +67,24 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, before[name])
 
 
+def opened_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], source: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The rows of a `source` that keeps SQL settings of its own, as a frame of the caller's unchanged session.
+
+    A stream's source consults the session that opened it for as long as it runs, which no block can cover.
+    """
+    own, view = spark.newSession(), f"source_{uuid.uuid4().hex}"
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    source(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, **actions: Callable[[], Result]) -> dict[str, Result]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
     inherit = inheritable_thread_target(spark)

@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, DecimalType, StructType
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.columns import with_column_once
 from tillhouse.schemas import LONG, STAGE_RECORD, STAGED_FIELDS, schema, texts
-from tillhouse.session import scoped_settings
+from tillhouse.session import opened_with_settings, scoped_settings
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shipping import ship_library
@@ -30,9 +30,15 @@ from tillhouse.sources.topic import WITH_SUBFOLDERS, file_stream
 DELIVERY_KEY = ["file_name", "landed_at"]
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark's default takes each file for 4 MB more, and so starts a task for every 32 small ones.
+MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
+
 _FILE_RECORD = schema({**texts("uri"), "file_row": LONG, **texts(*STAGED_FIELDS.names)})
 _DAMAGE = (pa.ArrowException, OSError, UnicodeError)
 
+# A task keeps about this many decoded bytes before it hands them on.
+_HELD_BYTES = 8 << 20
+
 # The name and type that a file gives each of the staged fields it has.
 Layout = tuple[tuple[str, pa.DataType], ...]
 
@@ -55,6 +61,16 @@ def _listing(files: DataFrame, folder: Folder) -> DataFrame:
     return files.select(*_delivery(folder), F.col("_metadata.file_path").alias("uri"), "length")
 
 
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark lists each file or subfolder in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
+def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    with scoped_settings(spark, _listing_settings(spark)):
+        return spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load(paths)
+
+
 def _literal(path: str) -> str:
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
@@ -86,7 +102,7 @@ def read_files(spark: SparkSession, path: str, seen: DataFrame | None = None) ->
 def _as_text(values: pa.Array) -> pa.Array:
     if pa.types.is_timestamp(values.type):
         values = values.cast(pa.timestamp("us"), safe=False)
-    return values.cast(pa.string())
+    return values if pa.types.is_string(values.type) else values.cast(pa.string())
 
 
 def _staged_texts(columns: Mapping[str, pa.Array], rows: int) -> list[pa.Array]:
@@ -101,34 +117,49 @@ def _staged_fields(content: pa.Buffer) -> Iterator[list[pa.Array]]:
         yield _staged_texts(dict(zip(batch.schema.names, batch.columns)), len(batch))
 
 
-def _is_readable(content: pa.Buffer) -> bool:
+def _sound_fields(content: pa.Buffer) -> Iterable[list[pa.Array]] | None:
+    """A file's `_staged_fields`, or None if it is damaged anywhere. Only one too large to hold is decoded twice."""
+    held, size = [], 0
     try:
-        for _ in _staged_fields(content):
-            pass
+        for fields in _staged_fields(content):
+            size += sum(values.get_total_buffer_size() for values in fields)
+            if size <= _HELD_BYTES:
+                held.append(fields)
     except _DAMAGE:
-        return False
-    return True
+        return None
+    return held if size <= _HELD_BYTES else _staged_fields(content)
 
 
-def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records(file: pa.StructScalar, numbers: pa.Array, fields: list[pa.Array]) -> pa.RecordBatch:
         return pa.record_batch([pa.repeat(file["uri"], len(numbers)), numbers, *fields], names=_FILE_RECORD.names)
 
     for file in (file for batch in batches for file in batch.to_struct_array()):
-        content, first = file["content"].as_buffer(), 1
-        if not _is_readable(content):
+        parts, first = _sound_fields(file["content"].as_buffer()), 1
+        if parts is None:
             yield records(file, pa.nulls(1, pa.int64()), _staged_texts({}, 1))
             continue
-        for fields in _staged_fields(content):
+        for fields in parts:
             yield records(file, pa.array(range(first, first + len(fields[0])), pa.int64()), fields)
             first += len(fields[0])
 
 
+def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark pays for every batch that it is handed, however short, so small files share one."""
+    held, size = [], 0
+    for records in _file_records(batches):
+        if held and size + records.get_total_buffer_size() > _HELD_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(records)
+        size += records.get_total_buffer_size()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _small_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Files that are one task's work anyway are decoded in it, so that their schemas need no probing beforehand."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        files = spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load([_literal(unquote(u)) for u in uris])
+    files = _binary_files(spark, [_literal(unquote(uri)) for uri in uris])
     return files.selectExpr("_metadata.file_path AS uri", "content").mapInArrow(_decode_files, _FILE_RECORD)
 
 
@@ -193,7 +224,8 @@ def stage_records(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     ship_library(spark)
-    listed = files.select(*DELIVERY_KEY, "uri", "length").toArrow()
+    with scoped_settings(spark, MANY_FILES_PER_TASK):
+        listed = files.select(*DELIVERY_KEY, "uri", "length").toArrow()
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     small, large = [], defaultdict(list)
     for uri, length in zip(listed["uri"].to_pylist(), listed["length"].to_pylist()):
@@ -206,7 +238,7 @@ def stage_records(files: DataFrame) -> DataFrame:
 
 def read_stage(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
     """The `stage_records` of a folder, but for the deliveries in `seen`. An empty file counts as damaged."""
-    stage, files = Folder(spark, folder), spark.read.format("binaryFile").options(**WITH_SUBFOLDERS).load(folder)
+    stage, files = Folder(spark, folder), _binary_files(spark, folder)
     listed, empty = _listing(files, stage), _empty_files(files, stage).select(DELIVERY_KEY)
     if seen is not None:
         listed, empty = (some.join(seen, DELIVERY_KEY, "left_anti") for some in (listed, empty))
@@ -218,7 +250,11 @@ def stream_stage(spark: SparkSession, folder: str, max_files: int | None = None)
 
     Spark offers each path once and passes over empty files.
     """
-    return _listing(file_stream(spark, "binaryFile", folder, BINARY_FILE, max_files), Folder(spark, folder))
+
+    def listed(session: SparkSession) -> DataFrame:
+        return _listing(file_stream(session, "binaryFile", folder, BINARY_FILE, max_files), Folder(session, folder))
+
+    return opened_with_settings(spark, _listing_settings(spark) | MANY_FILES_PER_TASK, listed)
 
 
 def read_exports(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:

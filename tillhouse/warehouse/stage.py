@@ -17,8 +17,8 @@ from tillhouse.functions.text import read_integer, read_number
 from tillhouse.functions.times import read_time, time_literal, utc_now
 from tillhouse.layers.bronze import SOURCE_SYSTEM
 from tillhouse.operators.columns import with_column_once
-from tillhouse.session import run_together
-from tillhouse.sources.landing import DELIVERY_KEY
+from tillhouse.session import run_together, scoped_settings
+from tillhouse.sources.landing import DELIVERY_KEY, MANY_FILES_PER_TASK
 from tillhouse.sources.scratch import materialized
 from tillhouse.warehouse.tables import Warehouse
 
@@ -106,7 +106,11 @@ def load_records(records: DataFrame, warehouse: Warehouse, loaded_at: datetime |
     Portions may come in any order and more than once. The deliveries are recorded last, so a load
     that stops midway is simply completed by the next.
     """
-    with materialized(check_records(records)) as checked, materialized(_deliveries(checked)) as arrived:
+    with (
+        scoped_settings(records.sparkSession, MANY_FILES_PER_TASK),
+        materialized(check_records(records)) as checked,
+        materialized(_deliveries(checked)) as arrived,
+    ):
         if arrived.isEmpty():
             return {"loaded": 0, "rejected": 0}
         _unload_overtaken(arrived, warehouse)
