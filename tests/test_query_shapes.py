@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bronze_rows, frame, sale
+from tests.support import NOON, bronze_rows, frame, sale, tuples
 from tillhouse.layers.dates import Period
-from tillhouse.layers.gold import build_gold
+from tillhouse.layers.gold import build_gold, fact_rows, merge_facts, with_load_time
 from tillhouse.layers.lakehouse import Lakehouse
 from tillhouse.layers.silver import merge_new_orders
 from tillhouse.operators.dedup import last_per_key
@@ -22,6 +22,7 @@ from tillhouse.reports import dashboard, views
 from tillhouse.reports.star import StoredStar
 from tillhouse.schemas import BRONZE
 from tillhouse.session import scoped_settings
+from tillhouse.sources import tables
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.publish import Publication
@@ -134,6 +135,30 @@ def test_the_rows_that_a_merge_shuffles_stay_flat_when_the_table_grows_tenfold(s
         assert [table.insert_missing(keys(-400, 100)) for table in stored.values()] == [600, 600]
 
 
+def test_new_sales_enter_the_fact_unshuffled_and_half_stored_ones_only_once(spark, tmp_path, monkeypatch):
+    lake, writer, plans = Lakehouse(spark, str(tmp_path)), tables._writer, []
+
+    def sell(*order_ids: str) -> None:
+        merge_new_orders(frame(spark, bronze_rows(*map(sale, order_ids)), BRONZE), lake.silver)
+
+    def noted(rows: DataFrame, mode: str):
+        plans.append(physical_plan(rows))
+        return writer(rows, mode)
+
+    sell("a")
+    merge_facts(lake)
+    sell("b", "c")
+    with monkeypatch.context() as patch, scoped_settings(spark, AS_IF_HUGE):
+        patch.setattr(tables, "_writer", noted)
+        assert merge_facts(lake) == 2
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+    sell("d", "e")
+    lake.fact_sales.append(with_load_time(fact_rows(lake.silver.read().where("order_id = 'd'"))))
+    assert [merge_facts(lake) for _ in range(2)] == [1, 0]
+    assert tuples(lake.fact_sales.read(), "order_id") == [(name,) for name in "abcde"]
+
+
 def test_date_filters_prune_the_stored_facts_partitions(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path))
     merge_new_orders(frame(spark, bronze_rows(sale("a")), BRONZE), lake.silver)

@@ -90,14 +90,13 @@ def _differing_days(lake: Lakehouse, columns: Sequence[str]) -> list[int | None]
 def merge_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:
     """Insert the sales of the stored Silver that the fact table lacks, and return their number.
 
-    Silver is partitioned by day as the fact is, so a first load needs no shuffle. A later one reads only
-    Silver's new files and the keys of their days: a sale's key includes its time, so it is on no other day.
+    Silver is partitioned by day as the fact is, so sales are shuffled only if some of them are stored already,
+    as after a stopped merge. Only Silver's new files and the fact's keys on their days are read: a sale's key
+    includes its time, so it is on no other day.
     """
     with increment(lake.silver, lake.fact_sales) as news:
         sales, days = with_load_time(fact_rows(news.new_rows()), loaded_at), news.partitions()
-        if not lake.fact_sales.exists():
-            return lake.fact_sales.append(sales, regroup=False)
-        return lake.fact_sales.insert_missing(sales, days and map(date_key_of, days))
+        return lake.fact_sales.insert_missing(sales, days and map(date_key_of, days), grouped=True)
 
 
 def correct_facts(lake: Lakehouse, loaded_at: datetime | None = None) -> int:

@@ -32,3 +32,9 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     probed = rows.join(F.broadcast(bloom), word == bloom["_word"], "left")
     passes = bloom["_bits"].bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(passes).select(rows["*"]), probed.where(~passes).select(rows["*"])
+
+
+def share_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a join on `keys` would match any row. It is exact, and of `rows` it shuffles only the sifted keys."""
+    candidates, _ = sift(rows.select(*keys), others, keys)
+    return not candidates.join(others, list(keys), "left_semi").isEmpty()

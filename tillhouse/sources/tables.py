@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.sieve import sift
+from tillhouse.operators.sieve import share_keys, sift
 from tillhouse.schemas import DATE, conform, extended, types_of
 from tillhouse.session import scoped_settings
 from tillhouse.sources.folders import Folder, OwnFolder
@@ -182,6 +182,7 @@ class Table:
         partitions: Iterable[Partition] | None = None,
         keys: DataFrame | None = None,
         surely_new: DataFrame | None = None,
+        grouped: bool = False,
     ) -> int:
         """Append the rows whose key is not stored yet, and return their number.
 
@@ -189,14 +190,17 @@ class Table:
         Stored keys are sifted by the new ones before the join, so its shuffle follows `rows` and not the
         table. That reads `rows` twice, unless `keys` is a cheaper source of all their keys.
         Further rows that are `surely_new` go into the same write without a join.
+
+        Rows that come `grouped` by partition are written with no shuffle if none of their keys is stored.
         """
         self.recover()
         if self.exists():
             stored, _ = sift(self.read(partitions).select(*self.key), rows if keys is None else keys, self.key)
-            rows = rows.join(stored, list(self.key), "left_anti")
+            if not grouped or share_keys(rows, stored, self.key):
+                rows, grouped = rows.join(stored, list(self.key), "left_anti"), False
         if surely_new is not None:
             rows = rows.unionByName(surely_new)
-        return self.append(rows)
+        return self.append(rows, regroup=False) if grouped else self.append(rows)
 
     def replace_rows(self, old: DataFrame, new: DataFrame) -> None:
         """Take out the keys of `old` and put in `new` as one change, rewriting only their partitions."""
